@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from tests.odd_tables import write_odd_tables
 from tickwright.operators.slicing import MIN_SLICE_ROWS_SETTING
 from tickwright.session import build_session
 
@@ -25,6 +26,18 @@ def data_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("odd"))
+    write_odd_tables(data_dir, folder)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def tiny_dir():
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+
+
 @pytest.fixture
 def short_slices(spark):
     """Makes series of a few dozen rows count as long, so that small tables get sliced."""

@@ -8,8 +8,6 @@ cast to a declared shape with variant leaves and every leaf is then checked on i
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.functions.numeric import finite_or_null
-
 
 def allow_repeated_names(spark: SparkSession) -> None:
     """Let the last of equally named members count, where Spark would reject the document."""
@@ -24,19 +22,19 @@ def parse_document(text: Column, shape: str) -> Column:
     element only if the text was one value and nothing more.
     """
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
 
     def unseal(parsed: Column) -> Column:
         intact = F.try_variant_get(parsed, "$[1]", "bigint") == seal
         return F.when(intact, F.try_variant_get(parsed, "$[0]", shape))
 
     # The one-element array binds the parsed text to a name, so that it is parsed only once.
-    return F.transform(F.array(sealed), unseal)[0]
+    return F.transform(F.array(F.try_parse_json(sealed)), unseal)[0]
 
 
 def number(leaf: Column) -> Column:
     """A JSON number as a double; null for any other value, quoted digits and booleans included."""
-    return finite_or_null(F.to_json(leaf).try_cast("double"))
+    return F.to_json(leaf).try_cast("double")
 
 
 def integer(leaf: Column) -> Column:

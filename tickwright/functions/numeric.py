@@ -19,11 +19,6 @@ def all_finite(columns: Iterable[str]) -> Column:
     return reduce(operator.and_, map(is_finite, columns)).eqNullSafe(True)
 
 
-def finite_or_null(value: Column) -> Column:
-    """A double, with NaN and the infinities turned into null."""
-    return F.nanvl(F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf)), F.lit(None))
-
-
 def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
     """A quotient that is 0 where the denominator is 0."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

@@ -4,7 +4,7 @@ import json
 from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +15,6 @@ from tickwright.models.scaler import Scaler
 from tickwright.sources import storage
 
 
-def feature_vector(scaler: Scaler) -> Column:
-    """A complete row's standardized features as an MLlib vector."""
-    return array_to_vector(F.array(*scaler.columns().values()))
-
-
 @dataclass(frozen=True)
 class DirectionModel:
     """Predicts DOWN, NEUTRAL or UP from a row's features."""
@@ -40,10 +35,10 @@ class DirectionModel:
     def with_probabilities(self, rows: DataFrame, output: str, wanted: Column) -> DataFrame:
         """Add the array ``output`` with the probabilities of DOWN, NEUTRAL and UP.
 
-        It is null except on the ``wanted`` rows, which the model must be able to score. Spark moves
-        the whole evaluation under that condition, so other rows cost nothing.
+        It is null except on the ``wanted`` rows. Spark moves the evaluation of the trees under that
+        condition, so several models can share one pass over a table.
         """
-        rows = rows.withColumn("_vector", feature_vector(self.scaler))
+        rows = rows.withColumn("_vector", self.scaler.vector())
         names = [f"_probability_{index}" for index in range(len(self.classifiers))]
         for name, classifier in zip(names, self.classifiers, strict=True):
             classifier.setFeaturesCol("_vector").setProbabilityCol(name)

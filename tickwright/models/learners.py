@@ -63,6 +63,8 @@ class Boosting:
             maxDepth=self.max_depth,
             stepSize=self.learning_rate,
             seed=self.seed,
+            # Every task carries the trees grown since the last checkpoint.
+            checkpointInterval=3,
         )
         return mllib.OneVsRest(classifier=binary, parallelism=3).fit(examples).models
 

@@ -4,6 +4,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,16 +29,20 @@ class Scaler:
         fitted = [(mean, std) if std else (least or 0.0, 1.0) for mean, std, least in moments]
         return cls(tuple(features), *zip(*fitted))
 
-    def columns(self) -> dict[str, Column]:
-        """Each feature's standardized value, in order."""
-        return {
-            feature: (F.col(feature) - mean) / scale
-            for feature, mean, scale in zip(self.features, self.means, self.scales, strict=True)
-        }
-
     def transform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the features replaced by their standardized values."""
-        return rows.withColumns(self.columns())
+        fitted = zip(self.features, self.means, self.scales, strict=True)
+        return rows.withColumns({name: (F.col(name) - mean) / scale for name, mean, scale in fitted})
+
+    def vector(self) -> Column:
+        """A row's standardized features as an MLlib vector, which holds 0 where they are null.
+
+        Written out feature by feature, this would generate more code than the JVM compiles.
+        """
+        means, scales = F.lit(list(self.means)), F.lit(list(self.scales))
+        return array_to_vector(
+            F.transform(F.array(*self.features), lambda x, i: F.zeroifnull((x - means[i]) / scales[i]))
+        )
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the scaler to a new JSON file."""

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.direction import DIRECTION_NAMES, DOWN
-from tickwright.models.direction_model import DirectionModel, feature_vector
+from tickwright.models.direction_model import DirectionModel
 from tickwright.models.learners import Learner
 from tickwright.models.scaler import Scaler
 from tickwright.models.scoring import score
@@ -17,7 +17,7 @@ from tickwright.operators import training_sets
 from tickwright.operators.evaluation import Confusion, confusion_counts
 from tickwright.operators.training_sets import TEST, TRAIN, NoTrainingRowsError
 from tickwright.sources.schemas import MODEL_FEATURES
-from tickwright.sources.storage import cached
+from tickwright.sources.storage import checkpoint
 
 HOURLY, SPARSE, LIVE = "hourly", "sparse", "live"
 
@@ -121,8 +121,7 @@ def fit(data: TrainingSet, learner: Learner) -> DirectionModel:
     if not data.size:
         raise NoTrainingRowsError("No training row has a target and a finite value for every feature")
     scaler = Scaler.fit(data.rows, data.features)
-    with cached(_examples(data, scaler, learner)) as examples:
-        return DirectionModel(learner, scaler, tuple(learner.fit(examples)))
+    return DirectionModel(learner, scaler, tuple(learner.fit(_examples(data, scaler, learner))))
 
 
 def fit_with_hold_out(data: TrainingSet, learner: Learner, by_time: bool = False) -> HoldOutRun:
@@ -139,15 +138,16 @@ def _examples(data: TrainingSet, scaler: Scaler, learner: Learner) -> DataFrame:
     """The rows as MLlib takes them.
 
     MLlib draws bootstrap samples by a row's place in its partition. Fixing that place by the row's
-    id makes a fit repeatable, and lets a lost partition be rebuilt with the same samples.
+    id makes a fit repeatable, and the checkpoint lets a lost executor's work resume cheaply.
     """
     cores = data.rows.sparkSession.sparkContext.defaultParallelism
     # Every task ships a histogram per tree node, so small sets are not spread over all cores.
     worthwhile = min(cores, math.ceil(data.size / learner.min_rows_per_task))
     tasks = max(2, worthwhile, math.ceil(data.size / _MAX_ROWS_PER_TASK))
     placed = data.rows.repartition(tasks, *data.ids).sortWithinPartitions(*data.ids)
-    return placed.select(
-        feature_vector(scaler).alias("features"),
+    examples = placed.select(
+        scaler.vector().alias("features"),
         (F.col("target") - DOWN).cast("double").alias("label", metadata=_THREE_CLASSES),
         training_sets.balancing_weight(data.class_sizes).alias("weight"),
     )
+    return checkpoint(examples)

@@ -99,10 +99,17 @@ def price_histories(ticks: DataFrame, series: Series = ASSET_ARRIVALS) -> DataFr
     return over_frames(ticks, series, with_prices, before=HISTORY_LENGTH - 1)
 
 
+def has_all_features() -> Column:
+    """Whether a row of ``live_features`` has a value for every model feature.
+
+    After the warm-up only a ratio to a mean of 0 can be missing, so the rest need not be computed.
+    """
+    return (F.col("data_points") >= WARM_UP_TICKS) & all_finite(_MEAN_RATIOS)
+
+
 def readiness(ticks: DataFrame) -> DataFrame:
     """Per asset, how many valid ticks could be scored and how many the warm-up still needs."""
-    # After the warm-up only a ratio to a mean of 0 can be missing, so the rest is not computed.
-    ready = (F.col("data_points") >= WARM_UP_TICKS) & all_finite(_MEAN_RATIOS)
+    ready = has_all_features()
     return (
         live_features(ticks)
         .groupBy("crypto_id")

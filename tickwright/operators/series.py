@@ -1,13 +1,13 @@
 """Windows over ordered series that stay parallel when one key holds much of the table."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwright.operators.slicing import CUTS, SLICE, Series, slice_long_series
+from tickwright.operators.slicing import CUTS, SLICE, Series, lay_out
 
 
 def over_frames(
@@ -25,17 +25,18 @@ def over_frames(
     counting only rows that meet ``counted``. Long series are computed in slices that overlap by
     that much, so row numbers are exact up to ``before + 1`` and no smaller than that afterwards.
     """
-    sliced = slice_long_series(rows, series, before, after, counted)
-    if sliced is None:
-        return compute(rows, series)
+    layout = lay_out(rows, series, before, after, counted)
+    if not layout.is_sliced:
+        return compute(layout.spread(rows, series), series)
 
     own, position = F.col(SLICE), series.position
     first, last = own, F.when(position >= F.get(CUTS, own)["lead_in"], own + 1).otherwise(own)
     if after:
         lead_out = F.coalesce(F.get(CUTS, own - 1)["lead_out"], position)
         first = F.when((own > 0) & (position <= lead_out), own - 1).otherwise(own)
-    copies = sliced.withColumn("_serves", F.explode(F.sequence(first, last))).drop(CUTS)
-    computed = compute(copies, series.split_by("_serves"))
+    copies = layout.rows.withColumn("_serves", F.explode(F.sequence(first, last))).drop(CUTS)
+    slices = series.split_by("_serves")
+    computed = compute(layout.spread(copies, slices), slices)
     return computed.where(F.col("_serves") == own).drop("_serves", SLICE)
 
 
@@ -78,17 +79,18 @@ def with_running(rows: DataFrame, series: Series, columns: Mapping[str, Running]
     A long series is aggregated slice by slice, and each slice is then combined with what the other
     slices contribute: a table of one row per slice, small enough to broadcast.
     """
-    sliced = slice_long_series(rows, series)
-    if sliced is None:
-        within = _running_within(rows, series, columns)
+    layout = lay_out(rows, series)
+    if not layout.is_sliced:
+        within = _running_within(layout.spread(rows, series), series, columns)
         nothing = F.lit(None)
         return within.withColumns({n: r.combine(F.col(n), nothing) for n, r in columns.items()})
 
-    slice_id = F.struct(*series.keys, SLICE)
-    carried = _carried_into_slices(sliced, series, columns).select(
+    slices = series.split_by(SLICE)
+    slice_id = F.struct(*slices.keys)
+    carried = _carried_into_slices(layout.rows, series, columns).select(
         slice_id.alias("_slice_id"), F.struct(*columns).alias("_carried")
     )
-    within = _running_within(sliced.drop(CUTS), series.split_by(SLICE), columns)
+    within = _running_within(layout.spread(layout.rows.drop(CUTS), slices), slices, columns)
 
     def combined(name: str, running: Running) -> Column:
         combine = F.coalesce if running.reach is Reach.WHOLE else running.combine
@@ -121,7 +123,7 @@ def _carried_into_slices(
         .agg(*(running.aggregate(running.value).alias(name) for name, running in columns.items()))
     )
     across = {
-        name: Running(r.aggregate, r.combine, name, Reach.BEFORE if r.reach is Reach.THROUGH else r.reach)
+        name: replace(r, value=name, reach=Reach.WHOLE if r.reach is Reach.WHOLE else Reach.BEFORE)
         for name, r in columns.items()
     }
     return _running_within(per_slice, Series(series.keys, (SLICE,)), across)
@@ -132,9 +134,10 @@ def newest_rows(rows: DataFrame, series: Series, count: int) -> DataFrame:
     limit = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if count > limit:
         # Spark trims each series before the shuffle only up to that limit; beyond it, slices do.
-        sliced = slice_long_series(rows, series)
-        if sliced is not None:
-            rows = _newest_rows(sliced.drop(CUTS), series.split_by(SLICE), count).drop(SLICE)
+        layout, slices = lay_out(rows, series), series.split_by(SLICE)
+        if layout.is_sliced:
+            spread = layout.spread(layout.rows.drop(CUTS), slices)
+            rows = _newest_rows(spread, slices, count).drop(SLICE)
     return _newest_rows(rows, series, count)
 
 

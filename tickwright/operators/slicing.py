@@ -6,6 +6,7 @@ with the data, so the number of cuts follows the number of shuffle partitions an
 rows. The samples only place the cuts: every row is processed, and results do not depend on them.
 """
 
+import math
 from dataclasses import dataclass
 
 import pyarrow.compute as pc
@@ -18,7 +19,8 @@ DEFAULT_MIN_SLICE_ROWS = 20_000
 SLICE = "_slice"
 CUTS = "_cuts"
 
-_SLICES_PER_PARTITION = 4
+_MIN_ROWS_PER_TASK = 5_000
+_SLICES_PER_PARTITION = 16
 _MAX_SLICES = 20_000
 _SAMPLES_PER_SLICE = 200
 _SLICE_TO_OVERLAP = 8
@@ -51,47 +53,66 @@ class Series:
         return Series((*self.keys, column), self.order)
 
 
-def slice_long_series(
+@dataclass(frozen=True)
+class Layout:
+    """A table made ready for windows, and the number of tasks that its size is worth.
+
+    If it ``is_sliced``, the rows have two more columns. ``SLICE`` numbers the slices of a series.
+    ``CUTS`` is null in uncut series and otherwise lists the series' cuts: the position ``at`` which
+    a slice begins, the position ``lead_in`` from which it needs rows of the slice before, and the
+    position ``lead_out`` up to which that slice needs its rows (null for all of them).
+    """
+
+    rows: DataFrame
+    is_sliced: bool
+    tasks: int
+
+    def spread(self, rows: DataFrame, series: Series) -> DataFrame:
+        """Shuffle ``rows`` for windows over ``series``.
+
+        Left to itself, Spark would reuse an earlier shuffle by the unsliced key, and would size the
+        tasks by their narrow input rather than by the work that windows are.
+        """
+        return rows.repartition(self.tasks, *series.keys)
+
+
+def lay_out(
     rows: DataFrame,
     series: Series,
     before: int = 0,
     after: int = 0,
     counted: Column | None = None,
-) -> DataFrame | None:
-    """``rows`` with the number of each row's slice, or None if no series needs cutting.
+) -> Layout:
+    """Cut the long series of ``rows``, if there are any.
 
-    Also adds ``CUTS``, which is null in uncut series and otherwise lists the series' cuts. Each has
-    the position ``at`` which a slice begins, a position ``lead_in`` at least ``before`` rows
-    earlier, and a position ``lead_out`` at least ``after`` rows past the previous slice's end (null
-    if the series ends first). Only rows that meet ``counted`` count toward these distances.
+    Slices overlap by at least ``before`` and ``after`` rows that meet ``counted``.
     """
-    slice_rows = _slice_rows(rows, series)
-    if slice_rows is None:
-        return None
+    settings = rows.sparkSession.conf
+    shortest = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    longest, n_rows = _estimate_lengths(rows, series, min(1.0, _SAMPLES_PER_SLICE / shortest))
+    tasks = min(partitions, max(2, math.ceil(n_rows / _MIN_ROWS_PER_TASK)))
+    slice_rows = max(shortest, n_rows / min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES))
+    if longest < 2 * slice_rows:
+        return Layout(rows, False, tasks)
+
     candidates = rows if counted is None else rows.where(counted)
     planned = _plan_cuts(candidates, series, slice_rows, before, after)
+    # There are about _MAX_SLICES cuts at most, whatever the size of the data.
     cuts = planned.toArrow()
     if cuts.num_rows == 0:
-        return None
-
-    # There are about _MAX_SLICES cuts at most, whatever the size of the data.
+        return Layout(rows, False, tasks)
     lookup = F.broadcast(rows.sparkSession.createDataFrame(cuts, planned.schema))
     rows = rows.join(lookup, F.struct(*series.keys) == F.col("_series"), "left").drop("_series")
-    return _with_slice_number(rows, series, pc.max(pc.list_value_length(cuts[CUTS])).as_py())
+    most_cuts = pc.max(pc.list_value_length(cuts[CUTS])).as_py()
+    return Layout(_with_slice_number(rows, series, most_cuts), True, tasks)
 
 
-def _slice_rows(rows: DataFrame, series: Series) -> float | None:
-    """The length that slices should have, or None if no series is twice as long."""
-    settings = rows.sparkSession.conf
-    shortest = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    rate = min(1.0, _SAMPLES_PER_SLICE / shortest)
+def _estimate_lengths(rows: DataFrame, series: Series, rate: float) -> tuple[float, float]:
+    """The rough number of rows in the longest series and in the whole table."""
     lengths = _sample(rows, series, rate).groupBy(*series.keys).count()
     longest, total = lengths.agg(F.max("count"), F.sum("count")).first()
-    if not total:
-        return None
-    slice_rows = max(shortest, total / rate / min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES))
-    return slice_rows if longest / rate >= 2 * slice_rows else None
+    return (longest or 0) / rate, (total or 0) / rate
 
 
 def _sample(rows: DataFrame, series: Series, rate: float) -> DataFrame:

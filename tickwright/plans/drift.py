@@ -10,9 +10,10 @@ from tickwright.drift.periods import compare_periods
 from tickwright.drift.samples import Samples, profile
 from tickwright.drift.screening import screen
 from tickwright.functions.clock import HOUR, bucket_start
+from tickwright.functions.numeric import all_finite
 from tickwright.jobs.drift_check import DriftReport, check_drift
 from tickwright.jobs.training_tables import read_training_table
-from tickwright.operators.live_features import live_features
+from tickwright.operators.live_features import has_all_features, live_features
 from tickwright.operators.points import pivot_fields, trailing
 from tickwright.operators.ticks import valid_ticks
 from tickwright.sources.schemas import MODEL_FEATURES, PRICE_POINTS
@@ -88,8 +89,9 @@ def drift_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_screen_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of each model feature's drift between the training table and all ticks."""
-    live = live_features(valid_ticks(read_table(spark, data_dir, "ticks")))
-    return screen(Samples.of_features(_baseline(spark, data_dir), live, MODEL_FEATURES))
+    trained = _baseline(spark, data_dir).where(all_finite(MODEL_FEATURES))
+    served = live_features(valid_ticks(read_table(spark, data_dir, "ticks")))
+    return screen(Samples(trained, served.where(has_all_features()), MODEL_FEATURES))
 
 
 def drift_sample_profile(spark: SparkSession, data_dir: str) -> DataFrame:

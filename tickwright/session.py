@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Window buffers spill beyond this many rows, after which every frame reads its own copy.
     "spark.sql.windowExec.buffer.in.memory.threshold": "262144",
+    # The JVM does not compile longer methods, and wide feature projections would be interpreted.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a call site for each of a feature profile's expressions slows every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

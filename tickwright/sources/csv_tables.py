@@ -64,5 +64,5 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
 
 def _folder_name(asset: Column) -> Column:
     """A readable name that any file system accepts; the digest keeps similar ids apart."""
-    readable = F.substring(F.regexp_replace(F.lower(asset), "[^a-z0-9]+", "-"), 1, 40)
+    readable = F.substring(F.regexp_replace(asset, "[^A-Za-z0-9]+", "-"), 1, 40)
     return F.concat_ws("-", readable, F.substring(F.sha2(asset, 256), 1, 24))

@@ -42,6 +42,14 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return store(rows, scratch_path(rows.sparkSession, name))
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but keeping the partitions and the order within them."""
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for a few actions; lost blocks are computed again."""
