@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, at, column, records, table
 from tickwright.functions.direction import CHALLENGER, CHAMPION
 from tickwright.jobs.promotion import promote_if_better
-from tickwright.models.direction_model import DirectionModel
 from tickwright.models.learners import Boosting, Forest
 from tickwright.models.registry import BACKUP, ModelRegistry
 from tickwright.models.scoring import PROBABILITIES, Contenders, route, score

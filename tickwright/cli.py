@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tickwright.drift.verdicts import DEFAULT_RULES
 from tickwright.functions.clock import HOUR, MINUTE
@@ -22,7 +22,7 @@ from tickwright.models.learners import COMPACT_FOREST, Boosting, Forest
 from tickwright.models.registry import ModelRegistry
 from tickwright.models.scoring import CHAMPION_RATIO
 from tickwright.session import build_session
-from tickwright.sources import schemas
+from tickwright.sources import schemas, storage
 from tickwright.sources.tables import read_parquet, read_present_columns, stream_parquet
 from tickwright.streaming import aggregates
 from tickwright.streaming.cleanup import TickCleanup
@@ -105,10 +105,6 @@ def _print(result: object) -> None:
     print(json.dumps(result, indent=2, default=asdict))
 
 
-def _write(rows: DataFrame, destination: str) -> None:
-    rows.write.mode("overwrite").parquet(destination)
-
-
 _DESTINATION = _required("destination", "folder that the job writes to")
 _ASSETS = _required("assets", "table of tracked assets")
 _RESPONSES = _required("responses", "table of landed candle responses")
@@ -299,7 +295,7 @@ def market_dashboard(spark: SparkSession, args: Arguments) -> None:
     """Compute the market panels."""
     export = read_parquet(spark, args.export, schemas.POINT_FIELDS)
     panels = dashboards.market_panels(export, args.now, args.minutes, args.bucket_seconds)
-    _write(panels, args.destination)
+    storage.store(panels, f"{args.destination}/market_panels")
 
 
 @_command(
@@ -311,7 +307,8 @@ def market_dashboard(spark: SparkSession, args: Arguments) -> None:
 def operations_dashboard(spark: SparkSession, args: Arguments) -> None:
     """Compute the operations panels."""
     samples = read_parquet(spark, args.samples, schemas.METRIC_SAMPLES)
-    _write(dashboards.operations_panels(samples, args.now, args.minutes), args.destination)
+    panels = dashboards.operations_panels(samples, args.now, args.minutes)
+    storage.store(panels, f"{args.destination}/operations_panels")
 
 
 @_command(
@@ -320,7 +317,7 @@ def operations_dashboard(spark: SparkSession, args: Arguments) -> None:
     _POLLS,
     _DESTINATION,
     _LEARNER,
-    _option("check-at", "time of the drift check; by default halfway through", type=_time),
+    _option("check-at", "time of the drift check; by default a third of the way in", type=_time),
 )
 def lifecycle(spark: SparkSession, args: Arguments) -> None:
     """Replay the whole loop on landed data, from training to promotion."""

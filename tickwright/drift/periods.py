@@ -53,7 +53,7 @@ def _placed_in_baseline(samples: Samples, period_start: Column) -> DataFrame:
     baseline = _value_counts(samples.baseline, samples.features, F.lit(0))
     both = current.unionByName(baseline.withColumn("is_current", F.lit(False)), True)
 
-    # One row per feature.
+    # One row per feature, whatever the size of the data, so it can be broadcast.
     moments = (
         samples.baseline.unpivot([], list(samples.features), "feature", "value")
         .groupBy("feature")

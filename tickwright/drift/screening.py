@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickwright.drift.distances import compare_counts
 from tickwright.drift.samples import BASELINE, CURRENT, Samples
+from tickwright.functions.numeric import constants
 from tickwright.sources.storage import materialize
 
 _QUANTILES = 250
@@ -22,7 +23,7 @@ def screen(samples: Samples) -> DataFrame:
     side's distribution by at most half a step plus the sketch's error, 0.003 in all, and leaves a
     table of bounded size to compare exactly.
     """
-    midpoints = F.expr(f"array({', '.join(f'{(i + 0.5) / _QUANTILES}D' for i in range(_QUANTILES))})")
+    midpoints = constants((step + 0.5) / _QUANTILES for step in range(_QUANTILES))
 
     def sketch(feature: str) -> Column:
         return F.percentile_approx(feature, midpoints, _SKETCH_ACCURACY).alias(feature)

@@ -16,7 +16,12 @@ def is_finite(value: Column | str) -> Column:
 
 def all_finite(columns: Iterable[str]) -> Column:
     """Whether every one of the columns holds a finite number; never null."""
-    return reduce(operator.and_, map(is_finite, columns)).eqNullSafe(True)
+    return F.expr(" AND ".join(f"abs(`{name}`) < double('inf')" for name in columns)).eqNullSafe(True)
+
+
+def constants(values: Iterable[float]) -> Column:
+    """A literal array of doubles, built in one call to the JVM rather than several per value."""
+    return F.expr("array({})".format(", ".join(f"double('{value!r}')" for value in values)))
 
 
 def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:

@@ -25,6 +25,8 @@ from tickwright.sources import candle_responses, csv_tables, storage
 from tickwright.sources.schemas import BASIC_FEATURES, MODEL_FEATURES, TRAINING_ROWS
 from tickwright.sources.tables import read_present_columns
 
+_MIN_ASSETS_PER_TASK = 16
+
 log = logging.getLogger(__name__)
 
 
@@ -70,28 +72,37 @@ def build_training_table(
 
     If no asset has candles, the result is empty and ``destination`` stays as it was.
     """
+    spark = responses.sparkSession
     fetches = _classified(responses, profile)
-    with storage.cached(_feature_rows(responses, fetches, assets, profile)) as table:
-        if not table.count():
-            log.warning("No tracked asset has candles, so nothing is written to %s", destination)
-            return table
-        csv_tables.write_csv_per_asset(table, f"{destination}/by_asset")
+    chosen = _latest_usable(fetches, assets, profile)
+    n_assets = chosen.count()
+    table = _feature_rows(responses, chosen, n_assets, profile)
+    if not n_assets:
+        outcomes = dict(fetches.groupBy("outcome").count().collect())
+        log.warning("No tracked asset has candles, so nothing is written; fetches: %s", outcomes)
+        return table
+
+    with storage.cached(table):
         csv_tables.write_csv(table, combined_path(destination))
+        csv_tables.write_csv_per_asset(table, f"{destination}/by_asset")
         reports = {
             "skipped_responses": fetches.where(~F.col("has_candles")).drop("has_candles"),
             "summary": training_sets.summarize(table, assets),
             "targets": training_sets.class_shares(table, profile.model_features),
         }
         for name, report in reports.items():
-            report.write.mode("overwrite").parquet(f"{destination}/reports/{name}")
-    return csv_tables.read_csv(table.sparkSession, combined_path(destination), table.schema)
+            storage.store(report, f"{destination}/reports/{name}")
+    log.info("Wrote the table and reports of %d assets to %s", n_assets, destination)
+    return csv_tables.read_csv(spark, combined_path(destination), table.schema)
 
 
 def exchange_as_csv(rows: DataFrame, destination: str) -> DataFrame:
     """Write one CSV table per asset, then their union as the combined table, and return that."""
     spark, per_asset = rows.sparkSession, f"{destination}/by_asset"
-    csv_tables.write_csv_per_asset(rows, per_asset)
-    csv_tables.write_csv(csv_tables.read_csv(spark, per_asset, rows.schema), combined_path(destination))
+    # Rebalancing gathers each asset's rows, but still spreads a very large asset over many tasks.
+    csv_tables.write_csv_per_asset(rows.hint("rebalance", "crypto_id"), per_asset)
+    union = csv_tables.read_csv(spark, per_asset, rows.schema)
+    csv_tables.write_csv(union, combined_path(destination))
     return csv_tables.read_csv(spark, combined_path(destination), rows.schema)
 
 
@@ -114,7 +125,8 @@ def load_training_set(
             table = read_training_table(spark, path)
             ids = ("row_id",) if "row_id" in table.columns else ("crypto_id", "ts")
             return TrainingSet.of(table, ids, features, profile)
-    raise FileNotFoundError(f"No training table at {hourly_path} or {sparse_path}; build one first")
+    tried = " or ".join(filter(None, (hourly_path, sparse_path)))
+    raise FileNotFoundError(f"No training table at {tried}; build one first")
 
 
 def _classified(responses: DataFrame, profile: Profile) -> DataFrame:
@@ -125,20 +137,27 @@ def _classified(responses: DataFrame, profile: Profile) -> DataFrame:
     return storage.materialize(outcomes.fillna({"has_candles": False}), "fetch-outcomes")
 
 
-def _feature_rows(
-    responses: DataFrame, fetches: DataFrame, assets: DataFrame, profile: Profile
-) -> DataFrame:
-    owner = list(dict.fromkeys(("crypto_id", profile.requested_by)))
-    chosen = (
+def _latest_usable(fetches: DataFrame, assets: DataFrame, profile: Profile) -> DataFrame:
+    """Every tracked asset with the ``fetch_id`` of its latest response that has candles."""
+    return (
         fetches.where("has_candles")
         .groupBy(profile.requested_by)
         .agg(F.max("fetch_id").alias("fetch_id"))
-        .join(assets.select(*owner), profile.requested_by)
+        .join(assets, profile.requested_by)
+        .select("fetch_id", "crypto_id")
     )
+
+
+def _feature_rows(
+    responses: DataFrame, chosen: DataFrame, n_assets: int, profile: Profile
+) -> DataFrame:
     # A series is one response, so it needs no slicing, and this is the last shuffle. Its size is
     # set by hand, as Spark would size it by the bodies and not by the far larger feature rows.
-    tasks = int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bodies = responses.drop(*owner).join(chosen, "fetch_id").repartition(tasks, "crypto_id")
-    candles = latest_versions(profile.flatten(bodies).drop("fetch_id"), [*owner, "ts"], ["item_index"])
-    indicators = (F.when(is_finite(name), F.col(name)).alias(name) for name in profile.indicators)
-    return profile.add_features(candles, ASSET_HOURS).select(*candles.columns, *indicators, "target")
+    partitions = int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(partitions, n_assets // _MIN_ASSETS_PER_TASK + 2)
+    bodies = responses.drop("crypto_id").join(chosen, "fetch_id").repartition(tasks, "crypto_id")
+    items = profile.flatten(bodies).drop("fetch_id")
+    keys = [name for name in ("crypto_id", "symbol", "ts") if name in items.columns]
+    candles = latest_versions(items, keys, ["item_index"])
+    finite = (F.when(is_finite(name), F.col(name)).alias(name) for name in profile.indicators)
+    return profile.add_features(candles, ASSET_HOURS).select(*candles.columns, *finite, "target")

@@ -41,8 +41,8 @@ class DirectionModel:
         rows = rows.withColumn("_vector", self.scaler.vector())
         names = [f"_probability_{index}" for index in range(len(self.classifiers))]
         for name, classifier in zip(names, self.classifiers, strict=True):
-            classifier.setFeaturesCol("_vector").setProbabilityCol(name)
-            rows = classifier.setRawPredictionCol("").setPredictionCol("").transform(rows)
+            scorer = classifier.copy().setFeaturesCol("_vector").setProbabilityCol(name)
+            rows = scorer.setRawPredictionCol("").setPredictionCol("").transform(rows)
         probabilities = self.learner.class_probabilities([vector_to_array(F.col(n)) for n in names])
         return rows.withColumn(output, F.when(wanted, probabilities)).drop("_vector", *names)
 

@@ -4,10 +4,13 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwright.functions.numeric import constants
 from tickwright.sources import storage
 
 
@@ -22,12 +25,13 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> "Scaler":
         """Means and population deviations of complete rows; a constant feature gets scale 1."""
-        means = F.array(*map(F.avg, features))
-        deviations = F.array(*map(F.stddev_pop, features))
-        moments = zip(*rows.agg(means, deviations, F.array(*map(F.min, features))).first())
-        # The mean of equal values can be off in its last bit, whereas their minimum is exact.
-        fitted = [(mean, std) if std else (least or 0.0, 1.0) for mean, std, least in moments]
-        return cls(tuple(features), *zip(*fitted))
+        if rows.isEmpty():
+            return cls(tuple(features), (0.0,) * len(features), (1.0,) * len(features))
+        vectors = array_to_vector(F.array(*features))
+        summary = rows.agg(Summarizer.metrics("count", "mean", "variance").summary(vectors)).first()[0]
+        deviations = np.sqrt(summary["variance"].toArray() * (1 - 1 / summary["count"]))
+        scales = np.where(deviations > 0, deviations, 1.0)
+        return cls(tuple(features), tuple(summary["mean"].toArray().tolist()), tuple(scales.tolist()))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the features replaced by their standardized values."""
@@ -39,7 +43,7 @@ class Scaler:
 
         Written out feature by feature, this would generate more code than the JVM compiles.
         """
-        means, scales = F.lit(list(self.means)), F.lit(list(self.scales))
+        means, scales = constants(self.means), constants(self.scales)
         return array_to_vector(
             F.transform(F.array(*self.features), lambda x, i: F.zeroifnull((x - means[i]) / scales[i]))
         )

@@ -56,6 +56,11 @@ class TrainingSet:
         """The number of rows in each class that occurs."""
         return training_sets.class_sizes(self.rows)
 
+    @cached_property
+    def scaler(self) -> Scaler:
+        """The scaler that standardizes these rows."""
+        return Scaler.fit(self.rows, self.features)
+
     @property
     def size(self) -> int:
         """The number of rows."""
@@ -120,8 +125,7 @@ def fit(data: TrainingSet, learner: Learner) -> DirectionModel:
     """Fit scaler and classifier on all rows of ``data``."""
     if not data.size:
         raise NoTrainingRowsError("No training row has a target and a finite value for every feature")
-    scaler = Scaler.fit(data.rows, data.features)
-    return DirectionModel(learner, scaler, tuple(learner.fit(_examples(data, scaler, learner))))
+    return DirectionModel(learner, data.scaler, tuple(learner.fit(_examples(data, learner))))
 
 
 def fit_with_hold_out(data: TrainingSet, learner: Learner, by_time: bool = False) -> HoldOutRun:
@@ -134,7 +138,7 @@ def fit_with_hold_out(data: TrainingSet, learner: Learner, by_time: bool = False
     return HoldOutRun(fit(split.where(F.col("split_name") == TRAIN), learner), split)
 
 
-def _examples(data: TrainingSet, scaler: Scaler, learner: Learner) -> DataFrame:
+def _examples(data: TrainingSet, learner: Learner) -> DataFrame:
     """The rows as MLlib takes them.
 
     MLlib draws bootstrap samples by a row's place in its partition. Fixing that place by the row's
@@ -146,7 +150,7 @@ def _examples(data: TrainingSet, scaler: Scaler, learner: Learner) -> DataFrame:
     tasks = max(2, worthwhile, math.ceil(data.size / _MAX_ROWS_PER_TASK))
     placed = data.rows.repartition(tasks, *data.ids).sortWithinPartitions(*data.ids)
     examples = placed.select(
-        scaler.vector().alias("features"),
+        data.scaler.vector().alias("features"),
         (F.col("target") - DOWN).cast("double").alias("label", metadata=_THREE_CLASSES),
         training_sets.balancing_weight(data.class_sizes).alias("weight"),
     )

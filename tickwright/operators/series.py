@@ -7,7 +7,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwright.operators.slicing import CUTS, SLICE, Series, lay_out
+from tickwright.operators.slicing import CUTS, SLICE, Series, lay_out, slice_lookup
 
 
 def over_frames(
@@ -97,7 +97,7 @@ def with_running(rows: DataFrame, series: Series, columns: Mapping[str, Running]
         return combine(F.col("_carried")[name], F.col(name))
 
     return (
-        within.join(F.broadcast(carried), slice_id == F.col("_slice_id"), "left")
+        within.join(slice_lookup(carried, layout.n_cuts), slice_id == F.col("_slice_id"), "left")
         .withColumns({name: combined(name, running) for name, running in columns.items()})
         .drop("_slice_id", "_carried", SLICE)
     )

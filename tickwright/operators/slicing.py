@@ -22,6 +22,7 @@ CUTS = "_cuts"
 _MIN_ROWS_PER_TASK = 5_000
 _SLICES_PER_PARTITION = 16
 _MAX_SLICES = 20_000
+_MAX_BROADCAST_CUTS = 100_000
 _SAMPLES_PER_SLICE = 200
 _SLICE_TO_OVERLAP = 8
 _HASH_RANGE = 1 << 40
@@ -64,8 +65,13 @@ class Layout:
     """
 
     rows: DataFrame
-    is_sliced: bool
     tasks: int
+    n_cuts: int = 0
+
+    @property
+    def is_sliced(self) -> bool:
+        """Whether any series was cut."""
+        return self.n_cuts > 0
 
     def spread(self, rows: DataFrame, series: Series) -> DataFrame:
         """Shuffle ``rows`` for windows over ``series``.
@@ -94,18 +100,23 @@ def lay_out(
     tasks = min(partitions, max(2, math.ceil(n_rows / _MIN_ROWS_PER_TASK)))
     slice_rows = max(shortest, n_rows / min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES))
     if longest < 2 * slice_rows:
-        return Layout(rows, False, tasks)
+        return Layout(rows, tasks)
 
     candidates = rows if counted is None else rows.where(counted)
     planned = _plan_cuts(candidates, series, slice_rows, before, after)
     # There are about _MAX_SLICES cuts at most, whatever the size of the data.
     cuts = planned.toArrow()
     if cuts.num_rows == 0:
-        return Layout(rows, False, tasks)
-    lookup = F.broadcast(rows.sparkSession.createDataFrame(cuts, planned.schema))
+        return Layout(rows, tasks)
+    counts = pc.list_value_length(cuts[CUTS]).to_pylist()
+    lookup = slice_lookup(rows.sparkSession.createDataFrame(cuts, planned.schema), sum(counts))
     rows = rows.join(lookup, F.struct(*series.keys) == F.col("_series"), "left").drop("_series")
-    most_cuts = pc.max(pc.list_value_length(cuts[CUTS])).as_py()
-    return Layout(_with_slice_number(rows, series, most_cuts), True, tasks)
+    return Layout(_with_slice_number(rows, series, max(counts)), tasks, sum(counts))
+
+
+def slice_lookup(table: DataFrame, n_cuts: int) -> DataFrame:
+    """A table with an entry per cut or slice, marked for broadcast if their number allows it."""
+    return F.broadcast(table) if n_cuts <= _MAX_BROADCAST_CUTS else table
 
 
 def _estimate_lengths(rows: DataFrame, series: Series, rate: float) -> tuple[float, float]:

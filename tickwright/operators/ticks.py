@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickwright.functions.clock import bucket_end, parse_instant
 from tickwright.operators.series import total, with_running
 from tickwright.operators.slicing import Series
+from tickwright.sources.storage import materialize
 
 VALID = "valid"
 
@@ -47,5 +48,7 @@ def cumulative_counts(ticks: DataFrame, step: timedelta = timedelta(seconds=15))
         .agg(F.count("ts").alias("n_messages"))
         .where(F.col("n_messages") > 0)
     )
+    # Running totals read their input more than once, and parsing the ticks' times is the main cost.
+    buckets = materialize(buckets, "message-buckets")
     series = Series(("crypto_id",), ("bucket_end",))
     return with_running(buckets, series, {"messages_total": total("n_messages")})

@@ -12,7 +12,7 @@ from tickwright.operators.ewma import MACD_COLUMNS, history_macd
 from tickwright.operators.skew import training_serving_gaps
 from tickwright.operators.sparse_features import SPARSE_INDICATORS, sparse_features
 from tickwright.operators.ticks import valid_ticks
-from tickwright.sources.storage import scratch_path
+from tickwright.sources.storage import materialize, scratch_path
 from tickwright.sources.tables import read_table
 
 
@@ -85,8 +85,8 @@ def features_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticks_to_hourly_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw ticks, each asset's hourly price, moving averages, RSI and next move."""
     candles = tick_candles(valid_ticks(read_table(spark, data_dir, "ticks")))
-    candles = candles.withColumnRenamed("volume_24h", "volume")
-    signals = profile.frame_indicators(candles, profile.ASSET_HOURS)
+    candles = candles.drop("open", "opening", "closing").withColumnRenamed("volume_24h", "volume")
+    signals = profile.frame_indicators(materialize(candles, "tick-candles"), profile.ASSET_HOURS)
     return signals.select("crypto_id", "ts", "price", "sma_5", "sma_15", "rsi", "target")
 
 

@@ -26,11 +26,14 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def write_csv_per_asset(rows: DataFrame, path: str) -> None:
-    """Replace the tables under ``path`` by one CSV table per asset, in time order."""
+    """Replace the tables under ``path`` by one CSV table per asset.
+
+    Each task writes a file, in time order, for every asset it holds, so ``rows`` should already be
+    partitioned by asset.
+    """
     filed = rows.withColumn("asset", _folder_name(F.col("crypto_id")))
-    # Rebalancing gathers each asset's rows, but still spreads a very large asset over many tasks.
-    gathered = filed.hint("rebalance", "asset").sortWithinPartitions("asset", "ts")
-    _writer(gathered).option("partitionOverwriteMode", "static").partitionBy("asset").csv(path)
+    writer = _writer(filed.sortWithinPartitions("asset", "ts"))
+    writer.option("partitionOverwriteMode", "static").partitionBy("asset").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
