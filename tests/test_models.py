@@ -72,6 +72,15 @@ def test_a_planted_signal_is_learnt_and_survives_saving(data, registry, learner)
     assert registry.runs().first().evaluation.accuracy == evaluation.accuracy
 
 
+def test_a_forest_grown_in_parts_has_all_its_trees_and_no_two_parts_alike(data):
+    model = fit(data, Forest(trees=100, max_depth=3))
+    assert sum(part.getNumTrees for part in model.classifiers) == 100
+    assert len({tuple(part.featureImportances) for part in model.classifiers}) == len(model.classifiers)
+    assert sum(share for _, share in model.importances()) == pytest.approx(1)
+    for row in records(score(data.rows, model)):
+        assert sum(row[name] for name in PROBABILITIES) == pytest.approx(1)
+
+
 def test_held_out_rows_influence_neither_scaler_nor_model(data):
     first = fit_with_hold_out(data, SMALL_FOREST, by_time=True)
     spoiled = F.when(F.col("seq") >= 480, -1e9).otherwise(F.col("signal"))

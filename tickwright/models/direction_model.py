@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.direction import DIRECTION_NAMES
 from tickwright.functions.numeric import all_finite
+from tickwright.models.concurrency import side_by_side
 from tickwright.models.learners import LEARNERS, Classifier, Learner
 from tickwright.models.scaler import Scaler
 from tickwright.sources import storage
@@ -54,8 +55,8 @@ class DirectionModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder; its description comes last and marks it as complete."""
-        for index, classifier in enumerate(self.classifiers):
-            classifier.save(f"{path}/classifier-{index}")
+        indices = range(len(self.classifiers))
+        side_by_side(spark, lambda i: self.classifiers[i].save(f"{path}/classifier-{i}"), indices)
         self.scaler.save(spark, f"{path}/scaler.json")
         description = {
             "model_type": self.learner.model_type,
@@ -73,8 +74,6 @@ class DirectionModel:
             raise FileNotFoundError(f"No model is saved at {path}")
         description = json.loads(text)
         learner = LEARNERS[description["model_type"]](**description["parameters"])
-        classifiers = tuple(
-            learner.classifier_type.load(f"{path}/classifier-{index}")
-            for index in range(description["n_classifiers"])
-        )
-        return cls(learner, Scaler.load(spark, f"{path}/scaler.json"), classifiers)
+        folders = [f"{path}/classifier-{i}" for i in range(description["n_classifiers"])]
+        classifiers = side_by_side(spark, learner.classifier_type.load, folders)
+        return cls(learner, Scaler.load(spark, f"{path}/scaler.json"), tuple(classifiers))

@@ -17,10 +17,11 @@ from tickwright.operators import training_sets
 from tickwright.operators.evaluation import Confusion, confusion_counts
 from tickwright.operators.training_sets import TEST, TRAIN, NoTrainingRowsError
 from tickwright.sources.schemas import MODEL_FEATURES
-from tickwright.sources.storage import checkpoint
+from tickwright.sources.storage import checkpoint, materialize
 
 HOURLY, SPARSE, LIVE = "hourly", "sparse", "live"
 
+_MIN_ROWS_PER_TASK = 40_000
 _MAX_ROWS_PER_TASK = 2_000_000
 # Tells MLlib that there are three classes, even if the training rows lack one.
 _THREE_CLASSES = {"ml_attr": {"type": "nominal", "vals": list(DIRECTION_NAMES.values())}}
@@ -100,9 +101,11 @@ class HoldOutRun:
     def evaluate(self) -> Evaluation:
         """Measure the model on the held-out rows."""
         held_out = self.predictions().where(F.col("split_name") == TEST)
+        # Otherwise every later stage of the plan would carry a copy of the trees.
+        pairs = materialize(held_out.select(F.col("target").alias("outcome"), "prediction"), "held-out")
         confusion = Confusion()
         measured = (
-            confusion_counts(held_out.withColumnRenamed("target", "outcome"))
+            confusion_counts(pairs)
             .agg(*confusion.summary(), confusion.report().alias("class_scores"))
             .first()
             .asDict(recursive=True)
@@ -125,7 +128,7 @@ def fit(data: TrainingSet, learner: Learner) -> DirectionModel:
     """Fit scaler and classifier on all rows of ``data``."""
     if not data.size:
         raise NoTrainingRowsError("No training row has a target and a finite value for every feature")
-    return DirectionModel(learner, data.scaler, tuple(learner.fit(_examples(data, learner))))
+    return DirectionModel(learner, data.scaler, tuple(learner.fit(_examples(data))))
 
 
 def fit_with_hold_out(data: TrainingSet, learner: Learner, by_time: bool = False) -> HoldOutRun:
@@ -138,16 +141,15 @@ def fit_with_hold_out(data: TrainingSet, learner: Learner, by_time: bool = False
     return HoldOutRun(fit(split.where(F.col("split_name") == TRAIN), learner), split)
 
 
-def _examples(data: TrainingSet, learner: Learner) -> DataFrame:
+def _examples(data: TrainingSet) -> DataFrame:
     """The rows as MLlib takes them.
 
     MLlib draws bootstrap samples by a row's place in its partition. Fixing that place by the row's
     id makes a fit repeatable, and the checkpoint lets a lost executor's work resume cheaply.
     """
     cores = data.rows.sparkSession.sparkContext.defaultParallelism
-    # Every task ships a histogram per tree node, so small sets are not spread over all cores.
-    worthwhile = min(cores, math.ceil(data.size / learner.min_rows_per_task))
-    tasks = max(2, worthwhile, math.ceil(data.size / _MAX_ROWS_PER_TASK))
+    worthwhile = min(cores, math.ceil(data.size / _MIN_ROWS_PER_TASK))
+    tasks = max(worthwhile, math.ceil(data.size / _MAX_ROWS_PER_TASK))
     placed = data.rows.repartition(tasks, *data.ids).sortWithinPartitions(*data.ids)
     examples = placed.select(
         data.scaler.vector().alias("features"),
