@@ -18,7 +18,7 @@ from tickwright.operators.hourly_features import (
     HOURLY_INDICATORS,
     with_hourly_features,
 )
-from tickwright.operators.series import latest_versions
+from tickwright.operators.series import latest_versions, spread_evenly
 from tickwright.operators.slicing import Series
 from tickwright.operators.sparse_features import SPARSE_INDICATORS, with_sparse_features
 from tickwright.sources import candle_responses, csv_tables, storage
@@ -99,8 +99,8 @@ def build_training_table(
 def exchange_as_csv(rows: DataFrame, destination: str) -> DataFrame:
     """Write one CSV table per asset, then their union as the combined table, and return that."""
     spark, per_asset = rows.sparkSession, f"{destination}/by_asset"
-    # Rebalancing gathers each asset's rows, but still spreads a very large asset over many tasks.
-    csv_tables.write_csv_per_asset(rows.hint("rebalance", "crypto_id"), per_asset)
+    by_asset = spread_evenly(rows, Series(("crypto_id",), ("ts", "row_id")))
+    csv_tables.write_csv_per_asset(by_asset, per_asset)
     union = csv_tables.read_csv(spark, per_asset, rows.schema)
     csv_tables.write_csv(union, combined_path(destination))
     return csv_tables.read_csv(spark, combined_path(destination), rows.schema)

@@ -129,6 +129,13 @@ def _carried_into_slices(
     return _running_within(per_slice, Series(series.keys, (SLICE,)), across)
 
 
+def spread_evenly(rows: DataFrame, series: Series) -> DataFrame:
+    """Shuffle each series into one task, or a long one in consecutive stretches into several."""
+    layout = lay_out(rows, series)
+    parts = series.split_by(SLICE) if layout.is_sliced else series
+    return layout.spread(layout.rows.drop(CUTS), parts).drop(SLICE)
+
+
 def newest_rows(rows: DataFrame, series: Series, count: int) -> DataFrame:
     """The last ``count`` rows of every series."""
     limit = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))

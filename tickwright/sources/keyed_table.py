@@ -85,7 +85,7 @@ class KeyedTable:
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         if self.period is None:
             return rows
-        return rows.withColumn(PERIOD, self.period).hint("rebalance", PERIOD)
+        return storage.gathered_by(rows.withColumn(PERIOD, self.period), PERIOD, self.keys)
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)

@@ -2,13 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_WRITE_LANES = 16
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as the cluster names it.
@@ -42,6 +45,16 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return store(rows, scratch_path(rows.sparkSession, name))
 
 
+def gathered_by(rows: DataFrame, column: str, ids: Sequence[str]) -> DataFrame:
+    """Shuffle ``rows`` for writing one folder per value of ``column``.
+
+    A small value ends up in few files. A large one is spread by its ``ids``, and Spark splits it
+    further as it grows.
+    """
+    lanes = rows.withColumn("_lane", F.pmod(F.xxhash64(*ids), F.lit(_WRITE_LANES)))
+    return lanes.hint("rebalance", column, "_lane").drop("_lane")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but keeping the partitions and the order within them."""
     context = rows.sparkSession.sparkContext
