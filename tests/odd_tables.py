@@ -19,7 +19,6 @@ _NEVER_NULL = {
     "training_rows": ("row_id", "ts", "crypto_id"),
     "price_points": ("seq", "ts", "crypto_id", "price", "market_cap", "volume_24h", "change_24h"),
     "point_fields": ("seq", "ts", "measurement", "field", "value"),
-    "metric_samples": ("ts", "instance", "metric", "value", "crypto_id", "prediction", "model_variant"),
 }
 _DELIVERED_AT_LEAST_ONCE = ("quote_polls", "tick_messages", "metric_samples")
 
@@ -45,7 +44,8 @@ def write_odd_tables(source_dir: str, target_dir: str) -> None:
             rows = _overwrite(rows, column, rows[column].drop_null()[-1], share, random)
         if name == "price_points":
             rows = _overwrite(rows, "price", 0.0, 0.02, random)
-        for column in (c for c in rows.column_names if c not in _NEVER_NULL[name]):
+        kept = _NEVER_NULL.get(name, rows.column_names)
+        for column in (column for column in rows.column_names if column not in kept):
             rows = _overwrite(rows, column, None, 0.02, random)
         order = np.arange(rows.num_rows)
         if name in _DELIVERED_AT_LEAST_ONCE:

@@ -36,7 +36,7 @@ def sample(spark, *parts):
 
 def cdf_gaps(first, second):
     values = np.union1d(first, second)
-    shares = [np.searchsorted(np.sort(side), values, "right") / len(side) for side in (first, second)]
+    shares = [np.searchsorted(np.sort(x), values, "right") / len(x) for x in (first, second)]
     return values, np.abs(shares[0] - shares[1])
 
 
@@ -117,7 +117,7 @@ def test_the_check_reports_too_little_data_instead_of_a_verdict(spark, tmp_path)
 
 def test_samples_need_a_shared_feature(spark):
     with pytest.raises(ValueError, match="share none"):
-        Samples.of_features(sample(spark, [1]), sample(spark, [1]).withColumnRenamed("price", "rsi"))
+        Samples.of_features(sample(spark, [1]), sample(spark, [1]).toDF("ts", "rsi"))
 
 
 def test_the_screen_is_within_its_error(spark, odd_dir):
@@ -127,7 +127,7 @@ def test_the_screen_is_within_its_error(spark, odd_dir):
     screened = records(drift.drift_screen_approx(spark, odd_dir), "feature")
     assert [row["feature"] for row in screened] == sorted(MODEL_FEATURES)
     for row in screened:
-        _, gaps = cdf_gaps(*(side[row["feature"]].to_numpy().round(9) for side in (trained, served)))
+        _, gaps = cdf_gaps(*(x[row["feature"]].to_numpy().round(9) for x in (trained, served)))
         assert row["statistic"] == pytest.approx(gaps.max(), abs=0.01)
         assert (row["n_baseline"], row["n_current"]) == (trained.num_rows, served.num_rows)
 
@@ -135,12 +135,12 @@ def test_the_screen_is_within_its_error(spark, odd_dir):
 def test_the_sample_profile_is_within_its_errors(spark, odd_dir):
     complete = common_sql.all_finite(MONITORED_FEATURES)
     sources = {"baseline": "training_rows", "current": f"({common_sql.LAST_HOUR_POINTS})"}
-    sides = {k: duckdb_result(f"FROM {rows} WHERE {complete}", odd_dir) for k, rows in sources.items()}
+    sides = {k: duckdb_result(f"FROM {v} WHERE {complete}", odd_dir) for k, v in sources.items()}
     described = records(drift.drift_sample_profile(spark, odd_dir))
     assert len(described) == 10
     for row in described:
         x = sides[row["side"]][row["feature"]].to_numpy()
-        exact = [row[name] for name in ("n_rows", "min_value", "max_value", "mean_value", "std_value")]
+        exact = [row["n_rows"], *(row[f"{name}_value"] for name in ("min", "max", "mean", "std"))]
         assert exact == pytest.approx([len(x), x.min(), x.max(), x.mean(), x.std()])
         assert abs(row["n_distinct"] - len(set(x))) <= 0.05 * len(set(x)) + 1
         for percent in (25, 50, 75):

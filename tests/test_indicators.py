@@ -132,6 +132,7 @@ def test_sparse_frames_accept_partial_data_and_fill_defaults(sparse):
 
 
 def test_each_class_includes_its_upper_bound(spark):
-    changes = table(spark, "id int, change double", enumerate([-0.005, -0.0049, 0.005, 0.0051, None]))
+    moves = [-0.005, -0.0049, 0.005, 0.0051, None]
+    changes = table(spark, "id int, change double", enumerate(moves))
     classes = changes.withColumn("target", direction_of(F.col("change")))
     assert column(classes, "target", "id") == [-1, 0, 0, 1, None]

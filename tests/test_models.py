@@ -74,8 +74,9 @@ def test_a_planted_signal_is_learnt_and_survives_saving(data, registry, learner)
 
 def test_a_forest_grown_in_parts_has_all_its_trees_and_no_two_parts_alike(data):
     model = fit(data, Forest(trees=100, max_depth=3))
-    assert sum(part.getNumTrees for part in model.classifiers) == 100
-    assert len({tuple(part.featureImportances) for part in model.classifiers}) == len(model.classifiers)
+    parts = model.classifiers
+    assert sum(part.getNumTrees for part in parts) == 100
+    assert len({tuple(part.featureImportances) for part in parts}) == len(parts)
     assert sum(share for _, share in model.importances()) == pytest.approx(1)
     for row in records(score(data.rows, model)):
         assert sum(row[name] for name in PROBABILITIES) == pytest.approx(1)
@@ -126,7 +127,8 @@ def test_routing_at_its_limits(rows):
     def variants(*settings):
         return set(column(rows.select(route(F.col("seq"), *settings).alias("v")), "v"))
 
-    assert (variants(0.0), variants(1.0), variants(0.0, False)) == ({CHALLENGER}, {CHAMPION}, {CHAMPION})
+    assert variants(0.0) == {CHALLENGER}
+    assert variants(1.0) == variants(0.0, False) == {CHAMPION}
     with pytest.raises(ValueError):
         variants(80)
 

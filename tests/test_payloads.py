@@ -48,7 +48,8 @@ def test_only_times_with_a_zone_are_instants(spark):
 
 def test_instants_are_written_like_python_writes_them(spark):
     times = [at(), at(microseconds=1), at(milliseconds=250), at(days=8, hours=2, minutes=30)]
-    written = table(spark, "ts timestamp", zip(times)).withColumn("text", format_instant(F.col("ts")))
+    rows = table(spark, "ts timestamp", zip(times))
+    written = rows.withColumn("text", format_instant(F.col("ts")))
     assert column(written, "text", "ts") == [time.isoformat() for time in times]
 
 
@@ -66,7 +67,8 @@ def test_well_formed_messages_are_taken_as_they_are(spark):
         spark,
         [
             " {}\n",
-            '{"crypto_id": " \\u00e9\\n", "price_usd": -1.5e-7, "last_updated": -9223372036854775808}',
+            '{"crypto_id": " \\u00e9\\n", "price_usd": -1.5e-7, '
+            '"last_updated": -9223372036854775808}',
             '{"price_usd": "n/a", "price_usd": 3, "extra": {"x": 1, "x": [2]}}',
             '{"Crypto_ID": "a", "PRICE_USD": "x", "price_usd": 3, "price_usd": null}',
             '{"price_usd": 0.1234567890123456789, "market_cap": 12345678901234567890}',
@@ -93,7 +95,8 @@ def test_ticks_survive_encoding_and_decoding(spark):
 def test_polls_tell_absent_measures_from_unreadable_ones(spark):
     quotes = '{"ßa": {"usd": 1}, "x": {"usd": 9}, "x": {"usd": null, "usd_24h_vol": "2"}, "": {}}'
     unusable = ['{"a": {}, "b": null}', '{"a": {}, "b": 1}', '{"a": {}', "[{}]", "<html>", None]
-    answers = [(200, quotes), (429, quotes), (None, None), (200, "{}"), *((200, b) for b in unusable)]
+    answers = [(200, quotes), (429, quotes), (None, None), (200, "{}")]
+    answers += [(200, body) for body in unusable]
     rows = [(poll_id, START, *answer) for poll_id, answer in enumerate(answers)]
     polls = parse_polls(table(spark, schemas.QUOTE_POLLS, rows))
 
@@ -125,7 +128,10 @@ def test_four_day_items_may_be_short_or_long(spark):
     items = [{"0": 1}, [], [None, 1], [0.5, 1], [1, 2, "3"], [253402300799999, 1, 2, 3, 4, 5]]
     answers = [(200, json.dumps(items)), (200, json.dumps(items)[:-1]), (200, '{"error": "x"}')]
     candles = records(flatten_ohlc(responses(spark, schemas.OHLC_RESPONSES, answers)), "ts")
-    assert values(candles, "item_index", "open", "high", "price") == [(4, 2, None, None), (5, 1, 2, 4)]
+    assert values(candles, "item_index", "open", "high", "price") == [
+        (4, 2, None, None),
+        (5, 1, 2, 4),
+    ]
     assert candles[1]["ts"] == datetime(9999, 12, 31, 23, 59, 59, 999_000, UTC)
 
 

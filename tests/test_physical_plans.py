@@ -39,7 +39,7 @@ def test_an_indicator_takes_one_shuffle_and_reads_and_computes_only_what_it_need
     plan = plan_of(live.live_rsi)
     assert (operators(plan).count("Exchange"), operators(plan).count("Sort")) == (1, 1)
     assert "ReadSchema: struct<seq:bigint,crypto_id:string,price_usd:double>" in plan
-    assert "stddev" not in plan
+    assert "SQRT" in plan_of(live.live_volatility) and "SQRT" not in plan
 
 
 def test_the_last_prices_are_picked_before_the_shuffle(plan_of):
@@ -51,7 +51,8 @@ def test_a_trailing_range_reaches_the_scan(plan_of):
 
 
 @pytest.mark.parametrize(
-    "query", [ingest.ohlcv_payload_flatten, ingest.ohlc_array_flatten, ingest.quote_snapshot_flatten]
+    "query",
+    [ingest.ohlcv_payload_flatten, ingest.ohlc_array_flatten, ingest.quote_snapshot_flatten],
 )
 def test_a_body_is_parsed_once(plan_of, query):
     assert plan_of(query).count("parseJson") == 1

@@ -107,8 +107,10 @@ def test_newest_rows(frame, rows, short_slices, count):
 
 
 def test_the_latest_version_wins_whole_even_with_nulls(spark):
-    versions = table(spark, "key string, version int, a int, b int", [("k", 1, 1, 1), ("k", 2, None, 2)])
-    assert records(latest_versions(versions, ["key"], ["version"])) == [{"key": "k", "a": None, "b": 2}]
+    schema = "key string, version int, a int, b int"
+    versions = table(spark, schema, [("k", 1, 1, 1), ("k", 2, None, 2)])
+    latest = latest_versions(versions, ["key"], ["version"])
+    assert records(latest) == [{"key": "k", "a": None, "b": 2}]
 
 
 def test_outcomes_equal_a_search_through_all_later_points(spark, short_slices):

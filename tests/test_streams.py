@@ -136,8 +136,8 @@ def test_without_a_champion_points_are_stored_unscored(spark, tiny_dir, tmp_path
 
 def test_kafka_records_get_unique_numbers_that_rise_within_a_partition(spark):
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-    rows = [(b"a", "é".encode(), 1, 5, START), (b"b", None, 0, 5, START), (b"a", b"{}", 1, 6, START)]
-    messages = topics.as_tick_messages(table(spark, schema, rows))
+    rows = [(b"a", "é".encode(), 1, 5), (b"b", None, 0, 5), (b"a", b"{}", 1, 6)]
+    messages = topics.as_tick_messages(table(spark, schema, [(*row, START) for row in rows]))
     assert column(messages, "msg_value", "seq") == [None, "é", "{}"]
     # The broker's address is made up.
     assert topics.open_topic("kafka://a.invalid:9092/t") == topics.KafkaTopic("a.invalid:9092", "t")

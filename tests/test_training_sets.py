@@ -49,7 +49,8 @@ def test_the_stratified_split_ignores_row_order_and_copes_with_a_rare_class(spar
 
     def split(ordered, partitions):
         frame = table(spark, "row_id bigint, target int", ordered).repartition(partitions)
-        return column(training_sets.with_stratified_split(frame, ["row_id"]), "split_name", "row_id")
+        marked = training_sets.with_stratified_split(frame, ["row_id"])
+        return column(marked, "split_name", "row_id")
 
     names = split(rows, 1)
     assert (names[0], names.count("test")) == ("train", 6)
@@ -57,14 +58,16 @@ def test_the_stratified_split_ignores_row_order_and_copes_with_a_rare_class(spar
 
 
 def test_the_chronological_split_keeps_equal_times_together(spark):
-    rows = table(spark, "ts timestamp", [(at(hours=hour),) for hour in [*range(16), 20, 20, 20, 21]])
+    hours = [*range(16), 20, 20, 20, 21]
+    rows = table(spark, "ts timestamp", [(at(hours=hour),) for hour in hours])
     names = column(training_sets.with_chronological_split(rows), "split_name", "ts")
     assert names == ["train"] * 16 + ["test"] * 4
 
 
 def test_the_matrix_uses_the_features_that_exist_and_needs_a_complete_row(spark):
     schema = "row_id int, atr double, rsi double, target double"
-    broken = [(1, math.nan, 1.0, 1.0), (2, math.inf, 1.0, 0.0), (3, 1.0, None, 0.0), (4, 1.0, 1.0, 0.5)]
+    broken = [(1, math.nan, 1.0, 1.0), (2, math.inf, 1.0, 0.0)]
+    broken += [(3, 1.0, None, 0.0), (4, 1.0, 1.0, 0.5)]
     matrix = training_sets.training_matrix(table(spark, schema, [*broken, (5, 2.0, 3.0, -1.0)]), [])
     assert records(matrix) == [{"features": [3.0, 2.0], "target": -1}]
     with pytest.raises(training_sets.NoTrainingRowsError):

@@ -244,7 +244,7 @@ def drift(spark: SparkSession, args: Arguments) -> None:
     _DESTINATION,
     _option("points", "table of stored points to check for drift"),
     _LOOK_BACK,
-    _option("threshold", "drift share that triggers", type=float, default=DEFAULT_RULES.retrain_share),
+    _option("threshold", "least drift share", type=float, default=DEFAULT_RULES.retrain_share),
     _option("force", "retrain without a drift check", action="store_true"),
     _LEARNER,
 )

@@ -51,7 +51,8 @@ def _placed_in_baseline(samples: Samples, period_start: Column) -> DataFrame:
         {"current_below": total("count", Reach.BEFORE), "n_current": total("count", Reach.WHOLE)},
     ).withColumn("is_current", F.lit(True))
     baseline = _value_counts(samples.baseline, samples.features, F.lit(0))
-    both = current.unionByName(baseline.withColumn("is_current", F.lit(False)), True)
+    baseline = baseline.withColumn("is_current", F.lit(False))
+    both = current.unionByName(baseline, allowMissingColumns=True)
 
     # One row per feature, whatever the size of the data, so it can be broadcast.
     moments = (
@@ -91,8 +92,9 @@ def _signed_areas(placed: DataFrame) -> DataFrame:
     is_current, rank, sign = F.col("is_current"), F.col("rank"), F.col("sign")
     passed = F.col("current_below") + F.when(sign > 0, F.col("current_at")).otherwise(0)
     current_rank = passed.cast("double") * F.col("n_baseline") / F.col("n_current")
+    signs = F.when(is_current, F.lit([-1, 1])).otherwise(F.lit([0]))
     ends = (
-        placed.withColumn("sign", F.explode(F.when(is_current, F.lit([-1, 1])).otherwise(F.lit([0]))))
+        placed.withColumn("sign", F.explode(signs))
         .withColumn("rank", F.when(is_current, current_rank).otherwise(F.col("baseline_below")))
         .withColumn("own", F.struct("baseline_below", "sum_below", "offset"))
     )

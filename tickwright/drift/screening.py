@@ -42,8 +42,7 @@ def screen(samples: Samples) -> DataFrame:
     counts = quantiles.groupBy("feature", F.round("quantile", _DECIMALS).alias("value")).agg(
         weight(BASELINE).alias("baseline_at"), weight(CURRENT).alias("current_at")
     )
-    return compare_counts(materialize(counts, "drift-quantiles")).select(
-        "feature",
-        *((F.col(size) / _QUANTILES).cast("bigint").alias(size) for size in ("n_baseline", "n_current")),
-        F.col("ks").alias("statistic"),
-    )
+    # Every quantile weighs as much as its whole group, which keeps the weights whole numbers.
+    sizes = ((F.col(n) / _QUANTILES).cast("bigint").alias(n) for n in ("n_baseline", "n_current"))
+    measures = compare_counts(materialize(counts, "drift-quantiles"))
+    return measures.select("feature", *sizes, F.col("ks").alias("statistic"))

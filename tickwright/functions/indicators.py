@@ -1,33 +1,22 @@
-"""Building blocks of technical indicators, over a window that orders one series.
+"""Building blocks of technical indicators. A null operand or a zero divisor gives null."""
 
-Frames count rows, not time, and end with the current row. A missing operand or a zero divisor
-gives null.
-"""
-
-import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickwright.functions.numeric import add_up
-
 
 def last_rows(window: WindowSpec, rows: int) -> WindowSpec:
-    """The frame of the last ``rows`` rows."""
+    """The frame of the last ``rows`` rows, the current one included."""
     return window.rowsBetween(1 - rows, Window.currentRow)
 
 
 def rolling(
-    aggregate: Callable[[Column], Column],
-    value: Column,
-    window: WindowSpec,
-    rows: int,
-    needed: int | None = None,
+    aggregate: Callable[[Column], Column], value: Column, window: WindowSpec, rows: int, needed: int
 ) -> Column:
-    """An aggregate of the last ``rows`` rows; null unless ``needed`` (or all) have a value."""
+    """An aggregate of the last ``rows`` rows; null unless ``needed`` of them have a value."""
     frame = last_rows(window, rows)
-    return F.when(F.count(value).over(frame) >= (needed or rows), aggregate(value).over(frame))
+    return F.when(F.count(value).over(frame) >= needed, aggregate(value).over(frame))
 
 
 def forward_filled(value: Column, window: WindowSpec) -> Column:
@@ -36,26 +25,19 @@ def forward_filled(value: Column, window: WindowSpec) -> Column:
     return F.last(value, ignorenulls=True).over(so_far)
 
 
-def momentum(value: Column, window: WindowSpec, rows: int) -> Column:
-    """The difference from the value ``rows`` rows earlier."""
-    return value - F.lag(value, rows).over(window)
-
+def change(value: Column, base: Column) -> Column:
+    """The relative change from ``base`` to ``value``."""
+    return F.try_divide(value, base) - 1
 
-def relative_change(value: Column, window: WindowSpec, rows: int) -> Column:
-    """The value over that of ``rows`` rows earlier, minus 1."""
-    return F.try_divide(value, F.lag(value, rows).over(window)) - 1
 
+def gain(step: Column) -> Column:
+    """A price step if it is a rise, else 0."""
+    return F.greatest(step, F.lit(0.0))
 
-def next_change(value: Column, window: WindowSpec) -> Column:
-    """The next row's value over this one's, minus 1."""
-    return F.try_divide(F.lead(value).over(window), value) - 1
 
-
-def relative_strength(step: Column, window: WindowSpec, rows: int) -> Column:
-    """Gains as a percentage of all movement in the last ``rows`` steps; null without movement."""
-    frame = last_rows(window, rows)
-    gains = F.sum(F.greatest(step, F.lit(0.0))).over(frame)
-    return F.try_divide(gains, F.sum(F.abs(step)).over(frame)) * 100
+def relative_strength(gains: Column, moves: Column) -> Column:
+    """The sum of rises as a percentage of the sum of all absolute steps."""
+    return F.try_divide(gains, moves) * 100
 
 
 def true_range(high: Column, low: Column, previous_close: Column) -> Column:
@@ -66,22 +48,3 @@ def true_range(high: Column, low: Column, previous_close: Column) -> Column:
 def band_position(value: Column, middle: Column, deviation: Column) -> Column:
     """Where a value lies between bands two deviations off the middle: 0 on the lower, 1 on top."""
     return F.try_divide(value - middle, deviation * 4) + 0.5
-
-
-def fading_mean_gap(value: Column, window: WindowSpec, short: int, long: int) -> Column:
-    """The weighted mean of the last ``short`` values minus that of the last ``long`` ones.
-
-    Each mean's weights fall exponentially to 1/e on its oldest row. Both sets add up to 1, so the
-    gap can be taken over differences from the current value, which is exactly 0 on a flat run.
-    """
-    short_weights = _fading_weights(short) + [0.0] * (long - short)
-    long_weights = _fading_weights(long)
-    return add_up(
-        momentum(value, window, age) * (long_weights[age] - short_weights[age])
-        for age in range(1, long)
-    )
-
-
-def _fading_weights(rows: int) -> list[float]:
-    raw = [math.exp(-age / (rows - 1)) for age in range(rows)]
-    return [weight / sum(raw) for weight in raw]

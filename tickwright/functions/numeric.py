@@ -1,4 +1,4 @@
-"""Guards against null, NaN, infinity and division by zero."""
+"""Arithmetic helpers, mostly guards against null, NaN, infinity and division by zero."""
 
 import math
 import operator
@@ -16,7 +16,8 @@ def is_finite(value: Column | str) -> Column:
 
 def all_finite(columns: Iterable[str]) -> Column:
     """Whether every one of the columns holds a finite number; never null."""
-    return F.expr(" AND ".join(f"abs(`{name}`) < double('inf')" for name in columns)).eqNullSafe(True)
+    checks = (f"abs(`{name}`) < double('inf')" for name in columns)
+    return F.expr(" AND ".join(checks)).eqNullSafe(True)
 
 
 def constants(values: Iterable[float]) -> Column:
@@ -24,6 +25,15 @@ def constants(values: Iterable[float]) -> Column:
     return F.expr("array({})".format(", ".join(f"double('{value!r}')" for value in values)))
 
 
+def unfused(value: Column) -> Column:
+    """``value`` itself, in a form that keeps its operator out of whole-stage code generation.
+
+    Fused, an operator over many dozens of columns becomes one method that the JVM compiles late or
+    never, and runs several times slower. Spark does not fuse higher-order functions.
+    """
+    return F.transform(F.array(value), lambda same: same)[0]
+
+
 def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
     """A quotient that is 0 where the denominator is 0."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

@@ -27,16 +27,16 @@ class Scaler:
         """Means and population deviations of complete rows; a constant feature gets scale 1."""
         if rows.isEmpty():
             return cls(tuple(features), (0.0,) * len(features), (1.0,) * len(features))
-        vectors = array_to_vector(F.array(*features))
-        summary = rows.agg(Summarizer.metrics("count", "mean", "variance").summary(vectors)).first()[0]
+        moments = Summarizer.metrics("mean", "variance", "count")
+        [[summary]] = rows.agg(moments.summary(array_to_vector(F.array(*features)))).collect()
         deviations = np.sqrt(summary["variance"].toArray() * (1 - 1 / summary["count"]))
-        scales = np.where(deviations > 0, deviations, 1.0)
-        return cls(tuple(features), tuple(summary["mean"].toArray().tolist()), tuple(scales.tolist()))
+        means, scales = summary["mean"].toArray(), np.where(deviations > 0, deviations, 1.0)
+        return cls(tuple(features), tuple(means.tolist()), tuple(scales.tolist()))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the features replaced by their standardized values."""
         fitted = zip(self.features, self.means, self.scales, strict=True)
-        return rows.withColumns({name: (F.col(name) - mean) / scale for name, mean, scale in fitted})
+        return rows.withColumns({x: (F.col(x) - mean) / scale for x, mean, scale in fitted})
 
     def vector(self) -> Column:
         """A row's standardized features as an MLlib vector, which holds 0 where they are null.
@@ -44,9 +44,11 @@ class Scaler:
         Written out feature by feature, this would generate more code than the JVM compiles.
         """
         means, scales = constants(self.means), constants(self.scales)
-        return array_to_vector(
-            F.transform(F.array(*self.features), lambda x, i: F.zeroifnull((x - means[i]) / scales[i]))
-        )
+
+        def standardized(value: Column, index: Column) -> Column:
+            return F.zeroifnull((value - means[index]) / scales[index])
+
+        return array_to_vector(F.transform(F.array(*self.features), standardized))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the scaler to a new JSON file."""

@@ -33,7 +33,8 @@ def route(
 def score(rows: DataFrame, model: DirectionModel | None) -> DataFrame:
     """Add ``PREDICTION``, which stays null on incomplete rows and without a model."""
     if model is None:
-        return _with_prediction(rows.withColumn("_probabilities", F.lit(None).cast("array<double>")))
+        unscored = F.lit(None).cast("array<double>")
+        return _with_prediction(rows.withColumn("_probabilities", unscored))
     return _with_prediction(model.with_probabilities(rows, "_probabilities", model.can_score()))
 
 
@@ -64,7 +65,8 @@ class Contenders:
         for name, model in models.items():
             ticks = model.with_probabilities(ticks, f"_{name}", F.col("model_variant") == name)
         outputs = [f"_{name}" for name in models]
-        return _with_prediction(ticks.withColumn("_probabilities", F.coalesce(*outputs))).drop(*outputs)
+        ticks = ticks.withColumn("_probabilities", F.coalesce(*outputs)).drop(*outputs)
+        return _with_prediction(ticks)
 
 
 def _with_prediction(rows: DataFrame) -> DataFrame:

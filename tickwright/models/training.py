@@ -101,8 +101,9 @@ class HoldOutRun:
     def evaluate(self) -> Evaluation:
         """Measure the model on the held-out rows."""
         held_out = self.predictions().where(F.col("split_name") == TEST)
+        pairs = held_out.select(F.col("target").alias("outcome"), "prediction")
         # Otherwise every later stage of the plan would carry a copy of the trees.
-        pairs = materialize(held_out.select(F.col("target").alias("outcome"), "prediction"), "held-out")
+        pairs = materialize(pairs, "held-out")
         confusion = Confusion()
         measured = (
             confusion_counts(pairs)
@@ -127,7 +128,7 @@ class HoldOutRun:
 def fit(data: TrainingSet, learner: Learner) -> DirectionModel:
     """Fit scaler and classifier on all rows of ``data``."""
     if not data.size:
-        raise NoTrainingRowsError("No training row has a target and a finite value for every feature")
+        raise NoTrainingRowsError("No complete row is left to train on")
     return DirectionModel(learner, data.scaler, tuple(learner.fit(_examples(data))))
 
 

@@ -1,12 +1,13 @@
 """The hourly profile: the 34 indicators and the label that models are trained on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions import indicators as ind
 from tickwright.functions.direction import direction_of
 from tickwright.operators.ewma import MEMORY_ROWS, with_macd
-from tickwright.operators.series import over_frames
+from tickwright.operators.frames import Frames
+from tickwright.operators.series import Compute, Reach, over_frames
 from tickwright.operators.slicing import Series
 
 HOURLY_INDICATORS = (
@@ -26,7 +27,11 @@ _LONGEST_FRAME = 50
 
 
 def hourly_features(candles: DataFrame, series: Series = TICKER_HOURS) -> DataFrame:
-    """Add ``price``, ``HOURLY_INDICATORS`` and ``target`` to candle series of any length."""
+    """Add ``price``, ``HOURLY_INDICATORS`` and ``target`` to candle series of any length.
+
+    Also adds the ``true_range``, and the time ``next_ts`` and the ``future_change`` of the candle
+    that the label refers to.
+    """
     return _over_candles(candles, series, with_hourly_features, MEMORY_ROWS)
 
 
@@ -43,47 +48,52 @@ def with_hourly_features(candles: DataFrame, series: Series) -> DataFrame:
     return _with_frame_indicators(with_macd(candles, series, "close"), series)
 
 
-def _over_candles(candles: DataFrame, series: Series, compute, before: int) -> DataFrame:
+def _over_candles(candles: DataFrame, series: Series, compute: Compute, before: int) -> DataFrame:
     # Null prices and volumes are filled from earlier rows, so only rows with both make history.
     has_values = F.col("close").isNotNull() & F.col("volume").isNotNull()
     return over_frames(candles, series, compute, before=before, after=1, counted=has_values)
 
 
 def _with_frame_indicators(candles: DataFrame, series: Series) -> DataFrame:
-    window = series.window
-    close, volume = F.col("close"), F.col("volume")
-    filled_close, change = F.col("_filled_close"), F.col("price_change")
+    window, frames = series.window, Frames(series.window)
+    close, volume, previous = F.col("close"), F.col("volume"), F.col("_previous")
     middle, deviation = F.col("bb_middle"), F.col("bb_std")
 
+    def change(column: str, rows: int) -> Column:
+        return ind.change(F.col(column), frames.earlier(column, rows))
+
+    earlier_rows = window.rowsBetween(*Reach.BEFORE.value)
     neighbours = {
-        "_row": F.row_number().over(window),
-        "_previous_close": F.lag(close).over(window),
-        "_filled_close": ind.forward_filled(close, window),
+        "_previous": F.lag(close).over(window),
+        "_last_given": F.last(close, ignorenulls=True).over(earlier_rows),
         "_filled_volume": ind.forward_filled(volume, window),
     }
+    filled = F.coalesce(close, "_last_given")
     steps = {
-        "price_change": ind.relative_change(filled_close, window, 1),
-        "true_range": ind.true_range(F.col("high"), F.col("low"), F.col("_previous_close")),
+        "_filled": filled,
+        "_gain": ind.gain(close - previous),
+        "_move": F.zeroifnull(F.abs(close - previous)),
+        "price_change": ind.change(filled, F.col("_last_given")),
+        "true_range": ind.true_range(F.col("high"), F.col("low"), previous),
     }
-    strength = ind.relative_strength(close - F.col("_previous_close"), window, 14)
-    frames = {
-        **{f"price_change_{k}h": ind.relative_change(filled_close, window, k) for k in (4, 24)},
-        **{f"sma_{n}": ind.rolling(F.avg, close, window, n) for n in (5, 15, 24, 50)},
-        "rsi": F.when(F.col("_row") >= 14, strength),
-        "bb_middle": ind.rolling(F.avg, close, window, 20),
-        "bb_std": ind.rolling(F.stddev_samp, close, window, 20),
-        **{f"volatility_{n}": ind.rolling(F.stddev_samp, change, window, n) for n in (5, 24)},
-        "volume_sma_5": ind.rolling(F.avg, volume, window, 5),
-        "volume_change": ind.relative_change(F.col("_filled_volume"), window, 1),
-        **{f"momentum_{k}": ind.momentum(close, window, k) for k in (5, 12, 24)},
-        **{f"roc_{k}": ind.relative_change(close, window, k) * 100 for k in (5, 12)},
-        "atr": ind.rolling(F.avg, F.col("true_range"), window, 14),
-        "future_change": ind.next_change(close, window),
+    framed = {
+        **{f"price_change_{k}h": change("_filled", k) for k in (4, 24)},
+        **{f"sma_{n}": frames.mean("close", n) for n in (5, 15, 24, 50)},
+        "rsi": ind.relative_strength(frames.sum("_gain", 14), frames.sum("_move", 14)),
+        "bb_middle": frames.mean("close", 20),
+        "bb_std": frames.deviation("close", 20, sample=True),
+        **{f"volatility_{n}": frames.deviation("price_change", n, sample=True) for n in (5, 24)},
+        "volume_sma_5": frames.mean("volume", 5),
+        "volume_change": change("_filled_volume", 1),
+        **{f"momentum_{k}": close - frames.earlier("close", k) for k in (5, 12, 24)},
+        **{f"roc_{k}": change("close", k) * 100 for k in (5, 12)},
+        "atr": frames.mean("true_range", 14),
+        "future_change": ind.change(F.lead(close).over(window), close),
         "next_ts": F.lead("ts").over(window),
     }
     derived = {
         "price": close,
-        "price_change_1h": change,
+        "price_change_1h": F.col("price_change"),
         **{f"sma_ratio_5_{n}": F.try_divide("sma_5", f"sma_{n}") for n in (15, 24)},
         **{f"price_to_sma_{n}": F.try_divide(close, f"sma_{n}") for n in (5, 50)},
         "bb_upper": middle + deviation * 2,
@@ -92,5 +102,6 @@ def _with_frame_indicators(candles: DataFrame, series: Series) -> DataFrame:
         "volume_ratio": F.try_divide(volume, "volume_sma_5"),
         "target": direction_of(F.col("future_change")),
     }
-    staged = candles.withColumns(neighbours).withColumns(steps).withColumns(frames)
-    return staged.withColumns(derived).drop(*neighbours)
+    staged = frames.add(candles.withColumns(neighbours).withColumns(steps), framed)
+    helpers = (name for name in (*neighbours, *steps) if name.startswith("_"))
+    return staged.withColumns(derived).drop(*helpers)

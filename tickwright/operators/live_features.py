@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickwright.functions import indicators as ind
 from tickwright.functions.numeric import all_finite
+from tickwright.operators.frames import Frames
 from tickwright.operators.series import newest_rows, over_frames
 from tickwright.operators.slicing import Series
 from tickwright.sources.schemas import MODEL_FEATURES
@@ -40,53 +41,54 @@ def live_features(ticks: DataFrame, series: Series = ASSET_ARRIVALS) -> DataFram
 
 def with_live_features(ticks: DataFrame, series: Series) -> DataFrame:
     """``live_features`` with one window per series, for series that are known to be short."""
-    window = series.window
-    price, step, seen = F.col("price"), F.col("_step"), F.col("data_points")
-    last_return, macd = F.col("price_change_1h"), F.col("macd")
+    window, frames = series.window, Frames(series.window)
+    price, previous, macd = F.col("price"), F.col("_previous"), F.col("macd")
 
-    def change(lag: int) -> Column:
-        return ind.momentum(price, window, lag) / F.lag(price, lag).over(window)
+    def momentum(rows: int) -> Column:
+        return price - frames.earlier("price", rows)
 
-    def of_prices(aggregate: Column, rows: int) -> Column:
-        return F.when(seen >= rows, aggregate.over(ind.last_rows(window, rows)))
-
-    def of_steps(aggregate: Column, rows: int) -> Column:
-        return F.when(seen > rows, aggregate.over(ind.last_rows(window, rows)))
-
-    steps = {
+    neighbours = {
         "data_points": F.least(F.row_number().over(window), F.lit(HISTORY_LENGTH)),
-        "_step": ind.momentum(price, window, 1),
-        "price_change_1h": change(1),
+        "_previous": F.lag(price).over(window),
     }
-    strength = F.coalesce(ind.relative_strength(step, window, _RSI_STEPS), F.lit(100.0))
-    frames = {
-        **{f"sma_{n}": of_prices(F.sum(price), n) / n for n in (5, 15, 24, 50)},
-        **{f"price_change_{k}h": change(k) for k in (4, 24)},
-        **{f"momentum_{k}": ind.momentum(price, window, k) for k in (5, 12, 24)},
-        **{f"roc_{n}": ind.relative_change(price, window, n - 1) * 100 for n in (5, 12)},
-        **{f"volatility_{n}": of_steps(F.stddev_pop(last_return), n) for n in (5, 24)},
-        "rsi": F.when(seen > _RSI_STEPS, strength),
-        "macd": F.coalesce(ind.fading_mean_gap(price, window, 12, 26), F.lit(0.0)),
-        "atr": F.coalesce(of_steps(F.sum(F.abs(step)), 13) / 13, F.lit(0.0)),
-        "_middle": of_prices(F.sum(price), 20) / 20,
-        "_deviation": of_prices(F.stddev_pop(price), 20),
+    steps = {
+        "_gain": ind.gain(price - previous),
+        "_move": F.abs(price - previous),
+        "price_change_1h": (price - previous) / previous,
     }
-    stand_ins = {
-        "sma_50": F.coalesce("sma_50", "sma_24"),
-        "momentum_24": F.when(seen < 24, F.col("momentum_12")).otherwise(F.col("momentum_24")),
+    fast, slow = (frames.fading_mean_offset("price", n) for n in (12, 26))
+    framed = {
+        **{f"sma_{n}": frames.mean("price", n) for n in (5, 15, 24, 50)},
+        **{f"price_change_{k}h": momentum(k) / frames.earlier("price", k) for k in (4, 24)},
+        **{f"momentum_{k}": momentum(k) for k in (5, 12)},
+        "momentum_24": F.when(F.col("data_points") < 24, momentum(12)).otherwise(momentum(24)),
+        **{f"roc_{n}": ind.change(price, frames.earlier("price", n - 1)) * 100 for n in (5, 12)},
+        "volatility_5": frames.deviation("price_change_1h", 5, sample=False),
+        "volatility_24": frames.deviation("price_change_1h", 24, sample=False),
+        "macd": F.zeroifnull(fast - slow),
+        "atr": F.zeroifnull(frames.mean("_move", 13)),
+        "_gains": frames.sum("_gain", _RSI_STEPS),
+        "_moves": frames.sum("_move", _RSI_STEPS),
+        "_middle": frames.mean("price", 20),
+        "_spread": frames.deviation("price", 20, sample=False),
     }
-    position = ind.band_position(price, F.col("_middle"), F.col("_deviation"))
+    long_mean, moves = F.coalesce("sma_50", "sma_24"), F.col("_moves")
+    position = ind.band_position(price, F.col("_middle"), F.col("_spread"))
     derived = {
         "current_price": price,
+        "sma_50": long_mean,
         **{f"sma_ratio_5_{n}": F.try_divide(F.nullifzero("sma_5"), f"sma_{n}") for n in (15, 24)},
-        **{f"price_to_sma_{n}": F.try_divide(price, f"sma_{n}") for n in (5, 50)},
+        "price_to_sma_5": F.try_divide(price, "sma_5"),
+        "price_to_sma_50": F.try_divide(price, long_mean),
+        "rsi": F.when(moves == 0, 100.0).otherwise(ind.relative_strength(F.col("_gains"), moves)),
         "macd_signal": macd * _SIGNAL_SHARE,
         "macd_histogram": macd - macd * _SIGNAL_SHARE,
         "bb_position": F.coalesce(position, F.lit(0.5)),
         "volume_ratio": F.lit(1.0),
     }
-    staged = ticks.withColumns(steps).withColumns(frames).withColumns(stand_ins)
-    return staged.withColumns(derived).drop("_step", "_middle", "_deviation")
+    staged = frames.add(ticks.withColumns(neighbours).withColumns(steps), framed)
+    helpers = (name for name in (*neighbours, *steps, *framed) if name.startswith("_"))
+    return staged.withColumns(derived).drop(*helpers)
 
 
 def price_histories(ticks: DataFrame, series: Series = ASSET_ARRIVALS) -> DataFrame:

@@ -7,13 +7,16 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwright.operators.slicing import CUTS, SLICE, Series, lay_out, slice_lookup
+from tickwright.functions.numeric import unfused
+from tickwright.operators.slicing import IS_CUT, NEEDED_BY, SLICE, Series, lay_out, slice_lookup
+
+Compute = Callable[[DataFrame, Series], DataFrame]
 
 
 def over_frames(
     rows: DataFrame,
     series: Series,
-    compute: Callable[[DataFrame, Series], DataFrame],
+    compute: Compute,
     *,
     before: int,
     after: int = 0,
@@ -29,15 +32,10 @@ def over_frames(
     if not layout.is_sliced:
         return compute(layout.spread(rows, series), series)
 
-    own, position = F.col(SLICE), series.position
-    first, last = own, F.when(position >= F.get(CUTS, own)["lead_in"], own + 1).otherwise(own)
-    if after:
-        lead_out = F.coalesce(F.get(CUTS, own - 1)["lead_out"], position)
-        first = F.when((own > 0) & (position <= lead_out), own - 1).otherwise(own)
-    copies = layout.rows.withColumn("_serves", F.explode(F.sequence(first, last))).drop(CUTS)
+    copies = layout.rows.withColumn("_serves", F.explode_outer(NEEDED_BY))
     slices = series.split_by("_serves")
     computed = compute(layout.spread(copies, slices), slices)
-    return computed.where(F.col("_serves") == own).drop("_serves", SLICE)
+    return computed.where(unfused(F.col("_serves") == F.col(SLICE))).drop("_serves", SLICE)
 
 
 class Reach(Enum):
@@ -90,7 +88,7 @@ def with_running(rows: DataFrame, series: Series, columns: Mapping[str, Running]
     carried = _carried_into_slices(layout.rows, series, columns).select(
         slice_id.alias("_slice_id"), F.struct(*columns).alias("_carried")
     )
-    within = _running_within(layout.spread(layout.rows.drop(CUTS), slices), slices, columns)
+    within = _running_within(layout.spread(layout.rows, slices), slices, columns)
 
     def combined(name: str, running: Running) -> Column:
         combine = F.coalesce if running.reach is Reach.WHOLE else running.combine
@@ -118,7 +116,7 @@ def _carried_into_slices(
 ) -> DataFrame:
     """Per slice of a cut series, each aggregate over the earlier slices or over all of them."""
     per_slice = (
-        sliced.where(F.col(CUTS).isNotNull())
+        sliced.where(IS_CUT)
         .groupBy(*series.keys, SLICE)
         .agg(*(running.aggregate(running.value).alias(name) for name, running in columns.items()))
     )
@@ -133,7 +131,7 @@ def spread_evenly(rows: DataFrame, series: Series) -> DataFrame:
     """Shuffle each series into one task, or a long one in consecutive stretches into several."""
     layout = lay_out(rows, series)
     parts = series.split_by(SLICE) if layout.is_sliced else series
-    return layout.spread(layout.rows.drop(CUTS), parts).drop(SLICE)
+    return layout.spread(layout.rows, parts).drop(SLICE)
 
 
 def newest_rows(rows: DataFrame, series: Series, count: int) -> DataFrame:
@@ -143,8 +141,7 @@ def newest_rows(rows: DataFrame, series: Series, count: int) -> DataFrame:
         # Spark trims each series before the shuffle only up to that limit; beyond it, slices do.
         layout, slices = lay_out(rows, series), series.split_by(SLICE)
         if layout.is_sliced:
-            spread = layout.spread(layout.rows.drop(CUTS), slices)
-            rows = _newest_rows(spread, slices, count).drop(SLICE)
+            rows = _newest_rows(layout.spread(layout.rows, slices), slices, count).drop(SLICE)
     return _newest_rows(rows, series, count)
 
 

@@ -9,6 +9,7 @@ rows. The samples only place the cuts: every row is processed, and results do no
 import math
 from dataclasses import dataclass
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ MIN_SLICE_ROWS_SETTING = "spark.tickwright.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 20_000
 
 SLICE = "_slice"
-CUTS = "_cuts"
+IS_CUT = "_is_cut"
+NEEDED_BY = "_needed_by"
 
 _MIN_ROWS_PER_TASK = 5_000
 _SLICES_PER_PARTITION = 16
@@ -58,10 +60,8 @@ class Series:
 class Layout:
     """A table made ready for windows, and the number of tasks that its size is worth.
 
-    If it ``is_sliced``, the rows have two more columns. ``SLICE`` numbers the slices of a series.
-    ``CUTS`` is null in uncut series and otherwise lists the series' cuts: the position ``at`` which
-    a slice begins, the position ``lead_in`` from which it needs rows of the slice before, and the
-    position ``lead_out`` up to which that slice needs its rows (null for all of them).
+    If it ``is_sliced``, the rows have three more columns: whether their series ``IS_CUT``, their
+    own ``SLICE``, and the slices that they are ``NEEDED_BY``, their own included.
     """
 
     rows: DataFrame
@@ -79,7 +79,7 @@ class Layout:
         Left to itself, Spark would reuse an earlier shuffle by the unsliced key, and would size the
         tasks by their narrow input rather than by the work that windows are.
         """
-        return rows.repartition(self.tasks, *series.keys)
+        return rows.drop(IS_CUT, NEEDED_BY).repartition(self.tasks, *series.keys)
 
 
 def lay_out(
@@ -103,15 +103,11 @@ def lay_out(
         return Layout(rows, tasks)
 
     candidates = rows if counted is None else rows.where(counted)
-    planned = _plan_cuts(candidates, series, slice_rows, before, after)
     # There are about _MAX_SLICES cuts at most, whatever the size of the data.
-    cuts = planned.toArrow()
+    cuts = _plan_cuts(candidates, series, slice_rows, before, after).toArrow()
     if cuts.num_rows == 0:
         return Layout(rows, tasks)
-    counts = pc.list_value_length(cuts[CUTS]).to_pylist()
-    lookup = slice_lookup(rows.sparkSession.createDataFrame(cuts, planned.schema), sum(counts))
-    rows = rows.join(lookup, F.struct(*series.keys) == F.col("_series"), "left").drop("_series")
-    return Layout(_with_slice_number(rows, series, max(counts)), tasks, sum(counts))
+    return Layout(_with_slices(rows, series, cuts), tasks, len(pc.list_flatten(cuts["cuts"])))
 
 
 def slice_lookup(table: DataFrame, n_cuts: int) -> DataFrame:
@@ -138,6 +134,8 @@ def _plan_cuts(
 ) -> DataFrame:
     """One row per long series with its cuts in order.
 
+    A cut has the position ``at`` which a slice begins, the position ``lead_in`` from which it needs
+    rows of the slice before, and the position ``lead_out`` up to which that slice needs its rows.
     Sampled rows are real rows, so stepping over n of them steps over at least n rows of the table.
     """
     overlap = before + after
@@ -145,25 +143,48 @@ def _plan_cuts(
     stride = max(int(slice_rows * rate), overlap, 1)
     position, window = series.position, series.window
     marks = _sample(rows, series, rate).select(
-        F.struct(*series.keys).alias("_series"),
+        F.struct(*series.keys).alias("series"),
         (F.row_number().over(window) - 1).alias("passed"),
         position.alias("at"),
         F.lag(position, before).over(window).alias("lead_in"),
-        F.lead(position, max(after - 1, 0)).over(window).alias("lead_out"),
+        F.lead(position, after - 1).over(window).alias("lead_out"),
     )
+    is_cut = (F.col("passed") > 0) & (F.col("passed") % stride == 0)
     return (
-        marks.where((F.col("passed") > 0) & (F.col("passed") % stride == 0))
-        .groupBy("_series")
-        .agg(F.sort_array(F.collect_list(F.struct("at", "lead_in", "lead_out"))).alias(CUTS))
+        marks.where(is_cut & F.col("lead_out").isNotNull())
+        .groupBy("series")
+        .agg(F.sort_array(F.collect_list(F.struct("at", "lead_in", "lead_out"))).alias("cuts"))
     )
 
 
-def _with_slice_number(rows: DataFrame, series: Series, most_cuts: int) -> DataFrame:
-    """Count the cuts at or before each row, by a binary search that stays in generated code."""
-    found, position = F.col(SLICE), series.position
-    rows = rows.withColumn(SLICE, F.lit(0))
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = found + (1 << bit)
-        reached = F.get(CUTS, further - 1)["at"] <= position
-        rows = rows.withColumn(SLICE, F.when(reached, further).otherwise(found))
-    return rows
+def _with_slices(rows: DataFrame, series: Series, cuts: pa.Table) -> DataFrame:
+    """Place each row among its series' cuts, by a binary search that stays in generated code.
+
+    The cuts of all series form one constant array, and a row is only told its series' stretch.
+    """
+    spark, flat = rows.sparkSession, pc.list_flatten(cuts["cuts"]).combine_chunks()
+
+    def of_all_cuts(field: str) -> Column:
+        values = pa.ListArray.from_arrays([0, len(flat)], flat.field(field))
+        return spark.createDataFrame(pa.table({field: values})).scalar()
+
+    counts = pc.list_value_length(cuts["cuts"])
+    ends = pc.cumulative_sum(counts)
+    stretches = {"_series": cuts["series"], "_start": pc.subtract(ends, counts), "_end": ends}
+    lookup = slice_lookup(spark.createDataFrame(pa.table(stretches)), len(flat))
+    rows = rows.join(lookup, F.struct(*series.keys) == F.col("_series"), "left")
+
+    own, start, end, position = F.col(SLICE), F.col("_start"), F.col("_end"), series.position
+    beginnings = of_all_cuts("at")
+    rows = rows.withColumn(SLICE, F.zeroifnull(start))
+    for bit in reversed(range(pc.max(counts).as_py().bit_length())):
+        further = own + (1 << bit)
+        reached = (further <= end) & (F.get(beginnings, further - 1) <= position)
+        rows = rows.withColumn(SLICE, F.when(reached, further).otherwise(own))
+
+    leads_out = (own > start) & (position <= F.get(of_all_cuts("lead_out"), own - 1))
+    leads_in = (own < end) & (position >= F.get(of_all_cuts("lead_in"), own))
+    needed_by = F.sequence(
+        F.when(leads_out, own - 1).otherwise(own), F.when(leads_in, own + 1).otherwise(own)
+    )
+    return rows.withColumns({IS_CUT: end.isNotNull(), NEEDED_BY: needed_by}).drop(*stretches)

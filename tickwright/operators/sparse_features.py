@@ -46,24 +46,26 @@ def sparse_features(candles: DataFrame, series: Series) -> DataFrame:
 def with_sparse_features(candles: DataFrame, series: Series) -> DataFrame:
     """``sparse_features`` with one window per series, for series that are known to be short."""
     window, close = series.window, F.col("close")
+    step, filled = F.col("_step"), F.col("_filled")
     neighbours = {
         "_row": F.row_number().over(window),
-        "_step": ind.momentum(close, window, 1),
-        "_filled_close": ind.forward_filled(close, window),
+        "_step": close - F.lag(close).over(window),
+        "_filled": ind.forward_filled(close, window),
     }
     changes = {
-        name: ind.relative_change(F.col("_filled_close"), window, lag)
+        name: ind.change(filled, F.lag(filled, lag).over(window))
         for name, lag in _CHANGE_LAGS.items()
     }
+    gains, moves = (F.sum(x).over(ind.last_rows(window, 5)) for x in (ind.gain(step), F.abs(step)))
     frames = {
         **{name: ind.rolling(F.avg, close, window, *size) for name, size in _MEAN_FRAMES.items()},
         **{
             name: ind.rolling(F.stddev_samp, F.col("price_change"), window, *size)
             for name, size in _VOLATILITY_FRAMES.items()
         },
-        **{name: ind.momentum(close, window, lag) for name, lag in _MOMENTUM_LAGS.items()},
-        "rsi": F.when(F.col("_row") >= 3, ind.relative_strength(F.col("_step"), window, 5)),
-        "future_change": ind.next_change(close, window),
+        **{name: close - F.lag(close, lag).over(window) for name, lag in _MOMENTUM_LAGS.items()},
+        "rsi": F.when(F.col("_row") >= 3, ind.relative_strength(gains, moves)),
+        "future_change": ind.change(F.lead(close).over(window), close),
     }
     derived = {
         "price": close,

@@ -72,7 +72,7 @@ def drift_by_column_from_export(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def drift_by_asset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdicts per asset against its own history, so that price levels neither mask nor fake drift."""
+    """Verdicts per asset against its own history, which mixed price levels cannot distort."""
     tested = verdicts.with_fitting_test(compare(_last_hour(spark, data_dir), ["crypto_id"]))
     shared = verdicts.with_drift_share(tested, "crypto_id")
     return shared.select("crypto_id", "feature", *_SIZES, *_VERDICT, "drift_share")
@@ -83,8 +83,11 @@ def drift_history(spark: SparkSession, data_dir: str) -> DataFrame:
     points = read_table(spark, data_dir, "price_points")
     samples = Samples.of_features(_baseline(spark, data_dir), points)
     tested = verdicts.with_fitting_test(compare_periods(samples, bucket_start("ts", HOUR)))
-    hours = verdicts.with_drift_share(tested.withColumnRenamed("period_start", "hour_start"), "hour_start")
-    return hours.select("hour_start", "feature", "n_current", *_VERDICT, "drift_share", "retrain_due")
+    return (
+        verdicts.with_drift_share(tested, "period_start")
+        .select("period_start", "feature", "n_current", *_VERDICT, "drift_share", "retrain_due")
+        .withColumnRenamed("period_start", "hour_start")
+    )
 
 
 def drift_screen_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,8 @@ def hourly_rsi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bands two sample deviations off the 20-candle mean, and the price's place between them."""
-    return _indicators(spark, data_dir, "bb_middle", "bb_std", "bb_upper", "bb_lower", "bb_position")
+    bands = ("bb_middle", "bb_std", "bb_upper", "bb_lower")
+    return _indicators(spark, data_dir, *bands, "bb_position")
 
 
 def hourly_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,8 @@ def hourly_volume_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price differences over 5, 12 and 24 candles, and percentage changes over 5 and 12."""
-    return _indicators(spark, data_dir, "momentum_5", "momentum_12", "momentum_24", "roc_5", "roc_12")
+    momenta = ("momentum_5", "momentum_12", "momentum_24")
+    return _indicators(spark, data_dir, *momenta, "roc_5", "roc_12")
 
 
 def hourly_atr(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tickwright.sources.tables import read_table
 
 
 def live_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Means of the last 5, 15, 24 and 50 prices and their ratios; 24 stand in until there are 50."""
+    """Means of the last 5, 15, 24 and 50 prices, and the ratios that the model takes."""
     means = ("sma_5", "sma_15", "sma_24", "sma_50")
     ratios = ("sma_ratio_5_15", "sma_ratio_5_24", "price_to_sma_5", "price_to_sma_50")
     return _features(spark, data_dir, *means, *ratios)

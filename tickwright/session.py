@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.windowExec.buffer.in.memory.threshold": "262144",
     # The JVM does not compile longer methods, and wide feature projections would be interpreted.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A micro-batch generates more than the default 100 classes, and would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for each of a feature profile's expressions slows every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -1,7 +1,5 @@
 """Price histories and live features on the tick stream."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from tickwright.operators.live_features import (
     live_features,
     price_histories,
 )
-from tickwright.operators.series import newest_rows
+from tickwright.operators.series import Compute, newest_rows
 from tickwright.operators.slicing import Series
 from tickwright.operators.ticks import valid_ticks
 from tickwright.sources.schemas import doubles
@@ -28,9 +26,7 @@ class PriceMemory:
             path, "crypto_id string, arrival_batch bigint, seq bigint, price double"
         )
 
-    def advance(
-        self, ticks: DataFrame, batch_id: int, compute: Callable[[DataFrame, Series], DataFrame]
-    ) -> DataFrame:
+    def advance(self, ticks: DataFrame, batch_id: int, compute: Compute) -> DataFrame:
         """Remember a micro-batch of valid ticks, and return them with what ``compute`` adds.
 
         ``compute`` sees the remembered prices in front of the new ones, so the batch operators give
@@ -49,9 +45,7 @@ class PriceMemory:
 class _HistoryJob(StreamJob):
     """Appends one row per valid tick, computed from its asset's remembered prices."""
 
-    def __init__(
-        self, destination: str, columns: str, compute: Callable[[DataFrame, Series], DataFrame]
-    ):
+    def __init__(self, destination: str, columns: str, compute: Compute):
         super().__init__(destination)
         self._compute = compute
         self._memory = PriceMemory(f"{destination}/memory")

@@ -16,6 +16,8 @@ from tickwright.streaming.batches import CarriedState, DatedLog, StreamJob
 
 _QUOTE = "seq bigint, crypto_id string, ts timestamp, price double"
 _PREDICTION = f"{_QUOTE}, model_variant string, prediction int"
+# A verdict has weight 1; a revision first withdraws it with weight -1.
+_VERDICT = f"{_PREDICTION}, later_ts timestamp, outcome int, weight bigint"
 _COUNTS = ("n_predictions", "n_judged", "n_correct")
 
 
@@ -25,10 +27,7 @@ class Scoreboard(StreamJob):
     def __init__(self, destination: str):
         super().__init__(destination)
         self._quotes = DatedLog(f"{destination}/quotes", _QUOTE)
-        # A verdict has weight 1; a revision first withdraws it with weight -1.
-        self._verdicts = DatedLog(
-            f"{destination}/verdicts", f"{_PREDICTION}, later_ts timestamp, outcome int, weight bigint"
-        )
+        self._verdicts = DatedLog(f"{destination}/verdicts", _VERDICT)
         self._pending = CarriedState(f"{destination}/pending", _PREDICTION)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -60,7 +59,8 @@ class Scoreboard(StreamJob):
             self._board(spark).upsert(_score_changes(arrived, changes), _added_up, str(batch_id))
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return self._board(spark).read().withColumn("accuracy", F.try_divide("n_correct", "n_judged"))
+        accuracy = F.try_divide("n_correct", "n_judged")
+        return self._board(spark).read().withColumn("accuracy", accuracy)
 
     def _board(self, spark: SparkSession) -> KeyedTable:
         schema = "model_variant string, " + ", ".join(f"{count} bigint" for count in _COUNTS)
