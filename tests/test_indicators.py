@@ -1,5 +1,8 @@
 """The three feature profiles against pandas, and at the edges of their warm-up rules."""
 
+import math
+import statistics
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import at, column, records, table
 from tickwright.functions.direction import direction_of
 from tickwright.operators.ewma import history_macd
+from tickwright.operators.frames import Frames
 from tickwright.operators.hourly_features import TICKER_HOURS, hourly_features
 from tickwright.operators.live_features import has_all_features, live_features
 from tickwright.operators.sparse_features import sparse_features
@@ -136,3 +140,23 @@ def test_each_class_includes_its_upper_bound(spark):
     changes = table(spark, "id int, change double", enumerate(moves))
     classes = changes.withColumn("target", direction_of(F.col("change")))
     assert column(classes, "target", "id") == [-1, 0, 0, 1, None]
+
+
+@pytest.mark.parametrize("rows", [2, 5, 6, 13, 24])
+def test_frames_of_any_length_keep_their_digits_at_a_high_price_level(spark, rows):
+    prices = (1e9 + np.random.default_rng(rows).normal(0, 1e-3, 60)).tolist()
+    frames = Frames(TICKER_HOURS.window)
+    columns = {
+        "mean": frames.mean("close", rows),
+        "deviation": frames.deviation("close", rows, sample=True),
+        "offset": frames.fading_mean_offset("close", rows),
+    }
+    computed = records(frames.add(candles(spark, {"A": prices}), columns), "ts")
+    assert {row[name] for row in computed[: rows - 1] for name in columns} == {None}
+    weights = [math.e ** (place / (rows - 1)) for place in range(rows)]
+    for start, row in enumerate(computed[rows - 1 :]):
+        frame = prices[start : start + rows]
+        assert row["mean"] == pytest.approx(statistics.fmean(frame), rel=1e-14)
+        assert row["deviation"] == pytest.approx(statistics.stdev(frame), rel=1e-12)
+        offsets = [price - frame[-1] for price in frame]
+        assert row["offset"] == pytest.approx(statistics.fmean(offsets, weights), abs=1e-15)

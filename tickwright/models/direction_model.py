@@ -8,9 +8,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwright.concurrency import side_by_side
 from tickwright.functions.direction import DIRECTION_NAMES
 from tickwright.functions.numeric import all_finite
-from tickwright.models.concurrency import side_by_side
 from tickwright.models.learners import LEARNERS, Classifier, Learner
 from tickwright.models.scaler import Scaler
 from tickwright.sources import storage

@@ -10,7 +10,7 @@ from pyspark.ml import classification as mllib
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.models.concurrency import side_by_side
+from tickwright.concurrency import side_by_side
 
 Classifier = mllib.RandomForestClassificationModel | mllib.GBTClassificationModel
 

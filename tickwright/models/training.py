@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.concurrency import side_by_side
 from tickwright.functions.direction import DIRECTION_NAMES, DOWN
 from tickwright.models.direction_model import DirectionModel
 from tickwright.models.learners import Learner
@@ -127,9 +128,19 @@ class HoldOutRun:
 
 def fit(data: TrainingSet, learner: Learner) -> DirectionModel:
     """Fit scaler and classifier on all rows of ``data``."""
+    return fit_each(data, [learner])[0]
+
+
+def fit_each(data: TrainingSet, learners: Sequence[Learner]) -> list[DirectionModel]:
+    """``fit`` for several learners at once, preparing the rows only once."""
     if not data.size:
         raise NoTrainingRowsError("No complete row is left to train on")
-    return DirectionModel(learner, data.scaler, tuple(learner.fit(_examples(data))))
+    scaler, examples = data.scaler, _examples(data)
+
+    def fitted(learner: Learner) -> DirectionModel:
+        return DirectionModel(learner, scaler, tuple(learner.fit(examples)))
+
+    return side_by_side(examples.sparkSession, fitted, learners)
 
 
 def fit_with_hold_out(data: TrainingSet, learner: Learner, by_time: bool = False) -> HoldOutRun:

@@ -1,6 +1,6 @@
 """Training tables as CSV with headers, written so that every value reads back unchanged."""
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,8 +39,8 @@ def write_csv_per_asset(rows: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The union of all CSV files under ``path``, whose headers must match ``schema``."""
     rows = _reader(spark, path).schema(schema).option("enforceSchema", False).csv(path)
-    # CSV cannot tell an empty text from a missing one, and an asset id is never missing.
-    return rows.fillna({"crypto_id": ""})
+    # CSV cannot tell an empty text from a missing one, and ids and tickers are never missing.
+    return rows.fillna("")
 
 
 def read_present_csv_columns(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -51,7 +51,7 @@ def read_present_csv_columns(spark: SparkSession, path: str, schema: str) -> Dat
     return read_csv(spark, path, typed).select(*(n for n in declared.names if n in typed.names))
 
 
-def _reader(spark: SparkSession, path: str):
+def _reader(spark: SparkSession, path: str) -> DataFrameReader:
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"No CSV table at {path}")
     return spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", recursiveFileLookup=True)

@@ -8,11 +8,11 @@ reopened. The work therefore follows the stream's lateness, not the length of it
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.functions.clock import instant, utc_date
+from tickwright.functions.clock import instant
 from tickwright.operators.outcomes import PREDICTION_COLUMNS, predictions_in, with_outcome
 from tickwright.sources.keyed_table import KeyedTable
 from tickwright.sources.storage import cached
-from tickwright.streaming.batches import CarriedState, DatedLog, StreamJob
+from tickwright.streaming.batches import CarriedState, StreamJob, TimedLog
 
 _QUOTE = "seq bigint, crypto_id string, ts timestamp, price double"
 _PREDICTION = f"{_QUOTE}, model_variant string, prediction int"
@@ -26,8 +26,8 @@ class Scoreboard(StreamJob):
 
     def __init__(self, destination: str):
         super().__init__(destination)
-        self._quotes = DatedLog(f"{destination}/quotes", _QUOTE)
-        self._verdicts = DatedLog(f"{destination}/verdicts", _VERDICT)
+        self._quotes = TimedLog(f"{destination}/quotes", _QUOTE, "ts")
+        self._verdicts = TimedLog(f"{destination}/verdicts", _VERDICT, "later_ts")
         self._pending = CarriedState(f"{destination}/pending", _PREDICTION)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -41,21 +41,18 @@ class Scoreboard(StreamJob):
             self._pending.save(pending, batch_id)
             return
 
-        def since_oldest(log: DatedLog, time: str) -> DataFrame:
-            days = [day for day in log.days(spark) if day >= instant(oldest).date()]
-            return log.read_before(spark, days, batch_id).where(F.col(time) >= instant(oldest))
-
         arrived = predictions_in(batch).where(F.col("model_variant").isNotNull())
-        reopened = _netted(since_oldest(self._verdicts, "later_ts"))
+        reopened = _netted(self._verdicts.read_since(spark, instant(oldest), batch_id))
         open_cases = arrived.unionByName(pending).unionByName(reopened.select(*PREDICTION_COLUMNS))
-        quotes = since_oldest(self._quotes, "ts").unionByName(batch, allowMissingColumns=True)
+        earlier_quotes = self._quotes.read_since(spark, instant(oldest), batch_id)
+        quotes = earlier_quotes.unionByName(batch, allowMissingColumns=True)
         with cached(with_outcome(open_cases, quotes)) as heard:
             matched = F.col("later_ts").isNotNull()
             verdicts = heard.where(matched).withColumn("weight", F.lit(1)).select(*reopened.columns)
             changes = verdicts.unionByName(reopened.withColumn("weight", -F.col("weight")))
-            self._verdicts.append(_netted(changes), utc_date("later_ts"), batch_id)
+            self._verdicts.append(_netted(changes), batch_id)
             self._pending.save(heard.where(~matched), batch_id)
-            self._quotes.append(batch, utc_date("ts"), batch_id)
+            self._quotes.append(batch, batch_id)
             self._board(spark).upsert(_score_changes(arrived, changes), _added_up, str(batch_id))
 
     def result(self, spark: SparkSession) -> DataFrame:
