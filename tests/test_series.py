@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, column, records, table
+from tickwright.operators import slicing
 from tickwright.operators.outcomes import with_outcome
 from tickwright.operators.series import (
     Reach,
@@ -72,6 +73,18 @@ def test_slices_are_spread_even_if_the_input_is_partitioned_by_key(frame, short_
     assert len({row["task"] for row in records(tasks) if row["key"] == "busy"}) > 1
 
 
+def test_thousands_of_cuts_neither_swell_the_plan_nor_travel_with_the_rows(
+    spark, short_slices, monkeypatch, capsys
+):
+    monkeypatch.setattr(slicing, "_SLICES_PER_PARTITION", 10**6)
+    rows = spark.range(400_000).select(F.lit("only").alias("key"), F.col("id").alias("place"))
+    assert lay_out(rows, SERIES).n_cuts > 15_000
+    counted = with_running(rows, SERIES, {"passed": total(F.lit(1), Reach.BEFORE)})
+    assert counted.where(F.col("passed") != F.col("place")).count() == 0
+    counted.explain()
+    assert "_beginnings" not in capsys.readouterr().out
+
+
 def test_sliced_frames_equal_whole_ones(frame, short_slices):
     given = F.col("value").isNotNull()
     sliced = over_frames(frame, SERIES, neighbours, before=7, after=3, counted=given)

@@ -158,7 +158,7 @@ def _plan_cuts(
 
 
 def _with_slices(rows: DataFrame, series: Series, cuts: pa.Table) -> DataFrame:
-    """Place each row among its series' cuts, by a binary search that stays in generated code.
+    """Place each row among its series' cuts by binary search.
 
     The cuts of all series form one constant array, and a row is only told its series' stretch.
     """
@@ -175,12 +175,17 @@ def _with_slices(rows: DataFrame, series: Series, cuts: pa.Table) -> DataFrame:
     rows = rows.join(lookup, F.struct(*series.keys) == F.col("_series"), "left")
 
     own, start, end, position = F.col(SLICE), F.col("_start"), F.col("_end"), series.position
-    beginnings = of_all_cuts("at")
-    rows = rows.withColumn(SLICE, F.zeroifnull(start))
-    for bit in reversed(range(pc.max(counts).as_py().bit_length())):
-        further = own + (1 << bit)
-        reached = (further <= end) & (F.get(beginnings, further - 1) <= position)
-        rows = rows.withColumn(SLICE, F.when(reached, further).otherwise(own))
+
+    def advance(found: Column, step: Column) -> Column:
+        further = found + step
+        reached = (further <= end) & (F.get("_beginnings", further - 1) <= position)
+        return F.when(reached, further).otherwise(found)
+
+    steps = F.lit([1 << bit for bit in reversed(range(pc.max(counts).as_py().bit_length()))])
+    search = F.when(end.isNotNull(), F.aggregate(steps, start, advance)).otherwise(0)
+    # A lambda may not hold a subquery, so the array passes through a column that Spark inlines.
+    rows = rows.withColumn("_beginnings", of_all_cuts("at")).withColumn(SLICE, search)
+    rows = rows.drop("_beginnings")
 
     leads_out = (own > start) & (position <= F.get(of_all_cuts("lead_out"), own - 1))
     leads_in = (own < end) & (position >= F.get(of_all_cuts("lead_in"), own))
