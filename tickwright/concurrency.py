@@ -1,6 +1,6 @@
 """Running independent Spark actions at the same time."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -12,7 +12,7 @@ Result = TypeVar("Result")
 
 
 def side_by_side(
-    spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]
+    spark: SparkSession, action: Callable[[Item], Result], items: Collection[Item]
 ) -> list[Result]:
     """``action`` for each item, each in a thread that keeps the caller's job group and tags."""
     with ThreadPoolExecutor(len(items)) as pool:

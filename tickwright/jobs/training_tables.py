@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwright.concurrency import side_by_side
 from tickwright.functions.numeric import is_finite
 from tickwright.models.training import HOURLY, SPARSE, TrainingSet
 from tickwright.operators import training_sets
@@ -90,8 +91,8 @@ def build_training_table(
             "summary": training_sets.summarize(table, assets),
             "targets": training_sets.class_shares(table, profile.model_features),
         }
-        for name, report in reports.items():
-            storage.store(report, f"{destination}/reports/{name}")
+        folder = f"{destination}/reports"
+        side_by_side(spark, lambda name: storage.store(reports[name], f"{folder}/{name}"), reports)
     log.info("Wrote the table and reports of %d assets to %s", n_assets, destination)
     return csv_tables.read_csv(spark, combined_path(destination), table.schema)
 

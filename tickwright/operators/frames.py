@@ -50,6 +50,7 @@ class Frames:
 
     def deviation(self, column: str, rows: int, *, sample: bool) -> Column:
         """The sample or population standard deviation of the last ``rows`` values."""
+        # With offsets x and a block's shift s, the terms are sum(x + s) and sum((x + s)^2).
         sums, squares = [], []
         for age, size in _blocks_of(rows):
             offsets, shift = self._offsets(column, size), self._shift(column, age)

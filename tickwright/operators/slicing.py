@@ -22,9 +22,11 @@ IS_CUT = "_is_cut"
 NEEDED_BY = "_needed_by"
 
 _MIN_ROWS_PER_TASK = 5_000
+# Slices are hashed to tasks, so it takes several per task to even out their loads.
 _SLICES_PER_PARTITION = 16
 _MAX_SLICES = 20_000
 _MAX_BROADCAST_CUTS = 100_000
+# Enough samples to size slices within about 7%, and to copy no more than an eighth of their rows.
 _SAMPLES_PER_SLICE = 200
 _SLICE_TO_OVERLAP = 8
 _HASH_RANGE = 1 << 40
