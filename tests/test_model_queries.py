@@ -41,6 +41,33 @@ def test_the_champion_beats_always_guessing_one_class(spark, data_dir):
     assert summary["recall_weighted"] == summary["accuracy"] > summary["majority_share"]
 
 
+@pytest.mark.parametrize("query", [training.train_random_forest, training.train_gradient_boosting])
+def test_every_complete_row_is_predicted_and_the_held_out_ones_with_skill(spark, data_dir, query):
+    rows = records(query(spark, data_dir), "row_id")
+    split = records(training.stratified_split(spark, data_dir), "row_id")
+    assert all(marked.items() <= row.items() for row, marked in zip(rows, split, strict=True))
+    for row in rows:
+        probabilities = [row[name] for name in PROBABILITIES]
+        assert sum(probabilities) == pytest.approx(1)
+        assert probabilities[row["prediction"] + 1] == max(probabilities)
+    held_out = [row for row in rows if row["split_name"] == "test"]
+    hits = sum(row["prediction"] == row["target"] for row in held_out)
+    assert hits > max(Counter(row["target"] for row in held_out).values())
+
+
+def test_ten_different_features_are_ranked_by_importance(spark, tiny_dir):
+    ranked = records(training.top_feature_importance(spark, tiny_dir), "importance_rank")
+    shares = [row["importance"] for row in ranked]
+    assert shares == sorted(shares, reverse=True) and 10 / 21 <= sum(shares) <= 1
+    assert len({row["feature"] for row in ranked} & set(MODEL_FEATURES)) == 10
+
+
+def test_forced_retraining_describes_the_fresh_table(spark, tiny_dir):
+    [summary] = records(serving.forced_retrain_job(spark, tiny_dir))
+    sizes = class_sizes(hourly_sql.HOURLY_TRAINING_TABLE, MODEL_FEATURES, tiny_dir)
+    assert_describes(summary, sizes)
+
+
 def test_the_fallback_trains_on_the_basic_features(spark, data_dir):
     [summary] = records(training.train_sparse_fallback(spark, data_dir))
     sizes = class_sizes(hourly_sql.SPARSE_TRAINING_TABLE, BASIC_FEATURES, data_dir)
