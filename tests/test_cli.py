@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import START, column, records, table
+from tests.support import START, assert_same_rows, column, records, table
 from tickwright.cli import main
 from tickwright.models.registry import ModelRegistry
 from tickwright.sources.schemas import OHLCV_RESPONSES, TABLES
@@ -37,6 +37,41 @@ def files(folder: Path) -> list[Path]:
     return sorted(folder.rglob("*"))
 
 
+@pytest.mark.parametrize(
+    ("command", "options", "output"),
+    [
+        ("validate-ticks", {"ticks": "ticks"}, "ticks/status=rejected"),
+        ("backfill", {"ticks": "ticks"}, "live_features"),
+        ("store-points", {"points": "price_points"}, "data"),
+        ("stream", {"job": "candles", "source": "ticks"}, "candles/data"),
+        (
+            "watch-predictions",
+            {"points": "price_points", "baseline": "training_rows"},
+            "hours/data",
+        ),
+        ("operations-dashboard", {"samples": "metric_samples"}, "operations_panels"),
+    ],
+)
+def test_a_second_run_leaves_the_same_table_and_spares_other_files(
+    spark, run, tmp_path, command, options, output
+):
+    bystander = tmp_path / "notes.txt"
+    bystander.touch()
+    written = []
+    for _ in range(2):
+        run(command, destination=tmp_path, **options)
+        written.append(spark.read.parquet(str(tmp_path / output)).toArrow())
+    assert written[0].num_rows > 0 and bystander.exists()
+    assert_same_rows(*written)
+
+
+def test_features_can_be_refreshed_from_nothing(spark, run, tmp_path):
+    folders = {"history": tmp_path / "history", "features": tmp_path / "features"}
+    run("refresh-features", responses="ohlcv_responses", **folders)
+    candles, features = (spark.read.parquet(str(path / "data")) for path in folders.values())
+    assert candles.count() == features.count() > 0
+
+
 def test_a_table_is_built_with_reports_and_kept_when_nothing_is_fetched(
     spark, run, tmp_path, failed_fetches
 ):

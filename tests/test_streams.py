@@ -128,6 +128,25 @@ def test_the_processor_stores_each_valid_message_once(spark, feed, odd_dir, tmp_
         assert sum(row[f"n_{variant}"] for row in metrics) == served[variant] > 0
 
 
+@pytest.mark.parametrize(
+    ("job", "name", "sql"),
+    [
+        (TickDecoder, "tick_messages", streams_sql.DECODED_TICKS),
+        (PriceHistories, "ticks", streams_sql.PRICE_HISTORIES),
+        (Scoreboard, "price_points", streams_sql.SCOREBOARD),
+    ],
+    ids=["decoder", "histories", "scoreboard"],
+)
+def test_state_outlives_an_empty_micro_batch(spark, tiny_dir, tmp_path, job, name, sql):
+    rows = pq.read_table(table_path(tiny_dir, name)).sort_by("seq")
+    half, landing, running = rows.num_rows // 2, tmp_path / "landing", job(str(tmp_path / "job"))
+    landing.mkdir()
+    for number, part in enumerate((rows.slice(0, half), rows.slice(0, 0), rows.slice(half))):
+        pq.write_table(part, landing / f"{number}.parquet")
+        running.run(stream_parquet(spark, str(landing), TABLES[name]))
+    assert_same_rows(running.result(spark), duckdb_result(sql, tiny_dir))
+
+
 def test_without_a_champion_points_are_stored_unscored(spark, tiny_dir, tmp_path):
     processor = LiveProcessor(str(tmp_path), Contenders(None))
     processor.run(stream_table(spark, tiny_dir, "tick_messages"))
