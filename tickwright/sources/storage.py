@@ -1,8 +1,9 @@
 """Folders and small files on whatever file system Spark is configured to reach."""
 
+import itertools
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _WRITE_LANES = 16
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as the cluster names it.
@@ -45,6 +48,17 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return store(rows, scratch_path(rows.sparkSession, name))
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession, name: str) -> Iterator[Keep]:
+    """Give a function like ``materialize`` whose tables are removed when the block ends."""
+    folder, numbers = scratch_path(spark, name), itertools.count()
+    try:
+        yield lambda rows: store(rows, f"{folder}/{next(numbers)}")
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
 def gathered_by(rows: DataFrame, column: str, ids: Sequence[str]) -> DataFrame:
     """Shuffle ``rows`` for writing one folder per value of ``column``.
 
@@ -78,6 +92,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and host, as a client other than Spark needs it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries, hidden ones left out; none if it is missing."""
     file_system, location = _locate(spark, folder)

@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from tickwright.sources.schemas import TABLES
 
+# By default a file stream silently skips a file that is a week older than the newest it has seen.
+_ANY_AGE = "36500d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a named table lies in a folder of tables."""
@@ -42,10 +45,10 @@ def stream_parquet(
 ) -> DataFrame:
     """A Parquet file or landing folder as a stream.
 
-    Files are taken oldest first. Without ``files_per_batch`` a backlog forms one micro-batch, so
-    the order of its files does not matter.
+    Files are taken oldest first, and a backfill counts however old its files are. Without
+    ``files_per_batch`` a backlog forms one micro-batch, so the order of its files does not matter.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a folder or a pattern; as a pattern, the path may also be a single file.
