@@ -1,23 +1,15 @@
 """The two kinds of direction classifier, as MLlib estimators with their default sizes."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import ClassVar
 
 from pyspark.ml import classification as mllib
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.concurrency import side_by_side
-
 Classifier = mllib.RandomForestClassificationModel | mllib.GBTClassificationModel
 
-_MIN_TREES_PER_PART = 25
-# MLlib adds the partition's number to the seed, so the parts' seeds must lie far apart.
-_SEED_STRIDE = 1_000_003
-
 
 @dataclass(frozen=True)
 class Forest:
@@ -32,35 +24,23 @@ class Forest:
     classifier_type: ClassVar[type[Classifier]] = mllib.RandomForestClassificationModel
 
     def fit(self, examples: DataFrame) -> list[Classifier]:
-        """Equal parts of one forest, from rows with ``features``, ``label`` and ``weight``.
-
-        Every task ships a histogram per tree node, so cutting the rows finer would multiply the
-        work. Where they leave cores idle, the trees are divided instead and grown side by side.
-        """
-        spark = examples.sparkSession
-        spare = math.ceil(spark.sparkContext.defaultParallelism / examples.rdd.getNumPartitions())
-        most = max(1, min(spare, self.trees // _MIN_TREES_PER_PART))
-        parts = max(n for n in range(1, most + 1) if self.trees % n == 0)
-
-        def grow(part: int) -> Classifier:
-            estimator = mllib.RandomForestClassifier(
-                numTrees=self.trees // parts,
-                maxDepth=self.max_depth,
-                minInstancesPerNode=self.min_leaf_rows,
-                featureSubsetStrategy="sqrt",
-                weightCol="weight",
-                seed=self.seed + part * _SEED_STRIDE,
-                cacheNodeIds=True,
-            )
-            return estimator.fit(examples)
-
-        return side_by_side(spark, grow, range(parts))
+        """One forest, from rows with ``features``, ``label`` and ``weight``."""
+        estimator = mllib.RandomForestClassifier(
+            numTrees=self.trees,
+            maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_leaf_rows,
+            featureSubsetStrategy="sqrt",
+            weightCol="weight",
+            seed=self.seed,
+            cacheNodeIds=True,
+        )
+        return [estimator.fit(examples)]
 
     @staticmethod
     def class_probabilities(outputs: Sequence[Column]) -> Column:
-        """The mean of the parts' probability arrays."""
-        summed = reduce(lambda a, b: F.zip_with(a, b, lambda x, y: x + y), outputs)
-        return F.transform(summed, lambda probability: probability / len(outputs))
+        """The forest's own probability array."""
+        [probabilities] = outputs
+        return probabilities
 
 
 @dataclass(frozen=True)

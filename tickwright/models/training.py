@@ -18,11 +18,11 @@ from tickwright.operators import training_sets
 from tickwright.operators.evaluation import Confusion, confusion_counts
 from tickwright.operators.training_sets import TEST, TRAIN, NoTrainingRowsError
 from tickwright.sources.schemas import MODEL_FEATURES
-from tickwright.sources.storage import checkpoint, materialize
+from tickwright.sources.storage import checkpoint, temporary_tables
 
 HOURLY, SPARSE, LIVE = "hourly", "sparse", "live"
 
-_MIN_ROWS_PER_TASK = 40_000
+_ROWS_FOR_ONE_TASK = 1_000
 _MAX_ROWS_PER_TASK = 2_000_000
 # Tells MLlib that there are three classes, even if the training rows lack one.
 _THREE_CLASSES = {"ml_attr": {"type": "nominal", "vals": list(DIRECTION_NAMES.values())}}
@@ -103,15 +103,15 @@ class HoldOutRun:
         """Measure the model on the held-out rows."""
         held_out = self.predictions().where(F.col("split_name") == TEST)
         pairs = held_out.select(F.col("target").alias("outcome"), "prediction")
-        # Otherwise every later stage of the plan would carry a copy of the trees.
-        pairs = materialize(pairs, "held-out")
         confusion = Confusion()
-        measured = (
-            confusion_counts(pairs)
-            .agg(*confusion.summary(), confusion.report().alias("class_scores"))
-            .first()
-            .asDict(recursive=True)
-        )
+        with temporary_tables(pairs.sparkSession, "held-out") as keep:
+            # Unless the pairs are stored, every later stage carries a copy of the trees.
+            measured = (
+                confusion_counts(keep(pairs))
+                .agg(*confusion.summary(), confusion.report().alias("class_scores"))
+                .first()
+                .asDict(recursive=True)
+            )
         n_test, sizes = measured.pop("n_judged"), self.data.class_sizes
         return Evaluation(
             model_type=self.model.learner.model_type,
@@ -156,12 +156,12 @@ def fit_with_hold_out(data: TrainingSet, learner: Learner, by_time: bool = False
 def _examples(data: TrainingSet) -> DataFrame:
     """The rows as MLlib takes them.
 
-    MLlib draws bootstrap samples by a row's place in its partition. Fixing that place by the row's
-    id makes a fit repeatable, and the checkpoint lets a lost executor's work resume cheaply.
+    MLlib draws bootstrap samples by a row's place in its partition. That place follows from the
+    row's id and the number of rows alone, so a fit gives the same model on every cluster. The
+    checkpoint lets a lost executor's work resume cheaply.
     """
-    cores = data.rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(data.size / _MIN_ROWS_PER_TASK))
-    tasks = max(worthwhile, math.ceil(data.size / _MAX_ROWS_PER_TASK))
+    # Every task ships a histogram per tree node, so tasks grow in size as well as in number.
+    tasks = math.ceil(max(math.sqrt(data.size / _ROWS_FOR_ONE_TASK), data.size / _MAX_ROWS_PER_TASK))
     placed = data.rows.repartition(tasks, *data.ids).sortWithinPartitions(*data.ids)
     examples = placed.select(
         data.scaler.vector().alias("features"),
