@@ -7,7 +7,7 @@ from tickwright.functions import indicators as ind
 from tickwright.functions.direction import direction_of
 from tickwright.operators.ewma import MEMORY_ROWS, with_macd
 from tickwright.operators.frames import Frames
-from tickwright.operators.series import Compute, Reach, over_frames
+from tickwright.operators.series import Compute, Reach, highest, over_frames
 from tickwright.operators.slicing import Series
 
 HOURLY_INDICATORS = (
@@ -24,6 +24,7 @@ TICKER_HOURS = Series(("symbol",), ("ts",))
 ASSET_HOURS = Series(("crypto_id",), ("ts",))
 
 _LONGEST_FRAME = 50
+_BEFORE_SLICE = "_before_slice"
 
 
 def hourly_features(candles: DataFrame, series: Series = TICKER_HOURS) -> DataFrame:
@@ -49,9 +50,18 @@ def with_hourly_features(candles: DataFrame, series: Series) -> DataFrame:
 
 
 def _over_candles(candles: DataFrame, series: Series, compute: Compute, before: int) -> DataFrame:
-    # Null prices and volumes are filled from earlier rows, so only rows with both make history.
-    has_values = F.col("close").isNotNull() & F.col("volume").isNotNull()
-    return over_frames(candles, series, compute, before=before, after=1, counted=has_values)
+    # Null prices are filled from earlier rows, so only rows with one make history. A volume may be
+    # missing for any length of time, so the last one is carried from slice to slice.
+    last_volume = F.when(F.col("volume").isNotNull(), F.struct(*series.order, "volume"))
+    return over_frames(
+        candles,
+        series,
+        compute,
+        before=before,
+        after=1,
+        counted=F.col("close").isNotNull(),
+        carried={_BEFORE_SLICE: highest(last_volume)},
+    )
 
 
 def _with_frame_indicators(candles: DataFrame, series: Series) -> DataFrame:
@@ -63,10 +73,12 @@ def _with_frame_indicators(candles: DataFrame, series: Series) -> DataFrame:
         return ind.change(F.col(column), frames.earlier(column, rows))
 
     earlier_rows = window.rowsBetween(*Reach.BEFORE.value)
+    is_slice = _BEFORE_SLICE in candles.columns
+    carried_volume = F.col(_BEFORE_SLICE)["volume"] if is_slice else F.lit(None)
     neighbours = {
         "_previous": F.lag(close).over(window),
         "_last_given": F.last(close, ignorenulls=True).over(earlier_rows),
-        "_filled_volume": ind.forward_filled(volume, window),
+        "_filled_volume": F.coalesce(ind.forward_filled(volume, window), carried_volume),
     }
     filled = F.coalesce(close, "_last_given")
     steps = {

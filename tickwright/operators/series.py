@@ -8,7 +8,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwright.functions.numeric import unfused
-from tickwright.operators.slicing import IS_CUT, NEEDED_BY, SLICE, Series, lay_out, slice_lookup
+from tickwright.operators.slicing import (
+    IS_CUT,
+    NEEDED_BY,
+    SLICE,
+    Layout,
+    Lengths,
+    Series,
+    lay_out,
+    slice_lookup,
+)
 
 Compute = Callable[[DataFrame, Series], DataFrame]
 
@@ -21,12 +30,14 @@ def over_frames(
     before: int,
     after: int = 0,
     counted: Column | None = None,
+    carried: Mapping[str, "Running"] | None = None,
 ) -> DataFrame:
     """Apply ``compute``, which adds columns from frames over the series it is given.
 
     A row may depend on the ``before`` rows that precede it and the ``after`` rows that follow,
     counting only rows that meet ``counted``. Long series are computed in slices that overlap by
     that much, so row numbers are exact up to ``before + 1`` and no smaller than that afterwards.
+    For what lies further back, slices get the ``carried`` aggregates of the slices before them.
     """
     layout = lay_out(rows, series, before, after, counted)
     if not layout.is_sliced:
@@ -34,7 +45,10 @@ def over_frames(
 
     copies = layout.rows.withColumn("_serves", F.explode_outer(NEEDED_BY))
     slices = series.split_by("_serves")
-    computed = compute(layout.spread(copies, slices), slices)
+    if carried:
+        copies = _with_carried(copies, slices, layout, series, carried)
+        copies = copies.select("*", "_carried.*").drop("_carried")
+    computed = compute(layout.spread(copies, slices), slices).drop(*(carried or ()))
     return computed.where(unfused(F.col("_serves") == F.col(SLICE))).drop("_serves", SLICE)
 
 
@@ -71,23 +85,21 @@ def highest(value: Column | str, reach: Reach = Reach.THROUGH) -> Running:
     return Running(F.max, F.greatest, value, reach)
 
 
-def with_running(rows: DataFrame, series: Series, columns: Mapping[str, Running]) -> DataFrame:
+def with_running(
+    rows: DataFrame, series: Series, columns: Mapping[str, Running], lengths: Lengths | None = None
+) -> DataFrame:
     """Add aggregates that reach back to the start of each series.
 
     A long series is aggregated slice by slice, and each slice is then combined with what the other
     slices contribute: a table of one row per slice, small enough to broadcast.
     """
-    layout = lay_out(rows, series)
+    layout = lay_out(rows, series, lengths=lengths)
     if not layout.is_sliced:
         within = _running_within(layout.spread(rows, series), series, columns)
         nothing = F.lit(None)
         return within.withColumns({n: r.combine(F.col(n), nothing) for n, r in columns.items()})
 
     slices = series.split_by(SLICE)
-    slice_id = F.struct(*slices.keys)
-    carried = _carried_into_slices(layout.rows, series, columns).select(
-        slice_id.alias("_slice_id"), F.struct(*columns).alias("_carried")
-    )
     within = _running_within(layout.spread(layout.rows, slices), slices, columns)
 
     def combined(name: str, running: Running) -> Column:
@@ -95,10 +107,21 @@ def with_running(rows: DataFrame, series: Series, columns: Mapping[str, Running]
         return combine(F.col("_carried")[name], F.col(name))
 
     return (
-        within.join(slice_lookup(carried, layout.n_cuts), slice_id == F.col("_slice_id"), "left")
+        _with_carried(within, slices, layout, series, columns)
         .withColumns({name: combined(name, running) for name, running in columns.items()})
-        .drop("_slice_id", "_carried", SLICE)
+        .drop("_carried", SLICE)
+    )
+
+
+def _with_carried(
+    rows: DataFrame, slices: Series, layout: Layout, series: Series, columns: Mapping[str, Running]
+) -> DataFrame:
+    """Add the struct ``_carried`` for the slice that ``slices`` puts each row in."""
+    carried = _carried_into_slices(layout.rows, series, columns).select(
+        F.struct(*series.keys, SLICE).alias("_slice_id"), F.struct(*columns).alias("_carried")
     )
+    same_slice = F.struct(*series.keys, F.col(slices.keys[-1]).alias(SLICE)) == F.col("_slice_id")
+    return rows.join(slice_lookup(carried, layout.n_cuts), same_slice, "left").drop("_slice_id")
 
 
 def _running_within(rows: DataFrame, series: Series, columns: Mapping[str, Running]) -> DataFrame:

@@ -8,6 +8,7 @@ rows. The samples only place the cuts: every row is processed, and results do no
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -58,6 +59,13 @@ class Series:
         return Series((*self.keys, column), self.order)
 
 
+class Lengths(NamedTuple):
+    """The rough number of rows in the longest series and in the whole table."""
+
+    longest: float
+    total: float
+
+
 @dataclass(frozen=True)
 class Layout:
     """A table made ready for windows, and the number of tasks that its size is worth.
@@ -90,15 +98,18 @@ def lay_out(
     before: int = 0,
     after: int = 0,
     counted: Column | None = None,
+    lengths: Lengths | None = None,
 ) -> Layout:
     """Cut the long series of ``rows``, if there are any.
 
-    Slices overlap by at least ``before`` and ``after`` rows that meet ``counted``.
+    Slices overlap by at least ``before`` and ``after`` rows that meet ``counted``. A caller that
+    already knows the ``lengths`` spares the scan that estimates them.
     """
     settings = rows.sparkSession.conf
     shortest = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    longest, n_rows = _estimate_lengths(rows, series, min(1.0, _SAMPLES_PER_SLICE / shortest))
+    rate = min(1.0, _SAMPLES_PER_SLICE / shortest)
+    longest, n_rows = lengths or _estimate_lengths(rows, series, rate)
     tasks = min(partitions, max(2, math.ceil(n_rows / _MIN_ROWS_PER_TASK)))
     slice_rows = max(shortest, n_rows / min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES))
     if longest < 2 * slice_rows:
@@ -117,11 +128,10 @@ def slice_lookup(table: DataFrame, n_cuts: int) -> DataFrame:
     return F.broadcast(table) if n_cuts <= _MAX_BROADCAST_CUTS else table
 
 
-def _estimate_lengths(rows: DataFrame, series: Series, rate: float) -> tuple[float, float]:
-    """The rough number of rows in the longest series and in the whole table."""
+def _estimate_lengths(rows: DataFrame, series: Series, rate: float) -> Lengths:
     lengths = _sample(rows, series, rate).groupBy(*series.keys).count()
     longest, total = lengths.agg(F.max("count"), F.sum("count")).first()
-    return (longest or 0) / rate, (total or 0) / rate
+    return Lengths((longest or 0) / rate, (total or 0) / rate)
 
 
 def _sample(rows: DataFrame, series: Series, rate: float) -> DataFrame:
