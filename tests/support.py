@@ -1,11 +1,14 @@
 """Building small tables and comparing results."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -43,6 +46,18 @@ def column(rows: DataFrame, name: str, *order: str) -> list:
     return [row[name] for row in records(rows, *order)]
 
 
+@contextmanager
+def rows_written(folder: Path) -> Iterator[list[int]]:
+    """After the block, the row count of each Parquet file that it wrote under ``folder``."""
+
+    def files() -> set[tuple[Path, int]]:
+        return {(file, file.stat().st_mtime_ns) for file in folder.rglob("*.parquet")}
+
+    before, counts = files(), []
+    yield counts
+    counts.extend(pq.read_metadata(file).num_rows for file, _ in files() - before)
+
+
 def duckdb_result(sql: str, data_dir: str) -> pa.Table:
     """The result of SQL over the tables of a folder."""
     with duckdb.connect() as connection:

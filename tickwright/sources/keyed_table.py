@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +11,24 @@ from pyspark.sql import functions as F
 from tickwright.sources import storage
 from tickwright.sources.tables import small_table
 
-PERIOD = "period"
+BUCKETS_SETTING = "spark.tickwright.tableBuckets"
+DEFAULT_BUCKETS = 8
+
+PERIOD, BUCKET = "period", "bucket"
+
+_CELL_FILE = "rows.parquet"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table at ``path``, divided into folders by ``period``, a date that follows from the key.
+    """A table at ``path`` with a file for each *cell*: a ``period`` and a hash bucket of the key.
+
+    ``period`` is a timestamp that follows from the key. The number of buckets is taken from
+    ``BUCKETS_SETTING`` when the table is first written, and should keep cells at a file's size.
 
-    An upsert rewrites only the periods that it touches. Spark can neither overwrite files that it
-    is reading nor do so atomically, so the merged rows are staged first, and an upsert that was
-    stopped while publishing them is finished by the next one. There must be one writer at a time.
+    An upsert reads and writes only the cells that it touches. They are staged, and each then takes
+    its predecessor's place in one step, so a reader never sees half a cell. An upsert that was
+    stopped meanwhile is finished by the next one. There must be one writer at a time.
     """
 
     spark: SparkSession
@@ -28,14 +37,37 @@ class KeyedTable:
     keys: tuple[str, ...]
     period: Column | None = None
 
-    def read(self) -> DataFrame:
-        """The current rows; none before the first write."""
-        return self._stored().drop(PERIOD)
+    @property
+    def data_path(self) -> str:
+        """The plain Parquet folder that other programs read."""
+        return f"{self.path}/data"
+
+    def read(self, first_period: Column | None = None) -> DataFrame:
+        """The current rows, of all periods or from one on; none before the first write."""
+        if not storage.exists(self.spark, self.data_path):
+            return small_table(self.spark, self.schema)
+        folders = ", ".join(f"{name} bigint" for name in self._cell)
+        rows = self.spark.read.schema(f"{self.schema}, {folders}").parquet(self.data_path)
+        if first_period is not None:
+            rows = rows.where(F.col(PERIOD) >= F.unix_seconds(first_period))
+        return rows.drop(*self._cell)
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The writer's view of the rows whose keys occur in ``wanted``, from their cells alone."""
+        self._publish_staged()
+        keys = wanted.select(*self.keys)
+        return self._cells_of(keys).join(keys.distinct(), list(self.keys), "left_semi")
+
+    def has_applied(self, change_id: str) -> bool:
+        """Whether the latest upsert was the one with this id."""
+        self._publish_staged()
+        return change_id == self._marker("published")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table by ``rows``, which have unique keys."""
         self._publish_staged()
-        self._write(self._laid_out(rows), "static")
+        self._write(rows, self.data_path)
+        self._publish(self.data_path)
 
     def upsert(
         self,
@@ -49,56 +81,63 @@ class KeyedTable:
         stored rows and the changes together to one row per key. Repeating the latest ``change_id``
         has no further effect, so even a ``combine`` that adds up can be retried.
         """
-        self._publish_staged()
         change_id = change_id or uuid.uuid4().hex
-        if change_id == self._marker("published"):
+        if self.has_applied(change_id):
             return
 
-        stored = self._stored()
-        if self.period is not None:
-            touched = changes.agg(F.collect_set(self.period)).first()[0]
-            if not touched:
-                return
-            stored = stored.where(F.col(PERIOD).isin(touched)).drop(PERIOD)
+        stored = self._cells_of(changes)
         changes = changes.select(*stored.columns)
         if combine:
             merged = combine(stored.unionByName(changes))
         else:
             merged = changes.unionByName(stored.join(changes, list(self.keys), "left_anti"))
 
-        self._laid_out(merged).write.mode("overwrite").parquet(self._working("rows"))
+        self._write(merged, self._working("rows"))
         self._set_marker("staged", change_id)
         self._publish_staged()
 
+    @cached_property
+    def _cell(self) -> dict[str, Column]:
+        """The folders of a row's cell."""
+        period = {} if self.period is None else {PERIOD: F.unix_seconds(self.period)}
+        return period | {BUCKET: F.pmod(F.xxhash64(*self.keys), F.lit(self._n_buckets))}
+
+    @cached_property
+    def _n_buckets(self) -> int:
+        configured = self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))
+        return int(self._marker("buckets") or configured)
+
+    def _cells_of(self, rows: DataFrame) -> DataFrame:
+        folders = []
+        if storage.exists(self.spark, self.data_path):
+            parts = (F.concat(F.lit(f"/{name}="), value) for name, value in self._cell.items())
+            touched = rows.agg(F.collect_set(F.concat(*parts))).first()[0]
+            folders = [self.data_path + cell for cell in touched]
+            folders = [folder for folder in folders if storage.exists(self.spark, folder)]
+        if not folders:
+            return small_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        by_cell = rows.withColumns(self._cell).repartition(tasks, *self._cell)
+        writer = by_cell.write.options(partitionOverwriteMode="static", maxRecordsPerFile=0)
+        writer.parquet(folder, mode="overwrite", partitionBy=list(self._cell))
+        if not self._marker("buckets"):
+            self._set_marker("buckets", str(self._n_buckets))
+
     def _publish_staged(self) -> None:
         staged = self._marker("staged")
         if staged and staged != self._marker("published"):
-            rows = self.spark.read.schema(self._full_schema).parquet(self._working("rows"))
-            self._write(rows, "dynamic")
+            self._publish(self._working("rows"))
             self._set_marker("published", staged)
 
-    def _stored(self) -> DataFrame:
-        if not storage.exists(self.spark, self.data_path):
-            return small_table(self.spark, self._full_schema)
-        return self.spark.read.schema(self._full_schema).parquet(self.data_path)
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        if self.period is None:
-            return rows
-        return storage.gathered_by(rows.withColumn(PERIOD, self.period), PERIOD, self.keys)
-
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(self.data_path, partitionBy=None if self.period is None else PERIOD)
-
-    @property
-    def data_path(self) -> str:
-        """The plain Parquet folder that other programs read."""
-        return f"{self.path}/data"
-
-    @property
-    def _full_schema(self) -> str:
-        return self.schema if self.period is None else f"{self.schema}, {PERIOD} date"
+    def _publish(self, folder: str) -> None:
+        depth = len(self._cell)
+        written = storage.files_like(self.spark, folder, "*/" * depth + "part-*")
+        cells = {file: "/".join(file.split("/")[-depth - 1 : -1]) for file in written}
+        targets = {file: f"{self.data_path}/{cell}/{_CELL_FILE}" for file, cell in cells.items()}
+        storage.put_in_place(self.spark, targets)
 
     def _working(self, name: str) -> str:
         return f"{self.path}/_upsert/{name}"
@@ -106,5 +145,5 @@ class KeyedTable:
     def _marker(self, name: str) -> str:
         return storage.read_text(self.spark, self._working(name))
 
-    def _set_marker(self, name: str, change_id: str) -> None:
-        storage.write_text(self.spark, self._working(name), change_id, replace=True)
+    def _set_marker(self, name: str, value: str) -> None:
+        storage.write_text(self.spark, self._working(name), value, replace=True)

@@ -1,9 +1,11 @@
 """Folders and small files on whatever file system Spark is configured to reach."""
 
 import itertools
+import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _WRITE_LANES = 16
+_MOVES_AT_ONCE = 16
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -107,6 +110,29 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def files_like(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths that match a glob ``pattern`` inside a folder."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, location = _locate(spark, f"{literal}/{pattern}")
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
+def put_in_place(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    """Give newly written files their final paths; each supersedes its former version in one step."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    path, contexts, settings = hadoop.Path, hadoop.FileContext, spark._jsc.hadoopConfiguration()
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+
+    def move(written: str) -> None:
+        source, target = path(written), path(targets[written])
+        target.getFileSystem(settings).mkdirs(target.getParent())
+        contexts.getFileContext(source.toUri(), settings).rename(source, target, overwrite)
+
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+        list(pool.map(move, targets))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file; empty if it is missing."""
     file_system, location = _locate(spark, path)
