@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from tickwright.drift.distances import value_counts
+from tickwright.drift.samples import Samples
 from tickwright.plans import drift, hourly, ingest, live, monitoring, serving
+from tickwright.sources.tables import read_table
 
 
 @pytest.fixture
@@ -56,3 +59,22 @@ def test_a_trailing_range_reaches_the_scan(plan_of):
 )
 def test_a_body_is_parsed_once(plan_of, query):
     assert plan_of(query).count("parseJson") == 1
+
+
+def test_only_the_baseline_of_active_assets_is_counted(plan_of):
+    def by_asset(spark, data_dir):
+        tables = (read_table(spark, data_dir, name) for name in ("training_rows", "price_points"))
+        return value_counts(Samples.of_features(*tables), ["crypto_id"])
+
+    plan = plan_of(by_asset)
+    assert plan.index("Expand") < plan.index("LeftSemi")
+
+
+@pytest.mark.parametrize("query", [drift.drift_by_column, drift.drift_history])
+def test_sliced_drift_tests_do_not_return_to_the_samples(plan_of, short_slices, query):
+    assert not re.search("training_rows|price_points", plan_of(query))
+
+
+def test_the_profile_merges_its_sketches_in_two_levels(plan_of):
+    shuffles = re.findall(r"hashpartitioning\(side#\d+, (\w+)", plan_of(drift.drift_sample_profile))
+    assert shuffles == ["group", "feature"]

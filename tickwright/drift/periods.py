@@ -10,19 +10,25 @@ and the baseline's quantile function, from the ranks at which that equals x to r
 from the sum of the k smallest baseline values, which a second pass, in rank order, looks up.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickwright.drift.distances import frequency_measures
 from tickwright.drift.samples import Samples
 from tickwright.operators.series import Reach, highest, total, with_running
-from tickwright.operators.slicing import Series
+from tickwright.operators.slicing import Lengths, Series
 from tickwright.sources.storage import materialize
+from tickwright.sources.tables import small_table
 
 
 def compare_periods(samples: Samples, period_start: Column) -> DataFrame:
     """``distances.compare`` for the whole baseline against each period of the current sample."""
-    placed = materialize(_placed_in_baseline(samples, period_start), "drift-placed")
+    counts = materialize(_value_counts(samples, period_start), "drift-values")
+    moments = _moments(counts)
+    # One series per feature holds its values of both sides, and no other series is longer.
+    sizes = [row.n_values for row in moments]
+    lengths = Lengths(max(sizes, default=0), sum(sizes))
+    placed = materialize(_placed_in_baseline(counts, moments, lengths), "drift-placed")
     keys = ["period", "feature"]
     n_values = F.max("baseline_values") + F.count_if(F.col("baseline_at") == 0)
     frequencies = (
@@ -30,42 +36,48 @@ def compare_periods(samples: Samples, period_start: Column) -> DataFrame:
         .groupBy(*keys, "n_baseline", "n_current", "baseline_std")
         .agg(*frequency_measures(), n_values.alias("n_values"))
     )
-    areas = _signed_areas(placed).groupBy(*keys).agg(F.sum("area").alias("wasserstein"))
+    areas = _signed_areas(placed, lengths).groupBy(*keys).agg(F.sum("area").alias("wasserstein"))
     measures = frequencies.join(areas, keys)
     return measures.withColumn("period_start", F.timestamp_micros("period")).drop("period")
 
 
-def _value_counts(rows: DataFrame, features: tuple[str, ...], period: Column) -> DataFrame:
-    values = rows.unpivot([period.alias("period")], list(features), "feature", "value")
-    return values.groupBy("period", "feature", "value").count()
+def _value_counts(samples: Samples, period_start: Column) -> DataFrame:
+    def side(rows: DataFrame, is_current: bool, period: Column) -> DataFrame:
+        ids = [F.lit(is_current).alias("is_current"), period.alias("period")]
+        return rows.unpivot(ids, list(samples.features), "feature", "value")
 
+    current = side(samples.current, True, F.unix_micros(period_start))
+    values = current.unionByName(side(samples.baseline, False, F.lit(0)))
+    return values.groupBy(*values.columns).count()
 
-def _placed_in_baseline(samples: Samples, period_start: Column) -> DataFrame:
+
+def _moments(counts: DataFrame) -> list[Row]:
+    """One row per feature, with the number of its value counts and the baseline's size and mean."""
+    weight = F.when(~F.col("is_current"), F.col("count"))
+    per_feature = counts.groupBy("feature").agg(
+        F.count("*").alias("n_values"),
+        F.sum(weight).alias("n_baseline"),
+        (F.sum(weight * F.col("value")) / F.sum(weight)).alias("baseline_mean"),
+    )
+    return per_feature.where("n_baseline > 0").collect()
+
+
+def _placed_in_baseline(counts: DataFrame, moments: list[Row], lengths: Lengths) -> DataFrame:
     """Every distinct value of either side, with the count and sum of the baseline values below.
 
     Sums are taken over offsets from the baseline's mean, which keeps their differences precise.
     """
     current = with_running(
-        _value_counts(samples.current, samples.features, F.unix_micros(period_start)),
+        counts.where("is_current"),
         Series(("period", "feature"), ("value",)),
         {"current_below": total("count", Reach.BEFORE), "n_current": total("count", Reach.WHOLE)},
-    ).withColumn("is_current", F.lit(True))
-    baseline = _value_counts(samples.baseline, samples.features, F.lit(0))
-    baseline = baseline.withColumn("is_current", F.lit(False))
-    both = current.unionByName(baseline, allowMissingColumns=True)
-
-    # One row per feature, whatever the size of the data, so it can be broadcast.
-    moments = (
-        samples.baseline.unpivot([], list(samples.features), "feature", "value")
-        .groupBy("feature")
-        .agg(
-            F.count("*").alias("n_baseline"),
-            F.avg("value").alias("baseline_mean"),
-            F.stddev_pop("value").alias("baseline_std"),
-        )
     )
+    current = materialize(current, "drift-current")
+    both = current.unionByName(counts.where("NOT is_current"), allowMissingColumns=True)
+    schema = "feature string, n_baseline bigint, baseline_mean double"
+    means = small_table(counts.sparkSession, schema, *(row.asDict() for row in moments))
     offset = F.col("value") - F.col("baseline_mean")
-    both = both.join(F.broadcast(moments), "feature").withColumn("offset", offset)
+    both = both.join(F.broadcast(means), "feature").withColumn("offset", offset)
 
     from_baseline = ~F.col("is_current")
     weight = F.when(from_baseline, F.col("count"))
@@ -74,20 +86,22 @@ def _placed_in_baseline(samples: Samples, period_start: Column) -> DataFrame:
         "sum_through": total(weight * F.col("offset")),
         "nearest": highest(F.when(from_baseline, F.struct("value", "count"))),
         "baseline_values": total(from_baseline.cast("bigint"), Reach.WHOLE),
+        "squares": total(weight * F.col("offset") ** 2, Reach.WHOLE),
     }
     in_value_order = Series(("feature",), ("value", "is_current", "period"))
     baseline_at = F.when(F.col("nearest.value") == F.col("value"), F.col("nearest.count"))
     return (
-        with_running(materialize(both, "drift-values"), in_value_order, cumulative)
+        with_running(both, in_value_order, cumulative, lengths)
+        .withColumn("baseline_std", F.sqrt(F.col("squares") / F.col("n_baseline")))
         .withColumn("baseline_at", baseline_at.otherwise(0))
         .withColumn("baseline_below", F.col("baseline_through") - F.col("baseline_at"))
         .withColumn("sum_below", F.col("sum_through") - F.col("baseline_at") * F.col("offset"))
         .withColumnRenamed("count", "current_at")
-        .drop("nearest", "sum_through", "baseline_mean")
+        .drop("nearest", "sum_through", "baseline_mean", "squares")
     )
 
 
-def _signed_areas(placed: DataFrame) -> DataFrame:
+def _signed_areas(placed: DataFrame, lengths: Lengths) -> DataFrame:
     """Two rows per current value, with -A(k0) and A(k1) as shares of the baseline's size."""
     is_current, rank, sign = F.col("is_current"), F.col("rank"), F.col("sign")
     passed = F.col("current_below") + F.when(sign > 0, F.col("current_at")).otherwise(0)
@@ -105,8 +119,9 @@ def _signed_areas(placed: DataFrame) -> DataFrame:
     in_rank_order = Series(("feature",), ("rank", "is_current", "period", "sign"))
     area = sum_up_to_rank(F.col("at_rank")) - sum_up_to_rank(F.col("own"))
     side = F.when(rank > F.col("baseline_through"), 1).when(rank < F.col("baseline_below"), -1)
+    at_rank = {"at_rank": highest(F.when(~is_current, F.col("own")))}
     return (
-        with_running(ends, in_rank_order, {"at_rank": highest(F.when(~is_current, F.col("own")))})
+        with_running(ends, in_rank_order, at_rank, Lengths(*(2 * n for n in lengths)))
         .where(is_current)
         .withColumn("area", sign * side.otherwise(0) * area / F.col("n_baseline"))
     )

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwright.drift import verdicts
 from tickwright.drift.distances import compare
 from tickwright.drift.periods import compare_periods
-from tickwright.drift.samples import Samples, profile
+from tickwright.drift.profiles import profile
+from tickwright.drift.samples import Samples
 from tickwright.drift.screening import screen
 from tickwright.functions.clock import HOUR, bucket_start
 from tickwright.functions.numeric import all_finite
@@ -20,6 +21,12 @@ from tickwright.sources.schemas import MODEL_FEATURES, PRICE_POINTS
 from tickwright.sources.storage import scratch_path
 from tickwright.sources.tables import read_present_columns, read_table, small_table, table_path
 
+DRIFT_SUMMARY = (
+    "status string, reference_samples bigint, production_samples bigint, n_columns bigint, "
+    "n_drifted_columns bigint, drift_share double, dataset_drift_detected boolean, "
+    "drifted_columns array<string>"
+)
+
 _SIZES = ("n_baseline", "n_current")
 _VERDICT = ("test_name", "score", "drifted")
 
@@ -33,12 +40,7 @@ def stored_drift_check(spark: SparkSession, data_dir: str) -> DriftReport:
 
 def drift_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of a drift check: sample sizes, drifted features and the overall verdict."""
-    schema = (
-        "status string, reference_samples bigint, production_samples bigint, n_columns bigint, "
-        "n_drifted_columns bigint, drift_share double, dataset_drift_detected boolean, "
-        "drifted_columns array<string>"
-    )
-    return small_table(spark, schema, asdict(stored_drift_check(spark, data_dir)))
+    return small_table(spark, DRIFT_SUMMARY, asdict(stored_drift_check(spark, data_dir)))
 
 
 def drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
