@@ -11,6 +11,7 @@ from tickwright.sources.tables import table_path
 _NEVER_NULL = {
     "assets": ("crypto_id", "symbol"),
     "quote_polls": ("poll_id", "fetched_at"),
+    "session_polls": ("poll_id", "fetched_at"),
     "tick_messages": ("seq", "received_at"),
     "ticks": ("seq",),
     "ohlcv_responses": ("fetch_id", "symbol", "fetched_at"),

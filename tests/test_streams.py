@@ -8,8 +8,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import START, assert_same_rows, column, duckdb_result, records, table
+from tests.support import (
+    START,
+    assert_same_rows,
+    at,
+    column,
+    duckdb_result,
+    records,
+    rows_written,
+    table,
+)
 from tickwright.functions.direction import VARIANTS
+from tickwright.jobs.live_monitoring import processor_panels
 from tickwright.models.scoring import Contenders
 from tickwright.plans import common_sql, ingest_sql, live_sql, streams, streams_sql
 from tickwright.plans.serving import registry_with
@@ -122,10 +132,12 @@ def test_the_processor_stores_each_valid_message_once(spark, feed, odd_dir, tmp_
 
     messages = read_table(spark, odd_dir, "tick_messages").distinct().count()
     assert points.count() + processor.rejected.read(spark).count() == messages
-    served = Counter(column(points, "model_variant"))
-    metrics = records(processor.metrics.read(spark))
+    served, panels = Counter(column(points, "model_variant")), processor_panels(spark, processor)
+    traffic = {row["model_variant"]: row["observed"] for row in records(panels.where("panel = 'traffic'"))}
     for variant in VARIANTS:
-        assert sum(row[f"n_{variant}"] for row in metrics) == served[variant] > 0
+        assert traffic[variant] == served[variant] > 0
+    assert sum(column(panels.where("panel = 'messages'"), "value")) == served.total()
+    assert processor.fields.read(spark).where("field = 'price'").count() == served.total()
 
 
 @pytest.mark.parametrize(
@@ -153,10 +165,53 @@ def test_without_a_champion_points_are_stored_unscored(spark, tiny_dir, tmp_path
     assert set(column(processor.result(spark), "prediction")) == {None}
 
 
-def test_kafka_records_get_unique_numbers_that_rise_within_a_partition(spark):
-    schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-    rows = [(b"a", "é".encode(), 1, 5), (b"b", None, 0, 5), (b"a", b"{}", 1, 6)]
-    messages = topics.as_tick_messages(table(spark, schema, [(*row, START) for row in rows]))
-    assert column(messages, "msg_value", "seq") == [None, "é", "{}"]
-    # The broker's address is made up.
-    assert topics.open_topic("kafka://a.invalid:9092/t") == topics.KafkaTopic("a.invalid:9092", "t")
+@pytest.fixture
+def land(spark, tmp_path):
+    """Lands rows as one more file, and lets a job catch up."""
+    landing = tmp_path / "landing"
+    landing.mkdir()
+
+    def run(job, name, rows, modified=None):
+        file = landing / f"{len(list(landing.iterdir()))}.parquet"
+        pq.write_table(table(spark, TABLES[name], rows).toArrow(), file)
+        if modified:
+            os.utime(file, (modified.timestamp(),) * 2)
+        job.run(stream_parquet(spark, str(landing), TABLES[name]))
+
+    return run
+
+
+def point(seq, asset, minutes, price=1.0):
+    values = {"price": price, "model_variant": "champion", "prediction": 0}
+    return {"seq": seq, "crypto_id": asset, "ts": at(minutes=minutes), **values}
+
+
+def test_a_backfilled_file_counts_however_old_it_is(spark, land, tmp_path):
+    job = aggregates.Downsampler(str(tmp_path / "job"))
+    land(job, "price_points", [point(n, f"a{n % 40}", n) for n in range(480)], at(days=8))
+    with rows_written(tmp_path / "job") as files:
+        land(job, "price_points", [point(999, "a0", 0)], modified=START)
+    assert sum(column(job.result(spark), "n_points")) == 481
+    assert len(files) == 1 and files[0] < 20
+
+
+def test_one_tick_rewrites_only_its_own_bucket_of_the_price_memory(spark, land, tmp_path):
+    job = PriceHistories(str(tmp_path / "job"))
+    ticks = [{"seq": n, "crypto_id": f"a{n % 400}", "price_usd": n + 1.0} for n in range(1201)]
+    land(job, "ticks", ticks[:-1])
+    with rows_written(tmp_path / "job" / "memory") as files:
+        land(job, "ticks", ticks[-1:])
+    assert len(files) == 1 and files[0] < 400 / 5
+    assert column(job.result(spark).where("seq = 1200"), "prices") == [[1, 401, 801, 1201]]
+
+
+def test_a_late_point_reopens_only_the_verdicts_that_it_can_change(spark, land, tmp_path):
+    job = Scoreboard(str(tmp_path / "job"))
+    land(job, "price_points", [point(n, f"a{n % 10}", 50 * (n // 10)) for n in range(300)])
+    late = [point(300, "a3", 170, price=2.0)]
+    reopened = job.reopened(job.spans(table(spark, TABLES["price_points"], late)), 1)
+    assert column(reopened, "seq") == [23]
+    with rows_written(tmp_path / "job" / "verdicts") as files:
+        land(job, "price_points", late)
+    [board] = records(job.result(spark))
+    assert (sum(files), board["n_judged"], board["n_correct"]) == (3, 281, 279)

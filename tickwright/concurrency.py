@@ -10,11 +10,13 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_MAX_THREADS = 16
+
 
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Collection[Item]
 ) -> list[Result]:
     """``action`` for each item, each in a thread that keeps the caller's job group and tags."""
-    with ThreadPoolExecutor(len(items)) as pool:
+    with ThreadPoolExecutor(_MAX_THREADS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [each.result() for each in running]

@@ -8,6 +8,11 @@ cast to a declared shape with variant leaves and every leaf is then checked on i
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# Spark's parser refuses longer numbers and deeper nesting, and a variant holds about 16 MB.
+_MAX_DIGITS = 1000
+_MAX_DEPTH = 1000
+_MAX_BYTES = 16_000_000
+
 
 def allow_repeated_names(spark: SparkSession) -> None:
     """Let the last of equally named members count, where Spark would reject the document."""
@@ -32,6 +37,15 @@ def parse_document(text: Column, shape: str) -> Column:
     return F.transform(F.array(F.try_parse_json(sealed)), unseal)[0]
 
 
+def strains_parser(text: Column) -> Column:
+    """Whether a text reaches one of the parser's limits, and so may fail though well-formed."""
+    return (
+        text.rlike(rf"(?<![\d.])[\d.]{{{_MAX_DIGITS}}}")
+        | (F.regexp_count(text, F.lit(r"[\[{]")) >= _MAX_DEPTH)
+        | (F.octet_length(text) >= _MAX_BYTES)
+    )
+
+
 def number(leaf: Column) -> Column:
     """A JSON number as a double; null for any other value, quoted digits and booleans included."""
     return F.to_json(leaf).try_cast("double")

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from tickwright.functions import bands
 from tickwright.functions.clock import EPOCH, HOUR, MILLISECOND, bucket_end, bucket_start, instant
 from tickwright.functions.numeric import all_finite
-from tickwright.sources.schemas import MONITORED_FEATURES, POINT_VALUES
+from tickwright.sources.schemas import (
+    MONITORED_FEATURES,
+    POINT_INDICATORS,
+    POINT_MEASURES,
+    POINT_VALUES,
+)
 
 PRICE_MEASUREMENT = "crypto_price"
 INDICATOR_MEASUREMENT = "crypto_indicators"
@@ -58,6 +63,16 @@ def select_series(
     return points.unpivot(identity, values, "field", "value").where(F.col("value").isNotNull())
 
 
+def as_fields(points: DataFrame) -> DataFrame:
+    """Points as the time-series store exports them: one row per numeric field that is not null."""
+    names = (*POINT_MEASURES, *POINT_INDICATORS, "prediction", "prediction_confidence")
+    values = [F.col(name).cast("double").alias(_STORE_FIELDS.get(name, name)) for name in names]
+    is_indicator = F.col("field").isin(*_STORE_FIELDS.values())
+    measurement = F.when(is_indicator, INDICATOR_MEASUREMENT).otherwise(PRICE_MEASUREMENT)
+    fields = points.unpivot(["seq", "ts", "crypto_id"], values, "field", "value")
+    return fields.where(F.col("value").isNotNull()).withColumn("measurement", measurement)
+
+
 def pivot_fields(export: DataFrame, features: Sequence[str] = MONITORED_FEATURES) -> DataFrame:
     """The store's one-row-per-field export as one row per asset and time; later writes win."""
 

@@ -75,6 +75,7 @@ METRIC_SAMPLES = (
 TABLES = {
     "assets": ASSETS,
     "quote_polls": QUOTE_POLLS,
+    "session_polls": QUOTE_POLLS,
     "tick_messages": TICK_MESSAGES,
     "ticks": TICKS,
     "ohlcv_responses": OHLCV_RESPONSES,

@@ -41,16 +41,22 @@ def read_present_columns(spark: SparkSession, path: str, schema: str) -> DataFra
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """A Parquet file or landing folder as a stream.
 
-    Files are taken oldest first, and a backfill counts however old its files are. Without
-    ``files_per_batch`` a backlog forms one micro-batch, so the order of its files does not matter.
+    Files are taken oldest first, and a backfill counts however old its files are. Without a limit
+    of files or of bytes a backlog forms one micro-batch, so the order of its files does not matter.
     """
     reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # A file stream takes a folder or a pattern; as a pattern, the path may also be a single file.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.option("recursiveFileLookup", True).parquet(f"{parent}{slash}{{{name}}}")

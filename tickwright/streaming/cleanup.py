@@ -3,15 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.operators.live_features import ASSET_ARRIVALS
 from tickwright.operators.series import Reach, highest, with_running
 from tickwright.operators.slicing import Series
 from tickwright.operators.ticks import valid_ticks
 from tickwright.sources.storage import cached
-from tickwright.streaming.batches import BatchLog, CarriedState, StreamJob
-
-# An asset's remembered time stands in front of its new ticks.
-_REMEMBERED_FIRST = Series(ASSET_ARRIVALS.keys, ("is_new", *ASSET_ARRIVALS.order))
+from tickwright.streaming.batches import BatchLog, StreamJob
+from tickwright.streaming.state import NewestTimes
 
 
 class TickCleanup(StreamJob):
@@ -25,29 +22,26 @@ class TickCleanup(StreamJob):
         self._passed = BatchLog(
             f"{destination}/ticks", "seq bigint, crypto_id string, ts timestamp, price double"
         )
-        self._newest = CarriedState(f"{destination}/newest", "crypto_id string, ts timestamp")
+        self._newest = NewestTimes(f"{destination}/newest")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return valid_ticks(stream).select("seq", "crypto_id", "ts", "price")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        remembered = self._newest.load(batch.sparkSession, batch_id)
-        rows = batch.withColumn("is_new", F.lit(True)).unionByName(
-            remembered.withColumns({"is_new": F.lit(False), "seq": F.lit(0)}),
-            allowMissingColumns=True,
-        )
         timed, stale = F.col("ts").isNotNull(), (F.col("ts") <= F.col("reached")).eqNullSafe(True)
-        reached = {"reached": highest("ts", Reach.BEFORE)}
-        with cached(with_running(rows, _REMEMBERED_FIRST, reached)) as checked:
-            new = checked.where("is_new")
-            self._passed.append(new.where(timed & ~stale), batch_id)
-            counts = new.agg(
+        with cached(self._newest.continued(batch, _with_time_reached)) as checked:
+            self._passed.append(checked.where(timed & ~stale), batch_id)
+            counts = checked.agg(
                 F.count_if(timed & ~stale).alias("n_passed"),
                 F.count_if(stale).alias("n_not_newer"),
                 F.count_if(~timed).alias("n_without_time"),
             )
             self.counts.append(counts, batch_id)
-            self._newest.save(checked.groupBy("crypto_id").agg(F.max("ts").alias("ts")), batch_id)
+        self._newest.advance(self._passed.read(batch.sparkSession, batch_id), batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self._passed.read(spark)
+
+
+def _with_time_reached(ticks: DataFrame, series: Series) -> DataFrame:
+    return with_running(ticks, series, {"reached": highest("ts", Reach.BEFORE)})

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tickwright.sources.schemas import TICK_FIELDS, TICK_MESSAGES, TICKS
 from tickwright.sources.storage import cached
-from tickwright.sources.tick_messages import decode_messages
+from tickwright.sources.tick_messages import decode_messages, decoding_fault
 from tickwright.streaming.batches import BatchLog, StreamJob
-from tickwright.streaming.deliveries import Deliveries
+from tickwright.streaming.deliveries import Deliveries, with_origin
 
 
 class TickDecoder(StreamJob):
@@ -16,13 +16,17 @@ class TickDecoder(StreamJob):
     def __init__(self, destination: str):
         super().__init__(destination)
         self.ticks = BatchLog(f"{destination}/ticks", f"{TICKS}, ts timestamp")
-        self.quarantine = BatchLog(f"{destination}/quarantine", TICK_MESSAGES)
-        self._deliveries = Deliveries(f"{destination}/seen", "seq", "received_at")
+        self.quarantine = BatchLog(f"{destination}/quarantine", f"{TICK_MESSAGES}, reason string")
+        self._deliveries = Deliveries.of_messages(f"{destination}/seen")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return with_origin(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(decode_messages(self._deliveries.unseen(batch, batch_id))) as messages:
             self.ticks.append(messages.where(~F.col("malformed")), batch_id)
-            self.quarantine.append(messages.where("malformed"), batch_id)
+            undecoded = messages.where("malformed").withColumn("reason", decoding_fault())
+            self.quarantine.append(undecoded, batch_id)
             self._deliveries.record(messages, batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:

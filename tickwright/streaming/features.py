@@ -1,45 +1,13 @@
 """Price histories and live features on the tick stream."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickwright.operators.live_features import (
-    HISTORY_LENGTH,
-    LIVE_FEATURES,
-    live_features,
-    price_histories,
-)
-from tickwright.operators.series import Compute, newest_rows
-from tickwright.operators.slicing import Series
+from tickwright.operators.live_features import LIVE_FEATURES, live_features, price_histories
+from tickwright.operators.series import Compute
 from tickwright.operators.ticks import valid_ticks
 from tickwright.sources.schemas import doubles
-from tickwright.streaming.batches import BatchLog, CarriedState, StreamJob
-
-_ARRIVAL_ORDER = Series(("crypto_id",), ("arrival_batch", "seq"))
-
-
-class PriceMemory:
-    """Each asset's latest prices, carried from one micro-batch to the next."""
-
-    def __init__(self, path: str):
-        self._state = CarriedState(
-            path, "crypto_id string, arrival_batch bigint, seq bigint, price double"
-        )
-
-    def advance(self, ticks: DataFrame, batch_id: int, compute: Compute) -> DataFrame:
-        """Remember a micro-batch of valid ticks, and return them with what ``compute`` adds.
-
-        ``compute`` sees the remembered prices in front of the new ones, so the batch operators give
-        the same values wherever the stream is cut.
-        """
-        remembered = self._state.load(ticks.sparkSession, batch_id)
-        arrived = ticks.withColumn("arrival_batch", F.lit(batch_id).cast("bigint"))
-        known = arrived.select(*remembered.columns).unionByName(remembered)
-        self._state.save(newest_rows(known, _ARRIVAL_ORDER, HISTORY_LENGTH), batch_id)
-
-        needed = remembered.join(ticks.select("crypto_id").distinct(), "crypto_id", "left_semi")
-        computed = compute(arrived.unionByName(needed, allowMissingColumns=True), _ARRIVAL_ORDER)
-        return computed.where(F.col("arrival_batch") == batch_id).drop("arrival_batch")
+from tickwright.streaming.batches import BatchLog, StreamJob
+from tickwright.streaming.state import PriceMemory
 
 
 class _HistoryJob(StreamJob):
@@ -55,7 +23,8 @@ class _HistoryJob(StreamJob):
         return valid_ticks(stream).select("seq", "crypto_id", "price")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._rows.append(self._memory.advance(batch, batch_id, self._compute), batch_id)
+        self._rows.append(self._memory.continued(batch, self._compute), batch_id)
+        self._memory.advance(batch, batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self._rows.read(spark)

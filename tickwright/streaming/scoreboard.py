@@ -1,23 +1,26 @@
 """A live A/B scoreboard that judges each prediction once the price an hour later has arrived.
 
-A late point can be an earlier match than the one a prediction was judged by. No point of a
-micro-batch is older than its oldest, so only verdicts that rest on a point from then on are
-reopened. The work therefore follows the stream's lateness, not the length of its history.
+Points and verdicts are logged by time, and the only state is how far each asset has got. A
+micro-batch reads back just what it can affect, asset by asset: the predictions that it gives a
+first outcome, and the verdicts for which one of its late points may be the earlier match.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.functions.clock import instant
+from tickwright.functions.clock import HOUR
 from tickwright.operators.outcomes import PREDICTION_COLUMNS, predictions_in, with_outcome
 from tickwright.sources.keyed_table import KeyedTable
 from tickwright.sources.storage import cached
-from tickwright.streaming.batches import CarriedState, StreamJob, TimedLog
+from tickwright.streaming.batches import StreamJob, TimedLog
+from tickwright.streaming.state import NewestTimes
 
-_QUOTE = "seq bigint, crypto_id string, ts timestamp, price double"
-_PREDICTION = f"{_QUOTE}, model_variant string, prediction int"
+_POINT = (
+    "seq bigint, crypto_id string, ts timestamp, price double, model_variant string, prediction int"
+)
+_JUDGEMENT = ("later_ts", "later_seq", "outcome")
 # A verdict has weight 1; a revision first withdraws it with weight -1.
-_VERDICT = f"{_PREDICTION}, later_ts timestamp, outcome int, weight bigint"
+_VERDICT = f"{_POINT}, later_ts timestamp, later_seq bigint, outcome int, weight bigint"
 _COUNTS = ("n_predictions", "n_judged", "n_correct")
 
 
@@ -26,48 +29,75 @@ class Scoreboard(StreamJob):
 
     def __init__(self, destination: str):
         super().__init__(destination)
-        self._quotes = TimedLog(f"{destination}/quotes", _QUOTE, "ts")
-        self._verdicts = TimedLog(f"{destination}/verdicts", _VERDICT, "later_ts")
-        self._pending = CarriedState(f"{destination}/pending", _PREDICTION)
+        self.verdicts = TimedLog(f"{destination}/verdicts", _VERDICT, "later_ts")
+        self._points = TimedLog(f"{destination}/points", _POINT, "ts")
+        self._newest = NewestTimes(f"{destination}/newest")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*PREDICTION_COLUMNS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        pending = self._pending.load(spark, batch_id)
-        oldest = batch.agg(F.unix_micros(F.min("ts"))).first()[0]
-        if oldest is None:
-            self._pending.save(pending, batch_id)
+        # The times advance last, so a micro-batch that has advanced them is complete.
+        if self._newest.table(spark).has_applied(str(batch_id)):
             return
-
-        arrived = predictions_in(batch).where(F.col("model_variant").isNotNull())
-        reopened = _netted(self._verdicts.read_since(spark, instant(oldest), batch_id))
-        open_cases = arrived.unionByName(pending).unionByName(reopened.select(*PREDICTION_COLUMNS))
-        earlier_quotes = self._quotes.read_since(spark, instant(oldest), batch_id)
-        quotes = earlier_quotes.unionByName(batch, allowMissingColumns=True)
-        with cached(with_outcome(open_cases, quotes)) as heard:
-            matched = F.col("later_ts").isNotNull()
-            verdicts = heard.where(matched).withColumn("weight", F.lit(1)).select(*reopened.columns)
-            changes = verdicts.unionByName(reopened.withColumn("weight", -F.col("weight")))
-            self._verdicts.append(_netted(changes), batch_id)
-            self._pending.save(heard.where(~matched), batch_id)
-            self._quotes.append(batch, batch_id)
-            self._board(spark).upsert(_score_changes(arrived, changes), _added_up, str(batch_id))
+        with cached(self.spans(batch)) as spans:
+            arrived = _predictions(batch)
+            cases = arrived.unionByName(self._falling_due(spans, batch_id))
+            cases = cases.unionByName(self.reopened(spans, batch_id), allowMissingColumns=True)
+            since = F.col("oldest") + HOUR
+            earlier = self._points.read_ranges(spans, since, F.col("reached"), batch_id)
+            quotes = batch.unionByName(earlier.select(*PREDICTION_COLUMNS))
+            with cached(_verdict_changes(with_outcome(cases, quotes))) as changes:
+                self.verdicts.append(changes, batch_id)
+                scores = _score_changes(arrived, changes)
+                self._board(spark).upsert(scores, _added_up, str(batch_id))
+        self._points.append(batch, batch_id)
+        self._newest.advance(batch, batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
         accuracy = F.try_divide("n_correct", "n_judged")
         return self._board(spark).read().withColumn("accuracy", accuracy)
 
+    def spans(self, batch: DataFrame) -> DataFrame:
+        """Per asset, the batch's ``oldest`` and ``newest`` time, and that ``reached`` before."""
+        extent = (F.min("ts").alias("oldest"), F.max("ts").alias("newest"))
+        reached = self._newest.table(batch.sparkSession).lookup(batch).toDF("crypto_id", "reached")
+        return batch.groupBy("crypto_id").agg(*extent).join(reached, "crypto_id", "left")
+
+    def reopened(self, spans: DataFrame, batch_id: int) -> DataFrame:
+        """The judged predictions whose wait for a match overlaps their own asset's new points."""
+        logged = self.verdicts.read_ranges(spans, F.col("oldest"), F.col("reached"), batch_id)
+        return (
+            logged.where(F.col("ts") + HOUR <= F.col("newest"))
+            .groupBy(*PREDICTION_COLUMNS, F.struct(*_JUDGEMENT).alias("former"))
+            .agg(F.sum("weight").alias("weight"))
+            .where("weight > 0")
+            .drop("weight")
+        )
+
+    def _falling_due(self, spans: DataFrame, batch_id: int) -> DataFrame:
+        reached, due = F.col("reached"), F.col("ts") + HOUR
+        advancing = spans.where(F.col("newest") > reached)
+        recent = self._points.read_ranges(advancing, reached - HOUR, reached, batch_id)
+        return _predictions(recent.where((due > reached) & (due <= F.col("newest"))))
+
     def _board(self, spark: SparkSession) -> KeyedTable:
         schema = "model_variant string, " + ", ".join(f"{count} bigint" for count in _COUNTS)
         return KeyedTable(spark, f"{self.destination}/board", schema, ("model_variant",))
 
 
-def _netted(verdicts: DataFrame) -> DataFrame:
-    """Verdicts without those that cancel each other."""
-    identity = [name for name in verdicts.columns if name != "weight"]
-    return verdicts.groupBy(*identity).agg(F.sum("weight").alias("weight")).where("weight != 0")
+def _predictions(points: DataFrame) -> DataFrame:
+    return predictions_in(points).where(F.col("model_variant").isNotNull())
+
+
+def _verdict_changes(heard: DataFrame) -> DataFrame:
+    """First verdicts, and for each that an earlier match overturns, its withdrawal and successor."""
+    former, present = F.col("former"), F.struct(*_JUDGEMENT)
+    changed = heard.where(F.col("later_ts").isNotNull() & (former.isNull() | (present < former)))
+    both = changed.select(*PREDICTION_COLUMNS, F.posexplode(F.array(present, former)))
+    weight = (1 - 2 * F.col("pos")).cast("bigint").alias("weight")
+    return both.where("col IS NOT NULL").select(*PREDICTION_COLUMNS, "col.*", weight)
 
 
 def _score_changes(arrived: DataFrame, changes: DataFrame) -> DataFrame:
