@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwright.jobs import archives
 from tickwright.jobs.training_tables import exchange_as_csv
 from tickwright.operators import candles
+from tickwright.operators.gaps import candle_gaps
 from tickwright.operators.ticks import valid_ticks
 from tickwright.sources import candle_responses
 from tickwright.sources.quote_polls import flatten_polls, parse_polls
@@ -61,6 +62,11 @@ def candle_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.fillna({"merge_action": "kept"})
 
 
+def candle_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of hours in which a ticker has no usable candle, and so needs fetching again."""
+    return candle_gaps(read_table(spark, data_dir, "hourly_candles"))
+
+
 def tracked_trailing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tracked asset's latest 2,000 hourly candles, numbered in time order."""
     history = candles.current_candles(read_table(spark, data_dir, "hourly_candles"))

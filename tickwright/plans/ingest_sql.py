@@ -134,3 +134,18 @@ UPSERTED_POINTS = f"""
 SELECT crypto_id, {bucket("p.ts", 0.001)} AS ts, max(seq) AS last_seq,
        {", ".join(f"arg_max({name}, seq) AS {name}" for name in POINT_VALUES)}
 FROM price_points p GROUP BY 1, 2"""
+
+CANDLE_GAPS = f"""
+WITH candles AS (
+    SELECT symbol, ts, close, epoch_us(ts) // 3600000000 AS hour FROM ({CURRENT_CANDLES})
+), steps AS (
+    SELECT symbol, hour, close, lead(close) OVER w AS close_after,
+           coalesce(lead(hour) OVER w, (SELECT max(hour) + 1 FROM candles)) AS next_hour
+    FROM candles WHERE close <> 0 WINDOW w AS (PARTITION BY symbol ORDER BY ts)
+)
+SELECT symbol, make_timestamptz((hour + 1) * 3600000000) AS gap_start,
+       next_hour - hour - 1 AS n_hours,
+       (SELECT count(DISTINCT c.hour) FROM candles c
+        WHERE c.symbol = s.symbol AND c.hour > s.hour AND c.hour < s.next_hour) AS n_unusable,
+       close_after IS NULL AS is_open, close AS close_before, close_after
+FROM steps s WHERE next_hour > hour + 1"""
