@@ -7,6 +7,12 @@ from tickwright.operators.slicing import MIN_SLICE_ROWS_SETTING
 from tickwright.session import build_session
 
 
+def tables_at(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
@@ -23,7 +29,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return tables_at("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -35,7 +41,12 @@ def odd_dir(data_dir, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return tables_at("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return tables_at("sf0.1")
 
 
 @pytest.fixture

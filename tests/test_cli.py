@@ -49,6 +49,7 @@ def files(folder: Path) -> list[Path]:
             {"points": "price_points", "baseline": "training_rows"},
             "hours/data",
         ),
+        ("find-gaps", {"candles": "hourly_candles"}, "candle_gaps"),
         ("operations-dashboard", {"samples": "metric_samples"}, "operations_panels"),
     ],
 )
@@ -127,10 +128,25 @@ def test_dashboards_can_look_at_the_past(spark, run, tiny_dir, tmp_path):
     assert max(row["ts"] for row in panels if row["label"]) <= then
 
 
-def test_the_lifecycle_ends_with_both_models_judged(run, data_dir, tmp_path):
-    tables = {"assets": "assets", "responses": "ohlcv_responses", "polls": "quote_polls"}
+def test_the_lifecycle_ends_with_both_models_judged(spark, run, data_dir, tmp_path):
+    tables = {"assets": "assets", "responses": "ohlcv_responses", "polls": "session_polls"}
     paths = {option: table_path(data_dir, name) for option, name in tables.items()}
     turn = json.loads(run("lifecycle", destination=tmp_path, learner="compact-forest", **paths))
     assert turn["n_points"] > turn["n_scored"] > 0
     assert turn["drift"]["retrain_due"] and turn["retraining"]["evaluation"]
     assert turn["promotion"]["champion_judged"] > turn["promotion"]["challenger_judged"] > 0
+
+    registry = ModelRegistry(spark, str(tmp_path / "models"))
+    trained = {run["role"]: run["version"] for run in records(registry.runs())}
+    after_promotion = {"champion": trained["challenger"], "backup": trained["champion"]}
+    assert registry.roles() == (after_promotion if turn["promotion"]["promoted"] else trained)
+
+
+def test_the_processor_feeds_both_dashboards_and_the_drift_check(spark, run, tmp_path):
+    run("monitor", topic="tick_messages", models=tmp_path / "models", destination=tmp_path)
+    run("market-dashboard", export=tmp_path / "point_fields", destination=tmp_path)
+    run("operations-dashboard", samples=tmp_path / "metric_samples", destination=tmp_path)
+    for name in ("panels", "market_panels", "operations_panels"):
+        assert spark.read.parquet(str(tmp_path / name)).count() > 0
+    options = {"baseline": "training_rows", "minutes": 10_000, "destination": tmp_path}
+    assert json.loads(run("drift", export=tmp_path / "point_fields", **options))["status"] == "ok"

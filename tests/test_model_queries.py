@@ -8,7 +8,7 @@ import pytest
 from tests.support import column, duckdb_result, records
 from tickwright.functions.direction import DIRECTION_NAMES
 from tickwright.models.scoring import PREDICTION, PROBABILITIES
-from tickwright.plans import common_sql, hourly_sql, live_sql, serving, training
+from tickwright.plans import common_sql, drift_sql, hourly_sql, live_sql, serving, training
 from tickwright.sources.schemas import BASIC_FEATURES, MODEL_FEATURES
 
 
@@ -55,8 +55,9 @@ def test_every_complete_row_is_predicted_and_the_held_out_ones_with_skill(spark,
     assert hits > max(Counter(row["target"] for row in held_out).values())
 
 
-def test_ten_different_features_are_ranked_by_importance(spark, tiny_dir):
-    ranked = records(training.top_feature_importance(spark, tiny_dir), "importance_rank")
+def test_ten_different_features_are_ranked_by_importance(spark, large_dir):
+    ranked = records(training.top_feature_importance(spark, large_dir), "importance_rank")
+    assert "price_change_1h" in [row["feature"] for row in ranked[:3]]
     shares = [row["importance"] for row in ranked]
     assert shares == sorted(shares, reverse=True) and 10 / 21 <= sum(shares) <= 1
     assert len({row["feature"] for row in ranked} & set(MODEL_FEATURES)) == 10
@@ -68,9 +69,10 @@ def test_forced_retraining_describes_the_fresh_table(spark, tiny_dir):
     assert_describes(summary, sizes)
 
 
-def test_the_fallback_trains_on_the_basic_features(spark, data_dir):
-    [summary] = records(training.train_sparse_fallback(spark, data_dir))
-    sizes = class_sizes(hourly_sql.SPARSE_TRAINING_TABLE, BASIC_FEATURES, data_dir)
+def test_the_fallback_trains_on_the_basic_features(spark, large_dir):
+    [summary] = records(training.train_sparse_fallback(spark, large_dir))
+    sizes = class_sizes(hourly_sql.SPARSE_TRAINING_TABLE, BASIC_FEATURES, large_dir)
+    assert summary["accuracy"] > summary["majority_share"]
     assert_describes(summary, sizes)
     assert (summary["profile"], summary["n_features"]) == ("sparse", 12)
 
@@ -83,6 +85,21 @@ def test_drift_triggers_training_on_the_fresh_table(spark, data_dir):
     assert summary["accuracy"] > summary["majority_share"]
 
 
+def test_drift_in_the_export_triggers_training_too(spark, data_dir):
+    [summary] = records(serving.export_drift_retrain_job(spark, data_dir))
+    verdicts = duckdb_result(drift_sql.EXPORT_VERDICTS, data_dir).to_pylist()
+    assert summary["drifted_columns"] == sorted(row["feature"] for row in verdicts if row["drifted"])
+    assert summary["production_samples"] == verdicts[0]["n_current"]
+    assert summary["retrain_triggered"] and summary["accuracy"] > summary["majority_share"]
+
+
+def test_the_lifecycle_retrains_on_newer_candles_and_judges_that_pair(spark, large_dir):
+    [turn] = records(serving.model_lifecycle_job(spark, large_dir))
+    assert turn["retrained"] and 0.8 * turn["challenger_samples"] > turn["n_train_samples"] + 1
+    assert 0 < turn["challenger_judged"] < turn["champion_judged"] < 0.6 * turn["n_scored"]
+    assert turn["promoted"] == (turn["challenger_accuracy"] > turn["champion_accuracy"])
+
+
 def test_the_live_profile_is_labelled_by_the_price_an_hour_later(spark, odd_dir):
     sql = f"""
     WITH timed AS (FROM ({common_sql.VALID_TICKS}) WHERE ts IS NOT NULL)

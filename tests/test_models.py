@@ -2,6 +2,8 @@
 
 import math
 import random
+import subprocess
+import sys
 from dataclasses import replace
 from pathlib import Path
 
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, at, column, records, table
 from tickwright.functions.direction import CHALLENGER, CHAMPION
 from tickwright.jobs.promotion import promote_if_better
+from tickwright.models.direction_model import DirectionModel
 from tickwright.models.learners import Boosting, Forest
 from tickwright.models.registry import BACKUP, ModelRegistry
 from tickwright.models.scoring import PROBABILITIES, Contenders, route, score
@@ -72,14 +75,28 @@ def test_a_planted_signal_is_learnt_and_survives_saving(data, registry, learner)
     assert registry.runs().first().evaluation.accuracy == evaluation.accuracy
 
 
-def test_a_forest_grown_in_parts_has_all_its_trees_and_no_two_parts_alike(data):
-    model = fit(data, Forest(trees=100, max_depth=3))
-    parts = model.classifiers
-    assert sum(part.getNumTrees for part in parts) == 100
-    assert len({tuple(part.featureImportances) for part in parts}) == len(parts)
-    assert sum(share for _, share in model.importances()) == pytest.approx(1)
-    for row in records(score(data.rows, model)):
-        assert sum(row[name] for name in PROBABILITIES) == pytest.approx(1)
+FIT_ON_TWO_CORES = """
+import sys
+from tickwright.models.learners import Forest
+from tickwright.models.training import TrainingSet, fit
+from tickwright.session import build_session
+
+spark = build_session(master="local[2]", settings={"spark.sql.shuffle.partitions": "3"})
+data = TrainingSet.of(spark.read.parquet(sys.argv[1]), ["seq"], ["signal", "noise"])
+fit(data, Forest(trees=50, max_depth=3)).save(spark, sys.argv[2])
+"""
+
+
+def test_a_forest_is_the_same_on_any_number_of_cores(spark, data, tmp_path):
+    paths = [str(tmp_path / name) for name in ("rows", "model")]
+    copies = F.explode(F.sequence(F.col("seq") * 8, F.col("seq") * 8 + 7))
+    data.rows.withColumn("seq", copies).write.parquet(paths[0])
+    command = [sys.executable, "-c", FIT_ON_TWO_CORES, *paths]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=300)
+
+    here = fit(replace(data, rows=spark.read.parquet(paths[0])), Forest(trees=50, max_depth=3))
+    assert [forest.getNumTrees for forest in here.classifiers] == [50]
+    assert_same_rows(score(data.rows, here), score(data.rows, DirectionModel.load(spark, paths[1])))
 
 
 def test_held_out_rows_influence_neither_scaler_nor_model(data):
@@ -155,9 +172,9 @@ def rising_points(spark, champion_says, challenger_says):
 def test_only_a_saved_and_strictly_better_challenger_is_promoted(
     spark, registry, data, right, contrary
 ):
-    old = registry.register(contrary, CHAMPION)
+    old = registry.register(contrary, CHAMPION, since=at())
     assert not promote_if_better(rising_points(spark, -1, 1), registry).promoted
-    new = registry.register(right, CHALLENGER)
+    new = registry.register(right, CHALLENGER, since=at())
     assert not promote_if_better(rising_points(spark, 1, 1), registry).promoted
     assert not promote_if_better(rising_points(spark, -1, 1), registry, at(hours=1)).promoted
     assert registry.roles() == {CHAMPION: old, CHALLENGER: new}
@@ -165,3 +182,10 @@ def test_only_a_saved_and_strictly_better_challenger_is_promoted(
     assert promote_if_better(rising_points(spark, -1, 1), registry).promoted
     assert registry.roles() == {CHAMPION: new, BACKUP: old}
     assert_same_rows(score(data.rows, registry.load(CHAMPION)), score(data.rows, right))
+
+
+def test_a_challenger_gets_no_credit_for_predictions_from_before_its_time(spark, registry, right):
+    registry.register(right, CHAMPION, since=at())
+    registry.register(right, CHALLENGER, since=at(hours=2))
+    promotion = promote_if_better(rising_points(spark, -1, 1), registry)
+    assert (promotion.challenger_judged, promotion.promoted) == (0, False)

@@ -12,15 +12,17 @@ from pyspark.sql import SparkSession
 from tickwright.drift.verdicts import DEFAULT_RULES
 from tickwright.functions.clock import HOUR, MINUTE
 from tickwright.functions.direction import CHAMPION, VARIANTS
-from tickwright.jobs import archives, dashboards, training_tables
-from tickwright.jobs.drift_check import DriftReport, check_drift
+from tickwright.jobs import archives, dashboards, feature_refresh, training_tables
+from tickwright.jobs.drift_check import DriftReport, check_drift, check_export_drift
 from tickwright.jobs.lifecycle import run_lifecycle
+from tickwright.jobs.live_monitoring import processor_panels
 from tickwright.jobs.promotion import promote_if_better
 from tickwright.jobs.retrain import Retrainer
 from tickwright.jobs.train import live_training_set, train_model
 from tickwright.models.learners import COMPACT_FOREST, Boosting, Forest
 from tickwright.models.registry import ModelRegistry
 from tickwright.models.scoring import CHAMPION_RATIO
+from tickwright.operators.gaps import candle_gaps
 from tickwright.session import build_session
 from tickwright.sources import schemas, storage
 from tickwright.sources.tables import read_parquet, read_present_columns, stream_parquet
@@ -117,28 +119,34 @@ _BASELINE = _required("baseline", "stored training table; CSV unless named *.par
 _LEARNER = _option("learner", "kind of model", choices=_LEARNERS, default="forest")
 _EVERY = _option("every", "keep running, with a micro-batch every so many seconds", type=_seconds)
 _LOOK_BACK = _option("minutes", "look-back of the drift check", type=_minutes, default=HOUR)
+_RATIO = _option("champion-ratio", "champion's share of ticks", type=float, default=CHAMPION_RATIO)
+_PRODUCTION = (
+    _option("points", "table of stored points to check for drift"),
+    _option("export", "the time-series store's export, to check instead of points"),
+)
 _NOW = _option("now", "ISO time to report on; by default the newest in the table", type=_time)
 
 
 @_command(_POLLS, _TOPIC, _DESTINATION, _EVERY)
 def produce(spark: SparkSession, args: Arguments) -> None:
     """Publish one tick message per asset and landed poll."""
-    producer = QuoteProducer(args.destination, open_topic(args.topic))
-    producer.run(stream_parquet(spark, args.polls, schemas.QUOTE_POLLS), args.every)
+    topic = open_topic(args.topic)
+    polls = stream_parquet(spark, args.polls, schemas.QUOTE_POLLS, None, topic.bytes_per_batch)
+    QuoteProducer(args.destination, topic).run(polls, args.every)
 
 
-@_command(
-    _TOPIC,
-    _MODELS,
-    _DESTINATION,
-    _option("champion-ratio", "champion's share of ticks", type=float, default=CHAMPION_RATIO),
-    _EVERY,
-)
+@_command(_TOPIC, _MODELS, _DESTINATION, _RATIO, _EVERY)
 def process(spark: SparkSession, args: Arguments) -> None:
-    """Score the tick topic with the saved models and store the points."""
-    contenders = ModelRegistry(spark, args.models).contenders(args.champion_ratio)
-    messages = open_topic(args.topic).subscribe(spark)
-    LiveProcessor(args.destination, contenders).run(messages, args.every)
+    """Score the tick topic with the saved models, and store the points, fields and metrics."""
+    _processor(spark, args).run(open_topic(args.topic).subscribe(spark), args.every)
+
+
+@_command(_TOPIC, _MODELS, _DESTINATION, _RATIO)
+def monitor(spark: SparkSession, args: Arguments) -> None:
+    """Let the processor catch up, then compute both dashboards and the latency histogram."""
+    processor = _processor(spark, args)
+    processor.run(open_topic(args.topic).subscribe(spark))
+    storage.store(processor_panels(spark, processor), f"{args.destination}/panels")
 
 
 @_command(
@@ -185,7 +193,15 @@ def refresh_features(spark: SparkSession, args: Arguments) -> None:
     """Merge fetched candles into the history and update the features that they affect."""
     fresh = archives.fresh_candles(read_parquet(spark, args.responses, schemas.OHLCV_RESPONSES))
     history = archives.candle_history(spark, args.history)
-    archives.refresh_features(history, archives.feature_history(spark, args.features), fresh)
+    features = feature_refresh.feature_history(spark, args.features)
+    feature_refresh.refresh_features(history, features, fresh)
+
+
+@_command(_required("candles", "table of loaded hourly candles"), _DESTINATION)
+def find_gaps(spark: SparkSession, args: Arguments) -> None:
+    """List the runs of hours in which a ticker has no usable candle."""
+    loads = read_parquet(spark, args.candles, schemas.HOURLY_CANDLES)
+    storage.store(candle_gaps(loads), f"{args.destination}/candle_gaps")
 
 
 @_command(_POINTS, _DESTINATION)
@@ -220,17 +236,18 @@ def build_table(spark: SparkSession, args: Arguments) -> None:
 )
 def train(spark: SparkSession, args: Arguments) -> None:
     """Train, evaluate and save a direction model."""
-    if args.ticks:
-        data = live_training_set(read_parquet(spark, args.ticks, schemas.TICKS))
-    elif args.table or args.sparse_table:
-        data = training_tables.load_training_set(spark, args.table, args.sparse_table)
-    else:
+    if not (args.ticks or args.table or args.sparse_table):
         args.refuse("one of --table, --sparse-table and --ticks is required")
     registry, learner = ModelRegistry(spark, args.models), _LEARNERS[args.learner]
-    _print(train_model(data, registry, learner, role=args.role, by_time=args.by_time))
+    with storage.temporary_tables(spark, "training") as keep:
+        if args.ticks:
+            data = live_training_set(read_parquet(spark, args.ticks, schemas.TICKS), keep)
+        else:
+            data = training_tables.load_training_set(spark, args.table, args.sparse_table)
+        _print(train_model(data, registry, learner, role=args.role, by_time=args.by_time))
 
 
-@_command(_BASELINE, _POINTS, _DESTINATION, _LOOK_BACK)
+@_command(_BASELINE, *_PRODUCTION, _DESTINATION, _LOOK_BACK)
 def drift(spark: SparkSession, args: Arguments) -> None:
     """Check the newest points for drift from the training table."""
     _print(_check_drift(spark, args))
@@ -242,7 +259,7 @@ def drift(spark: SparkSession, args: Arguments) -> None:
     _BASELINE,
     _MODELS,
     _DESTINATION,
-    _option("points", "table of stored points to check for drift"),
+    *_PRODUCTION,
     _LOOK_BACK,
     _option("threshold", "least drift share", type=float, default=DEFAULT_RULES.retrain_share),
     _option("force", "retrain without a drift check", action="store_true"),
@@ -250,8 +267,6 @@ def drift(spark: SparkSession, args: Arguments) -> None:
 )
 def retrain(spark: SparkSession, args: Arguments) -> None:
     """Train a challenger on fresh candles if the data has drifted, or regardless with --force."""
-    if not (args.force or args.points):
-        args.refuse("--points is required without --force")
     retrainer = Retrainer(
         read_parquet(spark, args.responses, schemas.OHLCV_RESPONSES),
         read_parquet(spark, args.assets, schemas.ASSETS),
@@ -267,7 +282,11 @@ def retrain(spark: SparkSession, args: Arguments) -> None:
         _print({"drift": report, "retraining": retrainer.run_if_due(report)})
 
 
-@_command(_POINTS, _MODELS, _option("since", "judge only points from this time on", type=_time))
+@_command(
+    _POINTS,
+    _MODELS,
+    _option("since", "judge points from this time on; by default the present pair's", type=_time),
+)
 def promote(spark: SparkSession, args: Arguments) -> None:
     """Promote the challenger if prices have proved it more accurate than the champion."""
     points = read_parquet(spark, args.points, schemas.SCORED_POINTS)
@@ -317,7 +336,7 @@ def operations_dashboard(spark: SparkSession, args: Arguments) -> None:
     _POLLS,
     _DESTINATION,
     _LEARNER,
-    _option("check-at", "time of the drift check; by default a third of the way in", type=_time),
+    _option("check-at", "time of the drift check; by default halfway through", type=_time),
 )
 def lifecycle(spark: SparkSession, args: Arguments) -> None:
     """Replay the whole loop on landed data, from training to promotion."""
@@ -332,8 +351,18 @@ def lifecycle(spark: SparkSession, args: Arguments) -> None:
     _print(turn)
 
 
+def _processor(spark: SparkSession, args: Arguments) -> LiveProcessor:
+    contenders = ModelRegistry(spark, args.models).contenders(args.champion_ratio)
+    return LiveProcessor(args.destination, contenders)
+
+
 def _check_drift(spark: SparkSession, args: Arguments, **rules: float) -> DriftReport:
+    if bool(args.points) == bool(args.export):
+        args.refuse("the drift check needs either --points or --export")
     baseline = training_tables.read_training_table(spark, args.baseline)
+    settings = f"{args.destination}/drift_reports", args.minutes, replace(DEFAULT_RULES, **rules)
+    if args.export:
+        export = read_parquet(spark, args.export, schemas.POINT_FIELDS)
+        return check_export_drift(baseline, export, *settings)
     points = read_present_columns(spark, args.points, schemas.SCORED_POINTS)
-    reports = f"{args.destination}/drift_reports"
-    return check_drift(baseline, points, reports, args.minutes, replace(DEFAULT_RULES, **rules))
+    return check_drift(baseline, points, *settings)

@@ -24,6 +24,7 @@ from tickwright.sources.tables import small_table
 
 BACKUP = "backup"
 
+_SINCE = "since"
 _RUN_SCHEMA = (
     "version string, role string, trigger string, trained_at timestamp, model_type string, "
     "parameters map<string, double>, features array<string>, "
@@ -52,8 +53,12 @@ class ModelRegistry:
         role: str,
         evaluation: Evaluation | None = None,
         trigger: str = "manual",
+        since: datetime | None = None,
     ) -> str:
-        """Save a model with a record of its run, put it into ``role`` and return its version."""
+        """Save a model with a record of its run, put it into ``role`` and return its version.
+
+        It serves from now on; a replay gives the time in its data as ``since`` instead.
+        """
         now = datetime.now(UTC)
         version = f"{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         model.save(self.spark, self.version_path(version))
@@ -68,17 +73,17 @@ class ModelRegistry:
             "evaluation": asdict(evaluation) if evaluation else None,
         }
         storage.write_text(self.spark, f"{self.path}/runs/{version}.json", json.dumps(run))
-        self._assign(self.roles() | {role: version})
+        self._assign(self.roles() | {role: version}, since)
         return version
 
     def roles(self) -> dict[str, str]:
         """The version that holds each filled role."""
-        for name in reversed(self._assignments()):
-            try:
-                return json.loads(storage.read_text(self.spark, f"{self.path}/roles/{name}"))
-            except json.JSONDecodeError:
-                log.warning("Ignoring the unfinished role assignment %s", name)
-        return {}
+        return {role: version for role, version in self._in_force().items() if role != _SINCE}
+
+    def in_service_since(self) -> datetime | None:
+        """When the roles last changed. Earlier predictions were made by other models."""
+        since = self._in_force().get(_SINCE)
+        return datetime.fromisoformat(since) if since else None
 
     def load(self, role: str) -> DirectionModel | None:
         """The model in a role, or None if the role is not filled."""
@@ -116,6 +121,15 @@ class ModelRegistry:
     def _assignments(self) -> list[str]:
         return storage.names_in(self.spark, f"{self.path}/roles")
 
-    def _assign(self, roles: dict[str, str]) -> None:
+    def _in_force(self) -> dict[str, str]:
+        for name in reversed(self._assignments()):
+            try:
+                return json.loads(storage.read_text(self.spark, f"{self.path}/roles/{name}"))
+            except json.JSONDecodeError:
+                log.warning("Ignoring the unfinished role assignment %s", name)
+        return {}
+
+    def _assign(self, roles: dict[str, str], since: datetime | None = None) -> None:
         number = max((int(name.removesuffix(".json")) for name in self._assignments()), default=0)
-        storage.write_text(self.spark, f"{self.path}/roles/{number + 1:08}.json", json.dumps(roles))
+        record = json.dumps(roles | {_SINCE: (since or datetime.now(UTC)).isoformat()})
+        storage.write_text(self.spark, f"{self.path}/roles/{number + 1:08}.json", record)

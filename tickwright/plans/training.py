@@ -15,7 +15,7 @@ from tickwright.models.scoring import PROBABILITIES
 from tickwright.models.training import HoldOutRun, TrainingSet, fit_with_hold_out
 from tickwright.operators import training_sets
 from tickwright.sources.schemas import doubles
-from tickwright.sources.storage import scratch_path
+from tickwright.sources.storage import scratch_path, temporary_tables
 from tickwright.sources.tables import read_table, small_table, table_path
 
 _SIZES = "n_train_samples bigint, n_test_samples bigint, n_features int"
@@ -121,8 +121,9 @@ def train_sparse_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_live_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of a model trained on the features that the stream really computes."""
-    data = live_training_set(read_table(spark, data_dir, "ticks"))
-    evaluation = train_model(data, new_registry(spark), COMPACT_FOREST)
+    with temporary_tables(spark, "live-profile") as keep:
+        data = live_training_set(read_table(spark, data_dir, "ticks"), keep)
+        evaluation = train_model(data, new_registry(spark), COMPACT_FOREST)
     classes = {f"n_{name.lower()}": size for name, size in evaluation.class_sizes.items()}
     counts = ", ".join(f"{name} bigint" for name in classes)
     schema = f"profile string, {counts}, {_SIZES}, {_HEADLINE_SCORES}"
