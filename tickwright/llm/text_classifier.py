@@ -6,6 +6,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ _BYTE_KINDS = (
 _KIND_OF_BYTE = bytes(
     next((n for n, kind in enumerate(_BYTE_KINDS, 1) if byte in kind), 0) for byte in range(256)
 )
+_STEM_LETTERS = 5
 _MAX_CUES = 1024
 _LONGEST_CUE = 64
 # The log-likelihood ratio that a cue needs; by chance about one word in 100,000 reaches it.
@@ -69,7 +71,7 @@ def defect_logits(models: Sequence[DefectModel], texts: pa.Array) -> list[np.nda
 
 
 def _cue_words(known: DataFrame, base_rate: float) -> pa.Array:
-    """The words whose texts mostly have the defect, and too often for chance."""
+    """The words and stems whose texts mostly have the defect, and too often for chance."""
     counts = known.mapInArrow(_count_texts, "word string, n_texts bigint, n_marked double")
     n_texts, n_marked = F.sum("n_texts"), F.sum("n_marked")
     rate = n_marked / n_texts
@@ -86,15 +88,22 @@ def _cue_words(known: DataFrame, base_rate: float) -> pa.Array:
     return pa.array([row.word for row in best.collect()], pa.string())
 
 
+def _stemmed(words: Words) -> Words:
+    """The words' first letters, marked as such; a cue among them covers inflected forms too."""
+    stems = pc.utf8_replace_slice(words.vocabulary, _STEM_LETTERS, 2**31, "-").dictionary_encode()
+    return Words(stems.dictionary, stems.indices.to_numpy()[words.ids], words.offsets)
+
+
 def _count_texts(batches: Batches) -> Batches:
     for chunk in text_chunks(batches):
         words = split_words(chunk["text"], ALPHANUMERIC)
-        pairs = np.unique_counts(owners_of(words.offsets) << 32 | words.ids).values
-        ids, marks = pairs & 0xFFFFFFFF, chunk["mark"].to_numpy()[pairs >> 32]
-        n_marked = np.bincount(ids, marks).astype(float)
-        yield pa.record_batch(
-            {"word": words.vocabulary, "n_texts": np.bincount(ids), "n_marked": n_marked}
-        )
+        for terms in (words, _stemmed(words)):
+            pairs = np.unique_counts(owners_of(terms.offsets) << 32 | terms.ids).values
+            ids, marks = pairs & 0xFFFFFFFF, chunk["mark"].to_numpy()[pairs >> 32]
+            n_marked = np.bincount(ids, marks).astype(float)
+            yield pa.record_batch(
+                {"word": terms.vocabulary, "n_texts": np.bincount(ids), "n_marked": n_marked}
+            )
 
 
 def _examples(cues: pa.Array, batches: Batches) -> Batches:
@@ -134,8 +143,9 @@ def _repeats(words: Words, length: int) -> np.ndarray:
 
 
 def _cue_features(words: Words, cues: pa.Array) -> np.ndarray:
-    places = np.flatnonzero((words.places_in(cues) >= 0)[words.ids])
-    n_cues = np.diff(np.searchsorted(places, words.offsets))
+    stems = _stemmed(words)
+    is_cue = (words.places_in(cues) >= 0)[words.ids] | (stems.places_in(cues) >= 0)[stems.ids]
+    n_cues = np.diff(np.searchsorted(np.flatnonzero(is_cue), words.offsets))
     return np.column_stack([np.log1p(n_cues), np.sqrt(n_cues / np.maximum(1, words.counts))])
 
 
