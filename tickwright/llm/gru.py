@@ -23,7 +23,7 @@ def initial_weights(prior: np.ndarray, n_hidden: int, seed: int) -> Weights:
     """A network that predicts ``prior``, positive masses with a row per class, in any context."""
     random = np.random.default_rng(seed)
     weights = {
-        "embedding": random.normal(0, 0.1, (prior.size, n_hidden)),
+        "embedding": random.normal(0, 1, (prior.size, n_hidden)),
         "input": random.normal(0, n_hidden**-0.5, (3 * n_hidden, n_hidden)),
         "recurrent": random.normal(0, 0.5 * n_hidden**-0.5, (3 * n_hidden, n_hidden)),
         "gate_bias": np.zeros((3 * n_hidden, 1)),
