@@ -99,7 +99,8 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     copies = F.round(F.try_divide("taken", "size")).cast("int").alias("copies")
     chosen = mix.documents.select("doc_id", copies).where("copies > 0")
     repeats = chosen.select("doc_id", F.explode(F.sequence(F.lit(1), "copies")))
-    return docs.join(repeats, docs["doc_id"] == repeats["doc_id"]).select(docs["*"])
+    unique = one_row_per_id(docs)
+    return unique.join(repeats, unique["doc_id"] == repeats["doc_id"]).select(unique["*"])
 
 
 def _join_on_source(rows: DataFrame, by_source: DataFrame) -> DataFrame:
