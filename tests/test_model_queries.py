@@ -88,7 +88,7 @@ def test_drift_triggers_training_on_the_fresh_table(spark, data_dir):
 def test_drift_in_the_export_triggers_training_too(spark, data_dir):
     [summary] = records(serving.export_drift_retrain_job(spark, data_dir))
     verdicts = duckdb_result(drift_sql.EXPORT_VERDICTS, data_dir).to_pylist()
-    assert summary["drifted_columns"] == sorted(row["feature"] for row in verdicts if row["drifted"])
+    assert summary["drifted_columns"] == sorted(v["feature"] for v in verdicts if v["drifted"])
     assert summary["production_samples"] == verdicts[0]["n_current"]
     assert summary["retrain_triggered"] and summary["accuracy"] > summary["majority_share"]
 

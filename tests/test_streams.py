@@ -133,7 +133,7 @@ def test_the_processor_stores_each_valid_message_once(spark, feed, odd_dir, tmp_
     messages = read_table(spark, odd_dir, "tick_messages").distinct().count()
     assert points.count() + processor.rejected.read(spark).count() == messages
     served, panels = Counter(column(points, "model_variant")), processor_panels(spark, processor)
-    traffic = {row["model_variant"]: row["observed"] for row in records(panels.where("panel = 'traffic'"))}
+    traffic = dict(panels.where("panel = 'traffic'").select("model_variant", "observed").collect())
     for variant in VARIANTS:
         assert traffic[variant] == served[variant] > 0
     assert sum(column(panels.where("panel = 'messages'"), "value")) == served.total()

@@ -16,7 +16,8 @@ def answer(spark, tmp_path):
 
     def run(query, columns, **tables):
         for name, rows in tables.items():
-            pq.write_table(table(spark, TABLES[name], rows).toArrow(), table_path(str(tmp_path), name))
+            path = table_path(str(tmp_path), name)
+            pq.write_table(table(spark, TABLES[name], rows).toArrow(), path)
         result = query(spark, str(tmp_path)).select(*columns.split())
         return [tuple(row.values()) for row in records(result.sort(*result.columns))]
 
@@ -28,7 +29,8 @@ def rows_of(columns, *values, number="seq"):
 
 
 def candles(columns, *values):
-    loads = rows_of(f"ts {columns}", *((at(hours=h), *rest) for h, *rest in values), number="load_id")
+    timed = ((at(hours=hour), *rest) for hour, *rest in values)
+    loads = rows_of(f"ts {columns}", *timed, number="load_id")
     return [{"symbol": "A", **load} for load in loads]
 
 
@@ -54,7 +56,8 @@ def test_precision_recall_and_f1(answer):
 
 
 def test_class_shares_and_weights(answer):
-    rows = rows_of("target rsi", (1, 5), (1, 5), (1, 5), (-1, 5), (0, None), (None, 5), number="row_id")
+    values = (1, 5), (1, 5), (1, 5), (-1, 5), (0, None), (None, 5)
+    rows = rows_of("target rsi", *values, number="row_id")
     rows = [dict.fromkeys(MODEL_FEATURES, 0.0) | row for row in rows]
     shares = answer(training.class_distribution, "label pct_rows pct_complete", training_rows=rows)
     assert shares == [("DOWN", 20, 25), ("NEUTRAL", 20, 0), ("UP", 60, 75)]
@@ -77,7 +80,7 @@ def test_volume_features(answer):
     assert [row[1:3] for row in features] == [(None, None)] * 4 + [(6, 3)] + [(None, None)] * 2
 
 
-def test_a_series_with_hardly_a_volume_is_sliced_and_still_filled(answer, spark, tmp_path, short_slices):
+def test_a_series_with_hardly_a_volume_is_sliced(answer, spark, tmp_path, short_slices):
     loads = candles("close volume", *((n, 1, {3: 2, 900: 5}.get(n)) for n in range(1000)))
     changes = answer(hourly.hourly_volume_features, "ts volume_change", hourly_candles=loads)
     assert [change for _, change in changes] == [None] * 4 + [0] * 896 + [1.5] + [0] * 99
@@ -88,7 +91,8 @@ def test_a_series_with_hardly_a_volume_is_sliced_and_still_filled(answer, spark,
 def test_the_gap_between_training_and_serving_formulas(answer):
     # Prices double, so over 5 steps they gain 3,100% and over the live profile's 4 only 1,500%.
     loads = candles("high low close", *((n, 2**n, 2**n, 2**n) for n in range(7)))
-    gaps = answer(hourly.training_serving_skew, "feature n_compared max_abs_gap", hourly_candles=loads)
+    columns = "feature n_compared max_abs_gap"
+    gaps = answer(hourly.training_serving_skew, columns, hourly_candles=loads)
     assert ("roc_5", 2, 1600) in gaps
 
 
@@ -115,12 +119,14 @@ def test_ticks_are_validated_counted_and_made_into_candles(answer):
         (at(seconds=30), 2, 3),
         (at(hours=1, seconds=15), 1, 4),
     ]
-    assert answer(live.asset_gauges, "n_messages buffer_size current_price rsi") == [(5, 5, 9, None)]
+    gauges = answer(live.asset_gauges, "n_messages buffer_size current_price rsi")
+    assert gauges == [(5, 5, 9, None)]
 
 
 def test_candles_are_rolled_up_numbered_and_merged(answer):
     loads = candles("open high close", (0, 1, 9, 2), (1, 2, 4, 3), (1, 2, 5, 4), (96, 6, 6, 6))
-    rolled = answer(ingest.candle_rollup_four_day, "ts open high close n_candles", hourly_candles=loads)
+    columns = "ts open high close n_candles"
+    rolled = answer(ingest.candle_rollup_four_day, columns, hourly_candles=loads)
     assert rolled == [(at(), 1, 9, 4, 2), (at(days=4), 6, 6, 6, 1)]
     assets = [("a", "A"), ("unlisted", "B")]
     numbered = answer(ingest.tracked_trailing_history, "crypto_id row_no close", assets=assets)
@@ -132,8 +138,10 @@ def test_candles_are_rolled_up_numbered_and_merged(answer):
     )
     body = f'{{"Response": "Success", "Data": {{"Data": [{", ".join(items)}]}}}}'
     responses = [(1, "A", at(), 200, body)]
-    merged = answer(ingest.candle_history_upsert, "ts close merge_action", ohlcv_responses=responses)
-    assert [row[1:] for row in merged] == [(2, "kept"), (6, "updated"), (6, "inserted"), (6, "unchanged")]
+    columns = "ts close merge_action"
+    merged = answer(ingest.candle_history_upsert, columns, ohlcv_responses=responses)
+    expected = [(2, "kept"), (6, "updated"), (6, "inserted"), (6, "unchanged")]
+    assert [row[1:] for row in merged] == expected
 
 
 def test_gaps_start_after_the_listing_and_may_stay_open(answer):
@@ -155,7 +163,8 @@ def test_the_last_written_field_is_pivoted(answer):
     )
     export = [{"ts": at(), **write} for write in writes]
     columns = "crypto_id price rsi momentum_5 is_complete"
-    assert answer(monitoring.field_pivot, columns, point_fields=export) == [("", None, 45, 2, False)]
+    pivoted = answer(monitoring.field_pivot, columns, point_fields=export)
+    assert pivoted == [("", None, 45, 2, False)]
 
 
 def test_bands_prediction_shares_and_traffic(answer):
@@ -166,8 +175,13 @@ def test_bands_prediction_shares_and_traffic(answer):
         ("b", 70, 0.1, "DOWN", "champion"),
         ("b", None, None, "UP", "challenger"),
     )
-    bands = answer(monitoring.threshold_bands, "seq rsi_signal_band latency_band", price_points=points)
-    assert bands == [(0, "red", "green"), (1, "yellow", "yellow"), (2, "green", "red"), (3, None, None)]
+    columns = "seq rsi_signal_band latency_band"
+    assert answer(monitoring.threshold_bands, columns, price_points=points) == [
+        (0, "red", "green"),
+        (1, "yellow", "yellow"),
+        (2, "green", "red"),
+        (3, None, None),
+    ]
     assert answer(monitoring.prediction_distribution, "crypto_id prediction_label share") == [
         ("", "DOWN", 0.25),
         ("", "UP", 0.75),

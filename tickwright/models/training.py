@@ -161,7 +161,8 @@ def _examples(data: TrainingSet) -> DataFrame:
     checkpoint lets a lost executor's work resume cheaply.
     """
     # Every task ships a histogram per tree node, so tasks grow in size as well as in number.
-    tasks = math.ceil(max(math.sqrt(data.size / _ROWS_FOR_ONE_TASK), data.size / _MAX_ROWS_PER_TASK))
+    balanced = math.sqrt(data.size / _ROWS_FOR_ONE_TASK)
+    tasks = math.ceil(max(balanced, data.size / _MAX_ROWS_PER_TASK))
     placed = data.rows.repartition(tasks, *data.ids).sortWithinPartitions(*data.ids)
     examples = placed.select(
         data.scaler.vector().alias("features"),

@@ -12,9 +12,9 @@ from tickwright.sources.storage import materialize
 
 
 def candle_gaps(loads: DataFrame) -> DataFrame:
-    """One row per ticker and run of hours without a usable candle, one whose close is not 0 or null.
+    """One row per ticker and run of hours without a usable candle, whose close is not 0 or null.
 
-    Runs count from a ticker's first usable candle, so the zeros before a listing are no gap, through
+    Runs count from a ticker's first usable candle, so zeros before a listing are no gap, through
     the newest hour of the whole table; one that includes that hour ``is_open``. ``n_unusable`` is
     the number of its hours that do hold a candle, and the closes on either side show the move that
     indicators would take for a single hour's.
@@ -39,7 +39,8 @@ def candle_gaps(loads: DataFrame) -> DataFrame:
     )
     return (
         placed.where(previous.isNotNull() & (~closes_run | (hour > previous.hour + 1)))
-        .groupBy("symbol", F.timestamp_micros((previous.hour + 1) * micros(HOUR)).alias("gap_start"))
+        .withColumn("gap_start", F.timestamp_micros((previous.hour + 1) * micros(HOUR)))
+        .groupBy("symbol", "gap_start")
         .agg(
             F.max(hour - previous.hour - 1).alias("n_hours"),
             F.count_if(~closes_run).alias("n_unusable"),

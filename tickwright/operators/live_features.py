@@ -13,7 +13,7 @@ from tickwright.functions import indicators as ind
 from tickwright.functions.numeric import all_finite
 from tickwright.operators.frames import Frames
 from tickwright.operators.series import newest_rows, over_frames
-from tickwright.operators.slicing import Series
+from tickwright.operators.slicing import Lengths, Series
 from tickwright.sources.schemas import MODEL_FEATURES
 
 LIVE_FEATURES = (
@@ -31,12 +31,14 @@ _SIGNAL_SHARE = 0.8
 _MEAN_RATIOS = ("sma_ratio_5_15", "sma_ratio_5_24", "price_to_sma_5", "price_to_sma_50")
 
 
-def live_features(ticks: DataFrame, series: Series = ASSET_ARRIVALS) -> DataFrame:
+def live_features(
+    ticks: DataFrame, series: Series = ASSET_ARRIVALS, lengths: Lengths | None = None
+) -> DataFrame:
     """Add ``LIVE_FEATURES`` to valid ticks, whose ``price`` is neither null nor 0.
 
     Spark computes only the columns that are selected afterwards.
     """
-    return over_frames(ticks, series, with_live_features, before=HISTORY_LENGTH - 1)
+    return over_frames(ticks, series, with_live_features, before=HISTORY_LENGTH - 1, lengths=lengths)
 
 
 def with_live_features(ticks: DataFrame, series: Series) -> DataFrame:

@@ -31,6 +31,7 @@ def over_frames(
     after: int = 0,
     counted: Column | None = None,
     carried: Mapping[str, "Running"] | None = None,
+    lengths: Lengths | None = None,
 ) -> DataFrame:
     """Apply ``compute``, which adds columns from frames over the series it is given.
 
@@ -39,7 +40,7 @@ def over_frames(
     that much, so row numbers are exact up to ``before + 1`` and no smaller than that afterwards.
     For what lies further back, slices get the ``carried`` aggregates of the slices before them.
     """
-    layout = lay_out(rows, series, before, after, counted)
+    layout = lay_out(rows, series, before, after, counted, lengths)
     if not layout.is_sliced:
         return compute(layout.spread(rows, series), series)
 

@@ -54,11 +54,11 @@ def asset_counters(points: DataFrame) -> DataFrame:
         buffer_size(F.count("*")).alias("buffer_size"),
         F.max_by("price", "seq").alias("current_price"),
         last_given("rsi", F.col("seq")).alias("rsi"),
-        *prediction_counters(),
+        *_prediction_counters(),
     )
 
 
-def prediction_counters() -> list[Column]:
+def _prediction_counters() -> list[Column]:
     """Aggregates that count points by predicted label and by the variant that scored them."""
     by_variant = (F.count_if(F.col("model_variant") == v).alias(f"n_{v}") for v in VARIANTS)
     return [*_label_counts(F.lit(True)), *by_variant]

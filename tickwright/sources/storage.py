@@ -118,7 +118,7 @@ def files_like(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def put_in_place(spark: SparkSession, targets: Mapping[str, str]) -> None:
-    """Give newly written files their final paths; each supersedes its former version in one step."""
+    """Give newly written files their final paths; each supersedes its former version at once."""
     hadoop = spark._jvm.org.apache.hadoop.fs
     path, contexts, settings = hadoop.Path, hadoop.FileContext, spark._jsc.hadoopConfiguration()
     overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)

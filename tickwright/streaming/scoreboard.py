@@ -92,7 +92,7 @@ def _predictions(points: DataFrame) -> DataFrame:
 
 
 def _verdict_changes(heard: DataFrame) -> DataFrame:
-    """First verdicts, and for each that an earlier match overturns, its withdrawal and successor."""
+    """New verdicts, and the withdrawal of each that an earlier match has overturned."""
     former, present = F.col("former"), F.struct(*_JUDGEMENT)
     changed = heard.where(F.col("later_ts").isNotNull() & (former.isNull() | (present < former)))
     both = changed.select(*PREDICTION_COLUMNS, F.posexplode(F.array(present, former)))
