@@ -32,13 +32,15 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents, up to three times, so that sources meet their weights."""
+    """Leave out or repeat whole documents, at most three times, to meet the sources' weights."""
     return mixed_documents(docs, standard_mix(docs))
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, token_folder: str | None = None
+) -> DataFrame:
     """Write every row, repeats included, to token files, and return its place in them."""
-    return written_tokens(docs)
+    return written_tokens(docs, token_folder)
 
 
 STAGES = [
@@ -50,9 +52,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each reading what the one before wrote as Parquet."""
+def run(spark: SparkSession, sf_dir: str, *, token_folder: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, each reading what the one before wrote as Parquet.
+
+    The token files go to ``token_folder``, by default a new one in the shared folder.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *selecting, (_, writing) = STAGES
+    for name, stage in selecting:
         docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return writing(spark, docs, sf_dir, token_folder)
