@@ -52,8 +52,9 @@ def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def unpack(column: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets of a binary or string column; a null is an empty piece."""
-    pieces = column.cast(pa.large_binary()).fill_null(b"")
-    pieces = pa.concat_arrays(pieces.chunks if isinstance(pieces, pa.ChunkedArray) else [pieces])
+    whole = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    # Concatenating gives a slice a buffer of its own.
+    pieces = pa.concat_arrays([whole.cast(pa.large_binary()).fill_null(b"")])
     offsets = offsets_of(pc.binary_length(pieces).to_numpy()) // np.dtype(dtype).itemsize
     return np.frombuffer(pieces.buffers()[2], dtype, offsets[-1]), offsets
 

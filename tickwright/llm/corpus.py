@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickwright.functions.numeric import unfused
 from tickwright.sources.storage import Keep
 from tickwright.sources.tables import read_parquet, small_table, table_path
 
@@ -30,14 +31,15 @@ def texts_of(docs: DataFrame, *extra: Column | str) -> DataFrame:
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """The rows that have a ``doc_id``; of those that share one, the greatest.
+    """The rows that have a ``doc_id``; of those that share one, that with the greatest text.
 
     The ids alone are checked first, so that texts are not shuffled when all ids differ.
     """
     named = docs.where(F.col("doc_id").isNotNull())
     if named.groupBy("doc_id").count().where("count > 1").count() == 0:
         return named
-    return named.groupBy("doc_id").agg(F.max(F.struct(*docs.columns)).alias("row")).select("row.*")
+    greatest = F.max_by(F.struct("*"), F.struct("text", F.struct("*").cast("string")))
+    return named.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
 
 
 def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -48,6 +50,15 @@ def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by ``key``, in such a way that Spark can split a hot key.
+
+    It does so only if both sides come straight from a shuffle. The aggregate's key is therefore
+    copied, which makes Spark shuffle that small side once more instead of reusing its partitions.
+    """
+    return rows.join(summary.withColumn(key, unfused(F.col(key))), key, how)
+
+
 def with_offset(
     rows: DataFrame, order: Sequence[Column | str], amount: Column, keep: Keep
 ) -> DataFrame:

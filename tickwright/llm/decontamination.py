@@ -143,7 +143,7 @@ def _search_shards(block: pa.Table, window: int, shard_bytes: int, batches: Batc
 def _intervals_by_item(
     shard: _Joined, order: np.ndarray, test: _Joined, windows: np.ndarray
 ) -> dict[int, dict[tuple[int, int], tuple[int, int]]]:
-    """Per item, each interval of suffixes that it matches, with the longest length and its query."""
+    """Per item, each interval of suffixes that it matches, with the greatest length and query."""
     intervals = defaultdict(dict)
     for found in search_suffixes(shard.tokens, order, test.tokens):
         items = test.owners[found.queries]

@@ -56,13 +56,13 @@ def mix_sources(docs: DataFrame, weights: DataFrame, settings: MixSettings = Mix
     Sources share the words by weight. What a source cannot supply within its repeats is shared
     again among the others. Null is a source of its own; one without a positive weight gets nothing,
     and of several weights the greatest counts. A null or blank text has size 0. Rows without an id
-    are left out, and rows that share one count once. Equal quotients go to the source that sorts
-    first. Other columns are ignored, and an empty table gives an empty mix. The result depends on
-    the rows and the seed, not on their order or partitioning.
+    are left out, and of rows that share one the greatest text counts. Equal quotients go to the
+    source that sorts first. Other columns are ignored, and an empty table gives an empty mix. The
+    result depends on the rows and the seed, not on their order or partitioning.
     """
     with temporary_tables(docs.sparkSession, "mixing") as keep:
         size = F.size(words_in(F.col("text"))).cast("bigint").alias("size")
-        sized = one_row_per_id(keep(texts_of(docs, "source").select("doc_id", size, "source")))
+        sized = keep(one_row_per_id(texts_of(docs, "source")).select("doc_id", size, "source"))
         order = (F.asc_nulls_last("source"), F.xxhash64(F.lit(settings.seed), "doc_id"), "doc_id")
         laid_out = keep(with_offset(sized, order, F.col("size"), keep))
         sources = _with_targets(keep(_weighed_sources(laid_out, weights)), settings)
