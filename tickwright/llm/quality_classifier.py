@@ -54,7 +54,7 @@ def classify_quality(
     site_keys = (host_key.alias("host"), F.xxhash64(host_key, path_key).alias("path"))
     texts = one_row_per_id(texts_of(docs, *site_keys))
     with temporary_tables(docs.sparkSession, "quality") as keep:
-        marks = keep(_marks(labels, defects))
+        marks = keep(_marks(labels, defects).join(texts, "doc_id", "left_semi"))
         chosen = marks.orderBy(F.xxhash64("doc_id")).limit(max_labelled)
         sample = keep(texts.join(F.broadcast(chosen), "doc_id").select("text", "marks"))
         models = fit_defect_models(sample, list(defects))
