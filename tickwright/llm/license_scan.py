@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm.arrays import Batches, text_chunks
-from tickwright.llm.corpus import texts_of
+from tickwright.llm.corpus import join_summary, texts_of
 from tickwright.llm.license_templates import RESERVED, TEMPLATES
 from tickwright.sources.storage import materialize
 
@@ -45,7 +45,8 @@ class TemplateIndex:
     def __init__(self, templates: Mapping[str, Sequence[str]]):
         self._licenses = [name for name in sorted(templates) for _ in templates[name]]
         # A term is telling if few licences use it, however many wordings each of them has.
-        used_by = Counter(t for texts in templates.values() for t in set().union(*map(_terms, texts)))
+        vocabularies = (set().union(*map(_terms, texts)) for texts in templates.values())
+        used_by = Counter(term for vocabulary in vocabularies for term in vocabulary)
         self._idf = {term: 1 + log(len(templates) / count) for term, count in used_by.items()}
         self._postings = defaultdict(list)
         for number, text in enumerate(t for name in sorted(templates) for t in templates[name]):
@@ -94,7 +95,7 @@ def scan_licenses(
 
     stated = F.when(F.col("is_license_file"), "license_file").otherwise("header")
     found = F.when(F.col("license").isNotNull(), _finding(stated)).otherwise(F.col("inherited"))
-    resolved = own.join(_inheritance(own), "directory", "left").withColumn("found", found)
+    resolved = join_summary(own, _inheritance(own), "directory", "left").withColumn("found", found)
     return resolved.select("doc_id", "path", "found.*")
 
 
@@ -108,7 +109,7 @@ def _inheritance(own: DataFrame) -> DataFrame:
     )
     lineage = own.select("directory").distinct().withColumn("ancestor", F.explode(_ancestors()))
     nearest = F.max_by("finding", F.length("ancestor")).alias("inherited")
-    return lineage.join(declared, "ancestor").groupBy("directory").agg(nearest)
+    return join_summary(lineage, declared, "ancestor").groupBy("directory").agg(nearest)
 
 
 def _finding(origin: Column) -> Column:
@@ -157,10 +158,10 @@ def _notices(text: str) -> Iterator[str]:
     for number, following in pairwise([*cued, len(lines) + _HEADER_GAP]):
         yield lines[number]
         yield from (s for s in _SENTENCE_BREAK.split(lines[number]) if re.search(_CUES, s))
+        # A title's version, like a header's last words, often stands on the line after the cue.
+        yield "\n".join(lines[number : number + 2])
         first = number if first is None else first
         if following - number > _HEADER_GAP:
-            # A title's version, like a header's last words, often stands on the line after the cue.
-            yield "\n".join(lines[first : first + 2])
             yield "\n".join(lines[first : number + 2])
             first = None
 

@@ -58,8 +58,8 @@ _GNU = """
 
 
 def _notices(*names: str) -> tuple[str, ...]:
-    forms = ("{}", "Licensed under the {}", "Released under the {}", "This work is licensed under {}")
-    return tuple(form.format(name) for name in names for form in forms)
+    openings = ("", "Licensed under the ", "Released under the ", "This work is licensed under ")
+    return tuple(opening + name for name in names for opening in openings)
 
 
 def _gnu(name: str, version: str) -> tuple[str, ...]:
