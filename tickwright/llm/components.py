@@ -7,6 +7,7 @@ with partial aggregation and a join that Spark can split, so no node's neighbour
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.llm.corpus import join_summary
 from tickwright.sources.storage import Keep
 
 
@@ -15,8 +16,8 @@ def connected_components(edges: DataFrame, keep: Keep) -> DataFrame:
 
     The root is the least id, and has no row of its own.
     """
-    edges = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
-    edges = edges.where("node != root")
+    ends = F.greatest(*edges.columns), F.least(*edges.columns)
+    edges = edges.select(*ends).toDF("node", "root").where("node != root")
     while not _are_stars(edges):
         edges = keep(_small_star(_large_star(edges)))
     return edges
@@ -37,8 +38,8 @@ def _are_stars(edges: DataFrame) -> bool:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least of its neighbourhood."""
-    lesser = edges.groupBy(F.col("node").alias("centre")).agg(F.min("root").alias("least"))
-    relinked = edges.join(lesser, F.col("root") == F.col("centre"), "left")
+    lesser = edges.groupBy("node").agg(F.min("root")).toDF("root", "least")
+    relinked = join_summary(edges, lesser, "root", "left")
     return relinked.select("node", F.coalesce("least", "root").alias("root"))
 
 
@@ -46,5 +47,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     lesser = edges.groupBy("node").agg(F.min("root").alias("least"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    relinked = edges.join(lesser, "node").select(moved.alias("node"), F.col("least").alias("root"))
-    return relinked.distinct()
+    relinked = join_summary(edges, lesser, "node").select(moved, "least")
+    return relinked.toDF("node", "root").distinct()

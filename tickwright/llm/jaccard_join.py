@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tickwright.llm.arrays import Batches
 from tickwright.llm.components import connected_components
-from tickwright.llm.corpus import one_row_per_id, texts_of, without_ids
+from tickwright.llm.corpus import join_summary, one_row_per_id, texts_of, without_ids
 from tickwright.llm.shingles import shingle_sets
 from tickwright.llm.signatures import prefix_signatures
 from tickwright.sources.storage import Keep, materialize, temporary_tables
@@ -27,7 +27,7 @@ from tickwright.sources.tables import small_table
 
 _POSTINGS = "signature bigint, doc_id bigint, size bigint, reach bigint, leads boolean"
 _SIGNED_AT_ONCE = 1 << 18
-_PIVOT_GROWTH = 32
+_FIRST_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,7 @@ def _link(sets: DataFrame, settings: JoinSettings, keep: Keep) -> DataFrame:
     """The (node, root) rows of the components that the similar sets form."""
     roots = small_table(sets.sparkSession, "node bigint, root bigint")
     postings = keep(sets.mapInArrow(partial(_sign, settings), _POSTINGS))
-    n_pivots = 1
+    n_pivots, growth = 1, _FIRST_GROWTH
     while True:
         contested = keep(_contested(postings, roots, n_pivots, settings.percent))
         if contested.isEmpty():
@@ -88,36 +88,31 @@ def _link(sets: DataFrame, settings: JoinSettings, keep: Keep) -> DataFrame:
         if not links.isEmpty():
             roots = connected_components(roots.union(links), keep)
         postings = contested.where("NOT is_pivot").select(*postings.columns)
-        n_pivots *= _PIVOT_GROWTH
+        n_pivots, growth = n_pivots * growth, growth * 4
 
 
 def _contested(postings: DataFrame, roots: DataFrame, n_pivots: int, percent: int) -> DataFrame:
     """The postings that could still join two components, with about ``n_pivots`` per signature.
 
-    Pivots are drawn outside a signature's largest component, which needs no turn of its own.
+    One pivot is the set with the least that is rarer than the signature, which among edited copies
+    is their original. The others are drawn by a hash of the id, alike for all signatures.
     """
+    draw = F.xxhash64("doc_id", F.lit(n_pivots)) / 2.0**64 + 0.5
+    oddness = (F.col("size") - F.col("reach") + draw) / F.col("size")
     labelled = postings.join(roots, F.col("doc_id") == F.col("node"), "left").select(
-        *postings.columns,
-        F.coalesce("root", "doc_id").alias("component"),
-        (F.xxhash64("doc_id", F.lit(n_pivots)) / 2.0**64 + 0.5).alias("draw"),
+        *postings.columns, F.coalesce("root", "doc_id").alias("component")
     )
-    parts = labelled.groupBy("signature", "component").agg(
-        F.count("*").alias("n"),
-        F.min("draw").alias("first_draw"),
+    signatures = labelled.groupBy("signature").agg(
+        F.count("*").alias("n_sets"),
+        (F.min("component") < F.max("component")).alias("is_divided"),
+        F.min(oddness).alias("least_oddness"),
         F.min(F.when(F.col("leads"), F.col("size"))).alias("smallest"),
     )
-    signatures = parts.groupBy("signature").agg(
-        F.max_by("component", F.struct("n", "first_draw")).alias("largest"),
-        (F.sum("n") - F.max("n")).alias("n_outside"),
-        F.min("first_draw").alias("first_draw"),
-        F.min("smallest").alias("smallest"),
-    )
-    drawn = F.col("draw") <= F.col("first_draw") + (n_pivots - 1) / F.col("n_outside")
+    is_pivot = (oddness == F.col("least_oddness")) | (draw * F.col("n_sets") < n_pivots - 1)
     return (
-        labelled.join(signatures.where("n_outside > 0"), "signature")
+        join_summary(labelled, signatures.where("is_divided"), "signature")
         .where(_enough(F.col("reach"), F.col("size") + F.col("smallest"), percent))
-        .withColumn("is_pivot", drawn & (F.col("component") != F.col("largest")))
-        .select(*postings.columns, "component", "is_pivot")
+        .select(*labelled.columns, is_pivot.alias("is_pivot"))
     )
 
 
@@ -174,11 +169,10 @@ def _sign(settings: JoinSettings, batches: Batches) -> Batches:
     """Postings. One ``leads`` if its set can be the smaller of a pair that first meets there."""
     parts, n_rows = [], 0
     for batch in batches:
-        for doc_id, size, shingles, counts in zip(
-            batch["doc_id"].to_pylist(), batch["size"].to_pylist(), batch["shingles"], batch["counts"]
-        ):
+        doc_ids, sizes = batch["doc_id"].to_pylist(), batch["size"].to_pylist()
+        for doc_id, size, tokens, counts in zip(doc_ids, sizes, batch["shingles"], batch["counts"]):
             for signatures, reach, own_level in prefix_signatures(
-                size, _digests(shingles), _digests(counts), settings.percent, settings.class_starts
+                size, _digests(tokens), _digests(counts), settings.percent, settings.class_starts
             ):
                 owner = (np.full(len(reach), value) for value in (doc_id, size))
                 leads = _enough(reach, 2 * size, settings.percent) & own_level

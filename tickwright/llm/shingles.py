@@ -4,6 +4,7 @@ A shingle is a 64-bit digest. All of them are counted in one shuffle of packed a
 those that occur in several documents travel back. Texts are never shuffled.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,6 +14,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickwright.llm.arrays import (
     Batches,
@@ -28,12 +30,13 @@ from tickwright.llm.arrays import (
 from tickwright.llm.words import split_words
 from tickwright.sources.storage import Keep
 
-_CHUNK_BYTES = 4 << 20
-_BUCKET_SHINGLES = 1 << 19
+_BUCKET_SHINGLES = 1 << 20
 _MAX_HOT_SHINGLES = 1 << 20
 
 _SURVEY = pa.schema({name: pa.int64() for name in ("doc_id", "size", "digest", "check")})
-_ENTRIES = "bucket bigint, owners binary, shingles binary"
+_ENTRIES = "bucket int, owners binary, shingles binary"
+_COUNTED = f"{_ENTRIES}, counts binary"
+_RESIDENTS = "bucket int, owners binary, sizes binary, copies binary"
 _SETS = "doc_id bigint, size bigint, shingles binary, counts binary"
 
 
@@ -53,7 +56,7 @@ def shingle_sets(
     texts: DataFrame, length: int, percent: int, hot_count: int, keep: Keep
 ) -> ShingleSets:
     """The sets of ``texts``, whose ids are unique; ``percent`` of a set must be shared."""
-    survey = keep(texts.mapInArrow(partial(_survey, length), _ddl(_SURVEY)))
+    survey = keep(texts.mapInArrow(partial(_survey, length), from_arrow_schema(_SURVEY)))
     sets, identity = survey.where("doc_id IS NOT NULL"), ["size", "digest", "check"]
     groups = sets.where("size > 0").groupBy(*identity)
     originals = keep(groups.agg(F.min("doc_id").alias("original"), F.count("*").alias("copies")))
@@ -63,17 +66,15 @@ def shingle_sets(
 
     n_shingles = sets.agg(F.zeroifnull(F.sum("size"))).first()[0]
     n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(4 * n_tasks, n_shingles // _BUCKET_SHINGLES)
+    n_buckets = max(n_tasks, n_shingles // _BUCKET_SHINGLES)
     hot = _hot_shingles(survey.where("doc_id IS NULL"), hot_count)
     entries = texts.mapInArrow(partial(_deal, length, hot, n_buckets), _ENTRIES)
-    counted = entries.groupBy("bucket").applyInArrow(
-        lambda bucket: _count(hot, n_buckets, bucket), f"{_ENTRIES}, counts binary"
+    counted = _by_bucket(entries, n_buckets, partial(_count, hot, n_buckets), _COUNTED)
+    residents = originals.select("original", "size", "copies").mapInArrow(
+        partial(_send_home, n_buckets), _RESIDENTS
     )
-    homes = originals.select("original", "size", "copies").mapInArrow(
-        partial(_with_home, n_buckets), "original bigint, size bigint, copies bigint, home bigint"
-    )
-    by_home = counted.groupBy("bucket").cogroup(homes.groupBy("home"))
-    shared = by_home.applyInArrow(lambda found, home: _assemble(percent, found, home), _SETS)
+    homes = counted.unionByName(residents, allowMissingColumns=True)
+    shared = _by_bucket(homes, n_buckets, partial(_assemble, percent), _SETS)
     return ShingleSets(members, keep(shared))
 
 
@@ -115,16 +116,25 @@ class _HotShingles:
         return self.counts[places] * (self.shingles[places] == shingles)
 
 
-def _ddl(schema: pa.Schema) -> str:
-    return ", ".join(f"{name} bigint" for name in schema.names)
+def _by_bucket(
+    rows: DataFrame, n_buckets: int, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Give each bucket a task of its own; buckets hold about equally many shingles."""
+
+    def whole_bucket(batches: Batches) -> Batches:
+        if parts := list(batches):
+            yield work(pa.concat_batches(parts))
+
+    return rows.repartitionById(n_buckets, "bucket").mapInArrow(whole_bucket, schema)
 
 
 def _survey(length: int, batches: Batches) -> Batches:
     """A row per document with two sums that identify its set. Rows without an id follow for the
     shingles that a chunk repeats: the shingle as ``digest``, and its count as ``size``."""
-    for chunk in text_chunks(batches, _CHUNK_BYTES):
+    for chunk in text_chunks(batches):
         shingles, offsets = distinct_shingles(chunk["text"], length)
-        sums = (np.diff(offsets_of(s.view(np.int64))[offsets]) for s in (shingles, scramble(shingles)))
+        terms = shingles.view(np.int64), scramble(shingles).view(np.int64)
+        sums = (np.diff(offsets_of(each)[offsets]) for each in terms)
         yield pa.record_batch([chunk["doc_id"], np.diff(offsets), *sums], _SURVEY)
         values, counts = np.unique_counts(shingles.view(np.int64))
         nulls = pa.nulls(np.count_nonzero(counts > 1), pa.int64())
@@ -151,18 +161,18 @@ def _packed(buckets: np.ndarray, owners: np.ndarray, **values: np.ndarray) -> pa
     offsets = run_offsets(buckets)
     steps = np.diff(owners, prepend=0)
     steps[offsets[:-1]] = owners[offsets[:-1]]
-    columns = {"bucket": buckets[offsets[:-1]].astype(np.int64), "owners": pack(steps, offsets)}
+    columns = {"bucket": buckets[offsets[:-1]].astype(np.int32), "owners": pack(steps, offsets)}
     return pa.record_batch(columns | {n: pack(v[order], offsets) for n, v in values.items()})
 
 
-def _owners(rows: pa.Table) -> np.ndarray:
+def _owners(rows: pa.RecordBatch) -> np.ndarray:
     steps, offsets = unpack(rows["owners"], np.int64)
     sums = offsets_of(steps)
     return sums[1:] - np.repeat(sums[offsets[:-1]], np.diff(offsets))
 
 
 def _deal(length: int, hot: _HotShingles, n_buckets: int, batches: Batches) -> Batches:
-    for chunk in text_chunks(batches, _CHUNK_BYTES):
+    for chunk in text_chunks(batches):
         shingles, offsets = distinct_shingles(chunk["text"], length)
         owners = np.repeat(chunk["doc_id"].to_numpy(), np.diff(offsets))
         # A hot shingle is known to be shared, so its entries need not meet and are salted.
@@ -170,26 +180,29 @@ def _deal(length: int, hot: _HotShingles, n_buckets: int, batches: Batches) -> B
         yield _packed(_bucket_of(shingles + salt, n_buckets), owners, shingles=shingles)
 
 
-def _count(hot: _HotShingles, n_buckets: int, bucket: pa.Table) -> pa.Table:
+def _count(hot: _HotShingles, n_buckets: int, bucket: pa.RecordBatch) -> pa.RecordBatch:
     """Send each entry of a repeated shingle, with the count, to the home bucket of its owner."""
     shingles, _ = unpack(bucket["shingles"], np.uint64)
     distinct, places, counts = np.unique(shingles, return_inverse=True, return_counts=True)
-    counts = np.where(hot.counts_of(distinct) > 0, -hot.counts_of(distinct), counts)[places]
+    at_least = hot.counts_of(distinct)
+    counts = np.where(at_least > 0, -at_least, counts)[places]
     repeated = counts != 1
     owners = _owners(bucket)[repeated]
     values = {"shingles": shingles[repeated], "counts": counts[repeated]}
-    return pa.table(_packed(_bucket_of(owners, n_buckets), owners, **values))
+    return _packed(_bucket_of(owners, n_buckets), owners, **values)
 
 
-def _with_home(n_buckets: int, batches: Batches) -> Batches:
+def _send_home(n_buckets: int, batches: Batches) -> Batches:
     for batch in batches:
-        homes = _bucket_of(batch["original"].to_numpy(), n_buckets)
-        yield batch.append_column("home", pa.array(homes, pa.int64()))
+        originals, sizes, copies = (column.to_numpy() for column in batch.columns)
+        yield _packed(_bucket_of(originals, n_buckets), originals, sizes=sizes, copies=copies)
 
 
-def _assemble(percent: int, found: pa.Table, home: pa.Table) -> pa.Table:
-    originals, sizes, copies = (home[name].to_numpy() for name in ("original", "size", "copies"))
-    rows = pc.index_in(_owners(found), value_set=home["original"]).fill_null(-1).to_numpy()
+def _assemble(percent: int, home: pa.RecordBatch) -> pa.RecordBatch:
+    residents, found = (home.filter(home[name].is_valid()) for name in ("sizes", "shingles"))
+    originals = _owners(residents)
+    sizes, copies = (unpack(residents[name], np.int64)[0] for name in ("sizes", "copies"))
+    rows = pc.index_in(_owners(found), value_set=pa.array(originals)).fill_null(-1).to_numpy()
     shingles = unpack(found["shingles"], np.uint64)[0][rows >= 0]
     counts = unpack(found["counts"], np.int64)[0][rows >= 0]
     rows = rows[rows >= 0]
@@ -200,7 +213,7 @@ def _assemble(percent: int, found: pa.Table, home: pa.Table) -> pa.Table:
     chosen = np.flatnonzero(shared & similar[rows])
     chosen = chosen[np.lexsort((shingles[chosen], rows[chosen]))]
     offsets = offsets_of(n_shared[similar])
-    return pa.table(
+    return pa.record_batch(
         {
             "doc_id": originals[similar],
             "size": sizes[similar],
