@@ -26,6 +26,8 @@ from tickwright.sources import candle_responses, csv_tables, storage
 from tickwright.sources.schemas import BASIC_FEATURES, MODEL_FEATURES, TRAINING_ROWS
 from tickwright.sources.tables import read_present_columns
 
+BUILT_TABLE_IDS = ("crypto_id", "ts")
+
 _MIN_ASSETS_PER_TASK = 16
 
 log = logging.getLogger(__name__)
@@ -67,11 +69,16 @@ def combined_path(destination: str) -> str:
 
 
 def build_training_table(
-    responses: DataFrame, assets: DataFrame, destination: str, profile: Profile = HOURLY_PROFILE
+    responses: DataFrame,
+    assets: DataFrame,
+    destination: str,
+    profile: Profile = HOURLY_PROFILE,
+    keep: storage.Keep | None = None,
 ) -> DataFrame:
     """Write the features of every tracked asset's latest usable response, and return them as read.
 
-    If no asset has candles, the result is empty and ``destination`` stays as it was.
+    If no asset has candles, the result is empty and ``destination`` stays as it was. With ``keep``
+    the rows are returned from Parquet instead, which spares a trainer parsing the CSV files.
     """
     spark = responses.sparkSession
     fetches = _classified(responses, profile)
@@ -93,7 +100,9 @@ def build_training_table(
         }
         folder = f"{destination}/reports"
         side_by_side(spark, lambda name: storage.store(reports[name], f"{folder}/{name}"), reports)
-    log.info("Wrote the table and reports of %d assets to %s", n_assets, destination)
+        log.info("Wrote the table and reports of %d assets to %s", n_assets, destination)
+        if keep:
+            return keep(table)
     return csv_tables.read_csv(spark, combined_path(destination), table.schema)
 
 
@@ -124,7 +133,7 @@ def load_training_set(
     for path, features, profile in choices:
         if path and storage.exists(spark, path):
             table = read_training_table(spark, path)
-            ids = ("row_id",) if "row_id" in table.columns else ("crypto_id", "ts")
+            ids = ("row_id",) if "row_id" in table.columns else BUILT_TABLE_IDS
             return TrainingSet.of(table, ids, features, profile)
     tried = " or ".join(filter(None, (hourly_path, sparse_path)))
     raise FileNotFoundError(f"No training table at {tried}; build one first")

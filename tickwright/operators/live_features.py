@@ -38,7 +38,8 @@ def live_features(
 
     Spark computes only the columns that are selected afterwards.
     """
-    return over_frames(ticks, series, with_live_features, before=HISTORY_LENGTH - 1, lengths=lengths)
+    before = HISTORY_LENGTH - 1
+    return over_frames(ticks, series, with_live_features, before=before, lengths=lengths)
 
 
 def with_live_features(ticks: DataFrame, series: Series) -> DataFrame:
