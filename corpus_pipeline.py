@@ -5,6 +5,8 @@ Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder with the
 columns included, and all return no rows for an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.llm.corpus import read_corpus_table
@@ -13,6 +15,7 @@ from tickwright.llm.jaccard_join import drop_near_duplicates
 from tickwright.llm.mixing import mixed_documents
 from tickwright.llm.quality_classifier import keep_quality
 from tickwright.llm.queries import standard_mix, written_tokens
+from tickwright.session import build_session
 from tickwright.sources.storage import materialize
 
 
@@ -62,3 +65,17 @@ def run(spark: SparkSession, sf_dir: str, *, token_folder: str | None = None) ->
     for name, stage in selecting:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return writing(spark, docs, sf_dir, token_folder)
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents, labels and benchmark")
+    parser.add_argument("tokens", help="new folder for the token files and their list of documents")
+    arguments = parser.parse_args()
+    written = run(build_session("corpus-pipeline"), arguments.tables, token_folder=arguments.tokens)
+    written.write.parquet(f"{arguments.tokens}/documents")
+
+
+if __name__ == "__main__":
+    main()
