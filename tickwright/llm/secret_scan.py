@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.llm.arrays import Batches, text_chunks
+from tickwright.llm.corpus import join_summary
 from tickwright.sources import storage
 from tickwright.sources.tables import small_table
 
@@ -124,7 +125,7 @@ def scan_secrets(
 
     found = _secrets_by_blob(ledger.read(spark), rules)
     secrets = F.coalesce("secrets", F.array()).alias("secrets")
-    return paths.join(found, "blob", "left").select("version", "blob", secrets)
+    return join_summary(paths, found, "blob", "left").select("version", "blob", secrets)
 
 
 def _unseen_pairs(paths: DataFrame, entries: DataFrame, wanted: Column) -> DataFrame:
