@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tickwright.llm.arrays import Batches, offsets_of, pack, run_offsets, text_chunks
 from tickwright.llm.corpus import texts_of, with_offset
 from tickwright.llm.elias_fano import EliasFano
-from tickwright.llm.tokenizing import TextEncoder, Tokenization
+from tickwright.llm.tokenizing import SharedEncoder, Tokenization
 from tickwright.sources import storage
 
 _MAGIC = b"TOKIDX01"
@@ -57,7 +57,7 @@ class TokenShard:
         return self.boundaries.length - 1
 
     def tokens(self, first: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the documents from ``first`` up to ``stop``, and their offsets in the shard."""
+        """The ids of the documents from ``first`` up to ``stop``, and their offsets."""
         offsets = self.boundaries.values(first, stop + 1).astype(np.int64)
         file_system, path = FileSystem.from_uri(f"{self.uri}.ids")
         with file_system.open_input_file(path) as file:
@@ -97,7 +97,8 @@ def write_token_files(
     spark = docs.sparkSession
     if storage.exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds token files")
-    write = partial(_write_shards, storage.full_uri(spark, folder), tokenization, shard_tokens)
+    encoder = SharedEncoder(spark, tokenization)
+    write = partial(_write_shards, storage.full_uri(spark, folder), encoder, shard_tokens)
     ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     with storage.temporary_tables(spark, "token-shards") as keep:
         shards = keep(ordered.mapInArrow(write, _SHARD))
@@ -118,9 +119,9 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
 
 
 def _write_shards(
-    folder_uri: str, tokenization: Tokenization, shard_tokens: int, batches: Batches
+    folder_uri: str, shared: SharedEncoder, shard_tokens: int, batches: Batches
 ) -> Batches:
-    encoder, partition = TextEncoder(tokenization), TaskContext.get().partitionId()
+    encoder, partition = shared.get(), TaskContext.get().partitionId()
     chunks = text_chunks(batches, _ENCODE_BYTES)
     encoded = ((chunk["doc_id"], *encoder.encode(chunk["text"])) for chunk in chunks)
     for number, first in enumerate(encoded):

@@ -1,26 +1,31 @@
 """Encoding texts with a vocabulary file of the ``tokenizers`` library."""
 
 import os
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+from tokenizers import AddedToken, Tokenizer
 
-from tickwright.llm.arrays import offsets_of
+from tickwright.llm.arrays import offsets_of, pack, unpack
 from tickwright.llm.words import split_words
 
-_REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 2048
+_WORD_IDS = pa.schema({"word": pa.string(), "ids": pa.binary()})
+_REMEMBERED_BYTES = 32 << 20
+_WORDS_PER_CALL = 1024
+# No word holds white space, so as a token of its own this can only mark the end of a word.
+_WORD_BREAK = "\n"
 
 
 @dataclass(frozen=True)
 class Tokenization:
     """A tokenizer's JSON ``definition``, and the id that ends each document.
 
-    Set ``by_word`` only for a tokenizer that drops white space and never looks across it. Each
-    distinct word is then encoded once per task, which gives the same ids several times faster.
+    Set ``by_word`` only for a tokenizer that drops white space and never looks across it. A common
+    word is then encoded only once, which gives the same ids several times faster.
     """
 
     definition: str
@@ -34,7 +39,7 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 
 
 class TextEncoder:
-    """One task's tokenizer, with a bounded memory of the words that it has encoded."""
+    """A loaded tokenizer, with a bounded memory of the words that it has encoded."""
 
     def __init__(self, tokenization: Tokenization):
         self._settings = tokenization
@@ -42,8 +47,10 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         greatest = max(tokenization.end_id, *self._tokenizer.get_vocab().values())
-        self._id_type = pa.uint16() if greatest < 1 << 16 else pa.uint32()
-        self._forget()
+        self._id_type = np.dtype("<u2" if greatest < 1 << 16 else "<u4")
+        self._remembered = _WORD_IDS.empty_table()
+        if tokenization.by_word:
+            self._tokenizer.add_tokens([AddedToken(_WORD_BREAK, normalized=False)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each closed by the end id, and each text's count."""
@@ -51,32 +58,54 @@ class TextEncoder:
         return np.insert(ids, offsets[1:], self._settings.end_id), np.diff(offsets) + 1
 
     def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encode = self._tokenizer.encode
-        ids = (encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist())
-        lists = pa.array(ids, pa.large_list(self._id_type))
-        return lists.values.to_numpy(), lists.offsets.to_numpy()
+        encoded = [self._ids(text or "") for text in texts.to_pylist()]
+        return np.concatenate(encoded).astype(self._id_type), offsets_of(list(map(len, encoded)))
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._words) > _REMEMBERED_WORDS:
-            self._forget()
         words = split_words(texts, translation=None)
-        places = words.places_in(self._words).copy()
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        self._remember(words.vocabulary.take(new))
-        lists = self._ids.take(places[words.ids])
-        return lists.values.to_numpy(), lists.offsets.to_numpy()[words.offsets]
-
-    def _remember(self, words: pa.Array) -> None:
-        parts = [self._ids]
+        # Looking the remembered words up among these needs the smaller hash table.
+        places = pc.index_in(self._remembered["word"], value_set=words.vocabulary)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words.vocabulary)), known)
+        known_ids = self._remembered["ids"].filter(places.is_valid())
+        encoded = pa.concat_arrays([*known_ids.chunks, self._new_words(words.vocabulary.take(new))])
+        rows = np.argsort(np.concatenate([known, new]))
+        ids, offsets = unpack(encoded.take(rows[words.ids]), self._id_type)
+        return ids, offsets[words.offsets]
+
+    def _new_words(self, words: pa.Array) -> pa.Array:
+        """Each word's ids as bytes. The memory fills up with the commonest, as they come first."""
+        parts = [np.empty(0, np.uint32)]
         for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            offsets = offsets_of(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
-            ids = pa.array(encoding.ids, self._id_type)
-            parts.append(pa.LargeListArray.from_arrays(offsets, ids))
-        self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays(parts)
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.large_list(self._id_type))
+            some = words.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False)
+            parts.append(self._ids(_WORD_BREAK.join(some) + _WORD_BREAK))
+        ids = np.concatenate(parts)
+        is_break = ids == self._tokenizer.token_to_id(_WORD_BREAK)
+        offsets = offsets_of(np.diff(np.flatnonzero(is_break), prepend=-1) - 1)
+        encoded = pack(ids[~is_break].astype(self._id_type), offsets)
+        if len(words) and self._remembered.nbytes < _REMEMBERED_BYTES:
+            added = pa.table([words, encoded], schema=_WORD_IDS)
+            self._remembered = pa.concat_tables([self._remembered, added])
+        return encoded
+
+    def _ids(self, text: str) -> np.ndarray:
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32)
+
+
+class SharedEncoder:
+    """Gives every Python worker one ``TextEncoder`` for all its tasks.
+
+    Loading a tokenizer is slow, and its library never frees the cache of a discarded one. A worker
+    keeps the value of a broadcast between tasks, so the encoder is stored there.
+    """
+
+    def __init__(self, spark: SparkSession, tokenization: Tokenization):
+        self._held = spark.sparkContext.broadcast({"settings": asdict(tokenization)})
+
+    def get(self) -> TextEncoder:
+        """This worker's encoder."""
+        held = self._held.value
+        if "encoder" not in held:
+            held["encoder"] = TextEncoder(Tokenization(**held["settings"]))
+        return held["encoder"]
