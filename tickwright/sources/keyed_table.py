@@ -66,8 +66,10 @@ class KeyedTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table by ``rows``, which have unique keys."""
         self._publish_staged()
-        self._write(rows, self.data_path)
-        self._publish(self.data_path)
+        self._write(rows, self._working("rows"))
+        self._write(small_table(self.spark, self.schema), self.data_path)
+        self._set_marker("staged", uuid.uuid4().hex)
+        self._publish_staged()
 
     def upsert(
         self,
@@ -129,12 +131,12 @@ class KeyedTable:
     def _publish_staged(self) -> None:
         staged = self._marker("staged")
         if staged and staged != self._marker("published"):
-            self._publish(self._working("rows"))
+            self._publish()
             self._set_marker("published", staged)
 
-    def _publish(self, folder: str) -> None:
+    def _publish(self) -> None:
         depth = len(self._cell)
-        written = storage.files_like(self.spark, folder, "*/" * depth + "part-*")
+        written = storage.files_like(self.spark, self._working("rows"), "*/" * depth + "part-*")
         cells = {file: "/".join(file.split("/")[-depth - 1 : -1]) for file in written}
         targets = {file: f"{self.data_path}/{cell}/{_CELL_FILE}" for file, cell in cells.items()}
         storage.put_in_place(self.spark, targets)

@@ -126,8 +126,11 @@ def put_in_place(spark: SparkSession, targets: Mapping[str, str]) -> None:
 
     def move(written: str) -> None:
         source, target = path(written), path(targets[written])
-        target.getFileSystem(settings).mkdirs(target.getParent())
-        contexts.getFileContext(source.toUri(), settings).rename(source, target, overwrite)
+        file_system = target.getFileSystem(settings)
+        if file_system.exists(target):
+            contexts.getFileContext(source.toUri(), settings).rename(source, target, overwrite)
+        elif not (file_system.mkdirs(target.getParent()) and file_system.rename(source, target)):
+            raise OSError(f"Could not move {written} to {targets[written]}")
 
     with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
         list(pool.map(move, targets))
