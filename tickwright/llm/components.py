@@ -18,9 +18,10 @@ def connected_components(edges: DataFrame, keep: Keep) -> DataFrame:
     """
     ends = F.greatest(*edges.columns), F.least(*edges.columns)
     edges = edges.select(*ends).toDF("node", "root").where("node != root")
-    while not _are_stars(edges):
+    while True:
         edges = keep(_small_star(_large_star(edges)))
-    return edges
+        if _are_stars(edges):
+            return edges
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -152,7 +152,7 @@ def _apportioned(
 
 
 def _picked(block_words: int, settings: MixSettings) -> Column:
-    """The block of a turn. Each pass starts at a seeded block and goes round from there.
+    """The block of a turn. Each pass starts at a seeded block and wraps at its end.
 
     Neighbouring blocks are taken together, so only the documents at the two ends are cut.
     """

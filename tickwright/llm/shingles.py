@@ -7,6 +7,7 @@ those that occur in several documents travel back. Texts are never shuffled.
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ from tickwright.sources.storage import Keep
 _BUCKET_SHINGLES = 1 << 20
 _MAX_HOT_SHINGLES = 1 << 20
 
-_SURVEY = pa.schema({name: pa.int64() for name in ("doc_id", "size", "digest", "check")})
+_CENSUS = pa.schema({name: pa.int64() for name in ("doc_id", "size", "digest", "check")})
 _ENTRIES = "bucket int, owners binary, shingles binary"
 _COUNTED = f"{_ENTRIES}, counts binary"
 _RESIDENTS = "bucket int, owners binary, sizes binary, copies binary"
@@ -56,8 +57,8 @@ def shingle_sets(
     texts: DataFrame, length: int, percent: int, hot_count: int, keep: Keep
 ) -> ShingleSets:
     """The sets of ``texts``, whose ids are unique; ``percent`` of a set must be shared."""
-    survey = keep(texts.mapInArrow(partial(_survey, length), from_arrow_schema(_SURVEY)))
-    sets, identity = survey.where("doc_id IS NOT NULL"), ["size", "digest", "check"]
+    census = keep(texts.mapInArrow(partial(_census, length), from_arrow_schema(_CENSUS)))
+    sets, identity = census.where("doc_id IS NOT NULL"), ["size", "digest", "check"]
     groups = sets.where("size > 0").groupBy(*identity)
     originals = keep(groups.agg(F.min("doc_id").alias("original"), F.count("*").alias("copies")))
     members = sets.join(originals, identity, "left").select(
@@ -65,9 +66,9 @@ def shingle_sets(
     )
 
     n_shingles = sets.agg(F.zeroifnull(F.sum("size"))).first()[0]
-    n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(n_tasks, n_shingles // _BUCKET_SHINGLES)
-    hot = _hot_shingles(survey.where("doc_id IS NULL"), hot_count)
+    n_tasks = _n_tasks(texts)
+    n_buckets = n_tasks * (1 + n_shingles // (n_tasks * _BUCKET_SHINGLES))
+    hot = _hot_shingles(census.where("doc_id IS NULL"), hot_count)
     entries = texts.mapInArrow(partial(_deal, length, hot, n_buckets), _ENTRIES)
     counted = _by_bucket(entries, n_buckets, partial(_count, hot, n_buckets), _COUNTED)
     residents = originals.select("original", "size", "copies").mapInArrow(
@@ -119,26 +120,36 @@ class _HotShingles:
 def _by_bucket(
     rows: DataFrame, n_buckets: int, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
-    """Give each bucket a task of its own; buckets hold about equally many shingles."""
+    """Deal the buckets out evenly. A task holds one at a time, and they are about equally large."""
 
-    def whole_bucket(batches: Batches) -> Batches:
-        if parts := list(batches):
-            yield work(pa.concat_batches(parts))
+    def each_bucket(batches: Batches) -> Batches:
+        runs = (
+            batch.slice(first, stop - first)
+            for batch in batches
+            for first, stop in pairwise(run_offsets(batch["bucket"].to_numpy()))
+        )
+        for _, parts in groupby(runs, lambda run: run["bucket"][0]):
+            yield work(pa.concat_batches(list(parts)))
 
-    return rows.repartitionById(n_buckets, "bucket").mapInArrow(whole_bucket, schema)
+    dealt = rows.repartitionById(_n_tasks(rows), "bucket").sortWithinPartitions("bucket")
+    return dealt.mapInArrow(each_bucket, schema)
 
 
-def _survey(length: int, batches: Batches) -> Batches:
+def _n_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _census(length: int, batches: Batches) -> Batches:
     """A row per document with two sums that identify its set. Rows without an id follow for the
     shingles that a chunk repeats: the shingle as ``digest``, and its count as ``size``."""
     for chunk in text_chunks(batches):
         shingles, offsets = distinct_shingles(chunk["text"], length)
         terms = shingles.view(np.int64), scramble(shingles).view(np.int64)
         sums = (np.diff(offsets_of(each)[offsets]) for each in terms)
-        yield pa.record_batch([chunk["doc_id"], np.diff(offsets), *sums], _SURVEY)
+        yield pa.record_batch([chunk["doc_id"], np.diff(offsets), *sums], _CENSUS)
         values, counts = np.unique_counts(shingles.view(np.int64))
         nulls = pa.nulls(np.count_nonzero(counts > 1), pa.int64())
-        yield pa.record_batch([nulls, counts[counts > 1], values[counts > 1], nulls], _SURVEY)
+        yield pa.record_batch([nulls, counts[counts > 1], values[counts > 1], nulls], _CENSUS)
 
 
 def _hot_shingles(repeats: DataFrame, hot_count: int) -> _HotShingles:
