@@ -18,6 +18,8 @@ def text_chunks(batches: Batches, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa
         starts = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
         for first, stop in pairwise(run_offsets(starts // chunk_bytes)):
             yield batch.slice(first, stop - first)
+        # Workers outlive their tasks, and Arrow's allocator would keep the peak for ever.
+        pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -1,13 +1,14 @@
 """The corpus tables, and the DataFrame steps that several operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwright.functions.numeric import unfused
-from tickwright.sources.storage import Keep
+from tickwright.sources.storage import Keep, temporary_tables
 from tickwright.sources.tables import read_parquet, small_table, table_path
 
 TABLES = {
@@ -19,12 +20,33 @@ TABLES = {
 
 MAX_BROADCAST_IDS = 1_000_000
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4_000_000
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the corpus tables in a folder of tables."""
     return read_parquet(spark, table_path(data_dir, name), TABLES[name])
 
 
+@contextmanager
+def text_job(spark: SparkSession, name: str) -> Iterator[Keep]:
+    """``temporary_tables`` for a block that hands texts to Python, in small batches.
+
+    Spark's default of 64 MB is held several times outside the heap. A size that the session sets
+    itself is left alone.
+    """
+    is_default = spark.conf.get(_BATCH_SETTING, None) is None
+    if is_default:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    try:
+        with temporary_tables(spark, name) as keep:
+            yield keep
+    finally:
+        if is_default:
+            spark.conf.unset(_BATCH_SETTING)
+
+
 def texts_of(docs: DataFrame, *extra: Column | str) -> DataFrame:
     """Just ``doc_id`` as a long, ``text`` and ``extra``, so that no other column can clash."""
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), *extra)

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm.arrays import Batches, owners_of, ranges, run_offsets, text_chunks
-from tickwright.llm.corpus import one_row_per_id, texts_of, with_offset, without_ids
+from tickwright.llm.corpus import one_row_per_id, text_job, texts_of, with_offset, without_ids
 from tickwright.llm.suffix_array import search_suffixes, sort_suffixes
 from tickwright.llm.words import ALPHANUMERIC, Words, split_words
-from tickwright.sources.storage import materialize, temporary_tables
+from tickwright.sources.storage import materialize
 
 _MATCH = {"n_words": pa.int64(), "doc_word": pa.int64(), "item_word": pa.int64()}
 _MATCHES = pa.list_(pa.struct({"item_id": pa.string(), **_MATCH}))
@@ -33,7 +33,7 @@ def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     window: int = 10,
-    shard_bytes: int = 4 << 20,
+    shard_bytes: int = 2 << 20,
     block_bytes: int = 16 << 20,
 ) -> DataFrame:
     """What each document shares with the items (item_id, text) of ``benchmark``.
@@ -53,7 +53,7 @@ def find_contamination(
     texts = one_row_per_id(texts_of(docs))
     items = benchmark.select(*(F.col(name).cast("string") for name in ("item_id", "text")))
     items = items.where(F.col("text") != "").distinct()
-    with temporary_tables(docs.sparkSession, "decontamination") as keep:
+    with text_job(docs.sparkSession, "decontamination") as keep:
         item_bytes = F.octet_length(F.concat_ws("", "item_id", "text"))
         placed = with_offset(items, ["item_id", "text"], item_bytes, keep)
         blocks = keep(placed.withColumn("block", F.floor(F.col("offset") / block_bytes)))

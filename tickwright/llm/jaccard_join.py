@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from tickwright.llm.arrays import Batches
 from tickwright.llm.components import connected_components
-from tickwright.llm.corpus import join_summary, one_row_per_id, texts_of, without_ids
+from tickwright.llm.corpus import join_summary, one_row_per_id, text_job, texts_of, without_ids
 from tickwright.llm.shingles import shingle_sets
 from tickwright.llm.signatures import prefix_signatures
-from tickwright.sources.storage import Keep, materialize, temporary_tables
+from tickwright.sources.storage import Keep, materialize
 from tickwright.sources.tables import small_table
 
 _POSTINGS = "signature bigint, doc_id bigint, size bigint, reach bigint, leads boolean"
@@ -55,7 +55,7 @@ def near_duplicate_groups(docs: DataFrame, settings: JoinSettings = JoinSettings
     gives no rows.
     """
     texts = one_row_per_id(texts_of(docs))
-    with temporary_tables(docs.sparkSession, "jaccard-join") as keep:
+    with text_job(docs.sparkSession, "jaccard-join") as keep:
         sets = shingle_sets(
             texts, settings.shingle_words, settings.percent, settings.hot_count, keep
         )

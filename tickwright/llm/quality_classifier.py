@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm.arrays import Batches, text_chunks
-from tickwright.llm.corpus import one_row_per_id, texts_of, without_ids
+from tickwright.llm.corpus import one_row_per_id, text_job, texts_of, without_ids
 from tickwright.llm.text_classifier import DefectModel, defect_logits, fit_defect_models
-from tickwright.sources.storage import Keep, materialize, temporary_tables
+from tickwright.sources.storage import Keep, materialize
 
 # For each defect, the column of the labels and the value there that marks it.
 DEFAULT_DEFECTS = {"low_quality": ("quality", 0), "toxic": ("toxic", 1)}
@@ -53,7 +53,7 @@ def classify_quality(
     host_key, path_key = (F.xxhash64(site, site.isNull()) for site in sites)
     site_keys = (host_key.alias("host"), F.xxhash64(host_key, path_key).alias("path"))
     texts = one_row_per_id(texts_of(docs, *site_keys))
-    with temporary_tables(docs.sparkSession, "quality") as keep:
+    with text_job(docs.sparkSession, "quality") as keep:
         marks = keep(_marks(labels, defects).join(texts, "doc_id", "left_semi"))
         chosen = marks.orderBy(F.xxhash64("doc_id")).limit(max_labelled)
         sample = keep(texts.join(F.broadcast(chosen), "doc_id").select("text", "marks"))

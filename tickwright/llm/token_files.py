@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.llm.arrays import Batches, offsets_of, pack, run_offsets, text_chunks
-from tickwright.llm.corpus import texts_of, with_offset
+from tickwright.llm.corpus import text_job, texts_of, with_offset
 from tickwright.llm.elias_fano import EliasFano
 from tickwright.llm.tokenizing import SharedEncoder, Tokenization
 from tickwright.sources import storage
@@ -100,7 +100,7 @@ def write_token_files(
     encoder = SharedEncoder(spark, tokenization)
     write = partial(_write_shards, storage.full_uri(spark, folder), encoder, shard_tokens)
     ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    with storage.temporary_tables(spark, "token-shards") as keep:
+    with text_job(spark, "token-shards") as keep:
         shards = keep(ordered.mapInArrow(write, _SHARD))
         manifest = with_offset(shards, ["name"], F.col("n_tokens"), keep)
         manifest.withColumnRenamed("offset", "start").write.parquet(f"{folder}/manifest")
