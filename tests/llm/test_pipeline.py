@@ -36,3 +36,28 @@ def test_an_empty_corpus_passes_through(spark, corpus_dir, tmp_path):
     others = {name: read_corpus_table(spark, corpus_dir, name) for name in ("labels", "benchmark")}
     folder = write_tables(tmp_path, documents=documents(spark, []), **others)
     assert corpus_pipeline.run(spark, folder).count() == 0
+
+
+def under_odd_ids(clean, flawed):
+    """Both texts without an id and under a shared one, and what a filter must leave of them."""
+    shared = 10**15
+    pairs = [(None, clean), (shared, clean), (shared, clean), (None, flawed), (shared, flawed)]
+    return [{"doc_id": n, "text": text, "source": "odd"} for n, text in pairs], Counter(pairs[:3])
+
+
+def test_benchmark_text_cannot_hide_behind_a_null_or_shared_id(spark, corpus_dir):
+    item = max((row["text"] for row in stored(corpus_dir, "benchmark")), key=len)
+    rows, expected = under_odd_ids("z is the greater text", f"a {item}")
+    docs = cluttered(documents(spark, rows))
+    kept = corpus_pipeline.remove_benchmark_text(spark, docs, corpus_dir)
+    assert Counter((row["doc_id"], row["text"]) for row in records(kept)) == expected
+
+
+def test_junk_cannot_hide_behind_a_null_or_shared_id(spark, corpus, corpus_dir):
+    good = {x["doc_id"] for x in stored(corpus_dir, "labels") if x["quality"] > x["toxic"]}
+    clean = next(doc["text"] for doc in corpus if doc["doc_id"] in good and len(doc["text"]) > 900)
+    # The junk is made up for this test.
+    rows, expected = under_odd_ids(clean, "### $$$ BUY NOW 123 " * 40)
+    docs = cluttered(documents(spark, [*corpus, *rows]))
+    kept = corpus_pipeline.filter_quality(spark, docs, corpus_dir).where("source = 'odd'")
+    assert Counter((row["doc_id"], row["text"]) for row in records(kept)) == expected

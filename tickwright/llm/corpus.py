@@ -64,12 +64,16 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return named.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
 
 
-def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose ``doc_id`` is not in the stored table ``dropped``."""
-    ids = dropped.select("doc_id")
-    if ids.count() <= MAX_BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+def row_digest(docs: DataFrame) -> Column:
+    """A 64-bit digest of id and text, which also tells apart rows whose id is null or shared."""
+    return F.xxhash64(docs["doc_id"].cast("bigint"), docs["text"].cast("string"))
+
+
+def without(docs: DataFrame, key: Column, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose ``key`` is not in the stored column ``dropped``."""
+    if dropped.count() <= MAX_BROADCAST_IDS:
+        dropped = F.broadcast(dropped)
+    return docs.join(dropped, key == dropped[0], "left_anti")
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:

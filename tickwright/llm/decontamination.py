@@ -15,10 +15,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm.arrays import Batches, owners_of, ranges, run_offsets, text_chunks
-from tickwright.llm.corpus import one_row_per_id, text_job, texts_of, with_offset, without_ids
+from tickwright.llm.corpus import (
+    one_row_per_id,
+    row_digest,
+    text_job,
+    texts_of,
+    with_offset,
+    without,
+)
 from tickwright.llm.suffix_array import search_suffixes, sort_suffixes
 from tickwright.llm.words import ALPHANUMERIC, Words, split_words
-from tickwright.sources.storage import materialize
+from tickwright.sources.storage import Keep, materialize
+
+SHARD_BYTES = 2 << 20
+BLOCK_BYTES = 16 << 20
 
 _MATCH = {"n_words": pa.int64(), "doc_word": pa.int64(), "item_word": pa.int64()}
 _MATCHES = pa.list_(pa.struct({"item_id": pa.string(), **_MATCH}))
@@ -33,8 +43,8 @@ def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     window: int = 10,
-    shard_bytes: int = 2 << 20,
-    block_bytes: int = 16 << 20,
+    shard_bytes: int = SHARD_BYTES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """What each document shares with the items (item_id, text) of ``benchmark``.
 
@@ -51,23 +61,44 @@ def find_contamination(
     benchmark every document is clean.
     """
     texts = one_row_per_id(texts_of(docs))
-    items = benchmark.select(*(F.col(name).cast("string") for name in ("item_id", "text")))
-    items = items.where(F.col("text") != "").distinct()
     with text_job(docs.sparkSession, "decontamination") as keep:
-        item_bytes = F.octet_length(F.concat_ws("", "item_id", "text"))
-        placed = with_offset(items, ["item_id", "text"], item_bytes, keep)
-        blocks = keep(placed.withColumn("block", F.floor(F.col("offset") / block_bytes)))
-        passes = []
-        for number in range(1 + (blocks.agg(F.max("block")).first()[0] or 0)):
-            block = blocks.where(F.col("block") == number).select("item_id", "text").toArrow()
-            search = partial(_search_shards, block, window, shard_bytes)
-            passes.append(keep(texts.mapInArrow(search, _FOUND)))
-        return materialize(_merged(reduce(DataFrame.unionByName, passes)), "contamination")
+        passes = _search(texts, benchmark, window, shard_bytes, block_bytes, keep)
+        return materialize(_merged(passes), "contamination")
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The rows of ``docs``, unchanged, but for the ids that ``find_contamination`` flags."""
-    return without_ids(docs, find_contamination(docs, benchmark, window).where("contaminated"))
+    """The rows of ``docs``, unchanged, that hold no match as ``find_contamination`` defines it.
+
+    Every row is judged by its own text, also where its id is null or shared. Repeated clean rows
+    all stay, and so do null texts.
+    """
+    texts = texts_of(docs.select(row_digest(docs).alias("doc_id"), "text"))
+    with text_job(docs.sparkSession, "decontamination") as keep:
+        passes = _search(texts, benchmark, window, SHARD_BYTES, BLOCK_BYTES, keep)
+        affected = passes.where(F.size("spans") > 0).select("doc_id").distinct()
+        return without(docs, row_digest(docs), materialize(affected, "contaminated"))
+
+
+def _search(
+    texts: DataFrame,
+    benchmark: DataFrame,
+    window: int,
+    shard_bytes: int,
+    block_bytes: int,
+    keep: Keep,
+) -> DataFrame:
+    """A row for each text and each block of the benchmark, with what the two share."""
+    items = benchmark.select(*(F.col(name).cast("string") for name in ("item_id", "text")))
+    items = items.where(F.col("text") != "").distinct()
+    item_bytes = F.octet_length(F.concat_ws("", "item_id", "text"))
+    placed = with_offset(items, ["item_id", "text"], item_bytes, keep)
+    blocks = keep(placed.withColumn("block", F.floor(F.col("offset") / block_bytes)))
+    passes = []
+    for number in range(1 + (blocks.agg(F.max("block")).first()[0] or 0)):
+        block = blocks.where(F.col("block") == number).select("item_id", "text").toArrow()
+        search = partial(_search_shards, block, window, shard_bytes)
+        passes.append(keep(texts.mapInArrow(search, _FOUND)))
+    return reduce(DataFrame.unionByName, passes)
 
 
 def _merged(passes: DataFrame) -> DataFrame:

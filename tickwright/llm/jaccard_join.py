@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tickwright.llm.arrays import Batches
 from tickwright.llm.components import connected_components
-from tickwright.llm.corpus import join_summary, one_row_per_id, text_job, texts_of, without_ids
+from tickwright.llm.corpus import join_summary, one_row_per_id, text_job, texts_of, without
 from tickwright.llm.shingles import shingle_sets
 from tickwright.llm.signatures import prefix_signatures
 from tickwright.sources.storage import Keep, materialize
@@ -72,7 +72,8 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     """One unchanged row of each group of near duplicates: the one with the least ``doc_id``."""
     unique = one_row_per_id(docs)
     groups = near_duplicate_groups(unique, settings)
-    return without_ids(unique, groups.where("doc_id != component_id"))
+    copies = groups.where("doc_id != component_id").select("doc_id")
+    return without(unique, unique["doc_id"], copies)
 
 
 def _link(sets: DataFrame, settings: JoinSettings, keep: Keep) -> DataFrame:

@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm.arrays import Batches, text_chunks
-from tickwright.llm.corpus import one_row_per_id, text_job, texts_of, without_ids
+from tickwright.llm.corpus import one_row_per_id, row_digest, text_job, texts_of, without
 from tickwright.llm.text_classifier import DefectModel, defect_logits, fit_defect_models
 from tickwright.sources.storage import Keep, materialize
 
 # For each defect, the column of the labels and the value there that marks it.
 DEFAULT_DEFECTS = {"low_quality": ("quality", 0), "toxic": ("toxic", 1)}
+MAX_LABELLED = 20_000
 
 # Bounds on how many documents a parent's prior is worth, and on how certain a prior can be.
 _PRIOR_STRENGTH = (2.0, 1e6)
@@ -34,7 +35,7 @@ def classify_quality(
     host: Column | str = "source",
     path: Column | str = "lang",
     defects: Mapping[str, tuple[str, int]] = DEFAULT_DEFECTS,
-    max_labelled: int = 20_000,
+    max_labelled: int = MAX_LABELLED,
 ) -> DataFrame:
     """Each document's ``doc_id``, a struct per defect, and ``kept`` if none is the likelier case.
 
@@ -49,34 +50,64 @@ def classify_quality(
     Rows without an id are left out, and of rows that share one the greatest text counts. Other
     columns are ignored, and an empty table gives no rows.
     """
+    texts = one_row_per_id(texts_of(docs, *_site_keys(host, path)))
+    with text_job(docs.sparkSession, "quality") as keep:
+        judged = _judged(texts, labels, defects, max_labelled, keep)
+        return materialize(judged.select("doc_id", *defects, "kept"), "quality")
+
+
+def keep_quality(
+    docs: DataFrame,
+    labels: DataFrame,
+    host: Column | str = "source",
+    path: Column | str = "lang",
+    defects: Mapping[str, tuple[str, int]] = DEFAULT_DEFECTS,
+    max_labelled: int = MAX_LABELLED,
+) -> DataFrame:
+    """The rows of ``docs``, unchanged, that are kept under the rules of ``classify_quality``.
+
+    Every row is judged by its own text and feeds the priors, also where its id is null or shared.
+    Rows of the same id and text stay or go together.
+    """
+    texts = texts_of(docs, *_site_keys(host, path), row_digest(docs).alias("digest"))
+    with text_job(docs.sparkSession, "quality") as keep:
+        judged = _judged(texts, labels, defects, max_labelled, keep)
+        rejected = judged.where("NOT kept").select("digest").distinct()
+        return without(docs, row_digest(docs), materialize(rejected, "rejected"))
+
+
+def _site_keys(host: Column | str, path: Column | str) -> tuple[Column, Column]:
     sites = (F.col(c) if isinstance(c, str) else c for c in (host, path))
     host_key, path_key = (F.xxhash64(site, site.isNull()) for site in sites)
-    site_keys = (host_key.alias("host"), F.xxhash64(host_key, path_key).alias("path"))
-    texts = one_row_per_id(texts_of(docs, *site_keys))
-    with text_job(docs.sparkSession, "quality") as keep:
-        marks = keep(_marks(labels, defects).join(texts, "doc_id", "left_semi"))
-        chosen = marks.orderBy(F.xxhash64("doc_id")).limit(max_labelled)
-        sample = keep(texts.join(F.broadcast(chosen), "doc_id").select("text", "marks"))
-        models = fit_defect_models(sample, list(defects))
-
-        logits = "".join(f", logit_{model.name} double" for model in models)
-        schema = f"doc_id bigint, host bigint, path bigint, has_text boolean{logits}"
-        has_text = F.col("text").rlike(r"\S").eqNullSafe(True)
-        scored = texts.withColumn("has_text", has_text).mapInArrow(partial(_score, models), schema)
-        rows = keep(_with_observations(scored.join(marks, "doc_id", "left"), models, list(defects)))
-        rows = _with_priors(rows, [model.name for model in models], keep)
-
-        verdicts = {model.name: _verdict(model) for model in models}
-        unknown = F.lit(None).cast(_VERDICT)
-        judged = rows.withColumns({name: verdicts.get(name, unknown) for name in defects})
-        worst = F.greatest(F.lit(0.0), *(F.col(name).probability for name in defects))
-        kept = (F.col("has_text") & (worst <= 0.5)).alias("kept")
-        return materialize(judged.select("doc_id", *defects, kept), "quality")
-
-
-def keep_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, but for the ids that ``classify_quality`` rejects."""
-    return without_ids(docs, classify_quality(docs, labels).where("NOT kept"))
+    return host_key.alias("host"), F.xxhash64(host_key, path_key).alias("path")
+
+
+def _judged(
+    texts: DataFrame,
+    labels: DataFrame,
+    defects: Mapping[str, tuple[str, int]],
+    max_labelled: int,
+    keep: Keep,
+) -> DataFrame:
+    """Every row without its text, with a struct per defect and ``kept``."""
+    marks = keep(_marks(labels, defects).join(texts, "doc_id", "left_semi"))
+    chosen = marks.orderBy(F.xxhash64("doc_id")).limit(max_labelled)
+    sample = keep(texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "marks"))
+    models = fit_defect_models(one_row_per_id(sample), list(defects))
+
+    flagged = texts.withColumn("has_text", F.col("text").rlike(r"\S").eqNullSafe(True))
+    logits = "".join(f", logit_{model.name} double" for model in models)
+    schema = flagged.drop("text").schema.toNullable().toDDL() + logits
+    scored = flagged.mapInArrow(partial(_score, models), schema)
+    labelled = scored.join(marks, "doc_id", "left")
+    rows = keep(_with_observations(labelled, models, list(defects)))
+    rows = _with_priors(rows, [model.name for model in models], keep)
+
+    verdicts = {model.name: _verdict(model) for model in models}
+    unknown = F.lit(None).cast(_VERDICT)
+    judged = rows.withColumns({name: verdicts.get(name, unknown) for name in defects})
+    worst = F.greatest(F.lit(0.0), *(F.col(name).probability for name in defects))
+    return judged.withColumn("kept", F.col("has_text") & (worst <= 0.5))
 
 
 def _marks(labels: DataFrame, defects: Mapping[str, tuple[str, int]]) -> DataFrame:
