@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.llm.support import by_id, cluttered, documents, lower, prose, words
+from tests.llm.support import ODD_TEXTS, by_id, cluttered, documents, lower, prose, words
 from tests.support import records, table
 from tickwright.llm import jaccard_join
 from tickwright.llm.components import connected_components
@@ -25,18 +25,22 @@ def plain_roots(nodes, links):
     return {node: min(group) for node, group in groups.items()}
 
 
-def plain_groups(texts, length=5, percent=75):
+def plain_join(texts, length=5, percent=75):
     sets = {}
     for doc_id, text in texts.items():
         own = words(lower(text))
         starts = range(max(len(own) - length + 1, bool(own)))
         sets[doc_id] = {" ".join(own[start : start + length]) for start in starts}
     overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2))
-    links = [
-        (a, b)
+    return sets, {
+        (a, b): n / len(sets[a] | sets[b])
         for a, b, n in overlaps
         if n and 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)
-    ]
+    }
+
+
+def plain_groups(texts, length=5, percent=75):
+    sets, links = plain_join(texts, length, percent)
     return {doc_id: (len(sets[doc_id]), root) for doc_id, root in plain_roots(sets, links).items()}
 
 
@@ -100,10 +104,7 @@ def test_the_stored_documents_group_as_by_comparing_every_pair(spark, corpus, co
     assert groups(near_duplicates(spark, corpus_dir)) == expected
 
 
-@pytest.mark.parametrize(
-    "settings", [JoinSettings(class_starts=(4, 30), hot_count=20), JoinSettings(1, 60, (2,))]
-)
-def test_crowds_near_the_threshold_group_as_by_comparing_every_pair(spark, settings):
+def crowds_near_the_threshold():
     draw = random.Random(9)
     passage, drifting = prose(draw, 100), prose(draw, 130)
     texts = [edited(draw, passage, draw.randrange(6)) for _ in range(150)]
@@ -112,11 +113,32 @@ def test_crowds_near_the_threshold_group_as_by_comparing_every_pair(spark, setti
     texts += [prose(draw, draw.randrange(14), 3) for _ in range(150)] + [passage.upper()] * 200
     texts += ["a b c d e f g", "a b c d e f g h", "a b c d e f g h i j"]
     draw.shuffle(texts)
+    return texts
+
+
+@pytest.mark.parametrize(
+    "settings", [JoinSettings(class_starts=(4, 30), hot_count=20), JoinSettings(1, 60, (2,))]
+)
+def test_crowds_near_the_threshold_group_as_by_comparing_every_pair(spark, settings):
+    texts = crowds_near_the_threshold()
     found = near_duplicate_groups(documents(spark, texts).repartition(5), settings)
     expected = plain_groups(dict(enumerate(texts)), settings.shingle_words, settings.percent)
     assert groups(found) == expected
 
 
+@pytest.mark.parametrize("texts", [[*crowds_near_the_threshold(), *ODD_TEXTS], []])
+def test_pairs_and_link_counts_are_those_of_comparing_every_pair(spark, texts):
+    settings = JoinSettings(class_starts=(4, 30), hot_count=20)
+    found = jaccard_join.similar_pairs(cluttered(documents(spark, texts)), settings)
+    sets, links = plain_join(dict(enumerate(texts)))
+    originals = {n: list(sets.values()).index(own) if own else n for n, own in sets.items()}
+    n_links, distinct = Counter(end for link in links for end in link), set(originals.values())
+    members = [(n, len(own), originals[n], n_links[n]) for n, own in sets.items()]
+    assert sorted(found.members.collect()) == members
+    pairs = [(*link, similarity) for link, similarity in links.items() if distinct >= set(link)]
+    assert sorted(found.pairs.collect()) == pairs
+
+
 def test_a_crowd_of_near_copies_costs_few_comparisons_per_document(spark, monkeypatch):
     draw, verify, compared = random.Random(10), jaccard_join._verified, Counter()
 

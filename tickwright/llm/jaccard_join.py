@@ -26,6 +26,7 @@ from tickwright.sources.storage import Keep, materialize
 from tickwright.sources.tables import small_table
 
 _POSTINGS = "signature bigint, doc_id bigint, size bigint, reach bigint, leads boolean"
+_LINKS = "node bigint, root bigint, similarity double"
 _SIGNED_AT_ONCE = 1 << 18
 _FIRST_GROWTH = 8
 
@@ -45,6 +46,18 @@ class JoinSettings:
     hot_count: int = 1024
 
 
+@dataclass(frozen=True)
+class SimilarPairs:
+    """The whole join, with equal sets folded into their ``original``, the least id among them.
+
+    ``members``: doc_id, n_shingles, original, and ``n_links`` to other documents, copies included.
+    ``pairs``: the originals ``left`` < ``right`` that link, and their ``similarity``.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
 def near_duplicate_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Each ``doc_id`` with its ``n_shingles`` and ``component_id``, the least id it is linked to.
 
@@ -76,6 +89,35 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     return without(unique, unique["doc_id"], copies)
 
 
+def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> SimilarPairs:
+    """Every link between different sets, under the rules of ``near_duplicate_groups``.
+
+    This shows why documents were grouped, or what a stricter threshold would do. Exact copies add
+    no pairs, but near copies that all resemble each other do, so the groups are far cheaper.
+    """
+    texts = one_row_per_id(texts_of(docs))
+    with text_job(docs.sparkSession, "jaccard-join") as keep:
+        sets = shingle_sets(
+            texts, settings.shingle_words, settings.percent, settings.hot_count, keep
+        )
+        postings = keep(sets.shared.mapInArrow(partial(_sign, settings), _POSTINGS))
+        apart = postings.withColumns({"component": F.col("doc_id"), "is_pivot": F.col("leads")})
+        links = _verified(_candidates(apart, settings.percent), sets.shared, settings.percent)
+        pairs = materialize(links.toDF("left", "right", "similarity"), "similar-pairs")
+        members = _with_link_counts(sets.members, pairs, keep)
+        return SimilarPairs(materialize(members, "similar-members"), pairs)
+
+
+def _with_link_counts(members: DataFrame, pairs: DataFrame, keep: Keep) -> DataFrame:
+    """A document links to its own copies, and to all copies of each similar set."""
+    copies = keep(members.groupBy("original").count())
+    ends = pairs.select("left", "right").union(pairs.select("right", "left"))
+    partners = ends.join(copies.toDF("right", "count"), "right").select("left", "count")
+    totals = copies.union(partners).groupBy("original").agg((F.sum("count") - 1).alias("n_links"))
+    counted = join_summary(members, totals, "original")
+    return counted.select("doc_id", F.col("size").alias("n_shingles"), "original", "n_links")
+
+
 def _link(sets: DataFrame, settings: JoinSettings, keep: Keep) -> DataFrame:
     """The (node, root) rows of the components that the similar sets form."""
     roots = small_table(sets.sparkSession, "node bigint, root bigint")
@@ -87,7 +129,7 @@ def _link(sets: DataFrame, settings: JoinSettings, keep: Keep) -> DataFrame:
             return roots
         links = keep(_verified(_candidates(contested, settings.percent), sets, settings.percent))
         if not links.isEmpty():
-            roots = connected_components(roots.union(links), keep)
+            roots = connected_components(roots.union(links.drop("similarity")), keep)
         postings = contested.where("NOT is_pivot").select(*postings.columns)
         n_pivots, growth = n_pivots * growth, growth * 4
 
@@ -142,24 +184,23 @@ def _candidates(contested: DataFrame, percent: int) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of components that a candidate really links."""
+    """The pairs of components that a candidate really links, with its similarity."""
     for side in ("left", "right"):
         own = sets.select("doc_id", "size", "shingles").toDF(side, f"{side}_size", f"{side}_set")
         candidates = candidates.join(own, side)
     sizes = (F.col("left_size") + F.col("right_size")).alias("sizes")
     pairs = candidates.select("node", "root", "left_set", "right_set", sizes)
-    return pairs.mapInArrow(partial(_verify, percent), "node bigint, root bigint")
+    return pairs.mapInArrow(partial(_verify, percent), _LINKS)
 
 
 def _verify(percent: int, batches: Batches) -> Batches:
     for batch in batches:
-        similar = [
-            _enough(len(np.intersect1d(_digests(left), _digests(right), True)), sizes, percent)
-            for left, right, sizes in zip(
-                batch["left_set"], batch["right_set"], batch["sizes"].to_pylist()
-            )
-        ]
-        yield batch.select(["node", "root"]).filter(pa.array(similar, pa.bool_()))
+        sets = zip(map(_digests, batch["left_set"]), map(_digests, batch["right_set"]))
+        overlaps = np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in sets])
+        sizes = batch["sizes"].to_numpy()
+        similarity = pa.array(overlaps / (sizes - overlaps))
+        measured = batch.select(["node", "root"]).append_column("similarity", similarity)
+        yield measured.filter(pa.array(_enough(overlaps, sizes, percent)))
 
 
 def _digests(packed: pa.Scalar) -> np.ndarray:
