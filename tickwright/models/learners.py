@@ -33,8 +33,6 @@ class Forest:
             weightCol="weight",
             seed=self.seed,
             cacheNodeIds=True,
-            # Every pass ships the trees grown so far, so it should split as many nodes as it can.
-            maxMemoryInMB=1024,
         )
         return [estimator.fit(examples)]
 

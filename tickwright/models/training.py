@@ -22,7 +22,7 @@ from tickwright.sources.storage import checkpoint, temporary_tables
 
 HOURLY, SPARSE, LIVE = "hourly", "sparse", "live"
 
-_ROWS_FOR_ONE_TASK = 4_000
+_ROWS_FOR_ONE_TASK = 500
 _MAX_ROWS_PER_TASK = 2_000_000
 # Tells MLlib that there are three classes, even if the training rows lack one.
 _THREE_CLASSES = {"ml_attr": {"type": "nominal", "vals": list(DIRECTION_NAMES.values())}}
