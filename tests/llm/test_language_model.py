@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -11,7 +12,12 @@ import pytest
 from tests.llm.support import by_id, cluttered, documents, lower, words
 from tests.support import column, records
 from tickwright.llm import gru
-from tickwright.llm.language_model import ModelSettings, score_documents, train_language_model
+from tickwright.llm.language_model import (
+    LanguageModel,
+    ModelSettings,
+    score_documents,
+    train_language_model,
+)
 from tickwright.llm.queries import language_model_scores
 
 SMALL = ModelSettings(n_hidden=8, n_classes=4, class_size=4, n_lanes=8, n_listed_words=14)
@@ -85,6 +91,25 @@ def test_a_dependency_over_several_words_is_learnt(spark):
     assert right > math.log10(0.4) and wrong < right - 1
 
 
+def test_the_model_does_not_depend_on_row_order_or_partitions(spark, corpus):
+    settings, rows = replace(SMALL, n_shares=2, replica_tokens=2000), corpus[:150]
+    whole = train_language_model(documents(spark, rows).coalesce(1), settings)
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", "3")
+    other.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    scattered = train_language_model(documents(other, rows[::-1]).repartition(5), settings)
+    assert whole.lexicon.n_tokens > 8 * settings.replica_tokens
+    np.testing.assert_equal(scattered.weights, whole.weights)
+
+
+def test_a_saved_model_scores_the_same(spark, corpus, tmp_path):
+    model = train_language_model(documents(spark, corpus[:30]), replace(SMALL, n_shares=1))
+    model.save(str(tmp_path))
+    unseen, loaded = documents(spark, corpus[-20:]), LanguageModel.load(spark, str(tmp_path))
+    scores = column(score_documents(unseen, model), "score", "doc_id")
+    assert column(score_documents(unseen, loaded), "score", "doc_id") == pytest.approx(scores)
+
+
 def test_words_beyond_the_lexicon_and_repeated_rows_are_counted_exactly(spark):
     rare = " ".join(f"é{n}" for n in range(40))
     rows = [{"doc_id": 1, "text": rare}, {"doc_id": 1, "text": rare}, {"text": "L" * 999}, {}]

@@ -47,6 +47,11 @@ def text_job(spark: SparkSession, name: str) -> Iterator[Keep]:
             spark.conf.unset(_BATCH_SETTING)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def texts_of(docs: DataFrame, *extra: Column | str) -> DataFrame:
     """Just ``doc_id`` as a long, ``text`` and ``extra``, so that no other column can clash."""
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), *extra)

@@ -1,32 +1,38 @@
 """Scoring whole documents with a gated recurrent language model that is trained on the corpus.
 
-Training is one pass over all training documents, in a few shares. For each share every task
-improves the present weights on its own documents, and Spark averages the results by tokens. Texts
-are never shuffled, and a lost task is simply trained again from the same weights.
+Training is one pass over all training documents, in a few shares. A hash deals a share's documents
+to *replicas* of about equal size. Each replica improves the present weights on its own documents,
+and Spark averages the results by tokens. Only a unit number per token is shuffled, never a text,
+and a lost replica is simply trained again from the same weights.
 
 Word counts cover the whole vocabulary. The commonest go to the tasks, and the rest meet their
 documents in a join.
 """
 
-from collections.abc import Iterator
+import json
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from math import log, log10
+from itertools import chain, groupby
+from math import ceil, log, log10
+from operator import itemgetter
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.llm import gru
-from tickwright.llm.arrays import Batches, offsets_of, owners_of, pack, text_chunks, unpack
-from tickwright.llm.corpus import texts_of
+from tickwright.llm.arrays import Batches, offsets_of, owners_of, pack, text_chunks
+from tickwright.llm.corpus import shuffle_tasks, text_job, texts_of
 from tickwright.llm.lexicon import Lexicon, build_lexicon, count_words
 from tickwright.llm.words import split_words
-from tickwright.sources.storage import materialize
+from tickwright.sources.storage import materialize, read_text, write_text
 
-_SLICE = 256
-_WEIGHT_SLICES = "slice bigint, n_tokens bigint, weights binary"
+_ENCODED = "replica int, draw bigint, units binary"
+_TRAINED = "n_tokens bigint, weights array<float>"
+_LEARNT_BYTES = 1 << 20
 _SCORED = (
     "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, "
     "unlisted array<string>, log_shares double"
@@ -46,6 +52,7 @@ class ModelSettings:
     n_lanes: int = 256
     learning_rate: float = 0.02
     n_shares: int = 3
+    replica_tokens: int = 1 << 21
     n_listed_words: int = 1 << 16
     seed: int = 42
 
@@ -58,6 +65,22 @@ class LanguageModel:
     lexicon: Lexicon
     counts: DataFrame
 
+    def save(self, folder: str) -> None:
+        """Write the model for scoring other corpora; a folder that already holds one is refused."""
+        self.counts.write.parquet(f"{folder}/counts")
+        weights = {name: values.tolist() for name, values in self.weights.items()}
+        network = {"n_listed_words": len(self.lexicon.words) - 1, "weights": weights}
+        write_text(self.counts.sparkSession, f"{folder}/network.json", json.dumps(network))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model that ``save`` wrote."""
+        counts = spark.read.parquet(f"{folder}/counts")
+        network = json.loads(read_text(spark, f"{folder}/network.json"))
+        weights = {name: np.array(rows, np.float32) for name, rows in network["weights"].items()}
+        lexicon = build_lexicon(counts, len(weights["embedding"]), network["n_listed_words"])
+        return cls(weights, lexicon, counts)
+
 
 def train_language_model(
     docs: DataFrame, settings: ModelSettings = ModelSettings()
@@ -66,21 +89,17 @@ def train_language_model(
 
     Tokens are the words between white space, with A-Z lower-cased, and then one end. A null text
     is an empty one. Without rows the model stays as it starts, which is the add-one unigram model.
-    The counts are exact; the weights vary slightly with the partitioning of ``docs``.
+    The model follows from the rows and the settings, not from their order or partitioning.
     """
-    texts = texts_of(docs)
-    counts = materialize(count_words(texts), "word-counts")
-    shape = (settings.n_classes, settings.class_size)
-    lexicon = build_lexicon(counts, shape[0] * shape[1], settings.n_listed_words)
-    weights = gru.initial_weights(lexicon.mass.reshape(shape), settings.n_hidden, settings.seed)
-    share = F.pmod(F.xxhash64(F.lit(settings.seed), "doc_id"), F.lit(settings.n_shares))
-    for number in range(settings.n_shares):
-        train = partial(_train, weights, lexicon, settings, settings.learning_rate / (number + 1))
-        trained = texts.where(share == number).select("text").mapInArrow(train, _WEIGHT_SLICES)
-        averaged = trained.repartition("slice").mapInArrow(_average, _WEIGHT_SLICES).toArrow()
-        if averaged.num_rows:
-            flat, _ = unpack(averaged.sort_by("slice")["weights"], np.float32)
-            weights = _shaped_like(weights, flat)
+    texts, shape = texts_of(docs), (settings.n_classes, settings.class_size)
+    with text_job(docs.sparkSession, "language-model"):
+        counts = materialize(count_words(texts), "word-counts")
+        lexicon = build_lexicon(counts, shape[0] * shape[1], settings.n_listed_words)
+        weights = gru.initial_weights(lexicon.mass.reshape(shape), settings.n_hidden, settings.seed)
+        for number in range(settings.n_shares):
+            train = partial(_train, weights, lexicon.unit_type, settings, number)
+            replicas = _share(texts, lexicon, settings, number).mapInArrow(train, _TRAINED)
+            weights = _averaged(replicas, weights)
     return LanguageModel(weights, lexicon, counts)
 
 
@@ -94,7 +113,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     lexicon = model.lexicon
     scored = texts_of(docs).mapInArrow(partial(_score, model.weights, lexicon), _SCORED)
-    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
+    with text_job(docs.sparkSession, "scoring"):
+        scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
     rare = (
         scored.select("row", F.explode("unlisted").alias("word"))
         .join(model.counts, "word")
@@ -115,43 +135,66 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _train(
-    weights: gru.Weights, lexicon: Lexicon, settings: ModelSettings, rate: float, batches: Batches
-) -> Batches:
-    trainer, n_tokens = gru.Trainer(weights, rate, settings.window, settings.n_lanes), 0
-    for chunk in text_chunks(batches):
-        units = lexicon.units(split_words(chunk["text"]))
-        trainer.learn(units)
-        n_tokens += len(units)
-    if n_tokens:
-        flat = np.concatenate([values.ravel() for values in trainer.weights.values()])
-        slices = np.pad(flat, (0, -len(flat) % _SLICE)).reshape(-1, _SLICE)
-        yield _slice_rows(np.arange(len(slices)), np.full(len(slices), n_tokens), slices)
-
-
-def _average(batches: Batches) -> Batches:
-    """Running sums, so that memory does not grow with the number of tasks that were trained."""
-    sums, totals = {}, {}
-    for batch in batches:
-        slices = unpack(batch["weights"], np.float32)[0].reshape(-1, _SLICE)
-        for number, n_tokens, values in zip(
-            batch["slice"].to_pylist(), batch["n_tokens"].to_numpy(), slices
-        ):
-            sums[number] = sums.get(number, 0) + n_tokens * values
-            totals[number] = totals.get(number, 0) + n_tokens
-    if sums:
-        means = np.array([sums[number] / total for number, total in totals.items()], np.float32)
-        yield _slice_rows(np.array(list(totals)), np.array(list(totals.values())), means)
+def _share(texts: DataFrame, lexicon: Lexicon, settings: ModelSettings, number: int) -> DataFrame:
+    """The units of one share's documents, replica by replica and shuffled within each."""
+    n_replicas = max(1, ceil(lexicon.n_tokens / (settings.n_shares * settings.replica_tokens)))
+    drawn = texts.withColumn("draw", F.xxhash64(F.lit(settings.seed), "doc_id", "text"))
+    replica = F.pmod(F.xxhash64("draw"), F.lit(n_replicas)).cast("int").alias("replica")
+    return (
+        drawn.where(F.pmod("draw", F.lit(settings.n_shares)) == number)
+        .select(replica, "draw", "text")
+        .mapInArrow(partial(_encode, lexicon), _ENCODED)
+        .repartitionById(min(n_replicas, shuffle_tasks(texts.sparkSession)), "replica")
+        .sortWithinPartitions("replica", "draw")
+    )
 
 
-def _slice_rows(numbers: np.ndarray, n_tokens: np.ndarray, slices: np.ndarray) -> pa.RecordBatch:
-    packed = pack(slices.ravel(), np.arange(len(slices) + 1) * _SLICE)
-    return pa.record_batch({"slice": numbers, "n_tokens": n_tokens, "weights": packed})
+def _encode(lexicon: Lexicon, batches: Batches) -> Batches:
+    for chunk in text_chunks(batches):
+        words = split_words(chunk["text"])
+        units = pack(lexicon.units(words), offsets_of(words.counts + 1))
+        yield chunk.drop_columns("text").append_column("units", units)
 
 
-def _shaped_like(weights: gru.Weights, flat: np.ndarray) -> gru.Weights:
-    parts = np.split(flat, np.cumsum([values.size for values in weights.values()]))
-    return {name: part.reshape(weights[name].shape) for name, part in zip(weights, parts)}
+def _train(
+    weights: gru.Weights, unit_type: np.dtype, settings: ModelSettings, share: int, batches: Batches
+) -> Batches:
+    rate = settings.learning_rate / (share + 1)
+    rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+    for _, documents in groupby(rows, itemgetter("replica")):
+        trainer, n_tokens = gru.Trainer(weights, rate, settings.window, settings.n_lanes), 0
+        for stretch in _stretches(document["units"] for document in documents):
+            units = np.frombuffer(stretch, unit_type)
+            trainer.learn(units)
+            n_tokens += len(units)
+        flat = np.concatenate([values.ravel() for values in trainer.weights.values()])
+        yield pa.record_batch({"n_tokens": [n_tokens], "weights": [flat]})
+
+
+def _stretches(documents: Iterable[bytes]) -> Iterator[bytearray]:
+    """Whole documents end to end, cut by their sizes alone and not where Spark's batches end."""
+    stretch = bytearray()
+    for units in documents:
+        if len(stretch) >= _LEARNT_BYTES:
+            yield stretch
+            stretch = bytearray()
+        stretch += units
+    yield stretch
+
+
+def _averaged(replicas: DataFrame, former: gru.Weights) -> gru.Weights:
+    """The replicas' mean by tokens. Decimal sums are exact, so their order does not matter."""
+    weighted = (F.col("weight").cast("double") * F.col("n_tokens")).cast("decimal(28,8)")
+    means = (
+        replicas.select("n_tokens", F.posexplode("weights").alias("place", "weight"))
+        .groupBy("place")
+        .agg((F.sum(weighted).cast("double") / F.sum("n_tokens")).cast("float").alias("mean"))
+    )
+    flat = means.toArrow().sort_by("place")["mean"].to_numpy()
+    if not len(flat):
+        return former
+    parts = np.split(flat, np.cumsum([values.size for values in former.values()]))
+    return {name: part.reshape(former[name].shape) for name, part in zip(former, parts)}
 
 
 def _score(weights: gru.Weights, lexicon: Lexicon, batches: Batches) -> Batches:

@@ -40,13 +40,18 @@ class Lexicon:
     n_tokens: int
     n_distinct: int
 
+    @property
+    def unit_type(self) -> np.dtype:
+        """The narrowest integer that can name every unit."""
+        return np.min_scalar_type(len(self.mass))
+
     def units(self, words: Words) -> np.ndarray:
         """The texts' units end to end, each text closed by the end."""
         endings = pc.utf8_slice_codeunits(words.vocabulary, -_ENDING).dictionary_encode()
         digests = np.array([zlib.crc32(e.encode()) for e in endings.dictionary.to_pylist()], int)
         shared = self.n_own + digests[endings.indices.to_numpy()] % (len(self.mass) - self.n_own)
         own = words.places_in(self.words[: self.n_own])
-        units = np.where(own >= 0, own, shared).astype(np.min_scalar_type(len(self.mass)))
+        units = np.where(own >= 0, own, shared).astype(self.unit_type)
         return np.insert(units[words.ids], words.offsets[1:], END)
 
 

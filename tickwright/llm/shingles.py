@@ -28,6 +28,7 @@ from tickwright.llm.arrays import (
     text_chunks,
     unpack,
 )
+from tickwright.llm.corpus import shuffle_tasks
 from tickwright.llm.words import split_words
 from tickwright.sources.storage import Keep
 
@@ -66,16 +67,16 @@ def shingle_sets(
     )
 
     n_shingles = sets.agg(F.zeroifnull(F.sum("size"))).first()[0]
-    n_tasks = _n_tasks(texts)
+    n_tasks = shuffle_tasks(texts.sparkSession)
     n_buckets = n_tasks * (1 + n_shingles // (n_tasks * _BUCKET_SHINGLES))
     hot = _hot_shingles(census.where("doc_id IS NULL"), hot_count)
     entries = texts.mapInArrow(partial(_deal, length, hot, n_buckets), _ENTRIES)
-    counted = _by_bucket(entries, n_buckets, partial(_count, hot, n_buckets), _COUNTED)
+    counted = _by_bucket(entries, partial(_count, hot, n_buckets), _COUNTED)
     residents = originals.select("original", "size", "copies").mapInArrow(
         partial(_send_home, n_buckets), _RESIDENTS
     )
     homes = counted.unionByName(residents, allowMissingColumns=True)
-    shared = _by_bucket(homes, n_buckets, partial(_assemble, percent), _SETS)
+    shared = _by_bucket(homes, partial(_assemble, percent), _SETS)
     return ShingleSets(members, keep(shared))
 
 
@@ -118,7 +119,7 @@ class _HotShingles:
 
 
 def _by_bucket(
-    rows: DataFrame, n_buckets: int, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+    rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
     """Deal the buckets out evenly. A task holds one at a time, and they are about equally large."""
 
@@ -131,12 +132,8 @@ def _by_bucket(
         for _, parts in groupby(runs, lambda run: run["bucket"][0]):
             yield work(pa.concat_batches(list(parts)))
 
-    dealt = rows.repartitionById(_n_tasks(rows), "bucket").sortWithinPartitions("bucket")
-    return dealt.mapInArrow(each_bucket, schema)
-
-
-def _n_tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.repartitionById(shuffle_tasks(rows.sparkSession), "bucket")
+    return dealt.sortWithinPartitions("bucket").mapInArrow(each_bucket, schema)
 
 
 def _census(length: int, batches: Batches) -> Batches:

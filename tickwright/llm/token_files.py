@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.llm.arrays import Batches, offsets_of, pack, run_offsets, text_chunks
-from tickwright.llm.corpus import text_job, texts_of, with_offset
+from tickwright.llm.corpus import shuffle_tasks, text_job, texts_of, with_offset
 from tickwright.llm.elias_fano import EliasFano
 from tickwright.llm.tokenizing import SharedEncoder, Tokenization
 from tickwright.sources import storage
@@ -113,7 +113,7 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
     """
     manifest = spark.read.schema(f"{_SHARD}, start bigint").parquet(f"{folder}/manifest")
     # A manifest row stands for a whole file, so its own size must not decide the parallelism.
-    spread = manifest.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "name")
+    spread = manifest.repartition(shuffle_tasks(spark), "name")
     read = partial(_read_shards, storage.full_uri(spark, folder), with_ids)
     return spread.mapInArrow(read, f"{_DOCUMENT}, ids binary" if with_ids else _DOCUMENT)
 
