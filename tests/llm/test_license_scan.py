@@ -71,6 +71,21 @@ def test_the_nearest_licence_file_is_inherited(spark):
     assert found[3]["license_path"] == "a/lib/COPYING.txt"
 
 
+def test_bundled_licences_do_not_displace_a_projects_own(spark):
+    gap = "\n" * 8
+    bundle = f"{header('BSD-3-Clause')}{gap}GNU General Public License, version 3{gap}MIT License"
+    own_terms = f"All rights reserved.{gap}{prose(random.Random(14), 200)}"
+    tree = {
+        "a/LICENSE": (bundle, "BSD-3-Clause", "GPL-3.0,MIT"),
+        "a/x.c": ("code", "BSD-3-Clause", ""),
+        "b/LICENSE": (own_terms, UNIDENTIFIED, ""),
+        "c/LICENSE": ("All rights reserved.", RESERVED, ""),
+        "d/COPYING": ("GNU LIBRARY GENERAL PUBLIC LICENSE\nVersion 2, June 1991", "LGPL-2.0", ""),
+    }
+    found = scan(spark, [(path, text) for path, (text, *_) in tree.items()])
+    assert [(x["license"], x["other_licenses"]) for x in found] == [x[1:] for x in tree.values()]
+
+
 def test_repeated_rows_stay_and_do_not_multiply_others(spark):
     rows = [(None, "LICENSE", "MIT License")] * 2 + [(1, "x", "")]
     assert column(scan_licenses(table(spark, FILES, rows)), "license") == ["MIT"] * 3

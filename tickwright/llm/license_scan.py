@@ -6,7 +6,7 @@ candidate passage is compared with the templates by the cosine of sparse TF-IDF
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import pairwise
 from math import hypot, log
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm.arrays import Batches, text_chunks
-from tickwright.llm.corpus import join_summary, texts_of
+from tickwright.llm.corpus import join_summary, text_job, texts_of
 from tickwright.llm.license_templates import RESERVED, TEMPLATES
 from tickwright.sources.storage import materialize
 
@@ -28,16 +28,20 @@ UNIDENTIFIED = "NOASSERTION"
 _LICENSE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser))?$"
 _CUES = (
     "(?i)licen[cs]e|copyright|rights reserved|permission|redistribut|warrant|public domain|"
-    "creative commons|cc[ -]by|cc0 "
+    "disclaim|endorse|creative commons|cc[ -]by|cc0 "
 )
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
 _SENTENCE_BREAK = re.compile(r"(?<=[.!?])\s+")
 # Lines with cues that are at most this far apart form one header.
 _HEADER_GAP = 4
 _IDENTIFIED = (
-    "doc_id bigint, path string, is_license_file boolean, license string, similarity double"
+    "doc_id bigint, path string, is_license_file boolean, license string, similarity double, "
+    "other_licenses array<string>"
 )
 
+# A cosine, and the licence whose template reached it.
+_Match = tuple[float, str]
+
 
 class TemplateIndex:
     """An inverted index of the templates' unit TF-IDF vectors, over words and pairs of words."""
@@ -84,19 +88,24 @@ def scan_licenses(
     matches no template gives ``NOASSERTION``, so that unknown terms hide those further up. Without
     any licence all four columns are null.
 
-    Of several notices in a text the most similar counts, and a mere reservation of rights only if
-    there is no other. A null text has no notice, and a null path inherits nothing. Every row is
-    returned, repeated ones and null ids too. Other columns are ignored; an empty table gives none.
+    In a licence file the first notice counts, since those of bundled code follow the project's own.
+    In any other text the most similar counts. The remaining ones, sorted and comma-joined, are its
+    ``other_licenses``. A mere reservation of rights counts only if nothing else is stated.
+
+    A null text has no notice, and a null path inherits nothing. Every row is returned, repeated
+    ones and null ids too. Other columns are ignored; an empty table gives none.
     """
     is_license_file = F.col("path").rlike(_LICENSE_FILE).eqNullSafe(True).alias("is_license_file")
     identify = partial(_identify, TemplateIndex(templates), min_similarity)
     identified = texts_of(files, "path", is_license_file).mapInArrow(identify, _IDENTIFIED)
-    own = materialize(identified, "licenses").withColumn("directory", _directory(F.col("path")))
+    with text_job(files.sparkSession, "license-scan"):
+        own = materialize(identified, "licenses").withColumn("directory", _directory(F.col("path")))
 
     stated = F.when(F.col("is_license_file"), "license_file").otherwise("header")
     found = F.when(F.col("license").isNotNull(), _finding(stated)).otherwise(F.col("inherited"))
     resolved = join_summary(own, _inheritance(own), "directory", "left").withColumn("found", found)
-    return resolved.select("doc_id", "path", "found.*")
+    others = F.array_join("other_licenses", ",").alias("other_licenses")
+    return resolved.select("doc_id", "path", "found.*", others)
 
 
 def _inheritance(own: DataFrame) -> DataFrame:
@@ -135,35 +144,53 @@ def _identify(index: TemplateIndex, min_similarity: float, batches: Batches) ->
         is_license_file = chunk["is_license_file"].to_numpy(zero_copy_only=False)
         has_cue = pc.match_substring_regex(chunk["text"], _CUES).fill_null(False)
         licenses = [UNIDENTIFIED if declares else None for declares in is_license_file]
-        similarities = [None] * len(chunk)
+        similarities, others = [None] * len(chunk), [[]] * len(chunk)
         for row in np.flatnonzero(is_license_file | has_cue.to_numpy(zero_copy_only=False)):
             text = chunk["text"][row].as_py() or ""
-            passages = dict.fromkeys([*_notices(text), text if is_license_file[row] else ""])
-            matches = [m for m in map(index.nearest, passages) if m[0] >= min_similarity]
-            if matches:
-                best = max(matches, key=lambda match: (match[1] != RESERVED, match[0]))
-                similarities[row], licenses[row] = best
+            if matches := _ranked_matches(index, min_similarity, text, is_license_file[row]):
+                similarities[row], licenses[row] = matches[0]
+                others[row] = sorted({name for _, name in matches} - {licenses[row], RESERVED})
         yield (
             chunk.drop_columns("text")
             .append_column("license", pa.array(licenses, pa.string()))
             .append_column("similarity", pa.array(similarities, pa.float64()))
+            .append_column("other_licenses", pa.array(others, pa.list_(pa.string())))
         )
 
 
-def _notices(text: str) -> Iterator[str]:
-    """Every sentence, line and header of several lines that has a cue."""
+def _ranked_matches(
+    index: TemplateIndex, min_similarity: float, text: str, is_license_file: bool
+) -> list[_Match]:
+    """The best match of each header, with the one that stands for the text first."""
+
+    def best(passages: Iterable[str]) -> list[_Match]:
+        matches = (m for m in map(index.nearest, dict.fromkeys(passages)) if m[0] >= min_similarity)
+        return sorted(matches, key=_precedence)[:1]
+
+    found = [match for passages in _headers(text) for match in best(passages)]
+    if not is_license_file:
+        return sorted(found, key=_precedence)
+    # Unknown terms often reserve rights before granting some, so that must be all the file says.
+    return [match for match in found if match[1] != RESERVED] or best([text])
+
+
+def _precedence(match: _Match) -> tuple[bool, float]:
+    return match[1] == RESERVED, -match[0]
+
+
+def _headers(text: str) -> Iterator[list[str]]:
+    """For each run of nearby lines with cues: these lines, their sentences, and the whole run."""
     lines = text.splitlines()
     cued = [number for number, line in enumerate(lines) if re.search(_CUES, line)]
-    first = None
+    first, passages = None, []
     for number, following in pairwise([*cued, len(lines) + _HEADER_GAP]):
-        yield lines[number]
-        yield from (s for s in _SENTENCE_BREAK.split(lines[number]) if re.search(_CUES, s))
+        sentences = (s for s in _SENTENCE_BREAK.split(lines[number]) if re.search(_CUES, s))
         # A title's version, like a header's last words, often stands on the line after the cue.
-        yield "\n".join(lines[number : number + 2])
+        passages += [lines[number], *sentences, "\n".join(lines[number : number + 2])]
         first = number if first is None else first
         if following - number > _HEADER_GAP:
-            yield "\n".join(lines[first : number + 2])
-            first = None
+            yield [*passages, "\n".join(lines[first : number + 2])]
+            first, passages = None, []
 
 
 def _terms(text: str) -> Counter:

@@ -66,12 +66,20 @@ def _gnu(name: str, version: str) -> tuple[str, ...]:
     return *_notices(f"{name}, version {version}"), _GNU.format(name=name, version=version)
 
 
-def _commons(code: str, terms: str) -> tuple[str, ...]:
-    return _notices(f"CC {code} 4.0", f"Creative Commons {terms} 4.0 International License")
-
+# The Creative Commons licences by their codes, and their versions with the word for their scope.
+_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_COMMONS_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
 
 _WORDINGS = {
     "MIT": (*_notices("MIT License"), _MIT),
+    "Apache-1.1": _notices("Apache Software License, Version 1.1"),
     "Apache-2.0": (*_notices("Apache License, Version 2.0"), _APACHE),
     "BSD-2-Clause": (*_notices("BSD 2-Clause License"), _BSD_CONDITIONS + _BSD_DISCLAIMER),
     "BSD-3-Clause": (
@@ -79,19 +87,29 @@ _WORDINGS = {
         _BSD_CONDITIONS + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER,
     ),
     "ISC": (*_notices("ISC License"), _ISC),
+    "BSL-1.0": _notices("Boost Software License, Version 1.0"),
+    "PSF-2.0": _notices("Python Software Foundation License Version 2"),
+    "EPL-1.0": _notices("Eclipse Public License - v 1.0"),
+    "EPL-2.0": _notices("Eclipse Public License - v 2.0"),
+    "MPL-1.1": _notices("Mozilla Public License, Version 1.1"),
     "MPL-2.0": (*_notices("Mozilla Public License, Version 2.0"), _MOZILLA),
+    "GPL-1.0": _gnu("GNU General Public License", "1"),
     "GPL-2.0": _gnu("GNU General Public License", "2"),
     "GPL-3.0": _gnu("GNU General Public License", "3"),
+    "LGPL-2.0": _gnu("GNU Library General Public License", "2"),
     "LGPL-2.1": _gnu("GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": _gnu("GNU Lesser General Public License", "3"),
     "AGPL-3.0": _gnu("GNU Affero General Public License", "3"),
-    "CC-BY-4.0": _commons("BY", "Attribution"),
-    "CC-BY-SA-4.0": _commons("BY-SA", "Attribution-ShareAlike"),
-    "CC-BY-NC-4.0": _commons("BY-NC", "Attribution-NonCommercial"),
-    "CC-BY-ND-4.0": _commons("BY-ND", "Attribution-NoDerivatives"),
-    "CC-BY-NC-SA-4.0": _commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
-    "CC-BY-NC-ND-4.0": _commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
-    "CC0-1.0": _notices("CC0 1.0 Universal Public Domain Dedication"),
+    "GFDL-1.2": _notices("GNU Free Documentation License, Version 1.2"),
+    "GFDL-1.3": _notices("GNU Free Documentation License, Version 1.3"),
+    **{
+        f"CC-{code}-{version}": _notices(
+            f"CC {code} {version}", f"Creative Commons {terms} {version} {scope} License"
+        )
+        for code, terms in _COMMONS_TERMS.items()
+        for version, scope in _COMMONS_VERSIONS.items()
+    },
+    "CC0-1.0": _notices("CC0 1.0 Universal", "CC0 1.0 Universal Public Domain Dedication"),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
 }
 
