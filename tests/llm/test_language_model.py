@@ -21,24 +21,26 @@ from tickwright.llm.language_model import (
 from tickwright.llm.queries import language_model_scores
 
 SMALL = ModelSettings(n_hidden=8, n_classes=4, class_size=4, n_lanes=8, n_listed_words=14)
+CLASSES = np.array([0, 1, 5, 12])
 
 
 @pytest.fixture
 def weights():
     draw = np.random.default_rng(4)
-    shapes = gru.initial_weights(np.ones((3, 4)), 5, 0)
+    shapes = gru.initial_weights(np.ones(12), CLASSES, 5, 0)
     return {name: draw.normal(0, 0.7, values.shape) for name, values in shapes.items()}
 
 
 def plain_log_likelihood(weights, units):
     state, total = np.zeros(5), 0.0
     for previous, unit in zip([gru.END, *units], units):
-        drive = weights["input"] @ weights["embedding"][previous] + weights["gate_bias"][:, 0]
-        fed_back = weights["recurrent"] @ state
-        update, reset = (1 / (1 + np.exp(-drive - fed_back))).reshape(3, 5)[:2]
-        state = update * state + (1 - update) * np.tanh(drive[10:] + reset * fed_back[10:])
-        group, member = divmod(unit, 4)
-        for matrix, index in ((weights["classes"], group), (weights["members"][group], member)):
+        drive = weights["embedding"][previous] @ weights["input"] + weights["gate_bias"][:, 0]
+        fed_back = state @ weights["recurrent"]
+        update, reset, _ = 1 / (1 + np.exp(-drive - fed_back))
+        state = update * state + (1 - update) * np.tanh(drive[2] + reset * fed_back[2])
+        group = sum(CLASSES <= unit) - 1
+        members = weights["members"][CLASSES[group] : CLASSES[group + 1]]
+        for matrix, index in ((weights["classes"], group), (members, unit - CLASSES[group])):
             odds = np.exp(matrix @ [*state, 1])
             total += math.log(odds[index] / odds.sum())
     return total
@@ -47,19 +49,31 @@ def plain_log_likelihood(weights, units):
 def test_documents_scored_together_keep_their_state_to_their_own_end(weights):
     draw = random.Random(5)
     docs = [[*draw.choices(range(1, 12), k=n), gru.END] for n in (3, 0, 9000, 40, 3, 700)]
-    scores = gru.log_likelihoods(weights, np.concatenate(docs), np.array(list(map(len, docs))))
+    lengths = np.array(list(map(len, docs)))
+    scores = gru.log_likelihoods(weights, CLASSES, np.concatenate(docs), lengths)
     assert scores == pytest.approx([plain_log_likelihood(weights, doc) for doc in docs])
 
 
+def test_huge_logits_do_not_overflow(weights):
+    weights["members"] *= 100
+    narrow, units = {n: w.astype(np.float32) for n, w in weights.items()}, np.arange(12)[::-1]
+    [score] = gru.log_likelihoods(narrow, CLASSES, units, np.array([12]))
+    assert score == pytest.approx(plain_log_likelihood(weights, units), rel=1e-4)
+
+
+def test_common_units_get_small_classes():
+    assert gru.frequency_classes(np.array([16.0, 4, 4, 1, 1, 1, 1]), 3).tolist() == [0, 1, 3, 7]
+
+
 def test_backpropagation_matches_finite_differences(weights):
     lanes = np.array([[3, 7, 0, 11, 2, 0], [5, 5, 9, 0, 0, 0]])
     counted = np.array([[True] * 6, [True] * 4 + [False] * 2])
     inputs = np.roll(lanes, 1, axis=1)
-    slopes, _ = gru.gradients(weights, inputs.T, lanes.T, counted.T, np.zeros((5, 2)))
+    slopes, _ = gru.gradients(weights, CLASSES, inputs.T, lanes.T, counted.T, np.zeros((2, 5)))
 
     def loss(name, change):
         moved = weights | {name: weights[name] + change}
-        return -gru.log_likelihoods(moved, lanes[counted], np.array([3, 3, 4])).sum()
+        return -gru.log_likelihoods(moved, CLASSES, lanes[counted], np.array([3, 3, 4])).sum()
 
     for name, values in weights.items():
         step = np.random.default_rng(6).normal(0, 1e-6, values.shape)

@@ -1,46 +1,62 @@
 """The arithmetic of one task of the recurrent language model: a GRU with a class-factored softmax.
 
 Tokens are *units* numbered from 0; unit 0 ends a document and also opens the next. Units are
-grouped into classes of equal size, and P(unit) = P(class | state) * P(unit | class, state), which
-needs two short softmaxes instead of a long one. Activations have a column for each sequence.
+grouped into classes, and P(unit) = P(class | state) * P(unit | class, state), which needs two short
+softmaxes instead of a long one. Class ``c`` runs from unit ``classes[c]`` up to ``classes[c + 1]``.
+
+Activations have a row per sequence, and a plane each for update gate, reset gate and candidate.
 """
 
 from itertools import pairwise
 
 import numpy as np
 
-from tickwright.llm.arrays import offsets_of, ranges, run_offsets
+from tickwright.llm.arrays import offsets_of, owners_of, ranges, run_offsets
 
 END = 0
 
 Weights = dict[str, np.ndarray]
 
-_SCORED_AT_ONCE = 4096
+_SCORED_AT_ONCE = 16_384
+_SAFE_LOGIT = 70
 _BETAS = (0.9, 0.99)
 
 
-def initial_weights(prior: np.ndarray, n_hidden: int, seed: int) -> Weights:
-    """A network that predicts ``prior``, positive masses with a row per class, in any context."""
-    random = np.random.default_rng(seed)
+def frequency_classes(prior: np.ndarray, n_classes: int) -> np.ndarray:
+    """The offsets of up to ``n_classes`` classes, small ones for common units and large for rare.
+
+    Equal sums of the masses' square roots make the average token's class the smallest. See Zweig
+    and Makarychev, "Speed Regularization and Optimality in Word Classing", ICASSP 2013.
+    """
+    roots = np.sqrt(prior)
+    return run_offsets((np.cumsum(roots) - roots) * n_classes // roots.sum())
+
+
+def initial_weights(prior: np.ndarray, classes: np.ndarray, n_hidden: int, seed: int) -> Weights:
+    """A network that predicts ``prior``, the units' positive masses, in any context."""
+    random, class_masses = np.random.default_rng(seed), np.add.reduceat(prior, classes[:-1])
     weights = {
-        "embedding": random.normal(0, 1, (prior.size, n_hidden)),
-        "input": random.normal(0, n_hidden**-0.5, (3 * n_hidden, n_hidden)),
-        "recurrent": random.normal(0, 0.5 * n_hidden**-0.5, (3 * n_hidden, n_hidden)),
-        "gate_bias": np.zeros((3 * n_hidden, 1)),
-        "classes": np.zeros((len(prior), n_hidden + 1)),
-        "members": np.zeros((*prior.shape, n_hidden + 1)),
+        "embedding": random.normal(0, 1, (len(prior), n_hidden)),
+        "input": random.normal(0, n_hidden**-0.5, (3, n_hidden, n_hidden)),
+        "recurrent": random.normal(0, 0.5 * n_hidden**-0.5, (3, n_hidden, n_hidden)),
+        "gate_bias": np.zeros((3, 1, n_hidden)),
+        "classes": np.zeros((len(class_masses), n_hidden + 1)),
+        "members": np.zeros((len(prior), n_hidden + 1)),
     }
     # The update gates start with memories from about one token to about thirty.
-    weights["gate_bias"][:n_hidden, 0] = np.linspace(-2, 3.5, n_hidden)
-    weights["classes"][:, -1] = np.log(prior.sum(axis=1) / prior.sum())
-    weights["members"][:, :, -1] = np.log(prior / prior.sum(axis=1, keepdims=True))
+    weights["gate_bias"][0, 0] = np.linspace(-2, 3.5, n_hidden)
+    weights["classes"][:, -1] = np.log(class_masses / prior.sum())
+    weights["members"][:, -1] = np.log(prior / np.repeat(class_masses, np.diff(classes)))
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
 class Trainer:
     """Improves a copy of the weights by Adam and truncated backpropagation through time."""
 
-    def __init__(self, weights: Weights, learning_rate: float, window: int, n_lanes: int):
+    def __init__(
+        self, weights: Weights, classes: np.ndarray, learning_rate: float, window: int, n_lanes: int
+    ):
+        self._classes = classes
         self.weights = {name: values.copy() for name, values in weights.items()}
         self._learning_rate, self._window, self._n_lanes = learning_rate, window, n_lanes
         self._moments = {n: np.zeros((2, *w.shape), w.dtype) for n, w in weights.items()}
@@ -57,11 +73,11 @@ class Trainer:
             np.pad(values, padding).reshape(n_lanes, -1).T.copy()
             for values in (np.roll(units, 1), units, np.ones(len(units), bool))
         )
-        state = np.zeros((self.weights["embedding"].shape[1], n_lanes), np.float32)
+        state = np.zeros((n_lanes, self.weights["embedding"].shape[1]), np.float32)
         for first in range(0, len(inputs), self._window):
             window = slice(first, first + self._window)
             slopes, state = gradients(
-                self.weights, inputs[window], targets[window], counted[window], state
+                self.weights, self._classes, inputs[window], targets[window], counted[window], state
             )
             self._descend(slopes)
 
@@ -79,6 +95,7 @@ class Trainer:
 
 def gradients(
     weights: Weights,
+    classes: np.ndarray,
     inputs: np.ndarray,
     targets: np.ndarray,
     counted: np.ndarray,
@@ -88,125 +105,143 @@ def gradients(
 
     The three arrays have a row per step and a column per lane.
     """
-    (n_steps, n_lanes), n_hidden = inputs.shape, len(state)
-    embedded = weights["embedding"].take(inputs, axis=0)
-    drives = weights["input"] @ embedded.transpose(0, 2, 1) + weights["gate_bias"]
-    continues = (inputs != END).astype(state.dtype)
-    states, steps = np.empty((n_steps, n_lanes, n_hidden), state.dtype), []
-    for step in range(n_steps):
-        before = state * continues[step]
-        state, inner = _cell(weights["recurrent"], drives[step], before)
-        states[step] = state.T
-        steps.append((before, *inner))
-
-    output = _Output(weights, states.reshape(-1, n_hidden), targets.ravel())
+    n_hidden, opens = state.shape[1], inputs == END
+    drives, steps = _drives(weights), []
+    befores, states = np.empty((2, *inputs.shape, n_hidden), state.dtype)
+    for step, before in enumerate(befores):
+        before[:] = state
+        before[opens[step]] = 0
+        state, inner = _cell(weights["recurrent"], drives.take(inputs[step], axis=1), before)
+        states[step] = state
+        steps.append(inner)
+
+    output = _Output(weights, classes, states.reshape(-1, n_hidden), targets.ravel())
     slopes, from_output = output.gradients(counted.ravel())
-    from_output = from_output.reshape(states.shape).transpose(0, 2, 1).copy()
-    slopes["recurrent"] = np.zeros_like(weights["recurrent"])
-    d_drives, d_state = np.empty_like(drives), np.zeros_like(state)
-    for step in reversed(range(n_steps)):
-        before, update, reset, recalled, candidate = steps[step]
+    from_output, backwards = from_output.reshape(states.shape), weights["recurrent"].mT.copy()
+    slopes["recurrent"] = np.zeros_like(backwards)
+    d_drives, d_state = np.empty((3, *states.shape), state.dtype), np.zeros_like(state)
+    for step in reversed(range(len(steps))):
+        before, (update, reset, recalled, candidate) = befores[step], steps[step]
         d_state += from_output[step]
-        d_update, d_reset, d_candidate = d_drives[step].reshape(3, n_hidden, n_lanes)
-        replaced = d_state * (1 - update)
-        d_update[:] = replaced * update * (before - candidate)
-        d_candidate[:] = replaced * (1 - candidate * candidate)
-        d_recalled = d_candidate * reset
-        d_reset[:] = d_recalled * recalled * (1 - reset)
-        d_recurrent = np.concatenate([d_update, d_reset, d_recalled])
-        slopes["recurrent"] += d_recurrent @ before.T
-        d_state = (d_state * update + weights["recurrent"].T @ d_recurrent) * continues[step]
-
-    slopes["input"] = (d_drives @ embedded).sum(axis=0)
-    slopes["gate_bias"] = d_drives.sum(axis=0).sum(axis=1, keepdims=True)
-    d_embedded = d_drives.transpose(0, 2, 1) @ weights["input"]
-    cells = inputs.reshape(-1, 1).astype(np.intp) * n_hidden + np.arange(n_hidden)
+        d_update, d_reset, d_recalled = d_fed_back = np.empty((3, *state.shape), state.dtype)
+        retained = d_state * update
+        replaced = d_state - retained
+        np.multiply(replaced * update, before - candidate, out=d_update)
+        d_candidate = np.multiply(replaced, 1 - candidate * candidate, out=d_drives[2, step])
+        np.multiply(d_candidate, reset, out=d_recalled)
+        np.multiply(d_recalled * recalled, 1 - reset, out=d_reset)
+        d_drives[:2, step] = d_fed_back[:2]
+        slopes["recurrent"] += before.T @ d_fed_back
+        d_state = sum(d_fed_back @ backwards, retained)
+        d_state[opens[step]] = 0
+
+    d_drives = d_drives.reshape(3, -1, n_hidden)
+    slopes["input"] = weights["embedding"].take(inputs.ravel(), axis=0).T @ d_drives
+    slopes["gate_bias"] = np.ones((1, inputs.size), state.dtype) @ d_drives
+    d_embedded = (d_drives @ weights["input"].mT.copy()).sum(axis=0)
+    cells = np.arange(weights["embedding"].size).reshape(-1, n_hidden).take(inputs, axis=0)
     summed = np.bincount(cells.ravel(), d_embedded.ravel(), weights["embedding"].size)
     slopes["embedding"] = summed.reshape(-1, n_hidden).astype(state.dtype)
     return slopes, state
 
 
-def log_likelihoods(weights: Weights, units: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def log_likelihoods(
+    weights: Weights, classes: np.ndarray, units: np.ndarray, lengths: np.ndarray
+) -> np.ndarray:
     """The natural log-probability of each document, given end to end with their ``lengths``.
 
     All documents advance together, longest first, and each keeps its state until its own end.
     """
     longest_first = np.argsort(-lengths, kind="stable")
-    starts = offsets_of(lengths)[longest_first]
+    starts, drives = offsets_of(lengths)[longest_first], _drives(weights)
     n_running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    state = np.zeros((weights["embedding"].shape[1], len(lengths)), weights["embedding"].dtype)
-    totals = np.zeros(len(lengths))
+    state, totals = np.zeros((len(lengths), drives.shape[2]), drives.dtype), np.zeros(len(lengths))
     for first, stop in pairwise(run_offsets(offsets_of(n_running)[:-1] // _SCORED_AT_ONCE)):
         widths = n_running[first:stop]
         lanes = ranges(np.zeros_like(widths), widths)
         places = starts[lanes] + np.repeat(np.arange(first, stop), widths)
-        embedded = weights["embedding"].take(units[places - 1], axis=0)
-        drives = weights["input"] @ embedded.T + weights["gate_bias"]
-        states = np.empty_like(embedded)
+        inputs, states = units[places - 1], []
         for begin, end in pairwise(offsets_of(widths).tolist()):
-            state, _ = _cell(weights["recurrent"], drives[:, begin:end], state[:, : end - begin])
-            states[begin:end] = state.T
-        scores = _Output(weights, states, units[places]).log_probabilities()
-        totals[longest_first[: widths[0]]] += np.bincount(lanes, scores)
+            drive = drives.take(inputs[begin:end], axis=1)
+            state, _ = _cell(weights["recurrent"], drive, state[: end - begin])
+            states.append(state)
+        output = _Output(weights, classes, np.concatenate(states), units[places])
+        totals[longest_first[: widths[0]]] += np.bincount(lanes, output.log_probabilities())
     return totals
 
 
+def _drives(weights: Weights) -> np.ndarray:
+    """What each unit feeds into the cell, which is then looked up instead of computed per token."""
+    return weights["embedding"] @ weights["input"] + weights["gate_bias"]
+
+
 def _cell(
     recurrent: np.ndarray, drive: np.ndarray, state: np.ndarray
 ) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
-    """The next state, and the inner values that backpropagation needs."""
-    n_hidden, fed_back = len(state), recurrent @ state
-    gates = 0.5 * np.tanh(0.5 * (drive[:-n_hidden] + fed_back[:-n_hidden])) + 0.5
-    update, reset, recalled = gates[:n_hidden], gates[n_hidden:], fed_back[-n_hidden:]
-    candidate = np.tanh(drive[-n_hidden:] + reset * recalled)
-    return candidate + update * (state - candidate), (update, reset, recalled, candidate)
+    """The next state, and the inner values that backpropagation needs. ``drive`` is used up."""
+    fed_back, gates, (update, reset, candidate) = state @ recurrent, drive[:2], drive
+    gates += fed_back[:2]
+    gates *= 0.5
+    np.tanh(gates, out=gates)
+    gates += 1
+    gates *= 0.5
+    candidate += reset * fed_back[2]
+    np.tanh(candidate, out=candidate)
+    return candidate + update * (state - candidate), (update, reset, fed_back[2], candidate)
 
 
 class _Output:
     """Both softmaxes for some tokens, sorted by class so that a class takes one matrix product."""
 
-    def __init__(self, weights: Weights, states: np.ndarray, targets: np.ndarray):
-        self._weights, class_size = weights, weights["members"].shape[1]
-        self._order = np.argsort(targets, kind="stable")
-        classes, members = np.divmod(targets[self._order], class_size)
-        self._spans = [(classes[a], slice(a, b)) for a, b in pairwise(run_offsets(classes))]
+    def __init__(
+        self, weights: Weights, classes: np.ndarray, states: np.ndarray, targets: np.ndarray
+    ):
+        self._weights, self._order = weights, np.argsort(targets, kind="stable")
         self._states = np.ones((len(states), states.shape[1] + 1), states.dtype)
         self._states[:, :-1] = states.take(self._order, axis=0)
-        member_logits = np.empty((class_size, len(states)), states.dtype)
-        for number, span in self._spans:
-            np.matmul(weights["members"][number], self._states[span].T, out=member_logits[:, span])
-        self._levels = ((weights["classes"] @ self._states.T, classes), (member_logits, members))
-        for logits, _ in self._levels:
-            logits -= logits.max(axis=0)
+        targets = targets[self._order].astype(np.intp)
+        spans = np.searchsorted(targets, classes)
+        # For each softmax: its matrix, its rows there, its tokens, and each token's right row.
+        self._softmaxes = [("classes", slice(None), slice(None), owners_of(spans))] + [
+            ("members", slice(*units), slice(first, stop), targets[first:stop] - units[0])
+            for units, (first, stop) in zip(pairwise(classes.tolist()), pairwise(spans.tolist()))
+            if first < stop
+        ]
+        # States lie between -1 and 1, so the weights bound every logit.
+        reach = max(np.abs(weights[name]).sum(axis=1).max() for name in ("classes", "members"))
+        self._may_overflow = reach > _SAFE_LOGIT
 
     def log_probabilities(self) -> np.ndarray:
         """The log-probability of each target."""
-        columns = np.arange(len(self._order))
-        return self._unsorted(
-            sum(
-                logits[right, columns] - np.log(np.exp(logits).sum(axis=0))
-                for logits, right in self._levels
-            )
-        )
+        totals, columns = np.zeros(len(self._order)), np.arange(len(self._order))
+        for name, rows, tokens, right in self._softmaxes:
+            logits = self._logits(self._weights[name][rows], tokens)
+            chosen = logits.take(right * len(right) + columns[: len(right)])
+            totals[tokens] += chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
+        return self._unsorted(totals)
 
     def gradients(self, counted: np.ndarray) -> tuple[Weights, np.ndarray]:
         """The slopes of the output weights, and those of the states."""
-        counted, columns, errors = counted[self._order], np.arange(len(self._order)), []
-        for logits, right in self._levels:
-            error = np.exp(logits)
-            error *= counted / error.sum(axis=0)
-            error[right, columns] -= counted
-            errors.append(error)
-        class_error, member_error = errors
-        d_states = class_error.T @ self._weights["classes"]
-        d_members = np.zeros_like(self._weights["members"])
-        for number, span in self._spans:
-            d_members[number] = member_error[:, span] @ self._states[span]
-            d_states[span] += member_error[:, span].T @ self._weights["members"][number]
-        slopes = {"classes": class_error @ self._states, "members": d_members}
-        return slopes, self._unsorted(d_states[:, :-1])
+        self._states[~counted[self._order]] = 0
+        slopes = {name: np.zeros_like(self._weights[name]) for name in ("classes", "members")}
+        d_states, columns = np.zeros_like(self._states[:, :-1]), np.arange(len(self._order))
+        for name, rows, tokens, right in self._softmaxes:
+            matrix = self._weights[name][rows]
+            error = self._logits(matrix, tokens)
+            np.exp(error, out=error)
+            error *= 1 / error.sum(axis=0)
+            error.ravel()[right * len(right) + columns[: len(right)]] -= 1
+            slopes[name][rows] = error @ self._states[tokens]
+            d_states[tokens] += error.T @ matrix[:, :-1]
+        d_states = self._unsorted(d_states)
+        d_states[~counted] = 0
+        return slopes, d_states
+
+    def _logits(self, matrix: np.ndarray, tokens: slice) -> np.ndarray:
+        logits = matrix @ self._states[tokens].T
+        return logits - logits.max(axis=0) if self._may_overflow else logits
 
     def _unsorted(self, rows: np.ndarray) -> np.ndarray:
-        restored = np.empty(rows.shape, rows.dtype)
-        restored[self._order] = rows
-        return restored
+        places = np.empty_like(self._order)
+        places[self._order] = np.arange(len(places))
+        return rows.take(places, axis=0)

@@ -10,7 +10,7 @@ documents in a join.
 """
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, groupby
@@ -39,6 +39,7 @@ _SCORED = (
 )
 _SCORED_TOKENS = 4 << 20
 _SCORED_ROWS = 50_000
+_MAX_HASHED_WORDS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -59,17 +60,21 @@ class ModelSettings:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The network's weights, the tasks' lexicon, and the stored table of all word counts."""
+    """The network, the tasks' lexicon, and the stored table of all word counts."""
 
     weights: gru.Weights
+    classes: np.ndarray
     lexicon: Lexicon
     counts: DataFrame
 
     def save(self, folder: str) -> None:
         """Write the model for scoring other corpora; a folder that already holds one is refused."""
         self.counts.write.parquet(f"{folder}/counts")
-        weights = {name: values.tolist() for name, values in self.weights.items()}
-        network = {"n_listed_words": len(self.lexicon.words) - 1, "weights": weights}
+        network = {
+            "n_listed_words": len(self.lexicon.words) - 1,
+            "classes": self.classes.tolist(),
+            "weights": {name: values.tolist() for name, values in self.weights.items()},
+        }
         write_text(self.counts.sparkSession, f"{folder}/network.json", json.dumps(network))
 
     @classmethod
@@ -79,7 +84,7 @@ class LanguageModel:
         network = json.loads(read_text(spark, f"{folder}/network.json"))
         weights = {name: np.array(rows, np.float32) for name, rows in network["weights"].items()}
         lexicon = build_lexicon(counts, len(weights["embedding"]), network["n_listed_words"])
-        return cls(weights, lexicon, counts)
+        return cls(weights, np.array(network["classes"]), lexicon, counts)
 
 
 def train_language_model(
@@ -91,16 +96,19 @@ def train_language_model(
     is an empty one. Without rows the model stays as it starts, which is the add-one unigram model.
     The model follows from the rows and the settings, not from their order or partitioning.
     """
-    texts, shape = texts_of(docs), (settings.n_classes, settings.class_size)
+    texts, n_units = texts_of(docs), settings.n_classes * settings.class_size
     with text_job(docs.sparkSession, "language-model"):
         counts = materialize(count_words(texts), "word-counts")
-        lexicon = build_lexicon(counts, shape[0] * shape[1], settings.n_listed_words)
-        weights = gru.initial_weights(lexicon.mass.reshape(shape), settings.n_hidden, settings.seed)
+        lexicon = build_lexicon(counts, n_units, settings.n_listed_words)
+        classes = gru.frequency_classes(lexicon.mass, settings.n_classes)
+        weights = gru.initial_weights(lexicon.mass, classes, settings.n_hidden, settings.seed)
         for number in range(settings.n_shares):
-            train = partial(_train, weights, lexicon.unit_type, settings, number)
+            rate = settings.learning_rate / (number + 1)
+            start = partial(gru.Trainer, weights, classes, rate, settings.window, settings.n_lanes)
+            train = partial(_train, start, lexicon.unit_type)
             replicas = _share(texts, lexicon, settings, number).mapInArrow(train, _TRAINED)
             weights = _averaged(replicas, weights)
-    return LanguageModel(weights, lexicon, counts)
+    return LanguageModel(weights, classes, lexicon, counts)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -112,12 +120,15 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     null ids too. Other columns are ignored, and an empty table gives no rows.
     """
     lexicon = model.lexicon
-    scored = texts_of(docs).mapInArrow(partial(_score, model.weights, lexicon), _SCORED)
+    network = partial(gru.log_likelihoods, model.weights, model.classes)
+    scored = texts_of(docs).mapInArrow(partial(_score, network, lexicon), _SCORED)
     with text_job(docs.sparkSession, "scoring"):
         scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
+    # Rare words are many, and need no sorting as long as a task can hash its part of the counts.
+    can_hash = lexicon.n_distinct <= _MAX_HASHED_WORDS * shuffle_tasks(docs.sparkSession)
     rare = (
         scored.select("row", F.explode("unlisted").alias("word"))
-        .join(model.counts, "word")
+        .join(model.counts.hint("shuffle_hash" if can_hash else "merge"), "word")
         .groupBy("row")
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
     )
@@ -152,17 +163,15 @@ def _share(texts: DataFrame, lexicon: Lexicon, settings: ModelSettings, number:
 def _encode(lexicon: Lexicon, batches: Batches) -> Batches:
     for chunk in text_chunks(batches):
         words = split_words(chunk["text"])
-        units = pack(lexicon.units(words), offsets_of(words.counts + 1))
-        yield chunk.drop_columns("text").append_column("units", units)
+        units = lexicon.units(words, words.places_in(lexicon.words[: lexicon.n_own]))
+        packed = pack(units, offsets_of(words.counts + 1))
+        yield chunk.drop_columns("text").append_column("units", packed)
 
 
-def _train(
-    weights: gru.Weights, unit_type: np.dtype, settings: ModelSettings, share: int, batches: Batches
-) -> Batches:
-    rate = settings.learning_rate / (share + 1)
+def _train(start: Callable[[], gru.Trainer], unit_type: np.dtype, batches: Batches) -> Batches:
     rows = chain.from_iterable(batch.to_pylist() for batch in batches)
     for _, documents in groupby(rows, itemgetter("replica")):
-        trainer, n_tokens = gru.Trainer(weights, rate, settings.window, settings.n_lanes), 0
+        trainer, n_tokens = start(), 0
         for stretch in _stretches(document["units"] for document in documents):
             units = np.frombuffer(stretch, unit_type)
             trainer.learn(units)
@@ -197,17 +206,18 @@ def _averaged(replicas: DataFrame, former: gru.Weights) -> gru.Weights:
     return {name: part.reshape(former[name].shape) for name, part in zip(former, parts)}
 
 
-def _score(weights: gru.Weights, lexicon: Lexicon, batches: Batches) -> Batches:
+def _score(network: Callable[..., np.ndarray], lexicon: Lexicon, batches: Batches) -> Batches:
     for rows, units in _gathered(_look_up(lexicon, chunk) for chunk in text_chunks(batches)):
-        network = gru.log_likelihoods(weights, units, rows["n_tokens"].to_numpy()) / log(10)
-        shares = pa.array(network - rows["log_masses"].to_numpy())
+        log_units = network(units, rows["n_tokens"].to_numpy()) / log(10)
+        shares = pa.array(log_units - rows["log_masses"].to_numpy())
         yield rows.drop_columns("log_masses").append_column("log_shares", shares)
 
 
 def _look_up(lexicon: Lexicon, chunk: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
     """What the lexicon says about each document, and the documents' units."""
     words = split_words(chunk["text"])
-    units, places = lexicon.units(words), words.places_in(lexicon.words)
+    places = words.places_in(lexicon.words)
+    units = lexicon.units(words, places)
     log_counts = np.where(places >= 0, np.log10(lexicon.counts[places] + 1), 0)[words.ids]
     unlisted = (places < 0)[words.ids]
     unlisted_offsets, n_ends = offsets_of(unlisted)[words.offsets], lexicon.counts[0]

@@ -22,7 +22,7 @@ END_WORD = ""
 
 _ENDING = 2
 _LONGEST_LISTED = 64
-_COUNT_BYTES = 8 << 20
+_COUNT_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -45,20 +45,24 @@ class Lexicon:
         """The narrowest integer that can name every unit."""
         return np.min_scalar_type(len(self.mass))
 
-    def units(self, words: Words) -> np.ndarray:
-        """The texts' units end to end, each text closed by the end."""
+    def units(self, words: Words, places: np.ndarray) -> np.ndarray:
+        """The texts' units end to end, each text closed by the end.
+
+        ``places`` says where each word of the vocabulary is listed, if it has a unit of its own.
+        """
         endings = pc.utf8_slice_codeunits(words.vocabulary, -_ENDING).dictionary_encode()
         digests = np.array([zlib.crc32(e.encode()) for e in endings.dictionary.to_pylist()], int)
         shared = self.n_own + digests[endings.indices.to_numpy()] % (len(self.mass) - self.n_own)
-        own = words.places_in(self.words[: self.n_own])
-        units = np.where(own >= 0, own, shared).astype(self.unit_type)
+        is_own = (places >= 0) & (places < self.n_own)
+        units = np.where(is_own, places, shared).astype(self.unit_type)
         return np.insert(units[words.ids], words.offsets[1:], END)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
     """The ``count`` of every ``word`` in ``text``, with A-Z lower-cased, and of the end."""
     partial_counts = texts.select("text").mapInArrow(_count, "word string, count bigint")
-    return partial_counts.groupBy("word").agg(F.sum("count").alias("count"))
+    # The counts come pre-aggregated, and most of their words are too rare to gain from more of it.
+    return partial_counts.repartition("word").groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def build_lexicon(counts: DataFrame, n_units: int, n_listed: int) -> Lexicon:
@@ -84,7 +88,18 @@ def build_lexicon(counts: DataFrame, n_units: int, n_listed: int) -> Lexicon:
 
 
 def _count(batches: Batches) -> Batches:
-    for chunk in text_chunks(batches, _COUNT_BYTES):
+    parts = []
+    for chunk in text_chunks(batches):
         words = split_words(chunk["text"])
-        yield pa.record_batch({"word": words.vocabulary, "count": np.bincount(words.ids)})
-        yield pa.record_batch({"word": [END_WORD], "count": [len(chunk)]})
+        parts.append(pa.record_batch({"word": words.vocabulary, "count": np.bincount(words.ids)}))
+        parts.append(pa.record_batch({"word": [END_WORD], "count": [len(chunk)]}))
+        if sum(part.nbytes for part in parts) >= _COUNT_BYTES:
+            yield from _summed(parts)
+            parts = []
+    if parts:
+        yield from _summed(parts)
+
+
+def _summed(parts: list[pa.RecordBatch]) -> Batches:
+    by_word = pa.Table.from_batches(parts).group_by("word", use_threads=False)
+    return by_word.aggregate([("count", "sum")]).rename_columns(["word", "count"]).to_batches()
