@@ -69,7 +69,7 @@ def test_backpropagation_matches_finite_differences(weights):
     lanes = np.array([[3, 7, 0, 11, 2, 0], [5, 5, 9, 0, 0, 0]])
     counted = np.array([[True] * 6, [True] * 4 + [False] * 2])
     inputs = np.roll(lanes, 1, axis=1)
-    slopes, _ = gru.gradients(weights, CLASSES, inputs.T, lanes.T, counted.T, np.zeros((2, 5)))
+    slopes, _ = gru.gradients(weights, CLASSES, inputs.T, lanes.T, counted.T, np.zeros((5, 2)))
 
     def loss(name, change):
         moved = weights | {name: weights[name] + change}

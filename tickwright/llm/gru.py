@@ -4,7 +4,7 @@ Tokens are *units* numbered from 0; unit 0 ends a document and also opens the ne
 grouped into classes, and P(unit) = P(class | state) * P(unit | class, state), which needs two short
 softmaxes instead of a long one. Class ``c`` runs from unit ``classes[c]`` up to ``classes[c + 1]``.
 
-Activations have a row per sequence, and a plane each for update gate, reset gate and candidate.
+Activations have a column per sequence, and a plane each for update, reset and candidate.
 """
 
 from itertools import pairwise
@@ -73,7 +73,7 @@ class Trainer:
             np.pad(values, padding).reshape(n_lanes, -1).T.copy()
             for values in (np.roll(units, 1), units, np.ones(len(units), bool))
         )
-        state = np.zeros((n_lanes, self.weights["embedding"].shape[1]), np.float32)
+        state = np.zeros((self.weights["embedding"].shape[1], n_lanes), np.float32)
         for first in range(0, len(inputs), self._window):
             window = slice(first, first + self._window)
             slopes, state = gradients(
@@ -105,40 +105,40 @@ def gradients(
 
     The three arrays have a row per step and a column per lane.
     """
-    n_hidden, opens = state.shape[1], inputs == END
-    drives, steps = _drives(weights), []
-    befores, states = np.empty((2, *inputs.shape, n_hidden), state.dtype)
-    for step, before in enumerate(befores):
-        before[:] = state
-        before[opens[step]] = 0
-        state, inner = _cell(weights["recurrent"], drives.take(inputs[step], axis=1), before)
-        states[step] = state
-        steps.append(inner)
+    n_hidden, continues = len(state), (inputs != END).astype(state.dtype)
+    embedding, feeding, recurrent = _cell_weights(weights)
+    embedded, steps = embedding.take(inputs, axis=0), []
+    states = np.empty((*inputs.shape, n_hidden), state.dtype)
+    for step in range(len(inputs)):
+        before = state * continues[step]
+        state, inner = _cell(recurrent, feeding @ embedded[step].T, before)
+        states[step] = state.T
+        steps.append((before, *inner))
 
     output = _Output(weights, classes, states.reshape(-1, n_hidden), targets.ravel())
     slopes, from_output = output.gradients(counted.ravel())
-    from_output, backwards = from_output.reshape(states.shape), weights["recurrent"].mT.copy()
-    slopes["recurrent"] = np.zeros_like(backwards)
-    d_drives, d_state = np.empty((3, *states.shape), state.dtype), np.zeros_like(state)
-    for step in reversed(range(len(steps))):
-        before, (update, reset, recalled, candidate) = befores[step], steps[step]
-        d_state += from_output[step]
-        d_update, d_reset, d_recalled = d_fed_back = np.empty((3, *state.shape), state.dtype)
+    from_output, d_state = from_output.reshape(states.shape), np.zeros_like(state)
+    d_feeding, d_recurrent, d_embedded = map(np.zeros_like, (feeding, recurrent, states))
+    d_cell = np.empty((3 * n_hidden, state.shape[1]), state.dtype)
+    d_update, d_reset, d_last = d_cell.reshape(3, *state.shape)
+    for step, (before, update, reset, recalled, candidate) in reversed(list(enumerate(steps))):
+        d_state += from_output[step].T
         retained = d_state * update
-        replaced = d_state - retained
-        np.multiply(replaced * update, before - candidate, out=d_update)
-        d_candidate = np.multiply(replaced, 1 - candidate * candidate, out=d_drives[2, step])
-        np.multiply(d_candidate, reset, out=d_recalled)
-        np.multiply(d_recalled * recalled, 1 - reset, out=d_reset)
-        d_drives[:2, step] = d_fed_back[:2]
-        slopes["recurrent"] += before.T @ d_fed_back
-        d_state = sum(d_fed_back @ backwards, retained)
-        d_state[opens[step]] = 0
-
-    d_drives = d_drives.reshape(3, -1, n_hidden)
-    slopes["input"] = weights["embedding"].take(inputs.ravel(), axis=0).T @ d_drives
-    slopes["gate_bias"] = np.ones((1, inputs.size), state.dtype) @ d_drives
-    d_embedded = (d_drives @ weights["input"].mT.copy()).sum(axis=0)
+        d_state -= retained
+        np.multiply(d_state * update, before - candidate, out=d_update)
+        d_candidate = d_state * (1 - candidate * candidate)
+        np.multiply(d_candidate, reset, out=d_last)
+        np.multiply(d_last * recalled, 1 - reset, out=d_reset)
+        d_recurrent += d_cell @ before.T
+        d_state = (retained + recurrent.T @ d_cell) * continues[step]
+        # The input reaches the candidate without passing the reset gate.
+        d_last[:] = d_candidate
+        d_feeding += d_cell @ embedded[step]
+        d_embedded[step] = d_cell.T @ feeding[:, :-1]
+
+    d_feeding = d_feeding.reshape(3, n_hidden, -1).mT
+    slopes["input"], slopes["gate_bias"] = d_feeding[:, :-1], d_feeding[:, -1:]
+    slopes["recurrent"] = d_recurrent.reshape(3, n_hidden, -1).mT
     cells = np.arange(weights["embedding"].size).reshape(-1, n_hidden).take(inputs, axis=0)
     summed = np.bincount(cells.ravel(), d_embedded.ravel(), weights["embedding"].size)
     slopes["embedding"] = summed.reshape(-1, n_hidden).astype(state.dtype)
@@ -153,33 +153,40 @@ def log_likelihoods(
     All documents advance together, longest first, and each keeps its state until its own end.
     """
     longest_first = np.argsort(-lengths, kind="stable")
-    starts, drives = offsets_of(lengths)[longest_first], _drives(weights)
+    starts, totals = offsets_of(lengths)[longest_first], np.zeros(len(lengths))
     n_running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    state, totals = np.zeros((len(lengths), drives.shape[2]), drives.dtype), np.zeros(len(lengths))
+    embedding, feeding, recurrent = _cell_weights(weights)
+    state = np.zeros((recurrent.shape[1], len(lengths)), recurrent.dtype)
     for first, stop in pairwise(run_offsets(offsets_of(n_running)[:-1] // _SCORED_AT_ONCE)):
         widths = n_running[first:stop]
         lanes = ranges(np.zeros_like(widths), widths)
         places = starts[lanes] + np.repeat(np.arange(first, stop), widths)
-        inputs, states = units[places - 1], []
+        embedded = embedding.take(units[places - 1], axis=0)
+        states = np.empty((len(places), len(state)), state.dtype)
         for begin, end in pairwise(offsets_of(widths).tolist()):
-            drive = drives.take(inputs[begin:end], axis=1)
-            state, _ = _cell(weights["recurrent"], drive, state[: end - begin])
-            states.append(state)
-        output = _Output(weights, classes, np.concatenate(states), units[places])
+            state, _ = _cell(recurrent, feeding @ embedded[begin:end].T, state[:, : end - begin])
+            states[begin:end] = state.T
+        output = _Output(weights, classes, states, units[places])
         totals[longest_first[: widths[0]]] += np.bincount(lanes, output.log_probabilities())
     return totals
 
 
-def _drives(weights: Weights) -> np.ndarray:
-    """What each unit feeds into the cell, which is then looked up instead of computed per token."""
-    return weights["embedding"] @ weights["input"] + weights["gate_bias"]
+def _cell_weights(weights: Weights) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The embedding with a 1 for the bias, and both matrices with their three planes stacked."""
+    planes = np.concatenate([weights["input"], weights["gate_bias"]], axis=1), weights["recurrent"]
+    return _with_ones(weights["embedding"]), *(m.mT.reshape(-1, m.shape[1]) for m in planes)
+
+
+def _with_ones(rows: np.ndarray) -> np.ndarray:
+    return np.concatenate([rows, np.ones((len(rows), 1), rows.dtype)], axis=1)
 
 
 def _cell(
     recurrent: np.ndarray, drive: np.ndarray, state: np.ndarray
 ) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
     """The next state, and the inner values that backpropagation needs. ``drive`` is used up."""
-    fed_back, gates, (update, reset, candidate) = state @ recurrent, drive[:2], drive
+    drive, fed_back = drive.reshape(3, *state.shape), (recurrent @ state).reshape(3, *state.shape)
+    gates, update, reset, candidate = drive[:2], drive[0], drive[1], drive[2]
     gates += fed_back[:2]
     gates *= 0.5
     np.tanh(gates, out=gates)
@@ -197,8 +204,7 @@ class _Output:
         self, weights: Weights, classes: np.ndarray, states: np.ndarray, targets: np.ndarray
     ):
         self._weights, self._order = weights, np.argsort(targets, kind="stable")
-        self._states = np.ones((len(states), states.shape[1] + 1), states.dtype)
-        self._states[:, :-1] = states.take(self._order, axis=0)
+        self._states = _with_ones(states.take(self._order, axis=0))
         targets = targets[self._order].astype(np.intp)
         spans = np.searchsorted(targets, classes)
         # For each softmax: its matrix, its rows there, its tokens, and each token's right row.
