@@ -22,7 +22,7 @@ _ROWS_PER_FILE = 250_000
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the CSV table at ``path``. Null and NaN are both written as empty fields."""
-    _writer(rows).csv(path)
+    _writer(rows, path).csv(path)
 
 
 def write_csv_per_asset(rows: DataFrame, path: str) -> None:
@@ -32,7 +32,7 @@ def write_csv_per_asset(rows: DataFrame, path: str) -> None:
     partitioned by asset.
     """
     filed = rows.withColumn("asset", _folder_name(F.col("crypto_id")))
-    writer = _writer(filed.sortWithinPartitions("asset", "ts"))
+    writer = _writer(filed.sortWithinPartitions("asset", "ts"), path)
     writer.option("partitionOverwriteMode", "static").partitionBy("asset").csv(path)
 
 
@@ -57,10 +57,10 @@ def _reader(spark: SparkSession, path: str) -> DataFrameReader:
     return spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
 
 
-def _writer(rows: DataFrame) -> DataFrameWriter:
+def _writer(rows: DataFrame, path: str) -> DataFrameWriter:
     numbers = (name for name, kind in rows.dtypes if kind == "double")
     cleaned = rows.withColumns({name: F.nanvl(name, F.lit(None)) for name in numbers})
-    return cleaned.write.mode("overwrite").options(
+    return storage.table_writer(cleaned, path).options(
         **_DIALECT, timestampFormat=_TIMESTAMP_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE
     )
 

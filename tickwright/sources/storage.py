@@ -8,13 +8,14 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _WRITE_LANES = 16
 _MOVES_AT_ONCE = 16
+_TABLE_PART = re.compile(r"part-\d|\w+=")
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -40,9 +41,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/tickwright-{application}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def table_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that may replace a former version of the table at ``path``, and nothing else.
+
+    A mistyped destination that holds anything but Spark's part files and partitions is refused.
+    """
+    foreign = [name for name in names_in(rows.sparkSession, path) if not _TABLE_PART.match(name)]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of a table")
+    return rows.write.mode("overwrite")
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows``, and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    table_writer(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
