@@ -4,21 +4,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.llm import quality_rules, url_filter
-from tickwright.llm.corpus import read_corpus_table
+from tickwright.llm.corpus import read_corpus_table, text_job
 from tickwright.llm.decontamination import find_contamination
+from tickwright.llm.fill_in_middle import InfillSettings, fill_in_middle, restored_pieces
+from tickwright.llm.id_lists import id_list_digests
 from tickwright.llm.jaccard_join import near_duplicate_groups
 from tickwright.llm.language_model import score_documents, train_language_model
+from tickwright.llm.minhash_dedup import MinHashSettings, find_near_duplicates
 from tickwright.llm.mixing import Mix, cycling_weights, mix_sources
+from tickwright.llm.piece_table import streamed_sha256
+from tickwright.llm.prefix_trie import PrefixTrie
 from tickwright.llm.quality_classifier import classify_quality
 from tickwright.llm.secret_scan import GENERIC_RULES, Ledger, scan_secrets
 from tickwright.llm.token_files import read_token_files, write_token_files
 from tickwright.llm.tokenizing import Tokenization, read_tokenizer
-from tickwright.sources.storage import scratch_path
+from tickwright.sources.storage import materialize, scratch_path
 from tickwright.sources.tables import small_table
 
 SOURCE_WEIGHTS = (1, 2, 3)
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 1
+MINHASH = MinHashSettings(shingle_words=4, percent=80)
 URL_RULES = (
     {"host": "org", "path": "/", "verdict": url_filter.ALLOW},
     {"host": "example.org", "path": "/es/", "verdict": url_filter.BLOCK},
@@ -129,6 +135,39 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.filter_urls(read_corpus_table(spark, data_dir, "pages"), rules).drop("url")
 
 
+def infill_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fill-in-the-middle form, and digests of its output and of that read back."""
+    settings, output = InfillSettings(), F.col("output")
+    restored = restored_pieces(output, F.col("form"), settings)
+    report = fill_in_middle(_documents(spark, data_dir), settings).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        streamed_sha256(F.col("pieces"), *settings.buffers()).alias("output_sha256"),
+        streamed_sha256(restored, output).alias("restored_sha256"),
+    )
+    with text_job(spark, "infill"):
+        return materialize(report, "infill-report")
+
+
+def minhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under SuperMinHash: four-word shingles, a similarity of 0.8."""
+    return find_near_duplicates(_documents(spark, data_dir), MINHASH).groups
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """Each node's figures, with a digest of the ids of the conversations that end there."""
+    digests = id_list_digests(trie.conversations, "node_id", "conv_id")
+    ending = trie.nodes.where("n_ends > 0").join(digests, "node_id")
+    passed = trie.nodes.where("n_ends = 0").withColumn("sha256", F.sha2(F.lit(""), 256))
+    figures = ("n_convs", "n_children", "n_leaves", "saved_tokens")
+    return ending.unionByName(passed).select(
+        "conv_id", "depth", "parent_conv_id", *figures, F.col("sha256").alias("ends_sha256")
+    )
+
+
 def standard_mix(docs: DataFrame) -> Mix:
     """A mix in which the sources, in order of their names, take ``SOURCE_WEIGHTS`` in turn."""
     return mix_sources(docs, cycling_weights(docs, SOURCE_WEIGHTS))
