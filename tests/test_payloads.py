@@ -150,3 +150,32 @@ def test_a_fetch_gets_the_first_outcome_that_applies(spark):
     outcomes = parse_ohlcv(fetched).select("fetch_id", "outcome")
     assert column(outcomes, "outcome", "fetch_id") == list(expected.values())
     assert set(column(outcome_report(fetched), "last_message")) == {None}
+
+
+def test_numbers_longer_than_the_parser_takes_are_read(spark):
+    digits = "7" * 1200
+    quotes = f'{{"{digits}": {{"usd": 0.{digits}, "extra": [-{digits}], "last_updated_at": -9.9}}}}'
+    beyond = ["[" * 1100 + "]" * 1100, f"{digits}e-1199", f'{{"{"n" * 60_000}": 1}}']
+    bodies = [quotes, quotes[:-1], *(f'{{"a": {{"extra": {value}}}}}' for value in beyond)]
+    polls = [(poll_id, START, 200, body) for poll_id, body in enumerate(bodies)]
+    parsed = parse_polls(table(spark, schemas.QUOTE_POLLS, polls))
+    assert column(parsed["poll_id", "outcome"], "outcome", "poll_id") == (
+        ["ok", "malformed"] + ["beyond_parser_limits"] * 3
+    )
+    ticks = records(flatten_polls(parsed))
+    assert values(ticks, "crypto_id", "price_usd", "last_updated") == [(digits, 7 / 9, -9)]
+
+    hourly = f'{{"Data": {{"Data": [{{"time": 3600, "close": 1.5{"0" * 1200}, "x": {digits}}}]}}}}'
+    candles = flatten_ohlcv(responses(spark, schemas.OHLCV_RESPONSES, [(200, hourly)]))
+    assert column(candles, "close") == [1.5]
+    four_days = responses(spark, schemas.OHLC_RESPONSES, [(200, f"[[0, 1, 2, 3, 4, {digits}]]")])
+    assert column(flatten_ohlc(four_days), "close") == [4]
+    assert values(messages(spark, [f'{{"price_usd": 2, "x": {digits}}}']), "price_usd") == [(2,)]
+
+
+def test_a_quote_time_loses_its_fraction_and_must_fit_a_bigint(spark):
+    times = {"1.9": 1, f"{2**63 - 1}.5": 2**63 - 1, f"{2**63}": None, f"-{2**63}.9": -(2**63)}
+    times |= {"1e3": 1000, "1e19": None, "9.223372036854775808e18": None}
+    body = "{%s}" % ", ".join(f'"{time}": {{"last_updated_at": {time}}}' for time in times)
+    ticks = flatten_polls(parse_polls(table(spark, schemas.QUOTE_POLLS, [(1, START, 200, body)])))
+    assert dict(ticks["crypto_id", "last_updated"].collect()) == times

@@ -57,8 +57,9 @@ def test_a_trailing_range_reaches_the_scan(plan_of):
     "query",
     [ingest.ohlcv_payload_flatten, ingest.ohlc_array_flatten, ingest.quote_snapshot_flatten],
 )
-def test_a_body_is_parsed_once(plan_of, query):
-    assert plan_of(query).count("parseJson") == 1
+def test_a_body_is_parsed_once_and_again_only_if_that_fails(plan_of, query):
+    first, second = re.findall(r"(coalesce\()?static_invoke\(\w+\.parseJson", plan_of(query))
+    assert first and not second
 
 
 def test_only_the_baseline_of_active_assets_is_counted(plan_of):

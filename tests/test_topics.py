@@ -50,7 +50,7 @@ def test_a_batch_that_was_published_again_is_dropped(spark, tmp_path):
 
 def test_a_message_beyond_the_parser_is_told_apart_from_a_broken_one(spark, tmp_path):
     # Both messages are spoiled on purpose.
-    texts = ['{"price_usd": 1', '{"price_usd": 1, "extra": ' + "7" * 1200 + "}"]
+    texts = ['{"price_usd": 1', '{"price_usd": 1, "extra": ' + "[" * 1200 + "]" * 1200 + "}"]
     messages = table(spark, TICK_MESSAGES, [(n, START, "a", text) for n, text in enumerate(texts)])
     decoder = TickDecoder(str(tmp_path))
     decoder.process(decoder.prepare(messages), 0)

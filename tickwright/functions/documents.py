@@ -8,11 +8,18 @@ cast to a declared shape with variant leaves and every leaf is then checked on i
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Spark's parser refuses longer numbers and deeper nesting, and a variant holds about 16 MB.
+BEYOND_LIMITS = "beyond_parser_limits"
+
+# Spark's parser refuses longer numbers and names and deeper nesting, and may refuse larger texts.
 _MAX_DIGITS = 1000
-_MAX_DEPTH = 1000
+_MAX_NAME_LENGTH = 50_000
+_MAX_DEPTH = 999
 _MAX_BYTES = 16_000_000
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"?'
+# Beyond these digits a whole number overflows a double, and a fraction no longer changes one.
+_EXCESS_DIGITS = r"(?<![\deE+])(?<![eE]-)(\d{400})\d++(?![\d.]*+[eE])"
+
 
 def allow_repeated_names(spark: SparkSession) -> None:
     """Let the last of equally named members count, where Spark would reject the document."""
@@ -24,26 +31,42 @@ def parse_document(text: Column, shape: str) -> Column:
 
     Spark's parser stops at the end of the first value and ignores what follows. The text is
     therefore parsed inside an array that ends with the text's own hash: the hash is the second
-    element only if the text was one value and nothing more.
+    element only if the text was one value and nothing more. A text that fails gets a second try
+    without the digits that no double can hold, as the parser refuses very long numbers.
     """
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    shortened = F.regexp_replace(sealed, f"({_STRING})|{_EXCESS_DIGITS}", "$1$2")
 
     def unseal(parsed: Column) -> Column:
         intact = F.try_variant_get(parsed, "$[1]", "bigint") == seal
         return F.when(intact, F.try_variant_get(parsed, "$[0]", shape))
 
     # The one-element array binds the parsed text to a name, so that it is parsed only once.
-    return F.transform(F.array(F.try_parse_json(sealed)), unseal)[0]
+    return F.transform(F.array(F.coalesce(*map(F.try_parse_json, (sealed, shortened)))), unseal)[0]
 
 
 def strains_parser(text: Column) -> Column:
-    """Whether a text reaches one of the parser's limits, and so may fail though well-formed."""
-    return (
-        text.rlike(rf"(?<![\d.])[\d.]{{{_MAX_DIGITS}}}")
-        | (F.regexp_count(text, F.lit(r"[\[{]")) >= _MAX_DEPTH)
-        | (F.octet_length(text) >= _MAX_BYTES)
-    )
+    """Whether a text's brackets balance and it reaches one of the parser's limits.
+
+    Such a text fails even if it is well-formed.
+    """
+    bare = F.regexp_replace(text, _STRING, "")
+
+    def nested(levels: Column, bracket: Column) -> Column:
+        depth = levels[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.array(depth, F.greatest(depth, levels[1]))
+
+    def strains(levels: Column) -> Column:
+        return (levels[0] == 0) & (
+            (levels[1] > _MAX_DEPTH)
+            | bare.rlike(rf"(?<![\d.])(?=[\d.]++[eE])[\d.eE+-]{{{_MAX_DIGITS}}}")
+            | text.rlike(rf'"[^"]{{{_MAX_NAME_LENGTH},}}+"\s*:')
+            | (F.octet_length(text) >= _MAX_BYTES)
+        )
+
+    brackets = F.regexp_extract_all(bare, F.lit(r"[\[\]{}]"), 0)
+    return F.aggregate(brackets, F.lit([0, 0]), nested, strains)
 
 
 def number(leaf: Column) -> Column:
@@ -56,6 +79,13 @@ def integer(leaf: Column) -> Column:
     return F.when(F.schema_of_variant(leaf) == "BIGINT", leaf.try_cast("bigint"))
 
 
+def whole_part(leaf: Column) -> Column:
+    """A JSON number without its fraction, if that fits 64 bits; null for any other value."""
+    # Spark's cast lets the double 2^63 pass as the greatest bigint.
+    fits = (F.schema_of_variant(leaf) != "DOUBLE") | (number(leaf) < 2.0**63)
+    return F.when(number(leaf).isNotNull() & fits, leaf.try_cast("bigint"))
+
+
 def is_given(leaf: Column) -> Column:
     """Whether a member is present and not JSON null."""
     return leaf.isNotNull() & ~F.is_variant_null(leaf)
