@@ -48,6 +48,12 @@ def drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.ks_verdicts(compare(_last_hour(spark, data_dir)))
 
 
+def drift_ks_small_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same test per asset, whose few points call for the exact p-value."""
+    by = ["crypto_id"]
+    return verdicts.exact_ks_verdicts(compare(_last_hour(spark, data_dir), by), by)
+
+
 def drift_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact Wasserstein distance of each monitored feature."""
     return verdicts.wasserstein_verdicts(compare(_last_hour(spark, data_dir)))
