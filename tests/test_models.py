@@ -95,7 +95,7 @@ def test_a_forest_is_the_same_on_any_number_of_cores(spark, data, tmp_path):
     subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=300)
 
     here = fit(replace(data, rows=spark.read.parquet(paths[0])), Forest(trees=50, max_depth=3))
-    assert [forest.getNumTrees for forest in here.classifiers] == [50]
+    assert [forest.getNumTrees for forest in here.stages] == [50]
     assert_same_rows(score(data.rows, here), score(data.rows, DirectionModel.load(spark, paths[1])))
 
 

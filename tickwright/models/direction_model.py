@@ -1,28 +1,35 @@
-"""A fitted classifier together with the scaler and feature order that it was trained with."""
+"""A fitted classifier together with the scaler and feature order that it was trained with.
+
+It is saved as an MLlib ``PipelineModel`` of stock stages, so any Spark program can load it: from
+columns of unscaled features it makes the vector ``probability`` of DOWN, NEUTRAL and UP.
+"""
 
 import json
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.concurrency import side_by_side
 from tickwright.functions.direction import DIRECTION_NAMES
 from tickwright.functions.numeric import all_finite
-from tickwright.models.learners import LEARNERS, Classifier, Learner
+from tickwright.models.learners import FEATURES
 from tickwright.models.scaler import Scaler
 from tickwright.sources import storage
 
 
 @dataclass(frozen=True)
 class DirectionModel:
-    """Predicts DOWN, NEUTRAL or UP from a row's features."""
+    """Predicts DOWN, NEUTRAL or UP; its ``stages`` take the scaler's vector of a row's features."""
 
-    learner: Learner
+    model_type: str
+    parameters: dict[str, object]
     scaler: Scaler
-    classifiers: tuple[Classifier, ...]
+    stages: tuple[Transformer, ...]
+    is_calibrated: bool = False
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -33,35 +40,39 @@ class DirectionModel:
         """Whether a row has a finite value for every input."""
         return all_finite(self.features)
 
-    def with_probabilities(self, rows: DataFrame, output: str, wanted: Column) -> DataFrame:
-        """Add the array ``output`` with the probabilities of DOWN, NEUTRAL and UP.
+    def with_outputs(
+        self, rows: DataFrame, outputs: Mapping[str, str], wanted: Column
+    ) -> DataFrame:
+        """Add vectors that the stages make as arrays, under the names given by ``outputs``.
 
-        It is null except on the ``wanted`` rows. Spark moves the evaluation of the trees under that
-        condition, so several models can share one pass over a table.
+        They are null except on the ``wanted`` rows. Spark moves the evaluation of a classifier
+        under that condition, so several models can share one pass over a table.
         """
-        rows = rows.withColumn("_vector", self.scaler.vector())
-        names = [f"_probability_{index}" for index in range(len(self.classifiers))]
-        for name, classifier in zip(names, self.classifiers, strict=True):
-            scorer = classifier.copy().setFeaturesCol("_vector").setProbabilityCol(name)
-            rows = scorer.setRawPredictionCol("").setPredictionCol("").transform(rows)
-        probabilities = self.learner.class_probabilities([vector_to_array(F.col(n)) for n in names])
-        return rows.withColumn(output, F.when(wanted, probabilities)).drop("_vector", *names)
+        scaled = rows.withColumn(FEATURES, self.scaler.vector())
+        scored = PipelineModel(list(self.stages)).transform(scaled)
+        arrays = (F.when(wanted, vector_to_array(F.col(v))).alias(n) for v, n in outputs.items())
+        return scored.select(*rows.columns, *arrays)
 
     def importances(self) -> list[tuple[str, float]]:
-        """Each feature's share of the impurity decrease, greatest first; ties go by name."""
-        shares = np.mean([each.featureImportances.toArray() for each in self.classifiers], axis=0)
-        pairs = zip(self.features, shares.tolist(), strict=True)
-        return sorted(pairs, key=lambda pair: (-pair[1], pair[0]))
+        """Each feature's share of the impurity decrease, greatest first; none without trees."""
+        shares = [s.featureImportances for s in self.stages if hasattr(s, "featureImportances")]
+        if not shares:
+            return []
+        means = np.mean([each.toArray() for each in shares], axis=0).tolist()
+        return sorted(zip(self.features, means, strict=True), key=lambda pair: (-pair[1], pair[0]))
+
+    def pipeline(self) -> PipelineModel:
+        """Scaler and classifier as one MLlib model."""
+        return PipelineModel([*self.scaler.stages(FEATURES), *self.stages])
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model to a new folder; its description comes last and marks it as complete."""
-        indices = range(len(self.classifiers))
-        side_by_side(spark, lambda i: self.classifiers[i].save(f"{path}/classifier-{i}"), indices)
+        """Write the pipeline to a new folder; a description comes last and marks it as complete."""
+        self.pipeline().save(path)
         self.scaler.save(spark, f"{path}/scaler.json")
         description = {
-            "model_type": self.learner.model_type,
-            "parameters": asdict(self.learner),
-            "n_classifiers": len(self.classifiers),
+            "model_type": self.model_type,
+            "parameters": self.parameters,
+            "is_calibrated": self.is_calibrated,
             "class_names": DIRECTION_NAMES,
         }
         storage.write_text(spark, f"{path}/model.json", json.dumps(description))
@@ -72,8 +83,6 @@ class DirectionModel:
         text = storage.read_text(spark, f"{path}/model.json")
         if not text:
             raise FileNotFoundError(f"No model is saved at {path}")
-        description = json.loads(text)
-        learner = LEARNERS[description["model_type"]](**description["parameters"])
-        folders = [f"{path}/classifier-{i}" for i in range(description["n_classifiers"])]
-        classifiers = side_by_side(spark, learner.classifier_type.load, folders)
-        return cls(learner, Scaler.load(spark, f"{path}/scaler.json"), tuple(classifiers))
+        saved, scaler = json.loads(text), Scaler.load(spark, f"{path}/scaler.json")
+        stages = tuple(PipelineModel.load(path).stages[Scaler.N_STAGES :])
+        return cls(saved["model_type"], saved["parameters"], scaler, stages, saved["is_calibrated"])

@@ -1,14 +1,41 @@
-"""The two kinds of direction classifier, as MLlib estimators with their default sizes."""
+"""Ways to fit a direction classifier: two built in, and any MLlib estimator with probabilities."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import ClassVar
+from dataclasses import asdict, dataclass
+from typing import ClassVar, Protocol
 
-from pyspark.ml import classification as mllib
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import Estimator, Transformer
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.feature import Normalizer, VectorAssembler, VectorSlicer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-Classifier = mllib.RandomForestClassificationModel | mllib.GBTClassificationModel
+from tickwright.concurrency import side_by_side
+from tickwright.functions.direction import DIRECTION_NAMES
+
+FEATURES, LABEL, WEIGHT, PROBABILITY = "features", "label", "weight", "probability"
+N_CLASSES = len(DIRECTION_NAMES)
+
+# MLlib's own prediction would be a class index, and so easily mistaken for a direction.
+_ONLY_PROBABILITY = {"rawPredictionCol": "", "predictionCol": ""}
+
+
+class Learner(Protocol):
+    """What training needs of a kind of classifier."""
+
+    @property
+    def model_type(self) -> str:
+        """Its name in the records of training runs."""
+
+    @property
+    def parameters(self) -> dict[str, object]:
+        """Its settings, for the same records."""
+
+    def fit(self, examples: DataFrame) -> list[Transformer]:
+        """MLlib stages that lead from ``FEATURES`` to the ``PROBABILITY`` of DOWN, NEUTRAL and UP.
+
+        Examples have standardized ``FEATURES``, a ``LABEL`` of 0, 1 or 2, and a ``WEIGHT`` under
+        which the classes count equally.
+        """
 
 
 @dataclass(frozen=True)
@@ -21,26 +48,20 @@ class Forest:
     seed: int = 42
 
     model_type: ClassVar[str] = "random_forest"
-    classifier_type: ClassVar[type[Classifier]] = mllib.RandomForestClassificationModel
+    parameters = property(asdict)
 
-    def fit(self, examples: DataFrame) -> list[Classifier]:
-        """One forest, from rows with ``features``, ``label`` and ``weight``."""
-        estimator = mllib.RandomForestClassifier(
+    def fit(self, examples: DataFrame) -> list[Transformer]:
+        """One forest."""
+        estimator = RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy="sqrt",
-            weightCol="weight",
+            weightCol=WEIGHT,
             seed=self.seed,
             cacheNodeIds=True,
         )
-        return [estimator.fit(examples)]
-
-    @staticmethod
-    def class_probabilities(outputs: Sequence[Column]) -> Column:
-        """The forest's own probability array."""
-        [probabilities] = outputs
-        return probabilities
+        return [_with_settings(estimator.fit(examples), _ONLY_PROBABILITY)]
 
 
 @dataclass(frozen=True)
@@ -53,30 +74,77 @@ class Boosting:
     seed: int = 42
 
     model_type: ClassVar[str] = "gradient_boosting"
-    classifier_type: ClassVar[type[Classifier]] = mllib.GBTClassificationModel
+    parameters = property(asdict)
+
+    def fit(self, examples: DataFrame) -> list[Transformer]:
+        """Each class against the rest, with the three probabilities scaled to a sum of 1."""
+        outputs = [f"{name.lower()}_or_not" for name in DIRECTION_NAMES.values()]
+
+        def against_the_rest(index: int) -> Transformer:
+            binary = GBTClassifier(
+                maxIter=self.iterations,
+                maxDepth=self.max_depth,
+                stepSize=self.learning_rate,
+                seed=self.seed,
+                # Every task carries the trees grown since the last checkpoint.
+                checkpointInterval=3,
+            )
+            is_class = (F.col(LABEL) == index).cast("double").alias(LABEL)
+            model = binary.fit(examples.select(FEATURES, is_class))
+            return _with_settings(model, _ONLY_PROBABILITY | {"probabilityCol": outputs[index]})
+
+        own_places = list(range(1, 2 * N_CLASSES, 2))
+        return [
+            *side_by_side(examples.sparkSession, against_the_rest, range(N_CLASSES)),
+            VectorAssembler(inputCols=outputs, outputCol="binary_probabilities"),
+            VectorSlicer(inputCol="binary_probabilities", outputCol="scores", indices=own_places),
+            Normalizer(p=1.0, inputCol="scores", outputCol=PROBABILITY),
+        ]
 
-    def fit(self, examples: DataFrame) -> list[Classifier]:
-        """Three models, each of one class against the rest, fitted side by side."""
-        binary = mllib.GBTClassifier(
-            maxIter=self.iterations,
-            maxDepth=self.max_depth,
-            stepSize=self.learning_rate,
-            seed=self.seed,
-            # Every task carries the trees grown since the last checkpoint.
-            checkpointInterval=3,
-        )
-        return mllib.OneVsRest(classifier=binary, parallelism=3).fit(examples).models
 
-    @staticmethod
-    def class_probabilities(outputs: Sequence[Column]) -> Column:
-        """The one-against-the-rest probabilities scaled to add up to 1; they are not calibrated."""
-        # Classes above the greatest one seen in training get no model.
-        own = [output[1] for output in outputs] + [F.lit(0.0)] * (3 - len(outputs))
-        return F.array(*(probability / (own[0] + own[1] + own[2]) for probability in own))
+@dataclass(frozen=True)
+class OwnClassifier:
+    """Any MLlib estimator whose model gives class probabilities: also a pipeline or a grid search.
+
+    Those nested inside it must use MLlib's default column names. One that names ``WEIGHT`` as its
+    weight column gets balanced classes.
+    """
+
+    estimator: Estimator
+
+    @property
+    def model_type(self) -> str:
+        """The estimator's class name."""
+        return type(self.estimator).__name__
+
+    @property
+    def parameters(self) -> dict[str, object]:
+        """The estimator's settings, defaults included; all but plain values as text."""
+        settings = sorted((p.name, value) for p, value in self.estimator.extractParamMap().items())
+        return {n: v if isinstance(v, int | float | str) else str(v) for n, v in settings}
+
+    def fit(self, examples: DataFrame) -> list[Transformer]:
+        """The estimator's model; fails unless that gives a probability for each direction."""
+        columns = {"featuresCol": FEATURES, "labelCol": LABEL, "probabilityCol": PROBABILITY}
+        model = _with_settings(self.estimator.copy(), columns).fit(examples)
+        output = model.transform(examples).first().asDict()
+        if len(output.get(PROBABILITY, ())) != N_CLASSES:
+            raise ValueError(f"{self.model_type} gives no probabilities for {N_CLASSES} classes")
+        return [_with_settings(model, _ONLY_PROBABILITY)]
+
+
+def as_learner(classifier: Learner | Estimator) -> Learner:
+    """A learner as it is, or an MLlib estimator as one."""
+    return OwnClassifier(classifier) if isinstance(classifier, Estimator) else classifier
+
 
+def _with_settings(stage: Estimator | Transformer, settings: dict[str, str]):
+    """``stage`` after setting those of the parameters that it has."""
+    for name, value in settings.items():
+        if stage.hasParam(name):
+            stage.set(stage.getParam(name), value)
+    return stage
 
-Learner = Forest | Boosting
-LEARNERS: dict[str, type[Learner]] = {kind.model_type: kind for kind in (Forest, Boosting)}
 
 # Small enough to fit in seconds and to score a stream with little delay.
 COMPACT_FOREST = Forest(trees=20, max_depth=6)

@@ -23,14 +23,16 @@ from tickwright.sources import storage
 from tickwright.sources.tables import small_table
 
 BACKUP = "backup"
+# A time of entering service from which every point counts.
+ALWAYS = datetime.min.replace(tzinfo=UTC)
 
 _SINCE = "since"
 _RUN_SCHEMA = (
     "version string, role string, trigger string, trained_at timestamp, model_type string, "
-    "parameters map<string, double>, features array<string>, "
+    "parameters map<string, string>, features array<string>, is_calibrated boolean, "
     "evaluation struct<profile: string, n_train_samples: bigint, n_test_samples: bigint, "
     "majority_share: double, accuracy: double, precision_weighted: double, "
-    "recall_weighted: double, f1_weighted: double>"
+    "recall_weighted: double, f1_weighted: double, log_loss: double, raw_log_loss: double>"
 )
 
 log = logging.getLogger(__name__)
@@ -67,8 +69,9 @@ class ModelRegistry:
             "role": role,
             "trigger": trigger,
             "trained_at": now.isoformat(),
-            "model_type": model.learner.model_type,
-            "parameters": asdict(model.learner),
+            "model_type": model.model_type,
+            "parameters": model.parameters,
+            "is_calibrated": model.is_calibrated,
             "features": model.features,
             "evaluation": asdict(evaluation) if evaluation else None,
         }
@@ -90,6 +93,12 @@ class ModelRegistry:
         version = self.roles().get(role)
         return DirectionModel.load(self.spark, self.version_path(version)) if version else None
 
+    def holdout_accuracy(self, role: str) -> float | None:
+        """How the model in a role did on its held-out rows; None if that is not recorded."""
+        run = storage.read_text(self.spark, f"{self.path}/runs/{self.roles().get(role)}.json")
+        evaluation = json.loads(run)["evaluation"] if run else None
+        return evaluation and evaluation["accuracy"]
+
     def contenders(self, champion_ratio: float = CHAMPION_RATIO) -> Contenders:
         """The models to serve. A challenger that cannot be loaded does not stop the champion."""
         try:
@@ -115,7 +124,7 @@ class ModelRegistry:
         return self.spark.read.schema(_RUN_SCHEMA).json(folder)
 
     def version_path(self, version: str) -> str:
-        """The folder of a saved model."""
+        """The folder of a saved model, which ``PipelineModel.load`` takes too."""
         return f"{self.path}/versions/{version}"
 
     def _assignments(self) -> list[str]:

@@ -3,8 +3,11 @@
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from typing import ClassVar
 
 import numpy as np
+from pyspark.ml import Transformer
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +25,8 @@ class Scaler:
     means: tuple[float, ...]
     scales: tuple[float, ...]
 
+    N_STAGES: ClassVar[int] = 2
+
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> "Scaler":
         """Means and population deviations of complete rows; a constant feature gets scale 1."""
@@ -50,6 +55,16 @@ class Scaler:
 
         return array_to_vector(F.transform(F.array(*self.features), standardized))
 
+    def stages(self, output: str) -> list[Transformer]:
+        """``vector`` as stock MLlib stages, for a pipeline that is loaded without this library."""
+        names = [f"scaled_{name}" for name in self.features]
+        scaled = ", ".join(
+            f"zeroifnull((`{feature}` - double('{mean!r}')) / double('{scale!r}')) AS `{name}`"
+            for feature, mean, scale, name in zip(self.features, self.means, self.scales, names)
+        )
+        standardize = SQLTransformer(statement=f"SELECT *, {scaled} FROM __THIS__")
+        return [standardize, VectorAssembler(inputCols=names, outputCol=output)]
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the scaler to a new JSON file."""
         storage.write_text(spark, path, json.dumps(asdict(self)))

@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.direction import CHALLENGER, CHAMPION, DOWN, direction_name
+from tickwright.models.calibration import RAW_PROBABILITY
 from tickwright.models.direction_model import DirectionModel
+from tickwright.models.learners import PROBABILITY
 
 CHAMPION_RATIO = 0.8
 PROBABILITIES = ("prob_down", "prob_neutral", "prob_up")
+RAW_PROBABILITIES = ("raw_down", "raw_neutral", "raw_up")
 PREDICTION = ("prediction", "label", "confidence", *PROBABILITIES)
 
 _LOTS = 1 << 32
@@ -31,11 +34,19 @@ def route(
 
 
 def score(rows: DataFrame, model: DirectionModel | None) -> DataFrame:
-    """Add ``PREDICTION``, which stays null on incomplete rows and without a model."""
+    """Add ``PREDICTION``, which stays null on incomplete rows and without a model.
+
+    A calibrated model also adds its uncorrected ``RAW_PROBABILITIES``.
+    """
     if model is None:
         unscored = F.lit(None).cast("array<double>")
         return _with_prediction(rows.withColumn("_probabilities", unscored))
-    return _with_prediction(model.with_probabilities(rows, "_probabilities", model.can_score()))
+    outputs, raw = {PROBABILITY: "_probabilities"}, {}
+    if model.is_calibrated:
+        outputs[RAW_PROBABILITY] = "_raw"
+        raw = {name: F.col("_raw")[index] for index, name in enumerate(RAW_PROBABILITIES)}
+    scored = model.with_outputs(rows, outputs, model.can_score())
+    return _with_prediction(scored.withColumns(raw).drop("_raw"))
 
 
 @dataclass(frozen=True)
@@ -63,7 +74,8 @@ class Contenders:
 
         ticks = ticks.withColumn("model_variant", variant)
         for name, model in models.items():
-            ticks = model.with_probabilities(ticks, f"_{name}", F.col("model_variant") == name)
+            serves = F.col("model_variant") == name
+            ticks = model.with_outputs(ticks, {PROBABILITY: f"_{name}"}, serves)
         outputs = [f"_{name}" for name in models]
         ticks = ticks.withColumn("_probabilities", F.coalesce(*outputs)).drop(*outputs)
         return _with_prediction(ticks)

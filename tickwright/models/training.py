@@ -5,18 +5,20 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
+from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.concurrency import side_by_side
 from tickwright.functions.direction import DIRECTION_NAMES, DOWN
+from tickwright.models.calibration import LEAST_PROBABILITY, calibrated
 from tickwright.models.direction_model import DirectionModel
-from tickwright.models.learners import Learner
+from tickwright.models.learners import FEATURES, LABEL, WEIGHT, Learner, as_learner
 from tickwright.models.scaler import Scaler
-from tickwright.models.scoring import score
+from tickwright.models.scoring import PROBABILITIES, RAW_PROBABILITIES, score
 from tickwright.operators import training_sets
 from tickwright.operators.evaluation import Confusion, confusion_counts
-from tickwright.operators.training_sets import TEST, TRAIN, NoTrainingRowsError
+from tickwright.operators.training_sets import CALIBRATION, TEST, TRAIN, NoTrainingRowsError
 from tickwright.sources.schemas import MODEL_FEATURES
 from tickwright.sources.storage import checkpoint, temporary_tables
 
@@ -71,7 +73,10 @@ class TrainingSet:
 
 @dataclass(frozen=True)
 class Evaluation:
-    """How a model did on the held-out rows, beside what always guessing one class would score."""
+    """How a model did on the held-out rows, beside what always guessing one class would score.
+
+    A calibrated model also has the ``raw_log_loss`` of its probabilities before their correction.
+    """
 
     model_type: str
     profile: str
@@ -86,6 +91,8 @@ class Evaluation:
     class_sizes: dict[str, int]
     class_scores: list[dict]
     top_features: list[tuple[str, float]]
+    log_loss: float
+    raw_log_loss: float | None = None
 
 
 @dataclass(frozen=True)
@@ -102,19 +109,25 @@ class HoldOutRun:
     def evaluate(self) -> Evaluation:
         """Measure the model on the held-out rows."""
         held_out = self.predictions().where(F.col("split_name") == TEST)
-        pairs = held_out.select(F.col("target").alias("outcome"), "prediction")
+        losses = {"log_loss": _log_loss(PROBABILITIES)}
+        if self.model.is_calibrated:
+            losses["raw_log_loss"] = _log_loss(RAW_PROBABILITIES)
+        outcome = F.col("target").alias("outcome")
+        pairs = held_out.withColumns(losses).select(outcome, "prediction", *losses)
         confusion = Confusion()
         with temporary_tables(pairs.sparkSession, "held-out") as keep:
             # Unless the pairs are stored, every later stage carries a copy of the trees.
+            pairs = keep(pairs)
             measured = (
-                confusion_counts(keep(pairs))
+                confusion_counts(pairs)
                 .agg(*confusion.summary(), confusion.report().alias("class_scores"))
                 .first()
                 .asDict(recursive=True)
             )
+            measured |= pairs.agg(*(F.avg(name).alias(name) for name in losses)).first().asDict()
         n_test, sizes = measured.pop("n_judged"), self.data.class_sizes
         return Evaluation(
-            model_type=self.model.learner.model_type,
+            model_type=self.model.model_type,
             profile=self.data.profile,
             n_features=len(self.model.features),
             n_train_samples=self.data.size - n_test,
@@ -126,31 +139,47 @@ class HoldOutRun:
         )
 
 
-def fit(data: TrainingSet, learner: Learner) -> DirectionModel:
+def fit(data: TrainingSet, learner: Learner | Estimator) -> DirectionModel:
     """Fit scaler and classifier on all rows of ``data``."""
     return fit_each(data, [learner])[0]
 
 
-def fit_each(data: TrainingSet, learners: Sequence[Learner]) -> list[DirectionModel]:
+def fit_each(data: TrainingSet, learners: Sequence[Learner | Estimator]) -> list[DirectionModel]:
     """``fit`` for several learners at once, preparing the rows only once."""
     if not data.size:
         raise NoTrainingRowsError("No complete row is left to train on")
     scaler, examples = data.scaler, _examples(data)
 
     def fitted(learner: Learner) -> DirectionModel:
-        return DirectionModel(learner, scaler, tuple(learner.fit(examples)))
+        stages = tuple(learner.fit(examples))
+        return DirectionModel(learner.model_type, learner.parameters, scaler, stages)
+
+    return side_by_side(examples.sparkSession, fitted, [as_learner(each) for each in learners])
 
-    return side_by_side(examples.sparkSession, fitted, learners)
 
+def fit_with_hold_out(
+    data: TrainingSet, learner: Learner | Estimator, by_time: bool = False, calibrate: bool = False
+) -> HoldOutRun:
+    """Hold rows out, at random or the newest ones, and fit scaler and classifier on the others.
 
-def fit_with_hold_out(data: TrainingSet, learner: Learner, by_time: bool = False) -> HoldOutRun:
-    """Hold rows out, at random or the newest ones, and fit scaler and classifier on the others."""
+    To ``calibrate``, a fifth of those others is set aside to fit a correction of the probabilities.
+    """
     if by_time:
         marked = training_sets.with_chronological_split(data.rows)
     else:
         marked = training_sets.with_stratified_split(data.rows, data.ids)
-    split = replace(data, rows=marked)
-    return HoldOutRun(fit(split.where(F.col("split_name") == TRAIN), learner), split)
+    if calibrate:
+        marked = training_sets.with_calibration_split(marked, data.ids)
+    split, split_name = replace(data, rows=marked), F.col("split_name")
+    model = fit(split.where(split_name == TRAIN), learner)
+    if calibrate:
+        model = calibrated(model, marked.where(split_name == CALIBRATION))
+    return HoldOutRun(model, split)
+
+
+def _log_loss(probabilities: Sequence[str]) -> Column:
+    of_target = F.array(*probabilities)[F.col("target") - DOWN]
+    return -F.log(F.greatest(of_target, F.lit(LEAST_PROBABILITY)))
 
 
 def _examples(data: TrainingSet) -> DataFrame:
@@ -165,8 +194,8 @@ def _examples(data: TrainingSet) -> DataFrame:
     tasks = math.ceil(max(balanced, data.size / _MAX_ROWS_PER_TASK))
     placed = data.rows.repartition(tasks, *data.ids).sortWithinPartitions(*data.ids)
     examples = placed.select(
-        data.scaler.vector().alias("features"),
-        (F.col("target") - DOWN).cast("double").alias("label", metadata=_THREE_CLASSES),
-        training_sets.balancing_weight(data.class_sizes).alias("weight"),
+        data.scaler.vector().alias(FEATURES),
+        (F.col("target") - DOWN).cast("double").alias(LABEL, metadata=_THREE_CLASSES),
+        training_sets.balancing_weight(data.class_sizes).alias(WEIGHT),
     )
     return checkpoint(examples)

@@ -10,7 +10,7 @@ from tickwright.functions.numeric import all_finite
 from tickwright.operators.ranks import values_at_ranks
 from tickwright.sources.schemas import MODEL_FEATURES
 
-TRAIN, TEST = "train", "test"
+TRAIN, CALIBRATION, TEST = "train", "calibration", "test"
 SEED = 42
 
 
@@ -94,9 +94,15 @@ def with_stratified_split(rows: DataFrame, ids: Sequence[str], seed: int = SEED)
 
     A row's lot is a hash of its unique ``ids``, so the split survives retries and reordering.
     """
-    lot, target = F.xxhash64(F.lit(seed), *ids), F.col("target")
-    last_lots = values_at_ranks(rows, lot, target, _held_out_per_class)
-    return rows.withColumn("split_name", _split_name(lot <= _by_class(last_lots)))
+    return rows.withColumn("split_name", _split_name(_is_drawn(rows, ids, seed)))
+
+
+def with_calibration_split(split: DataFrame, ids: Sequence[str], seed: int = SEED) -> DataFrame:
+    """Mark a share of the training rows as ``CALIBRATION``, drawn like the held-out ones."""
+    trains = F.col("split_name") == TRAIN
+    is_drawn = trains & _is_drawn(split.where(trains), ids, seed + 1)
+    split_name = F.when(is_drawn, CALIBRATION).otherwise(F.col("split_name"))
+    return split.withColumn("split_name", split_name)
 
 
 def with_chronological_split(rows: DataFrame) -> DataFrame:
@@ -120,6 +126,11 @@ def balancing_weight(sizes: Mapping[int, int]) -> Column:
     return _by_class(weights).cast("double")
 
 
+def _is_drawn(rows: DataFrame, ids: Sequence[str], seed: int) -> Column:
+    lot = F.xxhash64(F.lit(seed), *ids)
+    return lot <= _by_class(values_at_ranks(rows, lot, F.col("target"), _held_out_per_class))
+
+
 def _held_out_per_class(sizes: Mapping[int, int]) -> dict[int, int]:
     """Share the held-out rows among the classes by the largest remainder method."""
     n_rows = sum(sizes.values())

@@ -1,5 +1,6 @@
 """Preparing the training table, and fitting and measuring direction models."""
 
+import logging
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from tickwright.models.backtest import walk_forward
 from tickwright.models.learners import COMPACT_FOREST, Boosting, Forest
 from tickwright.models.registry import ModelRegistry
 from tickwright.models.scaler import Scaler
-from tickwright.models.scoring import PROBABILITIES
+from tickwright.models.scoring import PROBABILITIES, RAW_PROBABILITIES
 from tickwright.models.training import HoldOutRun, TrainingSet, fit_with_hold_out
 from tickwright.operators import training_sets
 from tickwright.sources.schemas import doubles
@@ -21,6 +22,8 @@ from tickwright.sources.tables import read_table, small_table, table_path
 _SIZES = "n_train_samples bigint, n_test_samples bigint, n_features int"
 _HEADLINE_SCORES = doubles(("majority_share", "accuracy", "f1_weighted"))
 
+log = logging.getLogger(__name__)
+
 
 def stored_training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
     """The complete rows of the folder's training table."""
@@ -88,6 +91,16 @@ def train_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     return _row_predictions(run)
 
 
+def calibrated_direction_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row's boosted probabilities before and after their correction, which is saved too."""
+    run = fit_with_hold_out(stored_training_set(spark, data_dir), Boosting(), calibrate=True)
+    evaluation = run.evaluate()
+    new_registry(spark).register(run.model, CHAMPION, evaluation)
+    log.info("Test log loss: %f raw, %f corrected", evaluation.raw_log_loss, evaluation.log_loss)
+    probabilities = (*RAW_PROBABILITIES, *PROBABILITIES)
+    return run.predictions().select("row_id", "split_name", "target", *probabilities, "prediction")
+
+
 def top_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten features that the forest relies on most."""
     model = fit_with_hold_out(stored_training_set(spark, data_dir), Forest()).model
