@@ -1,10 +1,17 @@
 import os
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.odd_tables import write_odd_tables
+from tests.support import START, forget_last_commit, table
 from tickwright.operators.slicing import MIN_SLICE_ROWS_SETTING
 from tickwright.session import build_session
+from tickwright.sources.schemas import TABLES
+from tickwright.sources.tables import stream_parquet, table_path
+from tickwright.streaming.jobs import PerBatchJob
 
 
 def tables_at(scale: str) -> str:
@@ -55,3 +62,55 @@ def short_slices(spark):
     spark.conf.set(MIN_SLICE_ROWS_SETTING, "20")
     yield
     spark.conf.unset(MIN_SLICE_ROWS_SETTING)
+
+
+@pytest.fixture
+def feed(spark, odd_dir, tmp_path):
+    """Runs a job over a table in three micro-batches, and kills it at the end of the second."""
+
+    def run(job, name, order=None):
+        rows = pq.read_table(table_path(odd_dir, name))
+        rows = rows.sort_by(order) if order else rows
+        landing, third = tmp_path / "landing", rows.num_rows // 3 + 1
+        landing.mkdir()
+
+        def land(*parts):
+            for part in parts:
+                pq.write_table(rows.slice(part * third, third), landing / f"{part}.parquet")
+                os.utime(landing / f"{part}.parquet", (START.timestamp() + part,) * 2)
+            job.run(stream_parquet(spark, str(landing), TABLES[name], files_per_batch=1))
+
+        def stop_before_the_commit(batch, batch_id):
+            type(job).process(job, batch, batch_id)
+            assert batch_id == 0, "stopped on purpose"
+
+        if isinstance(job, PerBatchJob):
+            job.process = stop_before_the_commit
+            with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+                land(0, 1)
+            del job.process
+        else:
+            land(0, 1)
+            for checkpoint in Path(job.destination).glob("checkpoint*"):
+                forget_last_commit(checkpoint)
+        land(2)
+        return job.result(spark)
+
+    return run
+
+
+@pytest.fixture
+def land(spark, tmp_path):
+    """Lands rows as one more file, and lets a job catch up if one is given."""
+    landing = tmp_path / "landing"
+    landing.mkdir()
+
+    def run(job, name, rows, modified=None):
+        file = landing / f"{len(list(landing.iterdir()))}.parquet"
+        pq.write_table(table(spark, TABLES[name], rows).toArrow(), file)
+        if modified:
+            os.utime(file, (modified.timestamp(),) * 2)
+        if job:
+            job.run(stream_parquet(spark, str(landing), TABLES[name]))
+
+    return run

@@ -58,6 +58,13 @@ def rows_written(folder: Path) -> Iterator[list[int]]:
     counts.extend(pq.read_metadata(file).num_rows for file, _ in files() - before)
 
 
+def forget_last_commit(checkpoint: Path) -> None:
+    """Leave a stream as if it had been killed after its last write, just before noting that."""
+    last = max(int(file.name) for file in (checkpoint / "commits").glob("[0-9]*"))
+    for name in (str(last), f".{last}.crc"):
+        (checkpoint / "commits" / name).unlink(missing_ok=True)
+
+
 def duckdb_result(sql: str, data_dir: str) -> pa.Table:
     """The result of SQL over the tables of a folder."""
     with duckdb.connect() as connection:

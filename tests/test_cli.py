@@ -49,6 +49,7 @@ def files(folder: Path) -> list[Path]:
             {"points": "price_points", "baseline": "training_rows"},
             "hours/data",
         ),
+        ("stream", {"job": "features", "source": "ticks"}, "rows"),
         ("find-gaps", {"candles": "hourly_candles"}, "candle_gaps"),
         ("operations-dashboard", {"samples": "metric_samples"}, "operations_panels"),
     ],
@@ -118,6 +119,16 @@ def test_retraining_falls_back_refuses_small_tables_and_spares_the_champion(
     assert "forced" in run("status", models=registry.path)
 
 
+def test_an_estimator_is_named_trained_and_used_for_forecasts(spark, run, tmp_path):
+    learner, models = 'LogisticRegression{"maxIter": 3}', tmp_path / "models"
+    trained = run("train", "--calibrate", table="training_rows", learner=learner, models=models)
+    assert json.loads(trained)["raw_log_loss"] > 0
+    assert ModelRegistry(spark, str(models)).runs().first().parameters["maxIter"] == "3"
+    tables = {"history": "hourly_candles", "source": "ohlcv_responses"}
+    run("forecast", models=models, destination=tmp_path, **tables)
+    assert spark.read.parquet(str(tmp_path / "forecasts")).where("prob_up > 0").count() > 0
+
+
 def test_dashboards_can_look_at_the_past(spark, run, tiny_dir, tmp_path):
     times = column(spark.read.parquet(table_path(tiny_dir, "point_fields")), "ts", "ts")
     then = times[len(times) // 2]
@@ -132,7 +143,7 @@ def test_the_lifecycle_ends_with_both_models_judged(spark, run, data_dir, tmp_pa
     tables = {"assets": "assets", "responses": "ohlcv_responses", "polls": "session_polls"}
     paths = {option: table_path(data_dir, name) for option, name in tables.items()}
     turn = json.loads(run("lifecycle", destination=tmp_path, learner="compact-forest", **paths))
-    assert turn["n_points"] > turn["n_scored"] > 0
+    assert turn["points_before"] > turn["scored_before"] > 0
     assert turn["drift"]["retrain_due"] and turn["retraining"]["evaluation"]
     assert turn["promotion"]["champion_judged"] > turn["promotion"]["challenger_judged"] > 0
 

@@ -8,12 +8,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, column, records, table
+from tests.support import assert_same_rows, at, column, records, table
 from tickwright.functions.direction import direction_of
 from tickwright.operators.ewma import history_macd
 from tickwright.operators.frames import Frames
-from tickwright.operators.hourly_features import TICKER_HOURS, hourly_features
+from tickwright.operators.hourly_features import RESUMING_STATE, TICKER_HOURS, hourly_features
 from tickwright.operators.live_features import has_all_features, live_features
+from tickwright.operators.scans import earlier_name
 from tickwright.operators.sparse_features import sparse_features
 from tickwright.sources.schemas import CANDLE_HISTORY, MODEL_FEATURES
 
@@ -72,6 +73,23 @@ def test_macd_equals_pandas_across_blocks_slices_and_a_long_gap(spark, short_sli
     np.testing.assert_allclose(computed["macd_signal"], macd.ewm(span=9).mean(), atol=1e-10)
 
 
+def test_a_sliced_series_resumes_from_one_rows_state(spark, request):
+    draw = np.random.default_rng(5)
+    closes = (50 + np.cumsum(draw.normal(0, 1, 900))).tolist()
+    closes[180:420] = [None] * 240
+    rows = candles(spark, {"moving": closes, "flat": [0.37] * 900, "empty": [None] * 900})
+    whole = hourly_features(rows).toArrow()
+
+    request.getfixturevalue("short_slices")
+    whole = spark.createDataFrame(whole)
+    state = (F.col(name).alias(earlier_name(name)) for name in RESUMING_STATE)
+    start = whole.where("n_candles = 200").select("symbol", *state)
+    resumed = hourly_features(rows.where(F.col("ts") >= at(hours=200)).join(start, "symbol"))
+    resumed = resumed.select(*whole.columns).where("n_candles >= 250").toArrow()
+    assert_same_rows(resumed, whole.where("n_candles >= 250"))
+    assert {row["macd_signal"] for row in resumed.to_pylist() if row["symbol"] == "flat"} == {0}
+
+
 def test_frames_equal_pandas_around_null_prices(spark):
     prices = pd.Series(50 + np.cumsum(np.random.default_rng(4).normal(0, 1, 200)))
     prices[[0, 70, 71, 150]] = np.nan

@@ -1,14 +1,25 @@
 """The queries that depend on a fitted model: exact counts, and skill on rows it has not seen."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
+from statistics import fmean
 
 import pytest
 
 from tests.support import column, duckdb_result, records
+from tests.test_open_models import log_loss
 from tickwright.functions.direction import DIRECTION_NAMES
-from tickwright.models.scoring import PREDICTION, PROBABILITIES
-from tickwright.plans import common_sql, drift_sql, hourly_sql, live_sql, serving, training
+from tickwright.models.scoring import PREDICTION, PROBABILITIES, RAW_PROBABILITIES
+from tickwright.plans import (
+    common_sql,
+    drift_sql,
+    hourly_sql,
+    ingest_sql,
+    live_sql,
+    serving,
+    streams_sql,
+    training,
+)
 from tickwright.sources.schemas import BASIC_FEATURES, MODEL_FEATURES
 
 
@@ -93,13 +104,67 @@ def test_drift_in_the_export_triggers_training_too(spark, data_dir):
     assert summary["retrain_triggered"] and summary["accuracy"] > summary["majority_share"]
 
 
-def test_the_lifecycle_retrains_on_newer_candles_and_judges_that_pair(spark, large_dir):
-    [turn] = records(serving.model_lifecycle_job(spark, large_dir))
-    assert turn["retrained"] and 0.8 * turn["challenger_samples"] > turn["n_train_samples"] + 1
-    assert 0 < turn["challenger_judged"] < turn["champion_judged"] < 0.6 * turn["n_scored"]
+def test_the_lifecycle_counts_both_phases_and_judges_the_second(spark, data_dir):
+    [turn] = records(serving.model_lifecycle_job(spark, data_dir))
+
+    def samples_before(time):
+        known = f"WITH ohlcv_responses AS (FROM main.ohlcv_responses WHERE fetched_at < '{time}')"
+        table = f"{known} FROM ({hourly_sql.HOURLY_TRAINING_TABLE})"
+        return class_sizes(table, MODEL_FEATURES, data_dir).total()
+
+    assert turn["champion_samples"] == samples_before(serving.DEPLOYMENT_START)
+    assert turn["retrain_triggered"] and turn["drift_share"] >= 0.3
+    assert turn["challenger_samples"] == samples_before(serving.DEPLOYMENT_RESTART)
+
+    ticks = f"""SELECT *, price_usd AS price
+                FROM ({ingest_sql.QUOTE_TICKS.replace("quote_polls", "session_polls")})
+                WHERE crypto_id <> '' AND price_usd <> 0"""
+    ready = common_sql.all_finite(MODEL_FEATURES)
+    phases = f"""SELECT fetch_timestamp::TIMESTAMPTZ >= '{serving.DEPLOYMENT_RESTART}' AS is_after,
+                        count(*) AS points, count_if({ready}) AS scored
+                 FROM ({live_sql.with_live_features(ticks, "crypto_id", "poll_id")})
+                 GROUP BY ALL ORDER BY ALL"""
+    for name, phase in zip(("before", "after"), duckdb_result(phases, data_dir).to_pylist()):
+        assert turn[f"points_{name}"] == phase["points"]
+        assert turn[f"scored_{name}"] == phase["scored"]
+    assert 0 < turn["challenger_judged"] < turn["champion_judged"]
+    assert turn["challenger_judged"] + turn["champion_judged"] == turn["n_judged"]
+    assert turn["n_judged"] < turn["scored_after"]
     assert turn["promoted"] == (turn["challenger_accuracy"] > turn["champion_accuracy"])
 
 
+def test_logistic_regression_has_skill_and_is_judged_on_the_stream(spark, large_dir):
+    points = records(serving.own_classifier_job(spark, large_dir))
+    valid = f"FROM ({streams_sql.DECODED_TICKS}) WHERE crypto_id <> '' AND price_usd <> 0"
+    expected = duckdb_result(valid, large_dir)["seq"].to_pylist()
+    assert sorted(point["seq"] for point in points) == sorted(expected)
+
+    sizes, hits = class_sizes("FROM training_rows", MODEL_FEATURES, large_dir), defaultdict(list)
+    for point in points:
+        probabilities = [point[name] for name in PROBABILITIES]
+        if not point["ready"]:
+            assert {*probabilities, point["model_variant"], point["holdout_accuracy"]} == {None}
+            continue
+        assert probabilities[point["prediction"] + 1] == max(probabilities)
+        assert point["holdout_accuracy"] > max(sizes.values()) / sizes.total() + 0.01
+        if point["outcome"] is not None:
+            hits[point["model_variant"]].append(point["outcome"] == point["prediction"])
+    wins = fmean(hits["challenger"]) > fmean(hits["champion"])
+    assert {point["promoted"] for point in points} == {wins}
+
+
+def test_corrected_probabilities_beat_the_boosted_trees_own(spark, data_dir):
+    rows = records(training.calibrated_direction_probabilities(spark, data_dir), "row_id")
+    split = column(training.stratified_split(spark, data_dir), "split_name", "row_id")
+    assert [row["split_name"].replace("calibration", "train") for row in rows] == split
+    for row in rows:
+        raw, corrected = ([row[n] for n in names] for names in (RAW_PROBABILITIES, PROBABILITIES))
+        assert sum(raw) == pytest.approx(1) == sum(corrected)
+        assert corrected[row["prediction"] + 1] == max(corrected)
+    held_out = [row for row in rows if row["split_name"] == "test"]
+    assert log_loss(held_out, PROBABILITIES) < log_loss(held_out, RAW_PROBABILITIES)
+
+
 def test_the_live_profile_is_labelled_by_the_price_an_hour_later(spark, odd_dir):
     sql = f"""
     WITH timed AS (FROM ({common_sql.VALID_TICKS}) WHERE ts IS NOT NULL)

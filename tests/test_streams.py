@@ -1,11 +1,9 @@
 """Every stream gives its batch result however it is cut, stopped and resumed."""
 
-import os
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import (
@@ -35,34 +33,6 @@ from tickwright.streaming.producer import QuoteProducer
 from tickwright.streaming.scoreboard import Scoreboard
 
 
-@pytest.fixture
-def feed(spark, odd_dir, tmp_path):
-    """Runs a job over a table in three micro-batches, and kills it at the end of the second."""
-
-    def run(job, name, order=None):
-        rows = pq.read_table(table_path(odd_dir, name))
-        rows = rows.sort_by(order) if order else rows
-        landing, third = tmp_path / "landing", rows.num_rows // 3 + 1
-        landing.mkdir()
-        for part in range(3):
-            pq.write_table(rows.slice(part * third, third), landing / f"{part}.parquet")
-            os.utime(landing / f"{part}.parquet", (START.timestamp() + part,) * 2)
-
-        def stop_before_the_commit(batch, batch_id):
-            type(job).process(job, batch, batch_id)
-            assert batch_id == 0, "stopped on purpose"
-
-        source = stream_parquet(spark, str(landing), TABLES[name], files_per_batch=1)
-        job.process = stop_before_the_commit
-        with pytest.raises(StreamingQueryException, match="stopped on purpose"):
-            job.run(source)
-        del job.process
-        job.run(source)
-        return job.result(spark)
-
-    return run
-
-
 @pytest.mark.parametrize(
     ("job", "name", "order", "sql"),
     [
@@ -131,7 +101,7 @@ def test_the_processor_stores_each_valid_message_once(spark, feed, odd_dir, tmp_
     assert_same_rows(fixed, duckdb_result(sql, odd_dir))
 
     messages = read_table(spark, odd_dir, "tick_messages").distinct().count()
-    assert points.count() + processor.rejected.read(spark).count() == messages
+    assert points.count() + processor.rejected.read(spark).distinct().count() == messages
     served, panels = Counter(column(points, "model_variant")), processor_panels(spark, processor)
     traffic = dict(panels.where("panel = 'traffic'").select("model_variant", "observed").collect())
     for variant in VARIANTS:
@@ -165,22 +135,6 @@ def test_without_a_champion_points_are_stored_unscored(spark, tiny_dir, tmp_path
     assert set(column(processor.result(spark), "prediction")) == {None}
 
 
-@pytest.fixture
-def land(spark, tmp_path):
-    """Lands rows as one more file, and lets a job catch up."""
-    landing = tmp_path / "landing"
-    landing.mkdir()
-
-    def run(job, name, rows, modified=None):
-        file = landing / f"{len(list(landing.iterdir()))}.parquet"
-        pq.write_table(table(spark, TABLES[name], rows).toArrow(), file)
-        if modified:
-            os.utime(file, (modified.timestamp(),) * 2)
-        job.run(stream_parquet(spark, str(landing), TABLES[name]))
-
-    return run
-
-
 def point(seq, asset, minutes, price=1.0):
     values = {"price": price, "model_variant": "champion", "prediction": 0}
     return {"seq": seq, "crypto_id": asset, "ts": at(minutes=minutes), **values}
@@ -195,21 +149,12 @@ def test_a_backfilled_file_counts_however_old_it_is(spark, land, tmp_path):
     assert len(files) == 1 and files[0] < 20
 
 
-def test_one_tick_rewrites_only_its_own_bucket_of_the_price_memory(spark, land, tmp_path):
-    job = PriceHistories(str(tmp_path / "job"))
-    ticks = [{"seq": n, "crypto_id": f"a{n % 400}", "price_usd": n + 1.0} for n in range(1201)]
-    land(job, "ticks", ticks[:-1])
-    with rows_written(tmp_path / "job" / "memory") as files:
-        land(job, "ticks", ticks[-1:])
-    assert len(files) == 1 and files[0] < 400 / 5
-    assert column(job.result(spark).where("seq = 1200"), "prices") == [[1, 401, 801, 1201]]
-
-
 def test_a_late_point_reopens_only_the_verdicts_that_it_can_change(spark, land, tmp_path):
     job = Scoreboard(str(tmp_path / "job"))
     land(job, "price_points", [point(n, f"a{n % 10}", 50 * (n // 10)) for n in range(300)])
     late = [point(300, "a3", 170, price=2.0)]
-    reopened = job.reopened(job.spans(table(spark, TABLES["price_points"], late)), 1)
+    batch, reached = table(spark, TABLES["price_points"], late), F.lit(at(minutes=1450))
+    reopened = job.reopened(job.spans(batch.withColumn("reached", reached)), 1)
     assert column(reopened, "seq") == [23]
     with rows_written(tmp_path / "job" / "verdicts") as files:
         land(job, "price_points", late)

@@ -3,33 +3,40 @@
 import argparse
 import json
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 from datetime import UTC, datetime, timedelta
 
+from pyspark.ml import Estimator
 from pyspark.sql import SparkSession
 
 from tickwright.drift.verdicts import DEFAULT_RULES
 from tickwright.functions.clock import HOUR, MINUTE
 from tickwright.functions.direction import CHAMPION, VARIANTS
-from tickwright.jobs import archives, dashboards, feature_refresh, training_tables
+from tickwright.jobs import archives, dashboards, training_tables
 from tickwright.jobs.drift_check import DriftReport, check_drift, check_export_drift
+from tickwright.jobs.feature_refresh import FeatureStore
 from tickwright.jobs.lifecycle import run_lifecycle
 from tickwright.jobs.live_monitoring import processor_panels
 from tickwright.jobs.promotion import promote_if_better
 from tickwright.jobs.retrain import Retrainer
 from tickwright.jobs.train import live_training_set, train_model
-from tickwright.models.learners import COMPACT_FOREST, Boosting, Forest
+from tickwright.jobs.trial import try_classifier
+from tickwright.models.learners import COMPACT_FOREST, Boosting, Forest, Learner, as_learner
 from tickwright.models.registry import ModelRegistry
 from tickwright.models.scoring import CHAMPION_RATIO
 from tickwright.operators.gaps import candle_gaps
 from tickwright.session import build_session
 from tickwright.sources import schemas, storage
+from tickwright.sources.append_tables import HourlyTable
+from tickwright.sources.backlog import batch_bytes, stream_landing
 from tickwright.sources.tables import read_parquet, read_present_columns, stream_parquet
 from tickwright.streaming import aggregates
 from tickwright.streaming.cleanup import TickCleanup
 from tickwright.streaming.decoder import TickDecoder
 from tickwright.streaming.features import LiveFeatures, PriceHistories
+from tickwright.streaming.forecaster import HourlyForecaster
 from tickwright.streaming.processor import LiveProcessor
 from tickwright.streaming.producer import QuoteProducer
 from tickwright.streaming.scoreboard import Scoreboard
@@ -71,7 +78,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tickwright").setLevel(logging.INFO)
-    arguments.run(SparkSession.getActiveSession() or build_session(), arguments)
+    arguments.run(_session(), arguments)
 
 
 def _command(*options: Option) -> Callable[[Job], Job]:
@@ -103,6 +110,25 @@ def _time(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def _learner(text: str) -> Learner:
+    if text in _LEARNERS:
+        return _LEARNERS[text]
+    name, brace, settings = text.partition("{")
+    try:
+        kind = pkgutil.resolve_name(name if "." in name else f"pyspark.ml.classification.{name}")
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"{name} is no known classifier") from error
+    if not (isinstance(kind, type) and issubclass(kind, Estimator)):
+        raise argparse.ArgumentTypeError(f"{name} is no MLlib estimator")
+    # An estimator has its counterpart in the JVM.
+    _session()
+    return as_learner(kind(**json.loads(brace + settings or "{}")))
+
+
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
 def _print(result: object) -> None:
     print(json.dumps(result, indent=2, default=asdict))
 
@@ -116,7 +142,8 @@ _POINTS = _required("points", "table of stored points")
 _MODELS = _required("models", "folder of the model registry")
 _TOPIC = _required("topic", "folder, or kafka://host:port/name")
 _BASELINE = _required("baseline", "stored training table; CSV unless named *.parquet")
-_LEARNER = _option("learner", "kind of model", choices=_LEARNERS, default="forest")
+_LEARNER_HELP = ", ".join(_LEARNERS) + ', or an estimator such as LogisticRegression{"maxIter":9}'
+_LEARNER = _option("learner", _LEARNER_HELP, type=_learner, default="forest")
 _EVERY = _option("every", "keep running, with a micro-batch every so many seconds", type=_seconds)
 _LOOK_BACK = _option("minutes", "look-back of the drift check", type=_minutes, default=HOUR)
 _RATIO = _option("champion-ratio", "champion's share of ticks", type=float, default=CHAMPION_RATIO)
@@ -151,7 +178,7 @@ def monitor(spark: SparkSession, args: Arguments) -> None:
 
 @_command(
     _required("job", "what to maintain", choices=_STREAMS),
-    _required("source", "folder in which the job's input lands"),
+    _required("source", "folder in which the job's input lands, in order"),
     _DESTINATION,
     _option("files-per-batch", "most input files in one micro-batch", type=int),
     _EVERY,
@@ -159,7 +186,7 @@ def monitor(spark: SparkSession, args: Arguments) -> None:
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a table up to date from a stream of messages, ticks or points."""
     job, schema = _STREAMS[args.job]
-    source = stream_parquet(spark, args.source, schema, args.files_per_batch)
+    source = stream_parquet(spark, args.source, schema, args.files_per_batch, batch_bytes(spark))
     job(args.destination).run(source, args.every)
 
 
@@ -192,9 +219,22 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
 def refresh_features(spark: SparkSession, args: Arguments) -> None:
     """Merge fetched candles into the history and update the features that they affect."""
     fresh = archives.fresh_candles(read_parquet(spark, args.responses, schemas.OHLCV_RESPONSES))
-    history = archives.candle_history(spark, args.history)
-    features = feature_refresh.feature_history(spark, args.features)
-    feature_refresh.refresh_features(history, features, fresh)
+    FeatureStore(spark, args.history, args.features).refresh(fresh)
+
+
+@_command(
+    _required("history", "table of loaded hourly candles to start from"),
+    _required("source", "folder in which candle responses land, in order"),
+    _MODELS,
+    _DESTINATION,
+    _EVERY,
+)
+def forecast(spark: SparkSession, args: Arguments) -> None:
+    """Keep each ticker's hourly features current as responses land, and forecast its next hour."""
+    champion = ModelRegistry(spark, args.models).load(CHAMPION)
+    forecaster = HourlyForecaster(args.destination, champion)
+    forecaster.start_from(read_parquet(spark, args.history, schemas.HOURLY_CANDLES))
+    forecaster.run(stream_landing(spark, args.source, schemas.OHLCV_RESPONSES), args.every)
 
 
 @_command(_required("candles", "table of loaded hourly candles"), _DESTINATION)
@@ -233,18 +273,37 @@ def build_table(spark: SparkSession, args: Arguments) -> None:
     _LEARNER,
     _option("role", "role of the new model", choices=VARIANTS, default=CHAMPION),
     _option("by-time", "hold out the newest rows, not random ones", action="store_true"),
+    _option("calibrate", "correct the probabilities on rows set aside", action="store_true"),
 )
 def train(spark: SparkSession, args: Arguments) -> None:
     """Train, evaluate and save a direction model."""
     if not (args.ticks or args.table or args.sparse_table):
         args.refuse("one of --table, --sparse-table and --ticks is required")
-    registry, learner = ModelRegistry(spark, args.models), _LEARNERS[args.learner]
+    settings = {"role": args.role, "by_time": args.by_time, "calibrate": args.calibrate}
     with storage.temporary_tables(spark, "training") as keep:
         if args.ticks:
             data = live_training_set(read_parquet(spark, args.ticks, schemas.TICKS), keep)
         else:
             data = training_tables.load_training_set(spark, args.table, args.sparse_table)
-        _print(train_model(data, registry, learner, role=args.role, by_time=args.by_time))
+        _print(train_model(data, ModelRegistry(spark, args.models), args.learner, **settings))
+
+
+@_command(
+    _required("classifier", _LEARNER_HELP, type=_learner),
+    _required("table", "hourly training table; CSV unless named *.parquet"),
+    _TOPIC,
+    _MODELS,
+    _DESTINATION,
+    _option("learner", "kind of champion, if none is saved", type=_learner, default="forest"),
+    _RATIO,
+)
+def trial(spark: SparkSession, args: Arguments) -> None:
+    """Train a classifier, serve it as challenger on the topic, and promote it if it does better."""
+    data = training_tables.load_training_set(spark, args.table)
+    messages, registry = open_topic(args.topic).subscribe(spark), ModelRegistry(spark, args.models)
+    settings = args.destination, args.learner, args.champion_ratio
+    contest = try_classifier(args.classifier, data, messages, registry, *settings)
+    _print({"holdout_accuracy": contest.holdout_accuracy, "promotion": contest.promotion})
 
 
 @_command(_BASELINE, *_PRODUCTION, _DESTINATION, _LOOK_BACK)
@@ -273,7 +332,7 @@ def retrain(spark: SparkSession, args: Arguments) -> None:
         args.baseline,
         f"{args.destination}/fresh",
         ModelRegistry(spark, args.models),
-        _LEARNERS[args.learner],
+        args.learner,
     )
     if args.force:
         _print({"retraining": retrainer.run()})
@@ -312,7 +371,8 @@ def status(spark: SparkSession, args: Arguments) -> None:
 )
 def market_dashboard(spark: SparkSession, args: Arguments) -> None:
     """Compute the market panels."""
-    export = read_parquet(spark, args.export, schemas.POINT_FIELDS)
+    reach = dashboards.market_reach(args.minutes)
+    export = HourlyTable(args.export, schemas.POINT_FIELDS).recent(spark, reach, args.now)
     panels = dashboards.market_panels(export, args.now, args.minutes, args.bucket_seconds)
     storage.store(panels, f"{args.destination}/market_panels")
 
@@ -325,7 +385,8 @@ def market_dashboard(spark: SparkSession, args: Arguments) -> None:
 )
 def operations_dashboard(spark: SparkSession, args: Arguments) -> None:
     """Compute the operations panels."""
-    samples = read_parquet(spark, args.samples, schemas.METRIC_SAMPLES)
+    reach = dashboards.operations_reach(args.minutes)
+    samples = HourlyTable(args.samples, schemas.METRIC_SAMPLES).recent(spark, reach, args.now)
     panels = dashboards.operations_panels(samples, args.now, args.minutes)
     storage.store(panels, f"{args.destination}/operations_panels")
 
@@ -336,7 +397,8 @@ def operations_dashboard(spark: SparkSession, args: Arguments) -> None:
     _POLLS,
     _DESTINATION,
     _LEARNER,
-    _option("check-at", "time of the drift check; by default halfway through", type=_time),
+    _option("start", "time of the first training; by default that of the first poll", type=_time),
+    _option("restart", "time of the drift check; by default halfway through", type=_time),
 )
 def lifecycle(spark: SparkSession, args: Arguments) -> None:
     """Replay the whole loop on landed data, from training to promotion."""
@@ -345,8 +407,9 @@ def lifecycle(spark: SparkSession, args: Arguments) -> None:
         read_parquet(spark, args.responses, schemas.OHLCV_RESPONSES),
         read_parquet(spark, args.polls, schemas.QUOTE_POLLS),
         args.destination,
-        _LEARNERS[args.learner],
-        args.check_at,
+        args.learner,
+        args.start,
+        args.restart,
     )
     _print(turn)
 
@@ -362,7 +425,8 @@ def _check_drift(spark: SparkSession, args: Arguments, **rules: float) -> DriftR
     baseline = training_tables.read_training_table(spark, args.baseline)
     settings = f"{args.destination}/drift_reports", args.minutes, replace(DEFAULT_RULES, **rules)
     if args.export:
-        export = read_parquet(spark, args.export, schemas.POINT_FIELDS)
+        export = HourlyTable(args.export, schemas.POINT_FIELDS).recent(spark, args.minutes)
         return check_export_drift(baseline, export, *settings)
-    points = read_present_columns(spark, args.points, schemas.SCORED_POINTS)
+    columns = read_present_columns(spark, args.points, schemas.SCORED_POINTS).schema.toDDL()
+    points = HourlyTable(args.points, columns).recent(spark, args.minutes)
     return check_drift(baseline, points, *settings)

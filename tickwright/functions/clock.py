@@ -51,6 +51,11 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date((_floored_micros(ts, DAY) / micros(DAY)).cast("int"))
 
 
+def utc_hour(ts: Column | str) -> Column:
+    """The UTC hour of a timestamp, from 0 to 23."""
+    return (F.pmod(F.unix_micros(ts), F.lit(micros(DAY))) / micros(HOUR)).cast("int")
+
+
 def utc_month(ts: Column | str) -> Column:
     """The first date of a timestamp's UTC calendar month."""
     return F.trunc(utc_date(ts), "month")

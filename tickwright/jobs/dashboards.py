@@ -68,6 +68,16 @@ def market_panels(
     return gauges.withColumn("label", label).unionByName(charts, allowMissingColumns=True)
 
 
+def market_reach(time_range: timedelta = MARKET_RANGE) -> timedelta:
+    """How far back ``market_panels`` reads."""
+    return max(time_range, _GAUGE_RANGE)
+
+
+def operations_reach(time_range: timedelta = OPERATIONS_RANGE) -> timedelta:
+    """How far back ``operations_panels`` reads."""
+    return max(time_range + AVERAGING_WINDOW, _STALE_AFTER)
+
+
 def operations_panels(
     samples: DataFrame, now: datetime | None = None, time_range: timedelta = OPERATIONS_RANGE
 ) -> DataFrame:

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.jobs.dashboards import market_panels, operations_panels
+from tickwright.jobs import dashboards
 from tickwright.operators.latency import histogram
-from tickwright.operators.points import newest_time
 from tickwright.streaming.processor import LiveProcessor
 
 _KEYS = ("panel", "crypto_id", "field", "model_variant", "prediction")
@@ -20,12 +19,14 @@ def processor_panels(spark: SparkSession, processor: LiveProcessor) -> DataFrame
     """All panels in one table; none while the processor has stored no point.
 
     A number that follows from the messages is in ``value``, and any other in ``observed``. Outside
-    the market panels, ``ts`` is that of the newest point.
+    the market panels, ``ts`` is that of the newest point. The dashboards open only the latest
+    hours' folders; the histogram reads one column of all points.
     """
-    points = processor.points.read(spark)
-    now = newest_time(points)
-    market = market_panels(processor.fields.read(spark), now)
-    operations = operations_panels(processor.metrics.samples.read(spark))
+    points, now = processor.points.read(spark), processor.points.newest_time(spark)
+    fields = processor.fields.recent(spark, dashboards.market_reach(), now)
+    samples = processor.metrics.samples.recent(spark, dashboards.operations_reach())
+    market = dashboards.market_panels(fields, now)
+    operations = dashboards.operations_panels(samples)
     buckets = histogram(points).select(
         F.lit("histogram").alias("panel"),
         F.col("upper_bound").alias("field"),

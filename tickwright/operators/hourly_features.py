@@ -1,13 +1,16 @@
 """The hourly profile: the 34 indicators and the label that models are trained on."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions import indicators as ind
 from tickwright.functions.direction import direction_of
-from tickwright.operators.ewma import MEMORY_ROWS, with_macd
+from tickwright.operators.ewma import MACD_STATE, macd_before_slices, with_macd
 from tickwright.operators.frames import Frames
-from tickwright.operators.series import Compute, Reach, highest, over_frames
+from tickwright.operators.scans import Stretches, Summary, earlier
+from tickwright.operators.series import Carry, Compute, Reach, over_frames
 from tickwright.operators.slicing import Series
 
 HOURLY_INDICATORS = (
@@ -23,17 +26,22 @@ HOURLY_INDICATORS = (
 TICKER_HOURS = Series(("symbol",), ("ts",))
 ASSET_HOURS = Series(("crypto_id",), ("ts",))
 
-_LONGEST_FRAME = 50
-_BEFORE_SLICE = "_before_slice"
+LONGEST_FRAME = 50
+
+# Nulls are filled from earlier rows, however long ago a value was given.
+LAST_VALUES = {"last_close": "close", "last_volume": "volume"}
+RESUMING_STATE = ("n_candles", *LAST_VALUES, *MACD_STATE)
 
 
 def hourly_features(candles: DataFrame, series: Series = TICKER_HOURS) -> DataFrame:
     """Add ``price``, ``HOURLY_INDICATORS`` and ``target`` to candle series of any length.
 
-    Also adds the ``true_range``, and the time ``next_ts`` and the ``future_change`` of the candle
-    that the label refers to.
+    Also adds the ``true_range``, the time ``next_ts`` and the ``future_change`` of the candle that
+    the label refers to, and the ``RESUMING_STATE``. Candles that come with that state of the row
+    before them as ``earlier_*`` continue their series, exactly so from ``LONGEST_FRAME`` rows on.
     """
-    return _over_candles(candles, series, with_hourly_features, MEMORY_ROWS)
+    carry = [_values_before_slices, partial(macd_before_slices, price="close")]
+    return _over_candles(candles, series, with_hourly_features, carry)
 
 
 def frame_indicators(candles: DataFrame, series: Series = TICKER_HOURS) -> DataFrame:
@@ -41,7 +49,7 @@ def frame_indicators(candles: DataFrame, series: Series = TICKER_HOURS) -> DataF
 
     Spark computes only the columns that are selected afterwards.
     """
-    return _over_candles(candles, series, _with_frame_indicators, _LONGEST_FRAME)
+    return _over_candles(candles, series, _with_frame_indicators, [_values_before_slices])
 
 
 def with_hourly_features(candles: DataFrame, series: Series) -> DataFrame:
@@ -49,19 +57,26 @@ def with_hourly_features(candles: DataFrame, series: Series) -> DataFrame:
     return _with_frame_indicators(with_macd(candles, series, "close"), series)
 
 
-def _over_candles(candles: DataFrame, series: Series, compute: Compute, before: int) -> DataFrame:
-    # Null prices are filled from earlier rows, so only rows with one make history. A volume may be
-    # missing for any length of time, so the last one is carried from slice to slice.
-    last_volume = F.when(F.col("volume").isNotNull(), F.struct(*series.order, "volume"))
-    return over_frames(
-        candles,
-        series,
-        compute,
-        before=before,
-        after=1,
-        counted=F.col("close").isNotNull(),
-        carried={_BEFORE_SLICE: highest(last_volume)},
-    )
+def _over_candles(
+    candles: DataFrame, series: Series, compute: Compute, carry: list[Carry]
+) -> DataFrame:
+    return over_frames(candles, series, compute, before=LONGEST_FRAME - 1, after=1, carry=carry)
+
+
+def _values_before_slices(stretches: Stretches) -> DataFrame:
+    rows, position = stretches.rows, stretches.series.position
+
+    def last_given(name: str, measure: str) -> Column:
+        own = F.max_by(measure, F.when(F.col(measure).isNotNull(), position))
+        return F.coalesce(own, F.max(earlier(rows, name).cast("double")))
+
+    def joined(first: Summary, second: Summary) -> Summary:
+        latest = {name: F.coalesce(second[name], first[name]) for name in LAST_VALUES}
+        return latest | {"n_candles": F.zeroifnull(first["n_candles"]) + second["n_candles"]}
+
+    ends = {name: last_given(name, measure) for name, measure in LAST_VALUES.items()}
+    n_candles = F.count("*") + F.zeroifnull(F.max(earlier(rows, "n_candles").cast("bigint")))
+    return stretches.scan(rows, ends | {"n_candles": n_candles}, joined)
 
 
 def _with_frame_indicators(candles: DataFrame, series: Series) -> DataFrame:
@@ -72,31 +87,32 @@ def _with_frame_indicators(candles: DataFrame, series: Series) -> DataFrame:
     def change(column: str, rows: int) -> Column:
         return ind.change(F.col(column), frames.earlier(column, rows))
 
-    earlier_rows = window.rowsBetween(*Reach.BEFORE.value)
-    is_slice = _BEFORE_SLICE in candles.columns
-    carried_volume = F.col(_BEFORE_SLICE)["volume"] if is_slice else F.lit(None)
+    close_before = F.last(close, ignorenulls=True).over(window.rowsBetween(*Reach.BEFORE.value))
+    volume_so_far = ind.forward_filled(volume, window)
+    n_before = F.zeroifnull(earlier(candles, "n_candles").cast("bigint"))
     neighbours = {
         "_previous": F.lag(close).over(window),
-        "_last_given": F.last(close, ignorenulls=True).over(earlier_rows),
-        "_filled_volume": F.coalesce(ind.forward_filled(volume, window), carried_volume),
+        "_last_given": F.coalesce(close_before, earlier(candles, "last_close")),
+        "last_volume": F.coalesce(volume_so_far, earlier(candles, "last_volume")),
+        "n_candles": n_before + F.row_number().over(window),
     }
     filled = F.coalesce(close, "_last_given")
     steps = {
-        "_filled": filled,
+        "last_close": filled,
         "_gain": ind.gain(close - previous),
         "_move": F.zeroifnull(F.abs(close - previous)),
         "price_change": ind.change(filled, F.col("_last_given")),
         "true_range": ind.true_range(F.col("high"), F.col("low"), previous),
     }
     framed = {
-        **{f"price_change_{k}h": change("_filled", k) for k in (4, 24)},
+        **{f"price_change_{k}h": change("last_close", k) for k in (4, 24)},
         **{f"sma_{n}": frames.mean("close", n) for n in (5, 15, 24, 50)},
         "rsi": ind.relative_strength(frames.sum("_gain", 14), frames.sum("_move", 14)),
         "bb_middle": frames.mean("close", 20),
         "bb_std": frames.deviation("close", 20, sample=True),
         **{f"volatility_{n}": frames.deviation("price_change", n, sample=True) for n in (5, 24)},
         "volume_sma_5": frames.mean("volume", 5),
-        "volume_change": change("_filled_volume", 1),
+        "volume_change": change("last_volume", 1),
         **{f"momentum_{k}": close - frames.earlier("close", k) for k in (5, 12, 24)},
         **{f"roc_{k}": change("close", k) * 100 for k in (5, 12)},
         "atr": frames.mean("true_range", 14),

@@ -3,7 +3,7 @@
 It stands in for the hourly profile where there are no candles, and differs from it on purpose:
 deviations are population deviations, MACD looks back 26 prices only, rates of change use lags of 4
 and 11, and the average range comes from price steps. ``skew.training_serving_gaps`` measures what
-that costs. The stream and the batch replay both run this code.
+that costs. Batch replays run this code, and streams its twin in ``live_arrays``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from tickwright.functions import indicators as ind
 from tickwright.functions.numeric import all_finite
 from tickwright.operators.frames import Frames
 from tickwright.operators.series import newest_rows, over_frames
-from tickwright.operators.slicing import Lengths, Series
+from tickwright.operators.slicing import Series
 from tickwright.sources.schemas import MODEL_FEATURES
 
 LIVE_FEATURES = (
@@ -26,20 +26,18 @@ ASSET_ARRIVALS = Series(("crypto_id",), ("seq",))
 HISTORY_LENGTH = 100
 WARM_UP_TICKS = 25
 
-_RSI_STEPS = 14
-_SIGNAL_SHARE = 0.8
+RSI_STEPS = 14
+SIGNAL_SHARE = 0.8
+
 _MEAN_RATIOS = ("sma_ratio_5_15", "sma_ratio_5_24", "price_to_sma_5", "price_to_sma_50")
 
 
-def live_features(
-    ticks: DataFrame, series: Series = ASSET_ARRIVALS, lengths: Lengths | None = None
-) -> DataFrame:
+def live_features(ticks: DataFrame, series: Series = ASSET_ARRIVALS) -> DataFrame:
     """Add ``LIVE_FEATURES`` to valid ticks, whose ``price`` is neither null nor 0.
 
     Spark computes only the columns that are selected afterwards.
     """
-    before = HISTORY_LENGTH - 1
-    return over_frames(ticks, series, with_live_features, before=before, lengths=lengths)
+    return over_frames(ticks, series, with_live_features, before=HISTORY_LENGTH - 1)
 
 
 def with_live_features(ticks: DataFrame, series: Series) -> DataFrame:
@@ -70,8 +68,8 @@ def with_live_features(ticks: DataFrame, series: Series) -> DataFrame:
         "volatility_24": frames.deviation("price_change_1h", 24, sample=False),
         "macd": F.zeroifnull(fast - slow),
         "atr": F.zeroifnull(frames.mean("_move", 13)),
-        "_gains": frames.sum("_gain", _RSI_STEPS),
-        "_moves": frames.sum("_move", _RSI_STEPS),
+        "_gains": frames.sum("_gain", RSI_STEPS),
+        "_moves": frames.sum("_move", RSI_STEPS),
         "_middle": frames.mean("price", 20),
         "_spread": frames.deviation("price", 20, sample=False),
     }
@@ -84,8 +82,8 @@ def with_live_features(ticks: DataFrame, series: Series) -> DataFrame:
         "price_to_sma_5": F.try_divide(price, "sma_5"),
         "price_to_sma_50": F.try_divide(price, long_mean),
         "rsi": F.when(moves == 0, 100.0).otherwise(ind.relative_strength(F.col("_gains"), moves)),
-        "macd_signal": macd * _SIGNAL_SHARE,
-        "macd_histogram": macd - macd * _SIGNAL_SHARE,
+        "macd_signal": macd * SIGNAL_SHARE,
+        "macd_histogram": macd - macd * SIGNAL_SHARE,
         "bb_position": F.coalesce(position, F.lit(0.5)),
         "volume_ratio": F.lit(1.0),
     }
@@ -94,16 +92,6 @@ def with_live_features(ticks: DataFrame, series: Series) -> DataFrame:
     return staged.withColumns(derived).drop(*helpers)
 
 
-def price_histories(ticks: DataFrame, series: Series = ASSET_ARRIVALS) -> DataFrame:
-    """Add each tick's remembered ``prices``, oldest first, and their number, ``data_points``."""
-
-    def with_prices(rows: DataFrame, part: Series) -> DataFrame:
-        prices = F.collect_list("price").over(ind.last_rows(part.window, HISTORY_LENGTH))
-        return rows.withColumn("prices", prices).withColumn("data_points", F.size("prices"))
-
-    return over_frames(ticks, series, with_prices, before=HISTORY_LENGTH - 1)
-
-
 def has_all_features() -> Column:
     """Whether a row of ``live_features`` has a value for every model feature.
 
@@ -129,7 +117,7 @@ def readiness(ticks: DataFrame) -> DataFrame:
 
 def gauges(ticks: DataFrame) -> DataFrame:
     """Per asset, the number of valid ticks, the history's depth, and the last price and RSI."""
-    recent = with_live_features(newest_rows(ticks, ASSET_ARRIVALS, _RSI_STEPS + 1), ASSET_ARRIVALS)
+    recent = with_live_features(newest_rows(ticks, ASSET_ARRIVALS, RSI_STEPS + 1), ASSET_ARRIVALS)
     current = recent.groupBy("crypto_id").agg(
         F.max_by("price", "seq").alias("current_price"), F.max_by("rsi", "seq").alias("rsi")
     )

@@ -8,18 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwright.functions.numeric import unfused
-from tickwright.operators.slicing import (
-    IS_CUT,
-    NEEDED_BY,
-    SLICE,
-    Layout,
-    Lengths,
-    Series,
-    lay_out,
-    slice_lookup,
-)
+from tickwright.operators.scans import Stretches, with_slice_values
+from tickwright.operators.slicing import NEEDED_BY, SLICE, Layout, Lengths, Series, lay_out
 
 Compute = Callable[[DataFrame, Series], DataFrame]
+Carry = Callable[[Stretches], DataFrame]
 
 
 def over_frames(
@@ -30,26 +23,27 @@ def over_frames(
     before: int,
     after: int = 0,
     counted: Column | None = None,
-    carried: Mapping[str, "Running"] | None = None,
-    lengths: Lengths | None = None,
+    carry: Sequence[Carry] = (),
 ) -> DataFrame:
     """Apply ``compute``, which adds columns from frames over the series it is given.
 
     A row may depend on the ``before`` rows that precede it and the ``after`` rows that follow,
     counting only rows that meet ``counted``. Long series are computed in slices that overlap by
     that much, so row numbers are exact up to ``before + 1`` and no smaller than that afterwards.
-    For what lies further back, slices get the ``carried`` aggregates of the slices before them.
+    For what lies further back, slices get the ``earlier_*`` columns that ``carry`` scans for them.
     """
-    layout = lay_out(rows, series, before, after, counted, lengths)
+    layout = lay_out(rows, series, before, after, counted)
     if not layout.is_sliced:
         return compute(layout.spread(rows, series), series)
 
     copies = layout.rows.withColumn("_serves", F.explode_outer(NEEDED_BY))
     slices = series.split_by("_serves")
-    if carried:
-        copies = _with_carried(copies, slices, layout, series, carried)
-        copies = copies.select("*", "_carried.*").drop("_carried")
-    computed = compute(layout.spread(copies, slices), slices).drop(*(carried or ()))
+    given = copies.columns
+    for scan in carry:
+        summaries = scan(Stretches.of(layout, series))
+        copies = with_slice_values(copies, slices, summaries, layout.n_cuts)
+    carried = set(copies.columns) - set(given)
+    computed = compute(layout.spread(copies, slices), slices).drop(*carried)
     return computed.where(unfused(F.col("_serves") == F.col(SLICE))).drop("_serves", SLICE)
 
 
@@ -107,24 +101,15 @@ def with_running(
         combine = F.coalesce if running.reach is Reach.WHOLE else running.combine
         return combine(F.col("_carried")[name], F.col(name))
 
+    carried = _carried_into_slices(layout.cut_rows, series, columns)
+    carried = carried.select(*slices.keys, F.struct(*columns).alias("_carried"))
     return (
-        _with_carried(within, slices, layout, series, columns)
+        with_slice_values(within, slices, carried, layout.n_cuts)
         .withColumns({name: combined(name, running) for name, running in columns.items()})
         .drop("_carried", SLICE)
     )
 
 
-def _with_carried(
-    rows: DataFrame, slices: Series, layout: Layout, series: Series, columns: Mapping[str, Running]
-) -> DataFrame:
-    """Add the struct ``_carried`` for the slice that ``slices`` puts each row in."""
-    carried = _carried_into_slices(layout.rows, series, columns).select(
-        F.struct(*series.keys, SLICE).alias("_slice_id"), F.struct(*columns).alias("_carried")
-    )
-    same_slice = F.struct(*series.keys, F.col(slices.keys[-1]).alias(SLICE)) == F.col("_slice_id")
-    return rows.join(slice_lookup(carried, layout.n_cuts), same_slice, "left").drop("_slice_id")
-
-
 def _running_within(rows: DataFrame, series: Series, columns: Mapping[str, Running]) -> DataFrame:
     window = series.window
     return rows.withColumns(
@@ -139,10 +124,8 @@ def _carried_into_slices(
     sliced: DataFrame, series: Series, columns: Mapping[str, Running]
 ) -> DataFrame:
     """Per slice of a cut series, each aggregate over the earlier slices or over all of them."""
-    per_slice = (
-        sliced.where(IS_CUT)
-        .groupBy(*series.keys, SLICE)
-        .agg(*(running.aggregate(running.value).alias(name) for name, running in columns.items()))
+    per_slice = sliced.groupBy(*series.keys, SLICE).agg(
+        *(running.aggregate(running.value).alias(name) for name, running in columns.items())
     )
     across = {
         name: replace(r, value=name, reach=Reach.WHOLE if r.reach is Reach.WHOLE else Reach.BEFORE)

@@ -19,7 +19,7 @@ MIN_SLICE_ROWS_SETTING = "spark.tickwright.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 20_000
 
 SLICE = "_slice"
-IS_CUT = "_is_cut"
+FIRST_SLICE = "_first_slice"
 NEEDED_BY = "_needed_by"
 
 _MIN_ROWS_PER_TASK = 5_000
@@ -70,8 +70,8 @@ class Lengths(NamedTuple):
 class Layout:
     """A table made ready for windows, and the number of tasks that its size is worth.
 
-    If it ``is_sliced``, the rows have three more columns: whether their series ``IS_CUT``, their
-    own ``SLICE``, and the slices that they are ``NEEDED_BY``, their own included.
+    If it ``is_sliced``, the rows have three more columns: their series' ``FIRST_SLICE`` if it is
+    cut, their own ``SLICE``, and the slices that they are ``NEEDED_BY``, their own included.
     """
 
     rows: DataFrame
@@ -83,13 +83,18 @@ class Layout:
         """Whether any series was cut."""
         return self.n_cuts > 0
 
+    @property
+    def cut_rows(self) -> DataFrame:
+        """The rows of the series that were cut."""
+        return self.rows.where(F.col(FIRST_SLICE).isNotNull())
+
     def spread(self, rows: DataFrame, series: Series) -> DataFrame:
         """Shuffle ``rows`` for windows over ``series``.
 
         Left to itself, Spark would reuse an earlier shuffle by the unsliced key, and would size the
         tasks by their narrow input rather than by the work that windows are.
         """
-        return rows.drop(IS_CUT, NEEDED_BY).repartition(self.tasks, *series.keys)
+        return rows.drop(FIRST_SLICE, NEEDED_BY).repartition(self.tasks, *series.keys)
 
 
 def lay_out(
@@ -152,7 +157,7 @@ def _plan_cuts(
     """
     overlap = before + after
     rate = min(1.0, max(_SAMPLES_PER_SLICE, _SLICE_TO_OVERLAP * overlap) / slice_rows)
-    stride = max(int(slice_rows * rate), overlap, 1)
+    stride = max(int(slice_rows * rate), overlap + 1)
     position, window = series.position, series.window
     marks = _sample(rows, series, rate).select(
         F.struct(*series.keys).alias("series"),
@@ -204,4 +209,4 @@ def _with_slices(rows: DataFrame, series: Series, cuts: pa.Table) -> DataFrame:
     needed_by = F.sequence(
         F.when(leads_out, own - 1).otherwise(own), F.when(leads_in, own + 1).otherwise(own)
     )
-    return rows.withColumns({IS_CUT: end.isNotNull(), NEEDED_BY: needed_by}).drop(*stretches)
+    return rows.withColumns({FIRST_SLICE: start, NEEDED_BY: needed_by}).drop(*stretches)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.functions.direction import direction_name
-from tickwright.jobs import archives, feature_refresh
+from tickwright.jobs import archives
+from tickwright.jobs.feature_refresh import FeatureStore
 from tickwright.jobs.training_tables import SPARSE_PROFILE, build_training_table
 from tickwright.operators import hourly_features as profile
 from tickwright.operators.candles import CANDLE_KEY, current_candles, roll_up, tick_candles
@@ -113,13 +114,10 @@ def sparse_training_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """A feature table built from the stored history, after the fetched candles have arrived."""
-    history = archives.candle_history(spark, scratch_path(spark, "candle-history"))
-    features = feature_refresh.feature_history(spark, scratch_path(spark, "feature-history"))
-    history.overwrite(_history(spark, data_dir))
-    feature_refresh.rebuild_features(history, features)
-    fresh = archives.fresh_candles(read_table(spark, data_dir, "ohlcv_responses"))
-    feature_refresh.refresh_features(history, features, fresh)
-    return features.read()
+    store = FeatureStore(spark, scratch_path(spark, "candles"), scratch_path(spark, "features"))
+    store.rebuild(_history(spark, data_dir))
+    store.refresh(archives.fresh_candles(read_table(spark, data_dir, "ohlcv_responses")))
+    return store.read()
 
 
 def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from tickwright.operators.sparse_features import SPARSE_INDICATORS
 from tickwright.plans import ingest_sql
 from tickwright.plans.common_sql import (
     CURRENT_CANDLES,
+    all_finite,
     direction,
     direction_name,
     relative_strength,
@@ -13,6 +14,7 @@ from tickwright.plans.common_sql import (
     with_macd,
 )
 from tickwright.plans.live_sql import with_live_features
+from tickwright.sources.schemas import CANDLE_MEASURES, MODEL_FEATURES
 
 _HOURLY_COLUMNS = ", ".join((*HOURLY_INDICATORS, "target"))
 _SPARSE_COLUMNS = ", ".join((*SPARSE_INDICATORS, "target"))
@@ -126,6 +128,24 @@ REFRESHED_FEATURES = f"""
 SELECT symbol, ts, price, {_HOURLY_COLUMNS}
 FROM ({_with_hourly(ingest_sql.MERGED_CANDLES, "symbol")})"""
 
+_VERSION = f"symbol, ts, {', '.join(CANDLE_MEASURES)}"
+_CANDLES_AS_OF_EACH_RESPONSE = f"""
+WITH fetched AS MATERIALIZED ({ingest_sql.OHLCV_CANDLES})
+SELECT response.fetch_id, {_VERSION}
+FROM (SELECT DISTINCT fetch_id, symbol FROM fetched) response JOIN (
+    SELECT {_VERSION}, fetch_id AS sent_in, item_index FROM fetched
+    UNION ALL SELECT {_VERSION}, NULL, NULL FROM ({CURRENT_CANDLES})
+) USING (symbol)
+WHERE sent_in IS NULL OR sent_in <= fetch_id
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY fetch_id, ts ORDER BY sent_in DESC NULLS LAST, item_index DESC
+)"""
+FORECAST_FEATURES = f"""
+SELECT fetch_id, symbol, ts, i AS n_candles, price, {", ".join(MODEL_FEATURES)},
+       coalesce({all_finite(MODEL_FEATURES)}, false) AS ready
+FROM ({_with_hourly(_CANDLES_AS_OF_EACH_RESPONSE, "fetch_id")})
+QUALIFY ts = max(ts) OVER (PARTITION BY fetch_id)"""
+
 SPARSE_FEATURES = f"""
 SELECT symbol, ts, price, {_SPARSE_COLUMNS}
 FROM ({_with_sparse(ingest_sql.FOUR_DAY_CANDLES, "symbol")})"""

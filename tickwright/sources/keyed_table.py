@@ -7,6 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickwright.sources import storage
 from tickwright.sources.tables import small_table
@@ -23,12 +24,14 @@ _CELL_FILE = "rows.parquet"
 class KeyedTable:
     """A table at ``path`` with a file for each *cell*: a ``period`` and a hash bucket of the key.
 
-    ``period`` is a timestamp that follows from the key. The number of buckets is taken from
-    ``BUCKETS_SETTING`` when the table is first written, and should keep cells at a file's size.
+    ``period`` is a timestamp that follows from the key, and ``bucket_by`` may name the part of the
+    key that is hashed. The number of buckets is taken from ``BUCKETS_SETTING`` when the table is
+    first written, and should keep cells at a file's size.
 
-    An upsert reads and writes only the cells that it touches. They are staged, and each then takes
-    its predecessor's place in one step, so a reader never sees half a cell. An upsert that was
-    stopped meanwhile is finished by the next one. There must be one writer at a time.
+    An upsert reads and writes only the cells that it touches. They are staged, a marker makes the
+    change count, and each cell then takes its predecessor's place in one step. A change that was
+    stopped thus shows either whole or not at all, and the next one finishes it. There must be one
+    writer at a time.
     """
 
     spark: SparkSession
@@ -36,27 +39,28 @@ class KeyedTable:
     schema: str
     keys: tuple[str, ...]
     period: Column | None = None
+    bucket_by: tuple[str, ...] | None = None
 
     @property
     def data_path(self) -> str:
         """The plain Parquet folder that other programs read."""
         return f"{self.path}/data"
 
-    def read(self, first_period: Column | None = None) -> DataFrame:
-        """The current rows, of all periods or from one on; none before the first write."""
-        if not storage.exists(self.spark, self.data_path):
-            return small_table(self.spark, self.schema)
-        folders = ", ".join(f"{name} bigint" for name in self._cell)
-        rows = self.spark.read.schema(f"{self.schema}, {folders}").parquet(self.data_path)
-        if first_period is not None:
-            rows = rows.where(F.col(PERIOD) >= F.unix_seconds(first_period))
-        return rows.drop(*self._cell)
-
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The writer's view of the rows whose keys occur in ``wanted``, from their cells alone."""
+    def read(self) -> DataFrame:
+        """The current rows; none before the first write."""
+        if self._unpublished():
+            cells = self._files_in(self.data_path) | self._files_in(self._working("rows"))
+            return self._read(list(cells.values()))
+        return self._read([self.data_path])
+
+    def cells_of(self, wanted: DataFrame) -> DataFrame:
+        """The writer's view of all rows in the cells to which the ``wanted`` rows would belong."""
         self._publish_staged()
-        keys = wanted.select(*self.keys)
-        return self._cells_of(keys).join(keys.distinct(), list(self.keys), "left_semi")
+        if not storage.exists(self.spark, self.data_path):
+            return self._read([])
+        parts = (F.concat(F.lit(f"/{name}="), value) for name, value in self._cell.items())
+        touched = wanted.agg(F.collect_set(F.concat(*parts))).first()[0]
+        return self._read([self.data_path + cell for cell in touched])
 
     def has_applied(self, change_id: str) -> bool:
         """Whether the latest upsert was the one with this id."""
@@ -64,10 +68,15 @@ class KeyedTable:
         return change_id == self._marker("published")
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table by ``rows``, which have unique keys."""
+        """Replace the whole table by ``rows``, which have unique keys. Cells may become empty."""
         self._publish_staged()
-        self._write(rows, self._working("rows"))
-        self._write(small_table(self.spark, self.schema), self.data_path)
+        staging = self._working("rows")
+        self._write(rows, staging)
+        if vacated := self._files_in(self.data_path).keys() - self._files_in(staging).keys():
+            self._read([]).write.parquet(self._working("empty"), mode="overwrite")
+            [empty] = storage.files_like(self.spark, self._working("empty"), "part-*")
+            for cell in vacated:
+                storage.copy_file(self.spark, empty, f"{staging}/{cell}/{_CELL_FILE}")
         self._set_marker("staged", uuid.uuid4().hex)
         self._publish_staged()
 
@@ -87,7 +96,7 @@ class KeyedTable:
         if self.has_applied(change_id):
             return
 
-        stored = self._cells_of(changes)
+        stored = self.cells_of(changes)
         changes = changes.select(*stored.columns)
         if combine:
             merged = combine(stored.unionByName(changes))
@@ -102,43 +111,49 @@ class KeyedTable:
     def _cell(self) -> dict[str, Column]:
         """The folders of a row's cell."""
         period = {} if self.period is None else {PERIOD: F.unix_seconds(self.period)}
-        return period | {BUCKET: F.pmod(F.xxhash64(*self.keys), F.lit(self._n_buckets))}
+        spread = F.xxhash64(*(self.bucket_by or self.keys))
+        return period | {BUCKET: F.pmod(spread, F.lit(self._n_buckets))}
 
     @cached_property
     def _n_buckets(self) -> int:
         configured = self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))
         return int(self._marker("buckets") or configured)
 
-    def _cells_of(self, rows: DataFrame) -> DataFrame:
-        folders = []
-        if storage.exists(self.spark, self.data_path):
-            parts = (F.concat(F.lit(f"/{name}="), value) for name, value in self._cell.items())
-            touched = rows.agg(F.collect_set(F.concat(*parts))).first()[0]
-            folders = [self.data_path + cell for cell in touched]
-            folders = [folder for folder in folders if storage.exists(self.spark, folder)]
-        if not folders:
+    def _read(self, paths: list[str]) -> DataFrame:
+        existing = [path for path in paths if storage.exists(self.spark, path)]
+        if not existing:
             return small_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*existing)
+
+    def _files_in(self, folder: str) -> dict[str, str]:
+        """The file of each cell under a folder."""
+        depth = len(self._cell)
+        files = storage.files_like(self.spark, folder, "*=*/" * depth + "*.parquet")
+        return {"/".join(file.split("/")[-depth - 1 : -1]): file for file in files}
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        by_cell = rows.withColumns(self._cell).repartition(tasks, *self._cell)
+        declared = rows.select(*StructType.fromDDL(self.schema).names)
+        by_cell = declared.withColumns(self._cell).repartition(tasks, *self._cell)
         writer = by_cell.write.options(partitionOverwriteMode="static", maxRecordsPerFile=0)
         writer.parquet(folder, mode="overwrite", partitionBy=list(self._cell))
         if not self._marker("buckets"):
             self._set_marker("buckets", str(self._n_buckets))
 
-    def _publish_staged(self) -> None:
+    def _unpublished(self) -> str:
+        """The id of a change that counts but is not yet wholly in place; empty if there is none."""
         staged = self._marker("staged")
-        if staged and staged != self._marker("published"):
+        return "" if staged == self._marker("published") else staged
+
+    def _publish_staged(self) -> None:
+        if change_id := self._unpublished():
             self._publish()
-            self._set_marker("published", staged)
+            self._set_marker("published", change_id)
 
     def _publish(self) -> None:
-        depth = len(self._cell)
-        written = storage.files_like(self.spark, self._working("rows"), "*/" * depth + "part-*")
-        cells = {file: "/".join(file.split("/")[-depth - 1 : -1]) for file in written}
-        targets = {file: f"{self.data_path}/{cell}/{_CELL_FILE}" for file, cell in cells.items()}
+        cells = self._files_in(self._working("rows")).items()
+        targets = {file: f"{self.data_path}/{cell}/{_CELL_FILE}" for cell, file in cells}
         storage.put_in_place(self.spark, targets)
 
     def _working(self, name: str) -> str:

@@ -107,6 +107,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
+    """Set the time by which file streams order a file."""
+    file_system, location = _locate(spark, path)
+    file_system.setTimes(location, epoch_millis, -1)
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small file to a new path."""
+    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    copy(*_locate(spark, source), *_locate(spark, target), False, spark._jsc.hadoopConfiguration())
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and host, as a client other than Spark needs it."""
     file_system, location = _locate(spark, path)

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickwright.sources import storage
 from tickwright.sources.schemas import TABLES
 
 # By default a file stream silently skips a file that is a week older than the newest it has seen.
 _ANY_AGE = "36500d"
+_COMMIT_LOG = "_spark_metadata"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -51,15 +53,19 @@ def stream_parquet(
 
     Files are taken oldest first, and a backfill counts however old its files are. Without a limit
     of files or of bytes a backlog forms one micro-batch, so the order of its files does not matter.
+    Of a table that another stream writes, only the committed files are taken.
     """
     reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     elif bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    reader = reader.option("recursiveFileLookup", True)
+    if storage.exists(spark, f"{path}/{_COMMIT_LOG}"):
+        return reader.parquet(path)
     # A file stream takes a folder or a pattern; as a pattern, the path may also be a single file.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.option("recursiveFileLookup", True).parquet(f"{parent}{slash}{{{name}}}")
+    return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
 def small_table(spark: SparkSession, schema: str, *rows: Mapping[str, object]) -> DataFrame:

@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.operators.series import Reach, highest, with_running
-from tickwright.operators.slicing import Series
 from tickwright.operators.ticks import valid_ticks
-from tickwright.sources.storage import cached
-from tickwright.streaming.batches import BatchLog, StreamJob
-from tickwright.streaming.state import NewestTimes
+from tickwright.streaming.batches import BatchLog
+from tickwright.streaming.jobs import StatefulPerBatchJob
+from tickwright.streaming.state import with_time_reached
 
 
-class TickCleanup(StreamJob):
+class TickCleanup(StatefulPerBatchJob):
     """Passes only the valid ticks that move their asset's time forward, and counts the others."""
 
     def __init__(self, destination: str):
@@ -22,26 +20,19 @@ class TickCleanup(StreamJob):
         self._passed = BatchLog(
             f"{destination}/ticks", "seq bigint, crypto_id string, ts timestamp, price double"
         )
-        self._newest = NewestTimes(f"{destination}/newest")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return valid_ticks(stream).select("seq", "crypto_id", "ts", "price")
+        return with_time_reached(valid_ticks(stream).select("seq", "crypto_id", "ts", "price"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         timed, stale = F.col("ts").isNotNull(), (F.col("ts") <= F.col("reached")).eqNullSafe(True)
-        with cached(self._newest.continued(batch, _with_time_reached)) as checked:
-            self._passed.append(checked.where(timed & ~stale), batch_id)
-            counts = checked.agg(
-                F.count_if(timed & ~stale).alias("n_passed"),
-                F.count_if(stale).alias("n_not_newer"),
-                F.count_if(~timed).alias("n_without_time"),
-            )
-            self.counts.append(counts, batch_id)
-        self._newest.advance(self._passed.read(batch.sparkSession, batch_id), batch_id)
+        self._passed.append(batch.where(timed & ~stale), batch_id)
+        counts = batch.agg(
+            F.count_if(timed & ~stale).alias("n_passed"),
+            F.count_if(stale).alias("n_not_newer"),
+            F.count_if(~timed).alias("n_without_time"),
+        )
+        self.counts.append(counts, batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self._passed.read(spark)
-
-
-def _with_time_reached(ticks: DataFrame, series: Series) -> DataFrame:
-    return with_running(ticks, series, {"reached": highest("ts", Reach.BEFORE)})

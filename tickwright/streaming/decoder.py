@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tickwright.sources.schemas import TICK_FIELDS, TICK_MESSAGES, TICKS
 from tickwright.sources.storage import cached
 from tickwright.sources.tick_messages import decode_messages, decoding_fault
-from tickwright.streaming.batches import BatchLog, StreamJob
+from tickwright.streaming.batches import BatchLog
 from tickwright.streaming.deliveries import Deliveries, with_origin
+from tickwright.streaming.jobs import PerBatchJob
 
 
-class TickDecoder(StreamJob):
+class TickDecoder(PerBatchJob):
     """Appends each message once: decoded to ``ticks``, or with its raw text to ``quarantine``."""
 
     def __init__(self, destination: str):

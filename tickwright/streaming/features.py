@@ -1,30 +1,26 @@
 """Price histories and live features on the tick stream."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
-from tickwright.operators.live_features import LIVE_FEATURES, live_features, price_histories
-from tickwright.operators.series import Compute
 from tickwright.operators.ticks import valid_ticks
-from tickwright.sources.schemas import doubles
-from tickwright.streaming.batches import BatchLog, StreamJob
-from tickwright.streaming.state import PriceMemory
+from tickwright.sources.append_tables import AppendTable
+from tickwright.streaming import state
+from tickwright.streaming.jobs import StreamJob
 
 
 class _HistoryJob(StreamJob):
     """Appends one row per valid tick, computed from its asset's remembered prices."""
 
-    def __init__(self, destination: str, columns: str, compute: Compute):
+    def __init__(self, destination: str, columns: str, add: Callable[[DataFrame], DataFrame]):
         super().__init__(destination)
-        self._compute = compute
-        self._memory = PriceMemory(f"{destination}/memory")
-        self._rows = BatchLog(f"{destination}/rows", f"seq bigint, crypto_id string, {columns}")
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return valid_ticks(stream).select("seq", "crypto_id", "price")
+        self._add = add
+        self._rows = AppendTable(f"{destination}/rows", f"seq bigint, crypto_id string, {columns}")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._rows.append(self._memory.continued(batch, self._compute), batch_id)
-        self._memory.advance(batch, batch_id)
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return self._rows.writer(self._add(valid_ticks(stream).select("seq", "crypto_id", "price")))
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self._rows.read(spark)
@@ -34,12 +30,11 @@ class PriceHistories(_HistoryJob):
     """Emits every valid tick with its asset's last 100 prices, for indicators of one's own."""
 
     def __init__(self, destination: str):
-        super().__init__(destination, "data_points int, prices array<double>", price_histories)
+        super().__init__(destination, state.HISTORY_COLUMNS, state.with_price_histories)
 
 
 class LiveFeatures(_HistoryJob):
     """Emits every valid tick with the live feature values."""
 
     def __init__(self, destination: str):
-        values = doubles(name for name in LIVE_FEATURES if name != "data_points")
-        super().__init__(destination, f"data_points int, {values}", live_features)
+        super().__init__(destination, state.FEATURE_COLUMNS, state.with_live_features)

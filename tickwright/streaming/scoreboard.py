@@ -12,8 +12,9 @@ from tickwright.functions.clock import HOUR
 from tickwright.operators.outcomes import PREDICTION_COLUMNS, predictions_in, with_outcome
 from tickwright.sources.keyed_table import KeyedTable
 from tickwright.sources.storage import cached
-from tickwright.streaming.batches import StreamJob, TimedLog
-from tickwright.streaming.state import NewestTimes
+from tickwright.streaming.batches import TimedLog
+from tickwright.streaming.jobs import StatefulPerBatchJob
+from tickwright.streaming.state import with_time_reached
 
 _POINT = (
     "seq bigint, crypto_id string, ts timestamp, price double, model_variant string, prediction int"
@@ -24,36 +25,31 @@ _VERDICT = f"{_POINT}, later_ts timestamp, later_seq bigint, outcome int, weight
 _COUNTS = ("n_predictions", "n_judged", "n_correct")
 
 
-class Scoreboard(StreamJob):
+class Scoreboard(StatefulPerBatchJob):
     """Keeps each variant's number of predictions, of judged ones and of correct ones."""
 
     def __init__(self, destination: str):
         super().__init__(destination)
         self.verdicts = TimedLog(f"{destination}/verdicts", _VERDICT, "later_ts")
         self._points = TimedLog(f"{destination}/points", _POINT, "ts")
-        self._newest = NewestTimes(f"{destination}/newest")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*PREDICTION_COLUMNS)
+        return with_time_reached(stream.select(*PREDICTION_COLUMNS))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # The times advance last, so a micro-batch that has advanced them is complete.
-        if self._newest.table(spark).has_applied(str(batch_id)):
-            return
         with cached(self.spans(batch)) as spans:
             arrived = _predictions(batch)
             cases = arrived.unionByName(self._falling_due(spans, batch_id))
             cases = cases.unionByName(self.reopened(spans, batch_id), allowMissingColumns=True)
             since = F.col("oldest") + HOUR
             earlier = self._points.read_ranges(spans, since, F.col("reached"), batch_id)
-            quotes = batch.unionByName(earlier.select(*PREDICTION_COLUMNS))
+            quotes = batch.drop("reached").unionByName(earlier.select(*PREDICTION_COLUMNS))
             with cached(_verdict_changes(with_outcome(cases, quotes))) as changes:
                 self.verdicts.append(changes, batch_id)
                 scores = _score_changes(arrived, changes)
                 self._board(spark).upsert(scores, _added_up, str(batch_id))
         self._points.append(batch, batch_id)
-        self._newest.advance(batch, batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
         accuracy = F.try_divide("n_correct", "n_judged")
@@ -62,8 +58,7 @@ class Scoreboard(StreamJob):
     def spans(self, batch: DataFrame) -> DataFrame:
         """Per asset, the batch's ``oldest`` and ``newest`` time, and that ``reached`` before."""
         extent = (F.min("ts").alias("oldest"), F.max("ts").alias("newest"))
-        reached = self._newest.table(batch.sparkSession).lookup(batch).toDF("crypto_id", "reached")
-        return batch.groupBy("crypto_id").agg(*extent).join(reached, "crypto_id", "left")
+        return batch.groupBy("crypto_id").agg(*extent, F.min_by("reached", "seq").alias("reached"))
 
     def reopened(self, spans: DataFrame, batch_id: int) -> DataFrame:
         """The judged predictions whose wait for a match overlaps their own asset's new points."""
