@@ -46,16 +46,19 @@ def test_seats_follow_the_highest_quotients_and_hold_equal_blocks(spark):
     weights = {"big": 2.0, "long": 5.0, "small": 4.0, "tiny": 1.0, "off": 0.0, None: 1.0}
     rows = [(source, n) for source, own in lengths.items() for n in own]
     docs = table(spark, DOCS, [(i, source, "w " * n) for i, (source, n) in enumerate(rows)])
-    settings = MixSettings(block_words=8, blocks_per_source=1, blocks_per_shard=50)
+    settings = MixSettings(block_words=8, blocks_per_shard=50)
     mix = mix_sources(cluttered(docs), table(spark, WEIGHTS, weights.items()), settings)
 
     sizes = {source: sum(own) for source, own in lengths.items()}
     targets, won, quotas = plain_targets(sizes, weights), Counter(), Counter()
-    for seat in range(round(sum(sizes.values()) / 8)):
-        bidders = [source for source in sizes if won[source] < 3 * sizes[source] // 8]
-        winner = max(bidders, key=lambda source: targets[source] / (2 * won[source] + 1))
+    rooms = []
+    for seat in range(sum(int(target / 8 + 0.5) for target in targets.values())):
+        winner = max(sizes, key=lambda source: targets[source] / (2 * won[source] + 1))
+        rooms.append(min(8, round(targets[winner]) - 8 * won[winner]))
         won[winner] += 1
         quotas[seat // 50, winner] += 1
+    assert not won["tiny"]
+    quotas[seat // 50, "tiny"] = 1
     assert {(q["shard"], q["source"]): q["n_blocks"] for q in records(mix.quotas)} == quotas
 
     filled, uses = Counter(), defaultdict(Counter)
@@ -65,12 +68,45 @@ def test_seats_follow_the_highest_quotients_and_hold_equal_blocks(spark):
         covered = range(piece["first_word"], piece["first_word"] + piece["n_words"])
         assert covered[-1] < rows[piece["doc_id"]][1]
         uses[rows[piece["doc_id"]][0]].update((piece["doc_id"], word) for word in covered)
-    assert list(filled.values()) == [8] * won.total()
+    assert list(filled.values()) == [*rooms, 3]
     for source, used in uses.items():
         least = min(used.values()) if len(used) == sizes[source] else 0
         assert max(used.values()) <= min(least + 1, 3)
 
 
+def test_small_sources_meet_their_targets_and_many_do_not_multiply_the_seats(spark):
+    rows = [(-1, "large", "w " * 300_000), (-2, "240", "w " * 80), (-3, "480", "w " * 160)]
+    rows += [(n, f"small {n}", "w " * (1 + n % 9)) for n in range(600)]
+    mix = standard_mix(table(spark, DOCS, rows))
+    planned = records(mix.documents, "size")
+    assert all(row["taken"] == row["target"] == 3 * row["size"] for row in planned[:-1])
+    assert 0 <= planned[-1]["target"] - planned[-1]["taken"] <= 32
+    assert sum(column(mix.quotas, "n_blocks")) < 300_000 / 64 + 603
+
+
+def test_equal_quotients_go_to_the_source_that_sorts_first(spark):
+    docs = table(spark, DOCS, [(n, source, "w " * 8) for n, source in enumerate([None, "b", "a"])])
+    weights = docs.selectExpr("source", "1 AS weight")
+    mix = mix_sources(docs, weights, MixSettings(block_words=4, blocks_per_shard=1))
+    assert column(mix.quotas, "source", "shard") == ["a", "b", None] * 2
+
+
+def test_whole_documents_keep_every_source_near_its_words(spark, corpus):
+    few = [{"doc_id": -n, "source": f"few {n % 3}", "text": "w " * 90_000} for n in range(1, 7)]
+    docs = documents(spark, corpus + few)
+    mix, longest, missing = standard_mix(docs), Counter(), Counter()
+    planned = by_id(mix.documents)
+    for row in planned.values():
+        missing[row["source"]] += row["taken"]
+        longest[row["source"]] = max(longest[row["source"]], row["size"])
+    chosen = [planned[doc_id] for doc_id in column(mixed_documents(docs, mix), "doc_id")]
+    for row in chosen:
+        missing[row["source"]] -= row["size"]
+    n_chosen = Counter(row["source"] for row in chosen)
+    assert n_chosen.keys() == missing.keys()
+    assert all(abs(n) <= longest[s] / 2 or n_chosen[s] == 1 > n for s, n in missing.items())
+
+
 def test_documents_are_repeated_whole_and_odd_rows_are_defined(spark):
     rows = [(1, "a", "x " * 10), (1, "a", "x " * 10), (None, "a", "lost"), (2, "empty", None)]
     rows += [(n, "b", "y " * 10) for n in range(10, 19)]

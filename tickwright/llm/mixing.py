@@ -5,6 +5,8 @@ this *tape* is cut into blocks of equally many words. The mix has a fixed number
 blocks. They go out in the order of the quotients target / 1, target / 3, target / 5, ..., and a
 shard is a run of seats, so the shards up to any point are themselves a Sainte-Laguë apportionment.
 Only then does each seat pick a block, by the seed, using up one pass before repeating anything.
+
+No source is rounded away: each has one seat for certain, and its last block stops at its target.
 """
 
 from collections.abc import Sequence
@@ -22,15 +24,13 @@ from tickwright.sources.storage import Keep, materialize, temporary_tables
 class MixSettings:
     """The mix takes ``share`` of all words, and no word more than ``max_repeats`` times.
 
-    A block has ``block_words`` words, or fewer where the average source would otherwise get less
-    than ``blocks_per_source`` of them. A source misses its target by about one block.
+    A block has ``block_words`` words. A source falls short of its target by at most half of one.
     """
 
     share: float = 1.0
     max_repeats: int = 3
-    block_words: int = 256
-    blocks_per_source: int = 1024
-    blocks_per_shard: int = 4096
+    block_words: int = 64
+    blocks_per_shard: int = 16_384
     seed: int = 42
 
 
@@ -47,7 +47,6 @@ class Mix:
     documents: DataFrame
     quotas: DataFrame
     pieces: DataFrame
-    block_words: int
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()) -> Mix:
@@ -55,10 +54,11 @@ def mix_sources(docs: DataFrame, weights: DataFrame, settings: MixSettings = Mix
 
     Sources share the words by weight. What a source cannot supply within its repeats is shared
     again among the others. Null is a source of its own; one without a positive weight gets nothing,
-    and of several weights the greatest counts. A null or blank text has size 0. Rows without an id
-    are left out, and of rows that share one the greatest text counts. Equal quotients go to the
-    source that sorts first. Other columns are ignored, and an empty table gives an empty mix. The
-    result depends on the rows and the seed, not on their order or partitioning.
+    and of several weights the greatest counts. A null or blank text has size 0, and a very long one
+    spans many blocks. Rows without an id are left out, and of rows that share one the greatest text
+    counts. Equal quotients go to the source that sorts first. Other columns are ignored, and an
+    empty table gives an empty mix. The result depends on the rows and the seed, not on their order
+    or partitioning.
     """
     with temporary_tables(docs.sparkSession, "mixing") as keep:
         size = F.size(words_in(F.col("text"))).cast("bigint").alias("size")
@@ -67,22 +67,17 @@ def mix_sources(docs: DataFrame, weights: DataFrame, settings: MixSettings = Mix
         laid_out = keep(with_offset(sized, order, F.col("size"), keep))
         sources = _with_targets(keep(_weighed_sources(laid_out, weights)), settings)
 
-        supplying = sources.where("target > 0")
-        n_sources, n_words = supplying.agg(F.count("*"), F.zeroifnull(F.sum("target"))).first()
-        fitting = round(n_words) // max(1, n_sources * settings.blocks_per_source)
-        block_words = max(1, min(settings.block_words, fitting))
-        n_seats = round(round(n_words) / block_words)
-        seats = _apportioned(supplying, n_seats, block_words, settings, keep)
-        seats = materialize(seats.withColumn("block", _picked(block_words, settings)), "mix-seats")
+        seats = _apportioned(sources.where("target >= 0.5"), settings, keep)
+        seats = materialize(seats.withColumn("block", _picked(settings)), "mix-seats")
         placed = materialize(_join_on_source(laid_out, sources), "mix-documents")
 
-    pieces = _pieces(placed, seats, block_words, settings.max_repeats)
+    pieces = _pieces(placed, seats, settings.block_words, settings.max_repeats)
     taken = pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
     documents = placed.join(taken, "doc_id", "left").select(
         "doc_id", "source", "size", "source_size", "target", F.zeroifnull("taken").alias("taken")
     )
     quotas = seats.groupBy("shard", "source").agg(F.count("*").alias("n_blocks"))
-    return Mix(documents, quotas, pieces, block_words)
+    return Mix(documents, quotas, pieces)
 
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -95,12 +90,39 @@ def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The rows of ``docs``, each as often as the mix takes it, to the nearest whole document."""
-    copies = F.round(F.try_divide("taken", "size")).cast("int").alias("copies")
-    chosen = mix.documents.select("doc_id", copies).where("copies > 0")
-    repeats = chosen.select("doc_id", F.explode(F.sequence(F.lit(1), "copies")))
-    unique = one_row_per_id(docs)
-    return unique.join(repeats, unique["doc_id"] == repeats["doc_id"]).select(unique["*"])
+    """The rows of ``docs``, each as often as the mix takes it, in whole documents.
+
+    The mix cuts at most four documents of a source. Those are rounded together, so that the source
+    misses its words by at most half of one of them, but keeps a document in any case.
+    """
+    used = mix.documents.where("taken > 0").select("doc_id", "source", "size", "taken")
+    used = materialize(used.withColumn("copies", _div(F.col("taken"), F.col("size"))), "mix-copies")
+    whole = used.select(F.explode(F.array_repeat("doc_id", F.col("copies").cast("int"))))
+    repeats, unique = whole.union(_rounded_up(used)), one_row_per_id(docs)
+    return unique.join(repeats, unique["doc_id"] == repeats[0]).select(unique["*"])
+
+
+def _rounded_up(used: DataFrame) -> DataFrame:
+    """The cut documents that are taken once more: longest first, carrying the error forward."""
+    part = F.col("taken") % F.col("size")
+    cut = F.collect_list(F.when(part > 0, F.struct("size", "doc_id")))
+    sources = used.groupBy("source").agg(
+        F.sort_array(cut, asc=False).alias("cut"),
+        F.sum(part).alias("owed"),
+        F.sum("copies").alias("n_whole"),
+    )
+
+    def state(owed: Column, ids: Column) -> Column:
+        return F.struct(owed.alias("owed"), ids.alias("ids"))
+
+    def decide(so_far: Column, doc: Column) -> Column:
+        taken = state(so_far.owed - doc["size"], F.array_append(so_far.ids, doc.doc_id))
+        return F.when(2 * so_far.owed >= doc["size"], taken).otherwise(so_far)
+
+    chosen = F.aggregate("cut", state(F.col("owed"), F.array().cast("array<bigint>")), decide).ids
+    is_left_out = (F.col("n_whole") == 0) & (F.size(chosen) == 0)
+    shortest = F.slice("cut.doc_id", -1, 1)
+    return sources.select(F.explode(F.when(is_left_out, shortest).otherwise(chosen)))
 
 
 def _join_on_source(rows: DataFrame, by_source: DataFrame) -> DataFrame:
@@ -130,14 +152,18 @@ def _with_targets(sources: DataFrame, settings: MixSettings) -> DataFrame:
         level = raised
 
 
-def _apportioned(
-    sources: DataFrame, n_seats: int, block_words: int, settings: MixSettings, keep: Keep
-) -> DataFrame:
-    """A row for each seat: its number, its shard, its source, and that source's ``turn``."""
+def _apportioned(sources: DataFrame, settings: MixSettings, keep: Keep) -> DataFrame:
+    """A row for each seat: its number, shard and source, that source's ``turn``, and its ``room``.
+
+    There are as many seats as make the divisor one block, so no source pays for others' rounding.
+    """
+    block_words, wanted = settings.block_words, F.round("target").cast("bigint")
+    n_seats = sources.agg(F.zeroifnull(F.sum(F.round(F.col("target") / block_words)))).first()[0]
     n_blocks = _div(F.col("source_size") * settings.max_repeats, block_words)
-    bidders = sources.withColumn("n_blocks", n_blocks).where("n_blocks > 0")
+    bidders = sources.withColumn("n_blocks", n_blocks)
     # Turns are listed in two steps, so that a large source's are spread over many tasks.
-    stride, last = F.ceil(F.sqrt("n_blocks")), F.col("n_blocks") - 1
+    last = _div(wanted - 1, block_words)
+    stride = F.ceil(F.sqrt(last + 1))
     turns = F.sequence("first", F.least(F.col("first") + stride - 1, last))
     bids = (
         bidders.withColumn("first", F.explode(F.sequence(F.lit(0), last, stride)))
@@ -147,21 +173,25 @@ def _apportioned(
     )
     quotient = F.col("target") / (2 * F.col("turn") + 1)
     ranked = with_offset(bids, (quotient.desc(), "origin", "turn"), F.lit(1), keep)
-    seats = ranked.withColumnRenamed("offset", "seat").where(F.col("seat") < n_seats)
-    return seats.withColumn("shard", _div(F.col("seat"), settings.blocks_per_shard))
+    seat, turn = F.col("seat"), F.col("turn")
+    seats = ranked.withColumnRenamed("offset", "seat").where((seat < n_seats) | (turn == 0))
+    room = F.least(wanted - turn * block_words, F.lit(block_words))
+    return seats.withColumns({"shard": _div(seat, settings.blocks_per_shard), "room": room})
 
 
-def _picked(block_words: int, settings: MixSettings) -> Column:
+def _picked(settings: MixSettings) -> Column:
     """The block of a turn. Each pass starts at a seeded block and wraps at its end.
 
     Neighbouring blocks are taken together, so only the documents at the two ends are cut.
     """
-    size = F.col("source_size")
+    size, block_words = F.col("source_size"), settings.block_words
     lap = _div(F.col("turn") * block_words, size)
     first, following = (_div(n * size + (block_words - 1), block_words) for n in (lap, lap + 1))
-    count = F.least(following, F.col("n_blocks")) - first
+    count = F.nullifzero(F.least(following, F.col("n_blocks")) - first)
     start = F.pmod(F.xxhash64(F.lit(settings.seed), "source", lap), count)
-    return first + (F.col("turn") - first + start) % count
+    rotated = first + (F.col("turn") - first + start) % count
+    # Beyond the tape's ``n_blocks`` whole blocks lies a short one, which is taken last.
+    return F.when(F.col("turn") < F.col("n_blocks"), rotated).otherwise(F.col("turn"))
 
 
 def _pieces(placed: DataFrame, seats: DataFrame, block_words: int, max_repeats: int) -> DataFrame:
@@ -174,9 +204,10 @@ def _pieces(placed: DataFrame, seats: DataFrame, block_words: int, max_repeats:
         .withColumn("block", F.explode(blocks))
     )
     block_start = F.col("block") * block_words
-    first, stop = F.greatest(start, block_start), F.least(end, block_start + block_words)
-    picked = seats.select("origin", "block", "shard", "seat")
-    return on_tape.join(picked, ["origin", "block"]).select(
+    first, stop = F.greatest(start, block_start), F.least(end, block_start + F.col("room"))
+    picked = seats.select("origin", "block", "shard", "seat", "room")
+    overlapping = on_tape.join(picked, ["origin", "block"]).where(first < stop)
+    return overlapping.select(
         "shard",
         "seat",
         (first - block_start).alias("position"),
