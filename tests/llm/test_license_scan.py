@@ -4,10 +4,12 @@ import random
 import textwrap
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import by_id, cluttered, prose
 from tests.support import column, table
+from tickwright.llm import license_scan
 from tickwright.llm.license_scan import UNIDENTIFIED, TemplateIndex, scan_licenses
 from tickwright.llm.license_templates import RESERVED, TEMPLATES
 
@@ -20,9 +22,9 @@ def header(name):
     return f"/*\n * Copyright 2020 Ada Example. All rights reserved.\n *\n{body}\n */\nint x;"
 
 
-def scan(spark, files):
+def scan(spark, files, *settings):
     rows = [(number, *file) for number, file in enumerate(files)]
-    found = by_id(scan_licenses(cluttered(table(spark, FILES, rows))))
+    found = by_id(scan_licenses(cluttered(table(spark, FILES, rows)), *settings))
     return [found[number] for number in range(len(files))]
 
 
@@ -86,6 +88,42 @@ def test_bundled_licences_do_not_displace_a_projects_own(spark):
     assert [(x["license"], x["other_licenses"]) for x in found] == [x[1:] for x in tree.values()]
 
 
+def test_unknown_denied_and_further_terms_are_not_hidden_by_an_inherited_licence(spark):
+    both = "Released under the MIT License.\nLicensed under CC BY-NC 4.0."
+    cases = {
+        both: ("MIT", "CC-BY-NC-4.0"),
+        "// SPDX-License-Identifier: SSPL-1.0": (UNIDENTIFIED, ""),
+        "# Licensed under GPLv3\nAll rights reserved.": (UNIDENTIFIED, ""),
+        "This file is not licensed under the MIT License.": (UNIDENTIFIED, ""),
+        "/* SPDX-License-Identifier: MIT OR Apache-2.0 */": ("MIT", "Apache-2.0"),
+        "SPDX-License-Identifier: (GPL-2.0-only WITH a-note) AND X-1": ("GPL-2.0", UNIDENTIFIED),
+    }
+    _, *found = scan(spark, [("LICENSE", header("MIT")), *(("src/x.c", text) for text in cases)])
+    assert [(row["license"], row["other_licenses"]) for row in found] == list(cases.values())
+
+
+def test_a_callers_template_needs_none_of_the_usual_words(spark):
+    own = {"Tea-1.0": ["Do as you like with this, and bring me tea if we ever meet."]}
+    files = [("a.c", f"int x;\n// {own['Tea-1.0'][0]}\nint y;"), ("b.c", "Bring tea.")]
+    assert [row["license"] for row in scan(spark, files, own)] == ["Tea-1.0", None]
+
+
+@pytest.mark.parametrize("threshold", [0.4, 0.7])
+def test_skipping_loses_nothing_against_scoring_every_passage(corpus, threshold):
+    index, draw = TemplateIndex(TEMPLATES), random.Random(15)
+    wordings = [text.split() for texts in TEMPLATES.values() for text in texts]
+    texts = [" ".join(word for word in words if draw.random() < 0.8) for words in wordings]
+    texts += [doc["text"] for doc in corpus[:150]] + [header(name) for name in ("MIT", "GPL-3.0")]
+    finder, n_matches = license_scan._NoticeFinder(index, threshold), 0
+    for text, is_cued in zip(texts, finder.are_cued(pa.array(texts))):
+        spans = license_scan._passages(text, 3 * index.most_words)
+        scored = ((*index.nearest(text[start:end])[::-1], start, end) for start, end in spans)
+        expected = [match for match in scored if match[1] >= threshold]
+        assert (list(finder.similar(text)) if is_cued else []) == expected
+        n_matches += len(expected)
+    assert n_matches > 200
+
+
 def test_repeated_rows_stay_and_do_not_multiply_others(spark):
     rows = [(None, "LICENSE", "MIT License")] * 2 + [(1, "x", "")]
     assert column(scan_licenses(table(spark, FILES, rows)), "license") == ["MIT"] * 3

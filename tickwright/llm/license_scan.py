@@ -1,15 +1,17 @@
 """The licence of every file: from its own notice, or else from the nearest licence file above it.
 
-Notices are looked for in the whole text, since they stand at the end as often as at the top. Each
-candidate passage is compared with the templates by the cosine of sparse TF-IDF vectors.
+Notices are looked for in the whole text, since they stand at the end as often as at the top. Its
+sentences, lines, pairs of lines and runs of paragraphs are compared with the templates by the
+cosine of sparse TF-IDF vectors. Only what provably cannot reach the threshold is skipped.
 """
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import partial
+from collections.abc import Iterator, Mapping, Sequence
+from functools import lru_cache, partial
 from itertools import pairwise
 from math import hypot, log
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.llm.arrays import Batches, text_chunks
+from tickwright.llm.arrays import Batches, offsets_of, text_chunks
 from tickwright.llm.corpus import join_summary, text_job, texts_of
 from tickwright.llm.license_templates import RESERVED, TEMPLATES
 from tickwright.sources.storage import materialize
@@ -26,21 +28,37 @@ from tickwright.sources.storage import materialize
 UNIDENTIFIED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser))?$"
-_CUES = (
-    "(?i)licen[cs]e|copyright|rights reserved|permission|redistribut|warrant|public domain|"
-    "disclaim|endorse|creative commons|cc[ -]by|cc0 "
-)
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
-_SENTENCE_BREAK = re.compile(r"(?<=[.!?])\s+")
-# Lines with cues that are at most this far apart form one header.
-_HEADER_GAP = 4
+_LINE = re.compile(r"(?m)^[^\n]*?[^\W_].*")
+_SENTENCE = re.compile(r"\S.*?(?:[.!?](?=\s)|$)", re.MULTILINE)
+_SPDX_EXPRESSION = re.compile(r"(?i)SPDX-License-Identifier:([-\w.+() \t]*)")
+_SPDX_ID = re.compile(r"(?i)\bWITH\s+[-\w.]+|\b(?:OR|AND)\s|(\w[-\w.]*)")
+# Phrases that speak of a text's terms, whether or not a template knows them.
+_DECLARATION = re.compile(
+    r"(?im)licen[cs]ed under|(?:released|distributed|available) under\b.{0,80}licen[cs]e"
+    r"|^[^\w\n]*licen[cs]e: *[^\W\d]"
+)
+_DENIAL = re.compile(
+    r"(?im)\b(?:not|no longer) (?:licen[cs]ed|released|distributed|available) under\b"
+    r".*?(?:[.!?;](?=\s)|$)"
+)
+# A run of paragraphs may be this many times as long as the longest template.
+_RUN_TO_TEMPLATE = 3
+_REMEMBERED_PASSAGES = 4096
+_LONGEST_REMEMBERED = 4096
 _IDENTIFIED = (
     "doc_id bigint, path string, is_license_file boolean, license string, similarity double, "
     "other_licenses array<string>"
 )
 
-# A cosine, and the licence whose template reached it.
-_Match = tuple[float, str]
+
+class _Match(NamedTuple):
+    """A notice, with the range of its characters; unidentified terms have no similarity."""
+
+    license: str
+    similarity: float | None
+    start: int
+    end: int
 
 
 class TemplateIndex:
@@ -52,9 +70,12 @@ class TemplateIndex:
         vocabularies = (set().union(*map(_terms, texts)) for texts in templates.values())
         used_by = Counter(term for vocabulary in vocabularies for term in vocabulary)
         self._idf = {term: 1 + log(len(templates) / count) for term, count in used_by.items()}
-        self._postings = defaultdict(list)
-        for number, text in enumerate(t for name in sorted(templates) for t in templates[name]):
-            for term, weight in self.vector(text).items():
+        texts = [text for name in sorted(templates) for text in templates[name]]
+        self.names = {name.lower(): name for name in templates}
+        self.most_words = max((len(_WORD.findall(text)) for text in texts), default=0)
+        self._vectors, self._postings = [self.vector(text) for text in texts], defaultdict(list)
+        for number, vector in enumerate(self._vectors):
+            for term, weight in vector.items():
                 self._postings[term].append((number, weight))
 
     def vector(self, text: str) -> dict[str, float]:
@@ -74,6 +95,27 @@ class TemplateIndex:
         best = max(sorted(cosines), key=cosines.get)
         return round(cosines[best], 12), self._licenses[best]
 
+    def ceiling(self, text: str) -> float:
+        """A cosine that no part of ``text`` exceeds: the norm of a template's terms found there."""
+        squares = Counter()
+        for term in _terms(text).keys() & self._postings.keys():
+            for number, weight in self._postings[term]:
+                squares[number] += weight * weight
+        return round(max(squares.values(), default=0) ** 0.5, 12)
+
+    def cues(self, min_similarity: float) -> list[str]:
+        """Words of which a text must have one for its ``ceiling`` to reach ``min_similarity``."""
+        cues = set()
+        for vector in sorted(self._vectors, key=len):
+            # Long words tend to be rare in ordinary text.
+            words = (term for term in vector if " " not in term)
+            for word in sorted(words, key=lambda word: (-len(word), -self._idf[word], word)):
+                uncued = (vector[term] for term in vector if cues.isdisjoint(term.split()))
+                if round(hypot(*uncued), 12) < min_similarity:
+                    break
+                cues.add(word)
+        return sorted(cues)
+
 
 def scan_licenses(
     files: DataFrame,
@@ -88,9 +130,13 @@ def scan_licenses(
     matches no template gives ``NOASSERTION``, so that unknown terms hide those further up. Without
     any licence all four columns are null.
 
+    Any text that declares terms which no template has, or denies a licence, gives ``NOASSERTION``
+    too instead of inheriting. Each name in an SPDX expression is a notice of its own.
+
     In a licence file the first notice counts, since those of bundled code follow the project's own.
-    In any other text the most similar counts. The remaining ones, sorted and comma-joined, are its
-    ``other_licenses``. A mere reservation of rights counts only if nothing else is stated.
+    In any other text the most similar counts, and of equals the first. The remaining ones that do
+    not overlap, sorted and comma-joined, are its ``other_licenses``. A mere reservation of rights
+    counts only if nothing else is stated.
 
     A null text has no notice, and a null path inherits nothing. Every row is returned, repeated
     ones and null ids too. Other columns are ignored; an empty table gives none.
@@ -140,16 +186,15 @@ def _ancestors() -> Column:
 
 
 def _identify(index: TemplateIndex, min_similarity: float, batches: Batches) -> Batches:
+    finder = _NoticeFinder(index, min_similarity)
     for chunk in text_chunks(batches):
         is_license_file = chunk["is_license_file"].to_numpy(zero_copy_only=False)
-        has_cue = pc.match_substring_regex(chunk["text"], _CUES).fill_null(False)
         licenses = [UNIDENTIFIED if declares else None for declares in is_license_file]
         similarities, others = [None] * len(chunk), [[]] * len(chunk)
-        for row in np.flatnonzero(is_license_file | has_cue.to_numpy(zero_copy_only=False)):
-            text = chunk["text"][row].as_py() or ""
-            if matches := _ranked_matches(index, min_similarity, text, is_license_file[row]):
-                similarities[row], licenses[row] = matches[0]
-                others[row] = sorted({name for _, name in matches} - {licenses[row], RESERVED})
+        for row in np.flatnonzero(finder.are_cued(chunk["text"])):
+            if matches := finder.ranked(chunk["text"][row].as_py(), is_license_file[row]):
+                licenses[row], similarities[row], *_ = matches[0]
+                others[row] = sorted({m.license for m in matches} - {licenses[row], RESERVED})
         yield (
             chunk.drop_columns("text")
             .append_column("license", pa.array(licenses, pa.string()))
@@ -158,41 +203,94 @@ def _identify(index: TemplateIndex, min_similarity: float, batches: Batches) ->
         )
 
 
-def _ranked_matches(
-    index: TemplateIndex, min_similarity: float, text: str, is_license_file: bool
-) -> list[_Match]:
-    """The best match of each header, with the one that stands for the text first."""
-
-    def best(passages: Iterable[str]) -> list[_Match]:
-        matches = (m for m in map(index.nearest, dict.fromkeys(passages)) if m[0] >= min_similarity)
-        return sorted(matches, key=_precedence)[:1]
-
-    found = [match for passages in _headers(text) for match in best(passages)]
-    if not is_license_file:
-        return sorted(found, key=_precedence)
-    # Unknown terms often reserve rights before granting some, so that must be all the file says.
-    return [match for match in found if match[1] != RESERVED] or best([text])
-
-
-def _precedence(match: _Match) -> tuple[bool, float]:
-    return match[1] == RESERVED, -match[0]
-
-
-def _headers(text: str) -> Iterator[list[str]]:
-    """For each run of nearby lines with cues: these lines, their sentences, and the whole run."""
-    lines = text.splitlines()
-    cued = [number for number, line in enumerate(lines) if re.search(_CUES, line)]
-    first, passages = None, []
-    for number, following in pairwise([*cued, len(lines) + _HEADER_GAP]):
-        sentences = (s for s in _SENTENCE_BREAK.split(lines[number]) if re.search(_CUES, s))
-        # A title's version, like a header's last words, often stands on the line after the cue.
-        passages += [lines[number], *sentences, "\n".join(lines[number : number + 2])]
-        first = number if first is None else first
-        if following - number > _HEADER_GAP:
-            yield [*passages, "\n".join(lines[first : number + 2])]
-            first, passages = None, []
+class _NoticeFinder:
+    """Finds the notices in one task's texts, which tend to repeat the same passages."""
+
+    def __init__(self, index: TemplateIndex, min_similarity: float):
+        self._index, self._min_similarity = index, min_similarity
+        self._cues = frozenset(index.cues(min_similarity))
+        self._nearest = lru_cache(_REMEMBERED_PASSAGES)(index.nearest)
+
+    def are_cued(self, texts: pa.Array) -> np.ndarray:
+        """Which texts can hold a notice or a declaration at all."""
+        words = (re.escape(cue).replace("license", "licen[cs]e") for cue in sorted(self._cues))
+        ended = (f"{word}(?:[^a-z]|$)" if word[-1].isalpha() else word for word in words)
+        pattern = "|".join(["licen[cs]e", *ended])
+        found = pc.match_substring_regex(texts, pattern, ignore_case=True)
+        return found.fill_null(False).to_numpy(zero_copy_only=False)
+
+    def ranked(self, text: str, is_license_file: bool) -> list[_Match]:
+        """The notices that do not overlap, with the one that stands for the text first."""
+        found = [*self._named(text), *_unidentified(_DENIAL, text)]
+        candidates = [*self.similar(text), *_unidentified(_DECLARATION, text)]
+        taken = np.zeros(len(text), bool)
+        for match in found:
+            taken[match.start : match.end] = True
+        for match in sorted(candidates, key=_precedence):
+            if not taken[match.start : match.end].any():
+                taken[match.start : match.end] = True
+                found.append(match)
+        if not is_license_file:
+            return sorted(found, key=_precedence)
+
+        granted = [match for match in found if match.license not in (RESERVED, UNIDENTIFIED)]
+        if granted:
+            return sorted(granted, key=lambda match: match.start)
+        # Unknown terms often reserve rights before granting some, so the file must say no more.
+        similarity, name = self._index.nearest(text)
+        return [_Match(name, similarity, 0, len(text))] * (similarity >= self._min_similarity)
+
+    def similar(self, text: str) -> Iterator[_Match]:
+        """Every passage that resembles a template."""
+        if self._index.ceiling(text) < self._min_similarity:
+            return
+        is_cue = np.zeros(len(text), bool)
+        for word in _WORD.finditer(text):
+            is_cue[word.start()] = _folded(word[0]) in self._cues
+        for start, end in _passages(text, _RUN_TO_TEMPLATE * self._index.most_words):
+            if is_cue[start:end].any():
+                is_short = end - start < _LONGEST_REMEMBERED
+                nearest = self._nearest if is_short else self._index.nearest
+                similarity, name = nearest(text[start:end])
+                if similarity >= self._min_similarity:
+                    yield _Match(name, similarity, start, end)
+
+    def _named(self, text: str) -> Iterator[_Match]:
+        for expression in _SPDX_EXPRESSION.finditer(text):
+            for spdx_id in filter(None, _SPDX_ID.findall(expression[1])):
+                key = spdx_id.lower().rstrip(".").removesuffix("-only").removesuffix("-or-later")
+                name = self._index.names.get(key)
+                yield _Match(name or UNIDENTIFIED, name and 1.0, *expression.span())
+
+
+def _unidentified(phrase: re.Pattern, text: str) -> Iterator[_Match]:
+    return (_Match(UNIDENTIFIED, None, *found.span()) for found in phrase.finditer(text))
+
+
+def _precedence(match: _Match) -> tuple[bool, float, int]:
+    return match.license == RESERVED, -(match.similarity or 0), match.start
+
+
+def _passages(text: str, most_words: int) -> list[tuple[int, int]]:
+    """The ranges of all sentences, lines, pairs of lines, and short enough runs of paragraphs."""
+    lines = [line.span() for line in _LINE.finditer(text)]
+    spans = {*lines, *(sentence.span() for sentence in _SENTENCE.finditer(text))}
+    spans.update((start, end) for (start, _), (_, end) in pairwise(lines))
+    paragraphs = []
+    for start, end in lines:
+        adjoins = paragraphs and paragraphs[-1][1] + 1 == start
+        paragraphs.append((paragraphs.pop()[0] if adjoins else start, end))
+    words_before = offsets_of([len(_WORD.findall(text, *span)) for span in paragraphs])
+    for first, (start, _) in enumerate(paragraphs):
+        stop = np.searchsorted(words_before, words_before[first] + most_words, "right") - 1
+        spans.update((start, end) for _, end in paragraphs[first:stop])
+    return sorted(spans)
+
+
+def _folded(text: str) -> str:
+    return text.lower().replace("licence", "license")
 
 
 def _terms(text: str) -> Counter:
-    words = _WORD.findall(text.lower().replace("licence", "license"))
+    words = _WORD.findall(_folded(text))
     return Counter([*words, *map(" ".join, pairwise(words))])
