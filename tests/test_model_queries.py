@@ -7,7 +7,7 @@ from statistics import fmean
 import pytest
 
 from tests.support import column, duckdb_result, records
-from tests.test_open_models import log_loss
+from tests.test_open_models import calibration_gap, log_loss
 from tickwright.functions.direction import DIRECTION_NAMES
 from tickwright.models.scoring import PREDICTION, PROBABILITIES, RAW_PROBABILITIES
 from tickwright.plans import (
@@ -153,16 +153,19 @@ def test_logistic_regression_has_skill_and_is_judged_on_the_stream(spark, large_
     assert {point["promoted"] for point in points} == {wins}
 
 
-def test_corrected_probabilities_beat_the_boosted_trees_own(spark, data_dir):
-    rows = records(training.calibrated_direction_probabilities(spark, data_dir), "row_id")
-    split = column(training.stratified_split(spark, data_dir), "split_name", "row_id")
+def test_corrected_probabilities_beat_the_boosted_trees_own(spark, large_dir):
+    rows = records(training.calibrated_direction_probabilities(spark, large_dir), "row_id")
+    split = column(training.stratified_split(spark, large_dir), "split_name", "row_id")
     assert [row["split_name"].replace("calibration", "train") for row in rows] == split
     for row in rows:
         raw, corrected = ([row[n] for n in names] for names in (RAW_PROBABILITIES, PROBABILITIES))
         assert sum(raw) == pytest.approx(1) == sum(corrected)
         assert corrected[row["prediction"] + 1] == max(corrected)
     held_out = [row for row in rows if row["split_name"] == "test"]
-    assert log_loss(held_out, PROBABILITIES) < log_loss(held_out, RAW_PROBABILITIES)
+    shares = [n / len(held_out) for n in Counter(row["target"] for row in held_out).values()]
+    rivals = log_loss(held_out, RAW_PROBABILITIES), -sum(p * math.log(p) for p in shares)
+    assert log_loss(held_out, PROBABILITIES) < min(rivals)
+    assert calibration_gap(held_out, PROBABILITIES) <= 0.07
 
 
 def test_the_live_profile_is_labelled_by_the_price_an_hour_later(spark, odd_dir):

@@ -54,8 +54,9 @@ class DirectionModel:
         return scored.select(*rows.columns, *arrays)
 
     def importances(self) -> list[tuple[str, float]]:
-        """Each feature's share of the impurity decrease, greatest first; none without trees."""
-        shares = [s.featureImportances for s in self.stages if hasattr(s, "featureImportances")]
+        """Each feature's share of the impurity decrease, greatest first, if trees split on it."""
+        trees = (stage for stage in self.stages if hasattr(type(stage), "featureImportances"))
+        shares = [each.featureImportances for each in trees if each.getFeaturesCol() == FEATURES]
         if not shares:
             return []
         means = np.mean([each.toArray() for each in shares], axis=0).tolist()

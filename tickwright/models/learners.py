@@ -3,7 +3,7 @@
 from dataclasses import asdict, dataclass
 from typing import ClassVar, Protocol
 
-from pyspark.ml import Estimator, Transformer
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import Normalizer, VectorAssembler, VectorSlicer
 from pyspark.sql import DataFrame
@@ -130,7 +130,8 @@ class OwnClassifier:
         output = model.transform(examples).first().asDict()
         if len(output.get(PROBABILITY, ())) != N_CLASSES:
             raise ValueError(f"{self.model_type} gives no probabilities for {N_CLASSES} classes")
-        return [_with_settings(model, _ONLY_PROBABILITY)]
+        *preparing, classifier = _stages_of(model)
+        return [*preparing, _with_settings(classifier, _ONLY_PROBABILITY)]
 
 
 def as_learner(classifier: Learner | Estimator) -> Learner:
@@ -138,6 +139,13 @@ def as_learner(classifier: Learner | Estimator) -> Learner:
     return OwnClassifier(classifier) if isinstance(classifier, Estimator) else classifier
 
 
+def _stages_of(model: Transformer) -> list[Transformer]:
+    """A model as plain stages: those of a pipeline, or of the winner of a search."""
+    if isinstance(model, PipelineModel):
+        return [stage for nested in model.stages for stage in _stages_of(nested)]
+    return _stages_of(model.bestModel) if hasattr(model, "bestModel") else [model]
+
+
 def _with_settings(stage: Estimator | Transformer, settings: dict[str, str]):
     """``stage`` after setting those of the parameters that it has."""
     for name, value in settings.items():
