@@ -1,38 +1,43 @@
 """Near duplicates by SuperMinHash: sets that agree in a band are verified in full, then united.
 
-Equal sets are folded into one. The sets in a band's *bucket* are not all paired. First its most
-central set is the *pivot* for the others, which settles most groups of edited copies. Further
-pivots come from outside the bucket's largest group, more of them each time, until one group is
-left. Two things rule a pair out before its sets are fetched: sketches that differ too much, and
-more shingles of its own than a set could have and still link. Those are counted, for the undecided
-sets alone, if a bucket stays crowded. That clears the buckets which a widely shared passage fills.
+Equal sets are folded into one. The bands' *buckets* that have the same least id are merged, so a
+group of edited copies meets a few times rather than once per band. Buckets are cut into *tiles* of
+bounded size, and a task settles each tile on its own, without pairing sets that are already united.
+
+Across the tiles of a large bucket go *pivots*, drawn from outside its largest group and more of
+them each time, until one group is left. In between, the sets leave that have more shingles of their
+own than a link allows. That clears the buckets which a widely shared passage fills.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.numeric import add_up
 from tickwright.llm import superminhash
-from tickwright.llm.arrays import Batches, offsets_of, pack, scramble, text_chunks
+from tickwright.llm.arrays import Batches, offsets_of, pack, run_offsets, scramble, text_chunks
 from tickwright.llm.corpus import MAX_BROADCAST_IDS, one_row_per_id, text_job, texts_of, without
 from tickwright.llm.hot_keys import join_salted
 from tickwright.llm.shingles import distinct_shingles
+from tickwright.llm.tiles import Tile, verifications
 from tickwright.llm.union_find import DisjointSets
 from tickwright.sources.storage import Keep, materialize
 from tickwright.sources.tables import small_table
 
-_SIGNED = "doc_id bigint, size bigint, digest binary, bands array<bigint>, sketch array<bigint>"
-_SETS = "doc_id bigint, shingles array<bigint>"
-_COMPARED = "left bigint, right bigint, similarity double, linked boolean"
-_POSTING = ("bucket", "doc_id", "size", "company", "n_own")
+_SIGNED = "doc_id bigint, size bigint, digest binary, bands array<bigint>"
+_SETS = "doc_id bigint, shingles array<bigint>, sketch array<bigint>"
+_LINKS = "left bigint, right bigint, similarity double"
+_POSTING = ("bucket", "doc_id", "size", "n_own")
 
+# A tile has room for this many shingles per set, and each set takes that much beside its own.
+_SET_WEIGHT = 1024
 _PIVOT_GROWTH = 8
-_TILE_SETS = 1024
+_LINKS_AT_ONCE = 10_000
 
 
 @dataclass(frozen=True)
@@ -40,19 +45,19 @@ class MinHashSettings:
     """Sets of ``shingle_words``-word shingles link from a Jaccard similarity of ``percent``.
 
     The bands and the sketches are each laid out to miss a pair at the threshold with at most
-    ``miss_rate``; more ``n_slots`` reach that with fewer false candidates. A bucket is crowded if
-    more than ``crowd`` of its sets are outside its largest group, which changes only the cost.
+    ``miss_rate``; more ``n_slots`` reach that with fewer false candidates. A tile holds up to about
+    ``tile_sets`` sets, and fewer long ones, which changes only the cost.
     """
 
     shingle_words: int = 5
     percent: int = 75
     n_slots: int = 256
     miss_rate: float = 1e-8
-    crowd: int = 32
+    tile_sets: int = 4096
 
     def __post_init__(self) -> None:
-        if not 0 < self.percent <= 100 or min(self.shingle_words, self.crowd) < 1:
-            raise ValueError("percent must be 1 to 100, and shingle_words and crowd positive")
+        if not 0 < self.percent <= 100 or min(self.shingle_words, self.tile_sets) < 1:
+            raise ValueError("percent must be 1 to 100, and shingle_words and tile_sets positive")
         if self.n_slots < 1 or self.n_slots % superminhash.WORD_BITS:
             raise ValueError(f"n_slots must be a positive multiple of {superminhash.WORD_BITS}")
 
@@ -61,12 +66,12 @@ class MinHashSettings:
 class NearDuplicates:
     """``groups``: doc_id, n_shingles, component_id, and ``kept`` for the least id of each group.
 
-    ``compared``: the different sets ``left`` < ``right`` that were verified, each under its least
-    id, with their exact ``similarity`` and whether they ``linked``. Those links span every group.
+    ``links``: different sets ``left`` < ``right``, each under its least id, with their exact
+    ``similarity``. They span every group, but are not all pairs that would link, and may repeat.
     """
 
     groups: DataFrame
-    compared: DataFrame
+    links: DataFrame
 
 
 def find_near_duplicates(
@@ -85,19 +90,20 @@ def find_near_duplicates(
     with text_job(docs.sparkSession, "minhash") as keep:
         sign = partial(_sign, settings.shingle_words, settings.n_slots, bands)
         signed = keep(texts.mapInArrow(sign, _SIGNED))
-        members = keep(_with_originals(signed))
-        folded = members.where("doc_id != original OR size = 0").select("doc_id")
-        postings, suspects = _shared_buckets(without(signed, signed["doc_id"], folded), keep)
-        sets = keep(_sets_of(texts, suspects.select("doc_id"), settings.shingle_words))
-        components, compared = _settle(postings, suspects, sets, settings, keep)
+        originals = keep(_originals(signed))
+        postings = keep(_shared_buckets(originals))
+        sets = keep(_sets_of(texts, postings.select("doc_id"), settings))
+        components, links = _settle(postings, sets, settings, keep)
 
-        groups = components.find(members, "original", "doc_id").select(
+        firsts = originals.select("digest", F.col("doc_id").alias("original"))
+        members = join_salted(signed, firsts, "digest", "doc_id", "left").select(
             "doc_id",
             F.col("size").alias("n_shingles"),
-            F.col("original").alias("component_id"),
-            (F.col("doc_id") == F.col("original")).alias("kept"),
+            F.coalesce("original", "doc_id").alias("component_id"),
         )
-        return NearDuplicates(materialize(groups, "minhash-groups"), materialize(compared, "links"))
+        groups = components.find(members, "component_id", "doc_id")
+        groups = groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+        return NearDuplicates(materialize(groups, "minhash-groups"), links)
 
 
 def keep_one_of_each(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
@@ -107,79 +113,95 @@ def keep_one_of_each(docs: DataFrame, settings: MinHashSettings = MinHashSetting
     return without(unique, unique["doc_id"], dropped)
 
 
-def _with_originals(signed: DataFrame) -> DataFrame:
-    """Each document's ``size`` and its ``original``, the least id with the same non-empty set."""
-    firsts = signed.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
-    joined = join_salted(signed, firsts, "digest", "doc_id", "left")
-    return joined.select("doc_id", "size", F.coalesce("first", "doc_id").alias("original"))
-
+def _originals(signed: DataFrame) -> DataFrame:
+    """Each non-empty set once, under its least id."""
+    equal_sets = signed.where("size > 0").groupBy("digest", "size")
+    return equal_sets.agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
 
-def _shared_buckets(originals: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
-    """The postings of the buckets that hold several sets, and a row for each of those sets.
 
-    A set's ``company`` adds up the sizes of its buckets; among edited copies their source has most.
-    """
-    postings = originals.select("doc_id", F.explode("bands").alias("bucket"))
-    shared = postings.groupBy("bucket").count().where("count > 1")
-    postings = keep(join_salted(postings, keep(shared), "bucket", "doc_id"))
-    company = postings.groupBy("doc_id").agg(F.sum("count").alias("company"))
-    suspects = keep(originals.select("doc_id", "size", "sketch").join(company, "doc_id"))
-    postings = postings.join(suspects, "doc_id").withColumn("n_own", F.lit(0).cast("bigint"))
-    return postings.select(*_POSTING), suspects
+def _shared_buckets(originals: DataFrame) -> DataFrame:
+    """A posting for each set that agrees with another in a band, under the least id there."""
+    banded = originals.select("doc_id", "size", F.explode("bands").alias("band"))
+    bands = banded.groupBy("band").agg(F.min("doc_id").alias("bucket"), F.count("*").alias("n"))
+    postings = join_salted(banded, bands.where("n > 1"), "band", "doc_id")
+    return postings.withColumn("n_own", F.lit(0).cast("bigint")).select(*_POSTING).distinct()
 
 
-def _sets_of(texts: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
+def _sets_of(texts: DataFrame, ids: DataFrame, settings: MinHashSettings) -> DataFrame:
     if ids.count() <= MAX_BROADCAST_IDS:
         ids = F.broadcast(ids)
-    chosen = texts.join(ids, "doc_id", "left_semi")
-    return chosen.mapInArrow(partial(_shingle, shingle_words), _SETS)
+    return texts.join(ids, "doc_id", "left_semi").mapInArrow(partial(_shingle, settings), _SETS)
 
 
 def _settle(
-    postings: DataFrame, suspects: DataFrame, sets: DataFrame, settings: MinHashSettings, keep: Keep
+    postings: DataFrame, sets: DataFrame, settings: MinHashSettings, keep: Keep
 ) -> tuple[DisjointSets, DataFrame]:
-    """The groups once no bucket holds an undecided pair, and the pairs verified on the way."""
+    """The groups once no bucket holds an undecided pair, and the links that made them."""
     components = DisjointSets.singletons(sets.sparkSession)
-    compared, n_drawn = small_table(sets.sparkSession, _COMPARED), 0
-    while not postings.isEmpty():
+    links, is_first = small_table(sets.sparkSession, _LINKS), True
+    n_pivots = 1 + settings.tile_sets // _PIVOT_GROWTH
+    while postings.count():
         labelled = postings.withColumn("component", F.col("doc_id"))
-        contested = _contested(components.find(labelled, "component", "bucket"), settings, keep)
-        if n_drawn and not contested.where(F.col("n_outside") > settings.crowd).isEmpty():
-            contested = _contested(_with_own_shingles(contested, sets, keep), settings, keep)
-
-        contested = contested.withColumn("is_pivot", _is_pivot(n_drawn))
-        pairs = _candidates(contested.join(suspects.select("doc_id", "sketch"), "doc_id"), settings)
-        unseen = keep(pairs.join(compared, ["left", "right"], "left_anti"))
-        verdicts = keep(_verified(unseen, sets, settings.percent))
-        components = components.union(verdicts.where("linked").select("left", "right"), keep)
-        compared = compared.union(verdicts)
-        undecided = ~F.col("is_pivot") & (F.col("n_outside") > n_drawn) & (F.col("n_sets") > 2)
+        if not is_first:
+            labelled = components.find(labelled, "component", "bucket")
+            labelled = keep(_with_own_shingles(labelled, sets, keep))
+        contested = keep(_contested(labelled, n_pivots, settings))
+        # The first time, and if its bucket is one tile, every set is compared within its tile.
+        probes = (F.col("is_pivot") | F.lit(is_first) | (F.col("n_tiles") == 1)).alias("probes")
+        tile = F.explode(_tiles_of_posting()).alias("tile")
+        tiled = contested.join(sets, "doc_id").select(tile, probes, "component", *sets.columns)
+        in_order = tiled.repartition("tile").sortWithinPartitions("tile", "doc_id")
+        found = materialize(in_order.mapInArrow(partial(_link, settings), _LINKS), "minhash-links")
+
+        components, links = components.union(found.drop("similarity"), keep), links.union(found)
+        undecided = ~F.col("is_pivot") & (F.col("n_tiles") > 1) & (F.col("n_outside") > n_pivots)
         postings = contested.where(undecided).select(*_POSTING)
-        n_drawn = max(settings.crowd, n_drawn * _PIVOT_GROWTH)
-    return components, compared
+        n_pivots, is_first = n_pivots * _PIVOT_GROWTH, False
+    return components, links
 
 
-def _contested(labelled: DataFrame, settings: MinHashSettings, keep: Keep) -> DataFrame:
-    """The postings that could still join two groups, each with the figures of its bucket.
+def _contested(labelled: DataFrame, n_pivots: int, settings: MinHashSettings) -> DataFrame:
+    """The postings that could still join two groups, about ``n_pivots`` of a bucket as pivots.
 
     A set has at least ``n_own`` shingles that no other group of the bucket has. They are missing
     from its overlap with any partner there, and the partner's own ones enlarge their union.
     """
-    labelled = labelled.select(*_POSTING, "component")
-    centrality = F.struct("n_own", -F.col("company"), "doc_id")
+    room = settings.tile_sets * _SET_WEIGHT
     parts = labelled.groupBy("bucket", "component").agg(
-        F.count("*").alias("n_sets"), F.min(centrality).alias("centre")
+        F.count("*").alias("n_sets"),
+        F.sum(F.col("size") + _SET_WEIGHT).alias("weight"),
+        F.min("n_own").alias("least_own"),
     )
     buckets = parts.groupBy("bucket").agg(
-        F.sum("n_sets").alias("n_sets"),
         (F.sum("n_sets") - F.max("n_sets")).alias("n_outside"),
         F.max(F.struct("n_sets", "component")).component.alias("largest"),
-        F.min("centre").doc_id.alias("centre"),
-        F.min("centre").n_own.alias("least_own"),
+        F.ceil(F.sum("weight") / room).alias("n_tiles"),
+        F.ceil(F.sum("n_sets") / F.sum("weight") * room).alias("sets_per_tile"),
+        F.min("least_own").alias("least_own"),
     )
     divided = join_salted(labelled, buckets.where("n_outside > 0"), "bucket", "doc_id")
     overlap, union = F.col("size") - F.col("n_own"), F.col("size") + F.col("least_own")
-    return keep(divided.where(_links(overlap, union, settings.percent)))
+    draw = F.xxhash64("doc_id", F.lit(n_pivots)) / 2.0**64 + 0.5
+    n_drawn = F.least("n_outside", F.lit(n_pivots))
+    is_outside = F.col("component") != F.col("largest")
+    pivots = {
+        "is_pivot": is_outside & (draw * F.col("n_outside") <= n_drawn),
+        "n_sweeps": F.ceil(n_drawn / F.col("sets_per_tile")),
+    }
+    return divided.where(100 * overlap >= settings.percent * union).withColumns(pivots)
+
+
+def _tiles_of_posting() -> Column:
+    """A tile's worth of pivots sweeps over all tiles of the bucket; each sweep has its own copy."""
+    n_tiles, n_sweeps = F.col("n_tiles"), F.col("n_sweeps")
+    own_tile, own_sweep = (F.pmod(F.xxhash64("doc_id"), count) for count in (n_tiles, n_sweeps))
+
+    def named(tile: Column, sweep: Column) -> Column:
+        return F.xxhash64("bucket", tile, sweep)
+
+    at_home = F.transform(F.sequence(F.lit(0), n_sweeps - 1), lambda sweep: named(own_tile, sweep))
+    visited = F.transform(F.sequence(F.lit(0), n_tiles - 1), lambda tile: named(tile, own_sweep))
+    return F.when(F.col("is_pivot"), F.array_union(at_home, visited)).otherwise(at_home)
 
 
 def _with_own_shingles(postings: DataFrame, sets: DataFrame, keep: Keep) -> DataFrame:
@@ -187,61 +209,11 @@ def _with_own_shingles(postings: DataFrame, sets: DataFrame, keep: Keep) -> Data
     owners = keep(postings.select("doc_id", "component").distinct().join(sets, "doc_id"))
     held = owners.select("doc_id", "component", F.explode("shingles").alias("shingle"))
     spread = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("shared"))
-    shared = join_salted(held, keep(spread.where("shared")), "shingle", "doc_id", "left_semi")
-    counted = postings.join(keep(shared.groupBy("doc_id").count()), "doc_id", "left")
+    shared = join_salted(held, spread.where("shared"), "shingle", "doc_id", "left_semi")
+    counted = postings.join(shared.groupBy("doc_id").count(), "doc_id", "left")
     return counted.withColumn("n_own", F.col("size") - F.zeroifnull("count")).drop("count")
 
 
-def _is_pivot(n_drawn: int) -> Column:
-    """The centre, and about ``n_drawn`` outsiders. A set draws alike in all of its buckets."""
-    draw = F.xxhash64("doc_id", F.lit(n_drawn)) / 2.0**64 + 0.5
-    is_drawn = (F.col("component") != F.col("largest")) & (draw * F.col("n_outside") <= n_drawn)
-    return (F.col("doc_id") == F.col("centre")) | is_drawn
-
-
-def _candidates(contested: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Pivots with the sets that they may link to. A large bucket meets them tile by tile."""
-    n_tiles = F.ceil(F.col("n_sets") / _TILE_SETS)
-    posting = F.struct("doc_id", "component", "size", "n_own", "sketch")
-    every_tile = F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias("tile")
-    pivots = contested.where("is_pivot").select("bucket", every_tile, posting.alias("one"))
-    own_tile = F.pmod(F.xxhash64("doc_id"), n_tiles).alias("tile")
-    others = contested.select("bucket", own_tile, posting.alias("other"))
-
-    one, other = F.col("one"), F.col("other")
-    overlap = F.least(one["size"] - one.n_own, other["size"] - other.n_own)
-    possible = pivots.join(others, ["bucket", "tile"]).where(
-        (one.component != other.component)
-        & _links(overlap, one["size"] + other["size"] - overlap, settings.percent)
-        & _sketches_agree(one.sketch, other.sketch, settings)
-    )
-    ends = F.least(one.doc_id, other.doc_id), F.greatest(one.doc_id, other.doc_id)
-    return possible.select(*ends).toDF("left", "right").distinct()
-
-
-def _sketches_agree(one: Column, other: Column, settings: MinHashSettings) -> Column:
-    n_words = settings.n_slots // superminhash.WORD_BITS
-    unequal = [one[word].bitwiseXOR(other[word]) for word in range(2 * n_words)]
-    differing = (F.bit_count(low.bitwiseOR(high)) for low, high in zip(unequal, unequal[n_words:]))
-    most = superminhash.most_differing(settings.percent / 100, settings.n_slots, settings.miss_rate)
-    return add_up(differing) <= most
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    for side, partner in (("left", "right"), ("right", "left")):
-        pairs = join_salted(pairs, sets.toDF(side, f"{side}_set"), side, partner)
-    sizes = (F.size("left_set") + F.size("right_set")).cast("bigint").alias("sizes")
-    overlap = F.size(F.array_intersect("left_set", "right_set")).cast("bigint").alias("overlap")
-    measured = pairs.select("left", "right", sizes, overlap)
-    overlap, union = F.col("overlap"), F.col("sizes") - F.col("overlap")
-    verdict = (overlap / union).alias("similarity"), _links(overlap, union, percent).alias("linked")
-    return measured.select("left", "right", *verdict)
-
-
-def _links(overlap: Column, union: Column, percent: int) -> Column:
-    return 100 * overlap >= percent * union
-
-
 def _sign(shingle_words: int, n_slots: int, bands: tuple[int, int], batches: Batches) -> Batches:
     for chunk in text_chunks(batches):
         shingles, offsets = distinct_shingles(chunk["text"], shingle_words)
@@ -255,16 +227,42 @@ def _sign(shingle_words: int, n_slots: int, bands: tuple[int, int], batches: Bat
                 "size": np.diff(offsets),
                 "digest": pack(sums.ravel(), 2 * np.arange(len(offsets))),
                 "bands": _as_lists(superminhash.band_keys(values, *bands)),
-                "sketch": _as_lists(superminhash.sketches(values)),
             }
         )
 
 
-def _shingle(shingle_words: int, batches: Batches) -> Batches:
+def _shingle(settings: MinHashSettings, batches: Batches) -> Batches:
     for chunk in text_chunks(batches):
-        shingles, offsets = distinct_shingles(chunk["text"], shingle_words)
+        shingles, offsets = distinct_shingles(chunk["text"], settings.shingle_words)
+        values = superminhash.signatures(shingles, offsets, settings.n_slots)
         sets = pa.ListArray.from_arrays(offsets, shingles.view(np.int64))
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "shingles": sets})
+        sketches = _as_lists(superminhash.sketches(values))
+        yield pa.record_batch({"doc_id": chunk["doc_id"], "shingles": sets, "sketch": sketches})
+
+
+def _link(settings: MinHashSettings, batches: Batches) -> Batches:
+    """The links of a task's tiles, of which it holds one at a time."""
+    most = superminhash.most_differing(settings.percent / 100, settings.n_slots, settings.miss_rate)
+
+    def links_in(rows: pa.RecordBatch) -> Iterator[dict]:
+        doc_ids, probes = rows["doc_id"].to_pylist(), rows["probes"].to_numpy(zero_copy_only=False)
+        sets, sketches = rows["shingles"], rows["sketch"].flatten().to_numpy()
+        offsets, groups = offsets_of(sets.value_lengths()), rows["component"].to_numpy()
+        tile = Tile(sets.flatten().to_numpy(), offsets, sketches.reshape(len(rows), -1), groups)
+        for probe, others, values, linked in verifications(tile, probes, settings.percent, most):
+            for other, value in zip(others[linked], values[linked].tolist()):
+                left, right = sorted((doc_ids[probe], doc_ids[other]))
+                yield {"left": left, "right": right, "similarity": value}
+
+    runs = (
+        batch.slice(first, stop - first)
+        for batch in batches
+        for first, stop in pairwise(run_offsets(batch["tile"].to_numpy()))
+    )
+    tiles = (pa.concat_batches(list(parts)) for _, parts in groupby(runs, lambda r: r["tile"][0]))
+    links = (link for rows in tiles for link in links_in(rows))
+    while found := list(islice(links, _LINKS_AT_ONCE)):
+        yield pa.RecordBatch.from_pylist(found)
 
 
 def _as_lists(rows: np.ndarray) -> pa.Array:

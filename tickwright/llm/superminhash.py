@@ -88,6 +88,12 @@ def sketches(values: np.ndarray) -> np.ndarray:
     return np.packbits(np.hstack([lowest & 1, lowest & 2]), axis=1).view(np.int64)
 
 
+def n_differing(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For rows of sketches, the number of slots in which they differ."""
+    low, high = np.hsplit((one ^ other).view(np.uint64), 2)
+    return np.bitwise_count(low | high).sum(axis=1)
+
+
 def most_differing(similarity: float, n_slots: int, miss_rate: float) -> int:
     """The number of slots beyond which two sketches differ with at most ``miss_rate``."""
     differs = (1 - similarity) * 3 / 4
