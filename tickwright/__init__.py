@@ -1,3 +1,3 @@
 """Market ticks, indicators, price-direction models and drift monitoring on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
