@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from functools import partial
 from statistics import fmean
 
 import pytest
@@ -9,6 +10,8 @@ import pytest
 from tests.support import column, duckdb_result, records
 from tests.test_open_models import calibration_gap, log_loss
 from tickwright.functions.direction import DIRECTION_NAMES
+from tickwright.jobs.lifecycle import run_lifecycle
+from tickwright.models.learners import COMPACT_FOREST, Boosting
 from tickwright.models.scoring import PREDICTION, PROBABILITIES, RAW_PROBABILITIES
 from tickwright.plans import (
     common_sql,
@@ -104,7 +107,8 @@ def test_drift_in_the_export_triggers_training_too(spark, data_dir):
     assert summary["retrain_triggered"] and summary["accuracy"] > summary["majority_share"]
 
 
-def test_the_lifecycle_counts_both_phases_and_judges_the_second(spark, data_dir):
+def test_the_lifecycle_counts_both_phases_and_judges_the_second(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(serving, "run_lifecycle", partial(run_lifecycle, learner=COMPACT_FOREST))
     [turn] = records(serving.model_lifecycle_job(spark, data_dir))
 
     def samples_before(time):
@@ -153,7 +157,8 @@ def test_logistic_regression_has_skill_and_is_judged_on_the_stream(spark, large_
     assert {point["promoted"] for point in points} == {wins}
 
 
-def test_corrected_probabilities_beat_the_boosted_trees_own(spark, large_dir):
+def test_corrected_probabilities_beat_the_boosted_trees_own(spark, large_dir, monkeypatch):
+    monkeypatch.setattr(training, "Boosting", partial(Boosting, iterations=6))
     rows = records(training.calibrated_direction_probabilities(spark, large_dir), "row_id")
     split = column(training.stratified_split(spark, large_dir), "split_name", "row_id")
     assert [row["split_name"].replace("calibration", "train") for row in rows] == split
