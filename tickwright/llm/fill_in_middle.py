@@ -9,6 +9,7 @@ See Bavarian et al., "Efficient Training of Language Models to Fill in the Middl
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate, permutations, product
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from tickwright.llm import piece_table
 from tickwright.llm.arrays import text_chunks, unpack
 from tickwright.llm.corpus import texts_of
-from tickwright.llm.piece_table import piece
+from tickwright.llm.piece_table import Piece
 
 PLAIN, PSM, SPM = "plain", "psm", "spm"
 
@@ -118,14 +119,14 @@ def restored_pieces(
     found = [F.octet_length(F.substring_index(output, mark, 1)) for mark in settings.sentinels]
     lengths = [len(mark.encode()) for mark in settings.sentinels]
 
-    def restored(order: tuple[int, ...]) -> Column:
+    def restored(order: tuple[int, ...]) -> list[Piece]:
         parts, pieces = order[1::2], []
         ends = (*(found[part] for part in parts[1:]), F.octet_length(output))
         for part, end in zip(parts, ends):
-            pieces += piece_table.split(piece(0, found[part], end - found[part]), lengths[part])
-        return piece_table.permuted(F.array(*pieces), piece_table.inverse(order)[:_N_PARTS])
+            pieces += Piece(0, found[part], end - found[part]).split(lengths[part])
+        return piece_table.permuted(pieces, piece_table.inverse(order))[:_N_PARTS]
 
-    return _by_form(form, F.array(piece(0, 0, F.octet_length(output))), restored)
+    return _by_form(form, Piece(0, 0, F.octet_length(output)), restored)
 
 
 def restored_text(
@@ -147,27 +148,24 @@ def _arranged(texts: DataFrame, settings: InfillSettings) -> DataFrame:
         stays |= text.contains(sentinel)
     form = F.when(stays, PLAIN).when(form_draw % 100 < settings.spm_percent, SPM).otherwise(PSM)
 
-    whole = piece(_TEXT_BUFFER, 0, F.octet_length(text))
-    prefix, rest = piece_table.split(whole, cuts.prefix_bytes)
+    whole = Piece(_TEXT_BUFFER, 0, F.octet_length(text))
+    prefix, rest = whole.split(cuts.prefix_bytes)
     lengths = [len(sentinel.encode()) for sentinel in settings.sentinels]
-    marks = (piece(_SENTINEL_BUFFER, *at) for at in zip(accumulate(lengths, initial=0), lengths))
-    in_order = F.array(prefix, *piece_table.split(rest, cuts.middle_bytes), *marks)
-    pieces = _by_form(
-        F.col("form"), F.array(whole), lambda order: piece_table.permuted(F.col("in_order"), order)
-    )
+    marks = (Piece(_SENTINEL_BUFFER, *at) for at in zip(accumulate(lengths, initial=0), lengths))
+    in_order = [prefix, *rest.split(cuts.middle_bytes), *marks]
+    pieces = _by_form(F.col("form"), whole, partial(piece_table.permuted, in_order))
     return (
         texts.withColumns({"text": F.coalesce(text, F.lit("")), "lots": F.sha2(seeded, 256)})
         .withColumns({"cuts": _cuts(text, first_cut, second_cut, settings.unit), "form": form})
-        .withColumn("in_order", in_order)
         .withColumn("pieces", pieces)
         .withColumn("output", piece_table.rendered(F.col("pieces"), *settings.buffers()))
     )
 
 
-def _by_form(form: Column, plain: Column, arrange: Callable[[tuple[int, ...]], Column]) -> Column:
-    chosen = F.when(form == PLAIN, plain)
+def _by_form(form: Column, plain: Piece, arrange: Callable[[tuple], list[Piece]]) -> Column:
+    chosen = F.when(form == PLAIN, piece_table.as_column([plain]))
     for name, order in _ARRANGEMENTS.items():
-        chosen = chosen.when(form == name, arrange(order))
+        chosen = chosen.when(form == name, piece_table.as_column(arrange(order)))
     return chosen
 
 

@@ -7,6 +7,7 @@ and reordering touch only these few numbers. Bytes move when a text is rendered
 import hashlib
 from collections.abc import Sequence
 from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,24 +17,33 @@ from pyspark.sql import functions as F
 
 from tickwright.llm.arrays import unpack
 
-_FIELDS = ("buffer", "start", "length")
 
-
-def piece(buffer: Column | int, start: Column | int, length: Column | int) -> Column:
+class Piece(NamedTuple):
     """The descriptor of ``length`` bytes of a buffer, from ``start`` on and counted from 0."""
-    values = zip(_FIELDS, (buffer, start, length))
-    return F.struct(*(F.lit(value).cast("int").alias(name) for name, value in values))
 
+    buffer: int
+    start: Column | int
+    length: Column | int
+
+    def split(self, length: Column | int) -> tuple["Piece", "Piece"]:
+        """Its first ``length`` bytes, and the rest of it."""
+        rest = Piece(self.buffer, self.start + length, self.length - length)
+        return Piece(self.buffer, self.start, length), rest
+
+
+def as_column(pieces: Sequence[Piece]) -> Column:
+    """Pieces as an array of structs, which is how tables hold them."""
+
+    def struct(piece: Piece) -> Column:
+        fields = piece._asdict().items()
+        return F.struct(*(F.lit(value).cast("int").alias(name) for name, value in fields))
 
-def split(whole: Column, length: Column) -> tuple[Column, Column]:
-    """A piece's first ``length`` bytes, and the rest of it."""
-    head = piece(whole.buffer, whole.start, length)
-    return head, piece(whole.buffer, whole.start + length, whole.length - length)
+    return F.array(*map(struct, pieces))
 
 
-def permuted(pieces: Column, order: Sequence[int]) -> Column:
+def permuted(pieces: Sequence[Piece], order: Sequence[int]) -> list[Piece]:
     """The pieces at the places that ``order`` lists."""
-    return F.array(*(pieces[place] for place in order))
+    return [pieces[place] for place in order]
 
 
 def inverse(order: Sequence[int]) -> list[int]:
