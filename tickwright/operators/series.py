@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.numeric import unfused
 from tickwright.operators.scans import Stretches, with_slice_values
-from tickwright.operators.slicing import NEEDED_BY, SLICE, Layout, Lengths, Series, lay_out
+from tickwright.operators.slicing import NEEDED_BY, SLICE, Lengths, Series, lay_out
 
 Compute = Callable[[DataFrame, Series], DataFrame]
 Carry = Callable[[Stretches], DataFrame]
