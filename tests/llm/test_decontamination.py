@@ -74,8 +74,32 @@ def test_longest_matches_are_the_same_across_small_shards_and_blocks(spark):
         longest = {m["item_id"]: (m["n_words"], -m["doc_word"]) for m in matches}
         assert (found[doc_id]["n_hit"], longest) == search(text)
         for m in matches:
-            in_item = item_words[m["item_id"]][m["item_word"] :][: m["n_words"]]
-            assert plain_words(text)[m["doc_word"] :][: m["n_words"]] == in_item
+            item, length = item_words[m["item_id"]], m["n_words"]
+            stretches = [item[start : start + length] for start in range(len(item))]
+            assert stretches.index(plain_words(text)[m["doc_word"] :][:length]) == m["item_word"]
+
+
+@pytest.mark.parametrize("window", [1, 4, 5, 10, 13])
+def test_windows_that_take_several_probes(spark, window):
+    draw = random.Random(window)
+    # So many different words leave room for only four in a probe.
+    items = [(0, " ".join(f"v{n}" for n in range(9000)))]
+    items += [(n, prose(draw, draw.randrange(1, 30), 2)) for n in range(1, 20)]
+    texts = [prose(draw, draw.randrange(80), 2 + n % 2) for n in range(40)]
+    benchmark, search = table(spark, TABLES["benchmark"], items), plain_search(items[1:], window)
+    found = by_id(find_contamination(documents(spark, texts).coalesce(1), benchmark, window))
+    for doc_id, text in enumerate(texts):
+        longest = {m["item_id"]: (m["n_words"], -m["doc_word"]) for m in found[doc_id]["matches"]}
+        assert (found[doc_id]["n_hit"], longest) == search(text)
+
+
+def test_very_long_copies_are_matched_whole_even_if_they_repeat_themselves(spark):
+    novel = prose(random.Random(13), 100_000)
+    benchmark = table(spark, TABLES["benchmark"], [(1, f"a b {novel}"), (2, "la " * 50_000)])
+    found = by_id(find_contamination(documents(spark, [f"c {novel} d", "la " * 70_000]), benchmark))
+    assert [found[doc_id]["n_hit"] for doc_id in (0, 1)] == [100_000, 70_000]
+    matches = [tuple(m.values()) for doc_id in (0, 1) for m in found[doc_id]["matches"]]
+    assert matches == [("1", 100_000, 1, 2), ("2", 50_000, 0, 0)]
 
 
 def test_only_affected_rows_are_removed(spark):

@@ -1,12 +1,12 @@
 """Finding benchmark text in training documents with suffix arrays, and removing those documents.
 
 Each task cuts its documents into shards of a few megabytes, sorts a shard's suffixes, and searches
-it for every suffix of every benchmark item. Texts are never shuffled. The benchmark reaches the
-tasks in blocks of bounded size, with a pass over the corpus for each block.
+it for every suffix of every benchmark item that is long enough to match. Shards are spelt in the
+benchmark's vocabulary, so a task prepares the queries once for all its shards. Texts are never
+shuffled. The benchmark reaches the tasks in blocks of bounded size, with a pass over the corpus for
+each block.
 """
 
-from collections import defaultdict
-from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.llm.arrays import Batches, owners_of, ranges, run_offsets, text_chunks
+from tickwright.llm.arrays import Batches, ranges, text_chunks
 from tickwright.llm.corpus import (
     one_row_per_id,
     row_digest,
@@ -23,16 +23,14 @@ from tickwright.llm.corpus import (
     with_offset,
     without,
 )
-from tickwright.llm.suffix_array import search_suffixes, sort_suffixes
+from tickwright.llm.longest_matches import Joined, hit_spans, longest_matches
+from tickwright.llm.suffix_array import Queries, sort_suffixes, with_stops
 from tickwright.llm.words import ALPHANUMERIC, Words, split_words
 from tickwright.sources.storage import Keep, materialize
 
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 4 << 20
 BLOCK_BYTES = 16 << 20
 
-_MATCH = {"n_words": pa.int64(), "doc_word": pa.int64(), "item_word": pa.int64()}
-_MATCHES = pa.list_(pa.struct({"item_id": pa.string(), **_MATCH}))
-_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _FOUND = (
     "doc_id bigint, n_words bigint, spans array<struct<start: bigint, end: bigint>>, matches "
     "array<struct<item_id: string, n_words: bigint, doc_word: bigint, item_word: bigint>>"
@@ -53,12 +51,13 @@ def find_contamination(
     ``doc_id``, ``n_words``, ``n_hit`` (words inside any match), ``contaminated``, ``spans`` (word
     ranges that together cover the hits) and ``matches``: for each matching item its id as text and
     its longest verbatim match, as ``n_words`` from ``doc_word`` and ``item_word``, counted from 0.
-    Of equally long matches the earliest in the document is given.
+    Of equally long matches the earliest in the document is given, and then that in the item.
 
     A null text has no words, and an item without words matches nothing. An item without an id
     still matches, and repeated items count once. Documents without an id are left out, and of
-    those that share one the greatest text counts. Other columns are ignored; with an empty
-    benchmark every document is clean.
+    those that share one the greatest text counts. Texts and items of any length are searched
+    whole. Other columns are ignored; with an empty benchmark every document is clean, and an empty
+    ``docs`` gives no rows.
     """
     texts = one_row_per_id(texts_of(docs))
     with text_job(docs.sparkSession, "decontamination") as keep:
@@ -125,87 +124,45 @@ def _covered(spans: Column) -> Column:
     return F.aggregate(spans, state(zero, zero), advance).n_words
 
 
-@dataclass(frozen=True)
-class _Joined:
-    """Texts in a row, each closed by a separator: its tokens, their texts, each text's start."""
+def _joined(words: Words, ids: np.ndarray, n_words: int) -> Joined:
+    tokens = with_stops(np.insert(ids, words.offsets[1:], -1), n_words)
+    return Joined(tokens, words.offsets + np.arange(len(words.offsets)))
 
-    tokens: np.ndarray
-    owners: np.ndarray
-    starts: np.ndarray
 
-
-def _joined(words: Words, ids: np.ndarray, separators: np.ndarray | int) -> _Joined:
-    offsets = words.offsets + np.arange(len(words.offsets))
-    return _Joined(np.insert(ids, words.offsets[1:], separators), owners_of(offsets), offsets)
+def _test_suffixes(test: Joined, n_words: int, window: int) -> Queries:
+    """The first window of every suffix that has one, and the whole of each shorter item."""
+    counts = np.diff(test.starts) - 1
+    n_windows = np.maximum(counts - window + 1, counts > 0)
+    lengths = np.repeat(np.minimum(counts, window), n_windows)
+    return Queries(test.tokens, n_words, ranges(test.starts[:-1], n_windows), lengths)
 
 
 def _search_shards(block: pa.Table, window: int, shard_bytes: int, batches: Batches) -> Batches:
-    item_ids = block["item_id"].to_pylist()
     items = split_words(block["text"].combine_chunks(), ALPHANUMERIC)
-    windows = np.minimum(items.counts, window)
+    item_ids, n_words = block["item_id"].combine_chunks(), len(items.vocabulary)
+    test = _joined(items, items.ids, n_words)
+    queries = _test_suffixes(test, n_words, window)
     for chunk in text_chunks(batches, shard_bytes):
         words = split_words(chunk["text"], ALPHANUMERIC)
-        # Separators all differ, so no suffixes are compared beyond the end of a document.
-        shard = _joined(words, words.ids, len(words.vocabulary) + np.arange(len(chunk)))
-        test = _joined(items, items.places_in(words.vocabulary)[items.ids], -1)
+        shard = _joined(words, words.places_in(items.vocabulary)[words.ids], n_words)
         order = sort_suffixes(shard.tokens)
-
-        hit = np.zeros(len(order), bool)
-        matches = [[] for _ in range(len(chunk))]
-        for item, intervals in _intervals_by_item(shard, order, test, windows).items():
-            ranks, lengths, queries = _longest_by_suffix(intervals)
-            starts = order[ranks]
-            hit[starts[:, None] + np.arange(windows[item])] = True
-            docs = shard.owners[starts]
-            best = np.lexsort((starts, -lengths, docs))
-            for at in best[run_offsets(docs[best])[:-1]]:
-                places = starts[at] - shard.starts[docs[at]], queries[at] - test.starts[item]
-                matches[docs[at]].append((item_ids[item], lengths[at], *places))
+        found = queries.search(shard.tokens, order)
+        spans = hit_spans(order, found)
+        docs, matched, *figures = longest_matches(shard, order, spans, test, found).T
+        matches = dict(zip(("n_words", "doc_word", "item_word"), figures))
+        holders = shard.owners(spans[:, 0])
+        starts, ends = spans.T - shard.starts[holders]
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
                 "n_words": words.counts,
-                "spans": _spans(shard, hit),
-                "matches": pa.array(matches, _MATCHES),
+                "spans": _lists(len(chunk), holders, start=starts, end=ends),
+                "matches": _lists(len(chunk), docs, item_id=item_ids.take(matched), **matches),
             }
         )
 
 
-def _intervals_by_item(
-    shard: _Joined, order: np.ndarray, test: _Joined, windows: np.ndarray
-) -> dict[int, dict[tuple[int, int], tuple[int, int]]]:
-    """Per item, each interval of suffixes that it matches, with the greatest length and query."""
-    intervals = defaultdict(dict)
-    for found in search_suffixes(shard.tokens, order, test.tokens):
-        items = test.owners[found.queries]
-        rows = np.column_stack([items, found.low, found.high, found.queries])
-        rows = rows[windows[items] <= found.length]
-        _, distinct = np.unique(rows[:, 0] * len(order) + rows[:, 1], return_index=True)
-        for item, low, high, query in rows[distinct].tolist():
-            intervals[item][low, high] = found.length, query
-    return intervals
-
-
-def _longest_by_suffix(
-    intervals: dict[tuple[int, int], tuple[int, int]],
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each rank inside the intervals, with the length and the query of its longest match.
-
-    Two intervals are disjoint or nested, and an inner one stands for a longer match.
-    """
-    outer_first = sorted(intervals, key=lambda interval: (interval[0], -interval[1]))
-    low, high = np.array(outer_first).T
-    outermost = low >= np.concatenate([[0], np.maximum.accumulate(high)[:-1]])
-    ranks = ranges(low[outermost], (high - low)[outermost])
-    longest = np.empty((len(ranks), 2), np.int64)
-    for first, size, interval in zip(np.searchsorted(ranks, low), high - low, outer_first):
-        longest[first : first + size] = intervals[interval]
-    return ranks, *longest.T
-
-
-def _spans(shard: _Joined, hit: np.ndarray) -> pa.Array:
-    spans = [[] for _ in shard.starts[1:]]
-    for span in np.flatnonzero(np.diff(hit, prepend=False)).reshape(-1, 2):
-        doc = shard.owners[span[0]]
-        spans[doc].append(tuple(span - shard.starts[doc]))
-    return pa.array(spans, _SPANS)
+def _lists(n_docs: int, docs: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.Array:
+    """For each document a list of structs, from rows that are sorted by ``docs``."""
+    rows = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return pa.ListArray.from_arrays(np.searchsorted(docs, np.arange(n_docs + 1)), rows)

@@ -1,4 +1,8 @@
-"""A suffix array over one shard's word ids, searched for many queries at once."""
+"""A suffix array over one shard's word ids, searched for many queries at once.
+
+Tokens below ``n_words`` are words. All others are *stops*: they match nothing, each occurs once,
+and every sequence ends with one.
+"""
 
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -7,20 +11,101 @@ import numpy as np
 
 from tickwright.llm.arrays import run_offsets
 
+_KEY_BITS = 62
+
 
-class Matches(NamedTuple):
-    """The first ``length`` tokens of each of ``queries`` start the suffixes ``[low, high)``."""
+class Intervals(NamedTuple):
+    """The query of ``lengths`` tokens from each of ``starts`` begins the suffixes [low, high)."""
 
-    length: int
-    queries: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
     low: np.ndarray
     high: np.ndarray
 
 
+def with_stops(tokens: np.ndarray, n_words: int) -> np.ndarray:
+    """The tokens, with a stop of its own in the place of each negative one."""
+    return np.where(tokens >= 0, tokens, n_words + np.arange(len(tokens)))
+
+
 def sort_suffixes(tokens: np.ndarray) -> np.ndarray:
-    """The start of every suffix, in lexicographic order, by prefix doubling.
+    """The start of every suffix of a non-empty sequence, in lexicographic order."""
+    *_, (order, _) = _doublings(tokens)
+    return order
+
+
+class Queries:
+    """Stretches of one text, prepared once and then binary-searched in any number of shards.
+
+    A probe compares as many words as fit into one integer. The queries are sorted by their first
+    probe, so that a search walks through the suffix array instead of jumping about in it.
+    """
+
+    def __init__(self, text: np.ndarray, n_words: int, starts: np.ndarray, lengths: np.ndarray):
+        self._n_words, self._longest = n_words, int(lengths.max(initial=0))
+        self._bits = max(1, n_words.bit_length())
+        self._width = max(1, min(_KEY_BITS // self._bits, self._longest))
+        self._keys = self._probe_keys(text)
+        least, beyond = self._bounds(starts, lengths, 0)
+        order = np.argsort(least)
+        self._least, self._beyond = least[order], beyond[order]
+        self._starts, self._lengths = (each[order].astype(np.int32) for each in (starts, lengths))
+
+    def search(self, tokens: np.ndarray, order: np.ndarray) -> Intervals:
+        """The queries that occur in ``tokens``, whose suffix array is ``order``."""
+        keys = self._probe_keys(tokens)
+        first_keys = keys[order]
+        low = np.searchsorted(first_keys, self._least)
+        alive = np.flatnonzero(first_keys[low] < self._beyond)
+        high = np.searchsorted(first_keys, self._beyond[alive])
+        found = Intervals(self._starts[alive], self._lengths[alive], low[alive], high)
+        for depth in range(self._width, self._longest, self._width):
+            least, beyond = self._bounds(found.starts, found.lengths, depth)
+            low = _first_not_below(keys[depth:], order, least, found.low, found.high)
+            alive = np.flatnonzero((low < found.high) & (keys[order[low] + depth] < beyond))
+            low = low[alive]
+            high = _first_not_below(keys[depth:], order, beyond[alive], low, found.high[alive])
+            found = Intervals(found.starts[alive], found.lengths[alive], low, high)
+        return found
+
+    def _probe_keys(self, tokens: np.ndarray) -> np.ndarray:
+        """At each place the next words, up to the first stop, as one number that sorts alike."""
+        digits = np.minimum(tokens, self._n_words).astype(np.int64)
+        keys = np.zeros(len(tokens) + self._longest + 1, np.int64)
+        for place in range(self._width):
+            following = keys[1 : len(tokens) + 1] * (digits < self._n_words)
+            keys[: len(tokens)] = digits << (self._bits * place) | following
+        return keys
 
-    Each step doubles the compared length, and sorts only the suffixes that are still tied.
+    def _bounds(
+        self, starts: np.ndarray, lengths: np.ndarray, depth: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The range of keys that continue each query after its first ``depth`` words."""
+        n_free = self._width - np.clip(lengths.astype(np.int64) - depth, 0, self._width)
+        span = 1 << (self._bits * n_free)
+        least = self._keys[starts + depth] & -span
+        return least, least + span
+
+
+class CommonPrefixes:
+    """The ``ranks`` of all suffixes, and how far any two agree, in a step per doubled length."""
+
+    def __init__(self, tokens: np.ndarray):
+        self._levels = [rank.astype(np.int32) for _, rank in _doublings(tokens)]
+        self.ranks = self._levels[-1]
+
+    def lengths(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """The number of tokens that each pair of different suffixes starts with in common."""
+        common = np.zeros(len(one), np.int64)
+        for level, rank in reversed(list(enumerate(self._levels))):
+            common[rank[one + common] == rank[other + common]] += 1 << level
+        return common
+
+
+def _doublings(tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The suffixes' order and ranks by their first 1, 2, 4, ... tokens, updated in place.
+
+    Each step sorts only the suffixes that are still tied.
     """
     n_tokens = len(tokens)
     order, tied = np.arange(n_tokens), np.arange(n_tokens)
@@ -32,40 +117,21 @@ def sort_suffixes(tokens: np.ndarray) -> np.ndarray:
         runs = run_offsets(keys[by_key])
         sizes = np.diff(runs)
         rank[order[tied]] = np.repeat(tied[runs[:-1]], sizes) + 1
+        yield order, rank
         tied = tied[np.repeat(sizes > 1, sizes)]
         starts = order[tied]
         keys = rank[starts] * (n_tokens + 1) + rank[np.minimum(starts + compared, n_tokens)]
         compared *= 2
-    return order
-
-
-def search_suffixes(tokens: np.ndarray, order: np.ndarray, text: np.ndarray) -> Iterator[Matches]:
-    """Binary-search every suffix of ``text``, a token at a time, for as long as it still occurs.
-
-    A query is named by its start in ``text``. Negative tokens there match nothing. ``text`` must
-    end with one, and ``tokens`` with a token that ``text`` lacks.
-    """
-    queries = np.flatnonzero(text >= 0)
-    first_tokens = tokens[order]
-    low, high = (np.searchsorted(first_tokens, text[queries], side) for side in ("left", "right"))
-    length = 1
-    while (found := low < high).any():
-        queries, low, high = queries[found], low[found], high[found]
-        yield Matches(length, queries, low, high)
-        wanted, following = text[queries + length], tokens[length:]
-        low = _first_not_below(following, order, wanted, low, high)
-        high = _first_not_below(following, order, wanted + 1, low, high)
-        length += 1
 
 
 def _first_not_below(
-    tokens: np.ndarray, order: np.ndarray, wanted: np.ndarray, low: np.ndarray, high: np.ndarray
+    keys: np.ndarray, order: np.ndarray, wanted: np.ndarray, low: np.ndarray, high: np.ndarray
 ) -> np.ndarray:
     low, high = low.copy(), high.copy()
     searching = np.flatnonzero(low < high)
     while len(searching):
         middle = (low[searching] + high[searching]) // 2
-        below = tokens[order[middle]] < wanted[searching]
+        below = keys[order[middle]] < wanted[searching]
         low[searching[below]] = middle[below] + 1
         high[searching[~below]] = middle[~below]
         searching = searching[low[searching] < high[searching]]
