@@ -117,7 +117,8 @@ def crowds_near_the_threshold():
 
 
 @pytest.mark.parametrize(
-    "settings", [JoinSettings(class_starts=(4, 30), hot_count=20), JoinSettings(1, 60, (2,))]
+    "settings",
+    [JoinSettings(class_starts=(4, 30), hot_count=20, tile_sets=50), JoinSettings(1, 60, (2,))],
 )
 def test_crowds_near_the_threshold_group_as_by_comparing_every_pair(spark, settings):
     texts = crowds_near_the_threshold()
@@ -128,7 +129,7 @@ def test_crowds_near_the_threshold_group_as_by_comparing_every_pair(spark, setti
 
 @pytest.mark.parametrize("texts", [[*crowds_near_the_threshold(), *ODD_TEXTS], []])
 def test_pairs_and_link_counts_are_those_of_comparing_every_pair(spark, texts):
-    settings = JoinSettings(class_starts=(4, 30), hot_count=20)
+    settings = JoinSettings(class_starts=(4, 30), hot_count=20, tile_sets=50)
     found = jaccard_join.similar_pairs(cluttered(documents(spark, texts)), settings)
     sets, links = plain_join(dict(enumerate(texts)))
     originals = {n: list(sets.values()).index(own) if own else n for n, own in sets.items()}
@@ -153,6 +154,23 @@ def test_a_crowd_of_near_copies_costs_few_comparisons_per_document(spark, monkey
     assert compared["pairs"] < 5 * 2000
 
 
+def test_templated_pages_are_rarely_verified_and_never_twice(spark, monkeypatch):
+    draw, verify, compared = random.Random(14), jaccard_join._verified, Counter()
+
+    def counting(candidates, *arguments):
+        compared.update(candidates.select("left", "right").collect())
+        return verify(candidates, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counting)
+    paragraphs = [(prose(draw, 20), prose(draw, 20)) for _ in range(30)]
+    pages = [" ".join(map(draw.choice, paragraphs)) for _ in range(300)]
+    pages += [edited(draw, page, draw.randrange(10, 25)) for page in pages[:20]]
+    found = groups(near_duplicate_groups(documents(spark, pages)))
+    assert found == plain_groups(dict(enumerate(pages)))
+    assert set(compared.values()) == {1}
+    assert len(compared) < len(pages)
+
+
 def test_one_unchanged_row_of_each_group_stays(spark):
     rows = [(-(2**63), "a b"), (2**63 - 1, "A  b"), (3, "x"), (3, "x"), (3, "w"), (None, "y")]
     rows += [(4, None), (5, ""), (6, None)]

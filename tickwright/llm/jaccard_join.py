@@ -6,6 +6,9 @@ Instead a few *pivots* are verified against the others and leave the signature,
 updated, and pairs inside a component are skipped from then on. The number of pivots grows with each
 pass until no signature spans two components. Every pair is thus either verified, ruled out by a
 bound, or already connected, so the components are those of the full join.
+
+The pairs of a common signature are formed in tiles of bounded size. Their bitmaps are compared
+before their sets are fetched, and no pair is verified twice.
 """
 
 from collections.abc import Sequence
@@ -18,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm.arrays import Batches
+from tickwright.llm.bitmaps import level_of, parity_bitmaps, with_overlap_bound
 from tickwright.llm.components import connected_components
 from tickwright.llm.corpus import join_summary, one_row_per_id, text_job, texts_of, without
 from tickwright.llm.shingles import shingle_sets
@@ -37,13 +41,15 @@ class JoinSettings:
 
     The other settings change only the cost. Shingles of ``class_starts[0]`` or more documents are
     indexed in pairs, from the next count on in triples, and so on. From ``hot_count`` documents on,
-    a shingle is spread over all tasks while counting.
+    a shingle is spread over all tasks while counting. A tile pairs about ``tile_sets`` pivots
+    with as many sets.
     """
 
     shingle_words: int = 5
     percent: int = 75
     class_starts: Sequence[int] = (32, 4096)
     hot_count: int = 1024
+    tile_sets: int = 1024
 
 
 @dataclass(frozen=True)
@@ -64,8 +70,8 @@ def near_duplicate_groups(docs: DataFrame, settings: JoinSettings = JoinSettings
     Words lie between white space, with A-Z lower-cased. A text of fewer words than a shingle is one
     shingle; a null or blank text has none and is linked with nothing. A similarity equal to the
     threshold links. Shingles are compared by 64-bit digests. Rows without an id are left out, and
-    of rows that share one the greatest text counts. Other columns are ignored, and an empty table
-    gives no rows.
+    of rows that share one the greatest text counts. A text of any length is compared whole. Other
+    columns are ignored, and an empty table gives no rows.
     """
     texts = one_row_per_id(texts_of(docs))
     with text_job(docs.sparkSession, "jaccard-join") as keep:
@@ -101,13 +107,23 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> S
             texts, settings.shingle_words, settings.percent, settings.hot_count, keep
         )
         postings = keep(sets.shared.mapInArrow(partial(_sign, settings), _POSTINGS))
-        apart = postings.withColumns({"component": F.col("doc_id"), "is_pivot": F.col("leads")})
-        links = _verified(_candidates(apart, settings.percent), sets.shared, settings.percent)
+        bitmaps = keep(parity_bitmaps(sets.shared, settings.percent))
+        candidates = _candidates(_all_apart(postings), settings)
+        screened = _screened(candidates, bitmaps, settings.percent)
+        links = _verified(screened, sets.shared, settings.percent)
         pairs = materialize(links.toDF("left", "right", "similarity"), "similar-pairs")
         members = _with_link_counts(sets.members, pairs, keep)
         return SimilarPairs(materialize(members, "similar-members"), pairs)
 
 
+def _all_apart(postings: DataFrame) -> DataFrame:
+    """The postings with every set in a component of its own, and a pivot wherever it leads."""
+    counts = F.count("*").alias("n_sets"), F.count_if("leads").alias("n_pivots")
+    signatures = postings.groupBy("signature").agg(*counts).where("n_sets > 1 AND n_pivots > 0")
+    shared = join_summary(postings, signatures, "signature")
+    return shared.withColumns({"component": F.col("doc_id"), "is_pivot": F.col("leads")})
+
+
 def _with_link_counts(members: DataFrame, pairs: DataFrame, keep: Keep) -> DataFrame:
     """A document links to its own copies, and to all copies of each similar set."""
     copies = keep(members.groupBy("original").count())
@@ -122,12 +138,17 @@ def _link(sets: DataFrame, settings: JoinSettings, keep: Keep) -> DataFrame:
     """The (node, root) rows of the components that the similar sets form."""
     roots = small_table(sets.sparkSession, "node bigint, root bigint")
     postings = keep(sets.mapInArrow(partial(_sign, settings), _POSTINGS))
+    bitmaps = keep(parity_bitmaps(sets, settings.percent))
+    tried = small_table(sets.sparkSession, "left bigint, right bigint")
     n_pivots, growth = 1, _FIRST_GROWTH
     while True:
         contested = keep(_contested(postings, roots, n_pivots, settings.percent))
         if contested.isEmpty():
             return roots
-        links = keep(_verified(_candidates(contested, settings.percent), sets, settings.percent))
+        screened = _screened(_candidates(contested, settings), bitmaps, settings.percent)
+        untried = keep(screened.join(tried, ["left", "right"], "left_anti"))
+        tried = tried.union(untried.select("left", "right"))
+        links = keep(_verified(untried, sets, settings.percent))
         if not links.isEmpty():
             roots = connected_components(roots.union(links.drop("similarity")), keep)
         postings = contested.where("NOT is_pivot").select(*postings.columns)
@@ -155,7 +176,8 @@ def _contested(postings: DataFrame, roots: DataFrame, n_pivots: int, percent: in
     return (
         join_summary(labelled, signatures.where("is_divided"), "signature")
         .where(_enough(F.col("reach"), F.col("size") + F.col("smallest"), percent))
-        .select(*labelled.columns, is_pivot.alias("is_pivot"))
+        .select(*labelled.columns, is_pivot.alias("is_pivot"), "n_sets")
+        .withColumn("n_pivots", F.least("n_sets", F.lit(n_pivots)))
     )
 
 
@@ -164,15 +186,15 @@ def _enough(overlap: Column | int, sizes: Column | int, percent: int) -> Column
     return 100 * overlap >= percent * (sizes - overlap)
 
 
-def _candidates(contested: DataFrame, percent: int) -> DataFrame:
-    posting = F.struct("doc_id", "component", "size", "reach", "leads")
-    pivots = contested.where("is_pivot").select("signature", posting.alias("one"))
-    pairs = pivots.join(contested.select("signature", posting.alias("other")), "signature")
+def _candidates(contested: DataFrame, settings: JoinSettings) -> DataFrame:
+    pivots = _tiled(contested.where("is_pivot"), "one", "n_pivots", "n_sets", settings.tile_sets)
+    others = _tiled(contested, "other", "n_sets", "n_pivots", settings.tile_sets)
+    pairs = pivots.join(others, ["signature", "n_pivots_tile", "n_sets_tile"])
     one, other = F.col("one"), F.col("other")
     possible = pairs.where(
         (one.component != other.component)
         & F.when(one["size"] <= other["size"], one.leads).otherwise(other.leads)
-        & _enough(F.least(one.reach, other.reach), one["size"] + other["size"], percent)
+        & _enough(F.least(one.reach, other.reach), one["size"] + other["size"], settings.percent)
     )
     left, right = F.least(one, other), F.greatest(one, other)
     return possible.select(
@@ -180,9 +202,29 @@ def _candidates(contested: DataFrame, percent: int) -> DataFrame:
         right.doc_id.alias("right"),
         left.component.alias("node"),
         right.component.alias("root"),
+        (one["size"] + other["size"]).alias("sizes"),
+        level_of(F.least(one["size"], other["size"])).alias("level"),
     ).distinct()
 
 
+def _tiled(postings: DataFrame, side: str, dealt: str, copied: str, tile_sets: int) -> DataFrame:
+    """Postings as the struct ``side``, in one tile along one count and in all along the other."""
+    n_dealt, n_copied = (F.ceil(F.col(count) / tile_sets) for count in (dealt, copied))
+    return postings.select(
+        "signature",
+        F.pmod(F.xxhash64("doc_id"), n_dealt).alias(f"{dealt}_tile"),
+        F.explode(F.sequence(F.lit(0), n_copied - 1)).alias(f"{copied}_tile"),
+        F.struct("doc_id", "component", "size", "reach", "leads").alias(side),
+    )
+
+
+def _screened(candidates: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
+    """The candidates whose bitmaps leave room for enough overlap."""
+    bounded = with_overlap_bound(candidates, bitmaps)
+    possible = bounded.where(_enough(F.col("most_shared"), F.col("sizes"), percent))
+    return possible.select("left", "right", "node", "root")
+
+
 def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs of components that a candidate really links, with its similarity."""
     for side in ("left", "right"):

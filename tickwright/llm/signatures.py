@@ -31,7 +31,7 @@ def prefix_signatures(
     order = np.lexsort((tokens, counts))
     tokens, arities = tokens[order], 1 + np.searchsorted(class_starts, counts[order], "right")
     needed = _least_overlap(size, percent)
-    for level in range(needed.bit_length(), size.bit_length() + 1):
+    for level in partner_levels(size, percent):
         # Each group loses up to k - 1 tokens of coverage, and the whole set must still suffice.
         spare = _least_overlap(1 << (level - 1), percent) - 1
         n_groups = spare // max(1, sum(range(len(class_starts) + 1)))
@@ -40,6 +40,11 @@ def prefix_signatures(
         yield scramble(signatures) + np.uint64(level), reach, level == size.bit_length()
 
 
+def partner_levels(size: int, percent: int) -> range:
+    """The bit lengths of the sizes that the smaller set of a similar pair with this one can have."""
+    return range(_least_overlap(size, percent).bit_length(), size.bit_length() + 1)
+
+
 def _least_overlap(size: int, percent: int) -> int:
     return -(-size * percent // 100)
 
