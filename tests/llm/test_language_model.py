@@ -97,6 +97,12 @@ def test_counts_are_exact_and_the_model_beats_them_on_held_out_text(spark, corpu
     assert gain > 0.1 * sum(len(tokens[doc_id]) for doc_id in held_out)
 
 
+def test_a_larger_corpus_gets_more_steps_in_sequence_and_replicas_no_larger():
+    settings = ModelSettings()
+    sizes = [n * settings.replica_tokens for n in (0, 1, 100, 1_000_000)]
+    assert [settings.schedule(n) for n in sizes] == [(3, 1), (3, 1), (10, 10), (1000, 1000)]
+
+
 def test_a_dependency_over_several_words_is_learnt(spark):
     texts = ["if a b c then", "while a b c do"] * 15_000
     model = train_language_model(documents(spark, texts).coalesce(1), SMALL)

@@ -1,9 +1,11 @@
 """Scoring whole documents with a gated recurrent language model that is trained on the corpus.
 
-Training is one pass over all training documents, in a few shares. A hash deals a share's documents
-to *replicas* of about equal size. Each replica improves the present weights on its own documents,
-and Spark averages the results by tokens. Only a unit number per token is shuffled, never a text,
-and a lost replica is simply trained again from the same weights.
+Training is one pass over all training documents, share after share. A hash deals a share's
+documents to *replicas* of about equal size. Each replica improves the present weights on its own
+documents, and Spark averages the results by tokens. Shares and replicas per share both grow with
+the square root of the tokens, so a larger corpus gets more steps in sequence as well as more tasks.
+Only a unit number per token is stored and shuffled, never a text, and a lost replica is simply
+trained again from the same weights.
 
 Word counts cover the whole vocabulary. The commonest go to the tasks, and the rest meet their
 documents in a join.
@@ -14,7 +16,7 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, groupby
-from math import ceil, log, log10
+from math import ceil, log, log10, sqrt
 from operator import itemgetter
 from typing import Self
 
@@ -28,11 +30,12 @@ from tickwright.llm.arrays import Batches, offsets_of, owners_of, pack, text_chu
 from tickwright.llm.corpus import shuffle_tasks, text_job, texts_of
 from tickwright.llm.lexicon import Lexicon, build_lexicon, count_words
 from tickwright.llm.words import split_words
-from tickwright.sources.storage import materialize, read_text, write_text
+from tickwright.sources.storage import Keep, materialize, read_text, write_text
 
 _ENCODED = "replica int, draw bigint, units binary"
 _TRAINED = "n_tokens bigint, weights array<float>"
 _LEARNT_BYTES = 1 << 20
+_RATE_DECAY = 3
 _SCORED = (
     "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, "
     "unlisted array<string>, log_shares double"
@@ -44,7 +47,10 @@ _MAX_HASHED_WORDS = 1 << 20
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """The network's size, how it is trained, and how many word counts the tasks get."""
+    """The network's size, how it is trained, and how many word counts the tasks get.
+
+    ``n_shares`` is the least number of shares, which a small corpus gets.
+    """
 
     n_hidden: int = 16
     n_classes: int = 32
@@ -57,6 +63,12 @@ class ModelSettings:
     n_listed_words: int = 1 << 16
     seed: int = 42
 
+    def schedule(self, n_tokens: int) -> tuple[int, int]:
+        """The number of shares for a corpus of this size, and that of replicas in each."""
+        n_replicas = n_tokens / self.replica_tokens
+        n_shares = max(self.n_shares, ceil(sqrt(n_replicas)))
+        return n_shares, max(1, ceil(n_replicas / n_shares))
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -97,16 +109,18 @@ def train_language_model(
     The model follows from the rows and the settings, not from their order or partitioning.
     """
     texts, n_units = texts_of(docs), settings.n_classes * settings.class_size
-    with text_job(docs.sparkSession, "language-model"):
+    with text_job(docs.sparkSession, "language-model") as keep:
         counts = materialize(count_words(texts), "word-counts")
         lexicon = build_lexicon(counts, n_units, settings.n_listed_words)
         classes = gru.frequency_classes(lexicon.mass, settings.n_classes)
         weights = gru.initial_weights(lexicon.mass, classes, settings.n_hidden, settings.seed)
-        for number in range(settings.n_shares):
-            rate = settings.learning_rate / (number + 1)
+        n_shares, n_replicas = settings.schedule(lexicon.n_tokens)
+        encoded = _encoded(texts, lexicon, n_shares * n_replicas, settings.seed, keep)
+        for number in range(n_shares):
+            rate = settings.learning_rate / (1 + _RATE_DECAY * number / n_shares)
             start = partial(gru.Trainer, weights, classes, rate, settings.window, settings.n_lanes)
             train = partial(_train, start, lexicon.unit_type)
-            replicas = _share(texts, lexicon, settings, number).mapInArrow(train, _TRAINED)
+            replicas = _share(encoded, n_replicas, number).mapInArrow(train, _TRAINED)
             weights = _averaged(replicas, weights)
     return LanguageModel(weights, classes, lexicon, counts)
 
@@ -146,16 +160,24 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _share(texts: DataFrame, lexicon: Lexicon, settings: ModelSettings, number: int) -> DataFrame:
-    """The units of one share's documents, replica by replica and shuffled within each."""
-    n_replicas = max(1, ceil(lexicon.n_tokens / (settings.n_shares * settings.replica_tokens)))
-    drawn = texts.withColumn("draw", F.xxhash64(F.lit(settings.seed), "doc_id", "text"))
+def _encoded(
+    texts: DataFrame, lexicon: Lexicon, n_replicas: int, seed: int, keep: Keep
+) -> DataFrame:
+    """All documents' units, stored in the order of their replicas, so a share reads only its own."""
+    drawn = texts.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text"))
     replica = F.pmod(F.xxhash64("draw"), F.lit(n_replicas)).cast("int").alias("replica")
+    units = drawn.select(replica, "draw", "text").mapInArrow(partial(_encode, lexicon), _ENCODED)
+    n_files = min(n_replicas, shuffle_tasks(texts.sparkSession))
+    file = (F.col("replica") / n_replicas * n_files).cast("int")
+    return keep(units.repartitionById(n_files, file).sortWithinPartitions("replica"))
+
+
+def _share(encoded: DataFrame, n_replicas: int, number: int) -> DataFrame:
+    """The units of one share's documents, replica by replica and shuffled within each."""
+    first = number * n_replicas
     return (
-        drawn.where(F.pmod("draw", F.lit(settings.n_shares)) == number)
-        .select(replica, "draw", "text")
-        .mapInArrow(partial(_encode, lexicon), _ENCODED)
-        .repartitionById(min(n_replicas, shuffle_tasks(texts.sparkSession)), "replica")
+        encoded.where(F.col("replica").between(first, first + n_replicas - 1))
+        .repartitionById(min(n_replicas, shuffle_tasks(encoded.sparkSession)), "replica")
         .sortWithinPartitions("replica", "draw")
     )
 
