@@ -1,10 +1,14 @@
 """Held-out accuracy of the classifier, and the shrinkage of its priors."""
 
+import math
 import random
+from collections import defaultdict
+from itertools import permutations
+from statistics import fmean
 
 import pytest
 
-from tests.llm.support import by_id, cluttered, documents, prose
+from tests.llm.support import by_id, cluttered, documents, prose, stored
 from tests.support import records, table
 from tickwright.llm.corpus import TABLES, read_corpus_table
 from tickwright.llm.quality_classifier import classify_quality
@@ -29,6 +33,79 @@ def test_every_document_gets_a_verdict_and_blank_ones_go(spark, corpus, corpus_d
     assert not any(verdicts[d["doc_id"]]["kept"] for d in corpus if not (d["text"] or "").strip())
 
 
+def test_gibberish_goes_but_other_scripts_and_very_long_prose_stay(spark, corpus, corpus_dir):
+    draw, labels = random.Random(3), stored(corpus_dir, "labels")
+    good = {x["doc_id"] for x in labels if x["quality"] > x["toxic"]}
+    clean = [doc for doc in corpus if doc["doc_id"] in good and len(doc["text"]) > 400][:50]
+
+    def respelt(text, letters):
+        """Made up for this test: the text's surface with random letters."""
+        return "".join(draw.choice(letters) if c.islower() else c for c in text)
+
+    texts = [respelt(doc["text"], "bcdfghjklmnpqrstvwxz") for doc in clean]
+    texts += [respelt(clean[0]["text"], "абвгдежзиклмнопрсту"), "\n".join(d["text"] for d in clean)]
+    # Spread over the sites, so that the texts decide and no site's prior does.
+    added = [{**clean[n % 50], "doc_id": -1 - n, "text": text} for n, text in enumerate(texts)]
+    docs = documents(spark, corpus + added)
+    judged = by_id(classify_quality(docs, table(spark, TABLES["labels"], labels)))
+    assert [judged[doc["doc_id"]]["kept"] for doc in added] == [False] * 50 + [True] * 2
+
+
+def plain_priors(seen, parents, sites):
+    """Each document's posterior from the others of its site, with the strength from all pairs."""
+    groups = defaultdict(list)
+    for doc_id, site in sites.items():
+        groups[site].append(doc_id)
+    covariation = if_identical = 0
+    for members in groups.values():
+        prior = fmean(parents[n] for n in members)
+        for a, b in permutations(members, 2):
+            covariation += (seen[a] - parents[a]) * (seen[b] - parents[b])
+            if_identical += prior * (1 - prior)
+    strength = max(2, 1 / max(covariation / if_identical, 1e-6) - 1)
+    others = {n: [seen[m] for m in groups[site] if m != n] for n, site in sites.items()}
+    return {n: (sum(o) + strength * parents[n]) / (len(o) + strength) for n, o in others.items()}
+
+
+def test_posteriors_equal_a_plain_version_and_a_disputed_defect_counts(spark):
+    draw = random.Random(4)
+    sites = {n: (f"host{n % 7}" if n % 7 else None, f"/{n % 3}") for n in range(400)}
+    shares = {site: (draw.random() + n % 7) / 8 for n, site in sites.items()}
+    marks = {n: int(draw.random() < shares[sites[n]]) for n in range(300)} | {0: 1}
+    labels = [(n, 1 - mark, None) for n, mark in marks.items()] + [(0, 1, None)]
+    rows = [
+        {"doc_id": n, "text": prose(draw, 40), "source": host, "lang": path}
+        for n, (host, path) in sites.items()
+    ]
+    judged = by_id(classify_quality(documents(spark, rows), table(spark, TABLES["labels"], labels)))
+
+    def posterior(doc_id, prior):
+        odds = math.exp(judged[doc_id]["low_quality"]["evidence"]) * prior / (1 - prior)
+        return odds / (1 + odds)
+
+    seen = {n: marks.get(n, posterior(n, fmean(marks.values()))) for n in sites}
+    overall = dict.fromkeys(sites, fmean(seen.values()))
+    by_host = plain_priors(seen, overall, {n: host for n, (host, _) in sites.items()})
+    by_path = plain_priors(seen, by_host, sites)
+    for n, row in judged.items():
+        expected = [by_host[n], by_path[n], posterior(n, by_path[n])]
+        assert list(row["low_quality"].values())[1:] == pytest.approx(expected)
+        assert row["kept"] == (expected[2] <= 0.5)
+
+
+def test_thousands_of_cues_of_any_length_are_learnt(spark):
+    draw = random.Random(5)
+    # Made-up stand-ins for offensive words, no two with the same stem.
+    cues = [f"{n:05}{'7' * 80}" for n in range(2000)]
+    harmless = [f"{n:05}{'7' * 80}" for n in range(2000, 4000)]
+    texts = [" ".join(draw.sample(cues if n % 2 else harmless, 500)) for n in range(300)]
+    texts += [" ".join(own[n : n + 500]) for n in range(0, 2000, 500) for own in (harmless, cues)]
+    labels = table(spark, TABLES["labels"], [(n, None, n % 2) for n in range(300)])
+    judged = by_id(classify_quality(documents(spark, texts), labels))
+    assert [judged[n]["kept"] for n in range(300, 308)] == [True, False] * 4
+    assert judged[301]["toxic"]["evidence"] == pytest.approx(judged[307]["toxic"]["evidence"])
+
+
 def test_large_sites_decide_doubtful_texts_and_sparse_ones_shrink(spark):
     draw, docs, labels = random.Random(2), [], []
     # The texts say nothing, so only a site's share of bad labels can.

@@ -10,12 +10,14 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from math import log
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm.arrays import Batches, text_chunks
 from tickwright.llm.corpus import one_row_per_id, row_digest, text_job, texts_of, without
+from tickwright.llm.spelling import rare_trigrams
 from tickwright.llm.text_classifier import DefectModel, defect_logits, fit_defect_models
 from tickwright.sources.storage import Keep, materialize
 
@@ -36,6 +38,7 @@ def classify_quality(
     path: Column | str = "lang",
     defects: Mapping[str, tuple[str, int]] = DEFAULT_DEFECTS,
     max_labelled: int = MAX_LABELLED,
+    gibberish: str | None = "low_quality",
 ) -> DataFrame:
     """Each document's ``doc_id``, a struct per defect, and ``kept`` if none is the likelier case.
 
@@ -43,16 +46,17 @@ def classify_quality(
     the ``path_prior`` and the final ``probability``. The classifier is fitted on the documents of
     at most ``max_labelled`` labels, chosen by a hash. The priors use all documents: their label if
     they have one, and else the classifier's probability. A document never feeds its own prior.
+    Text spelt unlike the corpus as a whole counts as the defect named by ``gibberish``.
 
     A null or blank text is not kept. A null host or path is a group of its own. Null labels are
     unknown, and where labels of one id disagree the defect counts. A defect without examples on
     both sides has a null struct and rejects nothing; neither does a probability of exactly a half.
-    Rows without an id are left out, and of rows that share one the greatest text counts. Other
-    columns are ignored, and an empty table gives no rows.
+    Rows without an id are left out, and of rows that share one the greatest text counts. A text of
+    any length is judged whole. Other columns are ignored, and an empty table gives no rows.
     """
     texts = one_row_per_id(texts_of(docs, *_site_keys(host, path)))
     with text_job(docs.sparkSession, "quality") as keep:
-        judged = _judged(texts, labels, defects, max_labelled, keep)
+        judged = _judged(texts, labels, defects, max_labelled, gibberish, keep)
         return materialize(judged.select("doc_id", *defects, "kept"), "quality")
 
 
@@ -63,6 +67,7 @@ def keep_quality(
     path: Column | str = "lang",
     defects: Mapping[str, tuple[str, int]] = DEFAULT_DEFECTS,
     max_labelled: int = MAX_LABELLED,
+    gibberish: str | None = "low_quality",
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, that are kept under the rules of ``classify_quality``.
 
@@ -71,7 +76,7 @@ def keep_quality(
     """
     texts = texts_of(docs, *_site_keys(host, path), row_digest(docs).alias("digest"))
     with text_job(docs.sparkSession, "quality") as keep:
-        judged = _judged(texts, labels, defects, max_labelled, keep)
+        judged = _judged(texts, labels, defects, max_labelled, gibberish, keep)
         rejected = judged.where("NOT kept").select("digest").distinct()
         return without(docs, row_digest(docs), materialize(rejected, "rejected"))
 
@@ -87,18 +92,20 @@ def _judged(
     labels: DataFrame,
     defects: Mapping[str, tuple[str, int]],
     max_labelled: int,
+    gibberish: str | None,
     keep: Keep,
 ) -> DataFrame:
     """Every row without its text, with a struct per defect and ``kept``."""
     marks = keep(_marks(labels, defects).join(texts, "doc_id", "left_semi"))
     chosen = marks.orderBy(F.xxhash64("doc_id")).limit(max_labelled)
     sample = keep(texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "marks"))
-    models = fit_defect_models(one_row_per_id(sample), list(defects))
+    is_rare = rare_trigrams(texts)
+    models = fit_defect_models(one_row_per_id(sample), list(defects), is_rare, gibberish)
 
     flagged = texts.withColumn("has_text", F.col("text").rlike(r"\S").eqNullSafe(True))
     logits = "".join(f", logit_{model.name} double" for model in models)
     schema = flagged.drop("text").schema.toNullable().toDDL() + logits
-    scored = flagged.mapInArrow(partial(_score, models), schema)
+    scored = flagged.mapInArrow(partial(_score, models, is_rare), schema)
     labelled = scored.join(marks, "doc_id", "left")
     rows = keep(_with_observations(labelled, models, list(defects)))
     rows = _with_priors(rows, [model.name for model in models], keep)
@@ -117,10 +124,10 @@ def _marks(labels: DataFrame, defects: Mapping[str, tuple[str, int]]) -> DataFra
     return by_id.agg(marks.alias("marks")).where(F.array_max("marks") >= 0)
 
 
-def _score(models: Sequence[DefectModel], batches: Batches) -> Batches:
+def _score(models: Sequence[DefectModel], is_rare: np.ndarray, batches: Batches) -> Batches:
     for chunk in text_chunks(batches):
         scored = chunk.drop_columns("text")
-        for model, logits in zip(models, defect_logits(models, chunk["text"])):
+        for model, logits in zip(models, defect_logits(models, is_rare, chunk["text"])):
             scored = scored.append_column(f"logit_{model.name}", pa.array(logits))
         yield scored
 

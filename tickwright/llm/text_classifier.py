@@ -1,4 +1,8 @@
-"""A logistic classifier of document defects, over surface statistics and learnt cue words."""
+"""A logistic classifier of document defects, over surface, spelling and learnt cue terms.
+
+Words and their stems are hashed into a table of fixed size, in which every slot with enough
+evidence gets a weight. So neither the number of cues nor their length is limited.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,10 +11,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm.arrays import Batches, owners_of, pack, scramble, text_chunks, unpack
+from tickwright.llm.spelling import garbled, rare_shares
 from tickwright.llm.words import ALPHANUMERIC, Words, split_words
 
 # Kinds of bytes whose shares are features: capitals, digits, line breaks, sentence marks, symbols.
@@ -25,29 +31,49 @@ _KIND_OF_BYTE = bytes(
     next((n for n, kind in enumerate(_BYTE_KINDS, 1) if byte in kind), 0) for byte in range(256)
 )
 _STEM_LETTERS = 5
-_MAX_CUES = 1024
-_LONGEST_CUE = 64
+_N_SLOTS = 1 << 24
 # The log-likelihood ratio that a cue needs; by chance about one word in 100,000 reaches it.
 _MIN_CUE_EVIDENCE = 9.0
+# The share of rare trigrams from which a garbled text is a clear example of gibberish.
+_CLEARLY_GARBLED = 0.2
 _RIDGE = 1.0
 _NEWTON_STEPS = 50
 
 
+@dataclass(frozen=True)
+class Cues:
+    """The slots that speak for a defect, sorted, and how strongly, between a half and one."""
+
+    slots: np.ndarray
+    weights: np.ndarray
+
+    def weights_of(self, slots: np.ndarray) -> np.ndarray:
+        """Zero for a slot that is no cue."""
+        if not len(self.slots):
+            return np.zeros(len(slots))
+        places = np.searchsorted(self.slots[:-1], slots)
+        return self.weights[places] * (self.slots[places] == slots)
+
+
 @dataclass(frozen=True)
 class DefectModel:
-    """For one defect: its cue words, the weights of the features and its share of the sample."""
+    """For one defect: its cues, the weights of the features and its share of the sample."""
 
     name: str
-    cues: pa.Array
+    cues: Cues
     weights: np.ndarray
     base_rate: float
 
 
-def fit_defect_models(sample: DataFrame, names: Sequence[str]) -> list[DefectModel]:
+def fit_defect_models(
+    sample: DataFrame, names: Sequence[str], is_rare: np.ndarray, gibberish: str | None
+) -> list[DefectModel]:
     """A model for each defect, from a bounded, stored ``sample`` of ``text`` and ``marks``.
 
     ``marks`` holds a byte per defect: 1 if the text has it, 0 if not, and -1 if that is unknown.
     A defect that the sample shows on no text, or on all, cannot be learnt and gets no model.
+    ``is_rare`` holds the corpus's rare trigrams. Labels seldom include gibberish, so the defect
+    named by ``gibberish`` also learns from a garbled copy of each sound text.
     """
     marked = sample.select(F.posexplode("marks").alias("defect", "mark")).where("mark >= 0")
     rates = dict(marked.groupBy("defect").agg(F.avg("mark")).collect())
@@ -55,37 +81,46 @@ def fit_defect_models(sample: DataFrame, names: Sequence[str]) -> list[DefectMod
     models = []
     for defect, rate in rates.items():
         known = sample.select("text", F.col("marks")[defect].alias("mark")).where("mark >= 0")
-        cues = _cue_words(known, rate)
-        rows = known.mapInArrow(partial(_examples, cues), "features binary, mark tinyint").toArrow()
+        cues = _learn_cues(known, rate)
+        examples = partial(_examples, cues, is_rare, names[defect] == gibberish)
+        rows = known.mapInArrow(examples, "features binary, mark tinyint").toArrow()
         features = unpack(rows["features"], np.float64)[0].reshape(rows.num_rows, -1)
         weights = _fit_logistic(features, rows["mark"].to_numpy())
         models.append(DefectModel(names[defect], cues, weights, rate))
     return models
 
 
-def defect_logits(models: Sequence[DefectModel], texts: pa.Array) -> list[np.ndarray]:
+def defect_logits(
+    models: Sequence[DefectModel], is_rare: np.ndarray, texts: pa.Array
+) -> list[np.ndarray]:
     """For each model, the log-odds that each text has its defect."""
-    words = split_words(texts, ALPHANUMERIC)
-    surface = _surface_features(texts, words)
-    return [np.hstack([surface, _cue_features(words, m.cues)]) @ m.weights for m in models]
+    features = _features(texts, is_rare, [model.cues for model in models])
+    return [own @ model.weights for own, model in zip(features, models)]
 
 
-def _cue_words(known: DataFrame, base_rate: float) -> pa.Array:
-    """The words and stems whose texts mostly have the defect, and too often for chance."""
-    counts = known.mapInArrow(_count_texts, "word string, n_texts bigint, n_marked double")
+def _learn_cues(known: DataFrame, base_rate: float) -> Cues:
+    """The slots whose texts mostly have the defect, and too often for chance.
+
+    A weight says how far the slot's rate lies on the way from the base rate to certainty.
+    """
+    counts = known.mapInArrow(_count_texts, "slot int, n_texts bigint, n_marked double")
     n_texts, n_marked = F.sum("n_texts"), F.sum("n_marked")
     rate = n_marked / n_texts
     evidence = n_marked * F.log(rate / base_rate) + F.zeroifnull(
         (n_texts - n_marked) * F.log((1 - rate) / (1 - base_rate))
     )
-    judged = counts.groupBy("word").agg(rate.alias("rate"), evidence.alias("evidence"))
-    cues = judged.where(
-        (F.col("rate") > (1 + base_rate) / 2)
-        & (F.col("evidence") >= _MIN_CUE_EVIDENCE)
-        & (F.octet_length("word") <= _LONGEST_CUE)
-    )
-    best = cues.orderBy(F.desc("evidence"), "word").limit(_MAX_CUES)
-    return pa.array([row.word for row in best.collect()], pa.string())
+    weight = ((rate - base_rate) / (1 - base_rate)).cast("float")
+    judged = counts.groupBy("slot").agg(weight.alias("weight"), evidence.alias("evidence"))
+    cues = judged.where((F.col("weight") > 0.5) & (F.col("evidence") >= _MIN_CUE_EVIDENCE))
+    table = cues.select("slot", "weight").toArrow().sort_by("slot")
+    return Cues(table["slot"].to_numpy(), table["weight"].to_numpy())
+
+
+def _slots(terms: Words) -> np.ndarray:
+    """The slot of each entry of the vocabulary."""
+    entries = terms.vocabulary.view(pa.binary()).to_numpy(zero_copy_only=False)
+    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, entries), np.uint64)
+    return (digests % _N_SLOTS).astype(np.int32)
 
 
 def _stemmed(words: Words) -> Words:
@@ -102,29 +137,54 @@ def _count_texts(batches: Batches) -> Batches:
             ids, marks = pairs & 0xFFFFFFFF, chunk["mark"].to_numpy()[pairs >> 32]
             n_marked = np.bincount(ids, marks).astype(float)
             yield pa.record_batch(
-                {"word": terms.vocabulary, "n_texts": np.bincount(ids), "n_marked": n_marked}
+                {"slot": _slots(terms), "n_texts": np.bincount(ids), "n_marked": n_marked}
             )
 
 
-def _examples(cues: pa.Array, batches: Batches) -> Batches:
+def _examples(cues: Cues, is_rare: np.ndarray, with_garbled: bool, batches: Batches) -> Batches:
+    def rows(texts: pa.Array, marks: np.ndarray) -> pa.RecordBatch:
+        [features] = _features(texts, is_rare, [cues])
+        packed = pack(features.ravel(), np.arange(len(texts) + 1) * features.shape[1])
+        return pa.record_batch({"features": packed, "mark": marks})
+
     for chunk in text_chunks(batches):
-        words = split_words(chunk["text"], ALPHANUMERIC)
-        features = np.hstack([_surface_features(chunk["text"], words), _cue_features(words, cues)])
-        packed = pack(features.ravel(), np.arange(len(chunk) + 1) * features.shape[1])
-        yield pa.record_batch({"features": packed, "mark": chunk["mark"]})
+        marks = chunk["mark"].to_numpy()
+        yield rows(chunk["text"], marks)
+        if with_garbled and not marks.all():
+            copies = garbled(chunk["text"].filter(marks == 0))
+            copies = copies.filter(rare_shares(copies, is_rare) >= _CLEARLY_GARBLED)
+            if len(copies):
+                yield rows(copies, np.ones(len(copies), np.int8))
+
+
+def _features(texts: pa.Array, is_rare: np.ndarray, all_cues: Sequence[Cues]) -> list[np.ndarray]:
+    """For each table of cues, a row of features per text."""
+    words = split_words(texts, ALPHANUMERIC)
+    stems, owners = _stemmed(words), owners_of(words.offsets)
+    word_slots, stem_slots = _slots(words), _slots(stems)
+    # Squared, since a few rare trigrams are no sign of anything.
+    common = _surface_features(texts, words), rare_shares(texts, is_rare) ** 2
+    features = []
+    for cues in all_cues:
+        weights = cues.weights_of(word_slots)[words.ids], cues.weights_of(stem_slots)[stems.ids]
+        totals = np.bincount(owners, np.maximum(*weights), len(texts))
+        density = np.sqrt(totals / np.maximum(1, words.counts))
+        features.append(np.column_stack([*common, np.log1p(totals), density]))
+    return features
 
 
 def _surface_features(texts: pa.Array, words: Words) -> np.ndarray:
     """A constant, the shares of the kinds of bytes and of repeats, word length and shortness."""
     data, offsets = unpack(texts, np.uint8)
     kinds = np.frombuffer(data.tobytes().translate(_KIND_OF_BYTE), np.uint8)
-    n_bytes, n_words = np.maximum(1, np.diff(offsets)), np.maximum(1, words.counts)
+    n_chars = np.maximum(1, pc.utf8_length(texts).fill_null(0).to_numpy())
+    n_words = np.maximum(1, words.counts)
     shares = (
-        np.diff(np.searchsorted(np.flatnonzero(kinds == number), offsets)) / n_bytes
+        np.diff(np.searchsorted(np.flatnonzero(kinds == number), offsets)) / n_chars
         for number in range(1, len(_BYTE_KINDS) + 1)
     )
     repeats = (_repeats(words, length) / n_words for length in (2, 4))
-    lengths = (np.log(n_bytes / n_words), n_words**-0.5, 1 / (1 + n_words / 32))
+    lengths = (np.log(n_chars / n_words), n_words**-0.5, 1 / (1 + n_words / 32))
     return np.column_stack([np.ones(len(texts)), *shares, *repeats, *lengths])
 
 
@@ -142,13 +202,6 @@ def _repeats(words: Words, length: int) -> np.ndarray:
     return np.bincount(repeated.astype(np.intp), minlength=len(words.counts))
 
 
-def _cue_features(words: Words, cues: pa.Array) -> np.ndarray:
-    stems = _stemmed(words)
-    is_cue = (words.places_in(cues) >= 0)[words.ids] | (stems.places_in(cues) >= 0)[stems.ids]
-    n_cues = np.diff(np.searchsorted(np.flatnonzero(is_cue), words.offsets))
-    return np.column_stack([np.log1p(n_cues), np.sqrt(n_cues / np.maximum(1, words.counts))])
-
-
 def _fit_logistic(features: np.ndarray, marks: np.ndarray) -> np.ndarray:
     """Newton's method, with a ridge penalty on the weights of the standardized features."""
     penalty = np.diag(_RIDGE * features.var(axis=0) + 1e-6)
