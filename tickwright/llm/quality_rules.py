@@ -69,7 +69,8 @@ def apply_quality_rules(
     Lines are those with a word. ``n_dup_lines`` equal an earlier line, and ``n_repeat_words`` lie
     in a three-word window that occurs more than once. A null text has no words. A ratio over zero
     is null and breaks no threshold, and neither does a value equal to its limit. Rows are judged
-    one by one, repeated ones and null ids too; other columns are ignored.
+    one by one, repeated ones and null ids too; other columns are ignored, and an empty table gives
+    no rows.
     """
     unknown = {rule.measure for rule in thresholds} - {*COUNTS, *RATIOS}
     if unknown:

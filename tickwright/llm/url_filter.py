@@ -27,7 +27,8 @@ def filter_urls(
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A-Z lower-cased; the path
     from there to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. Repeated
     rows count once, a null id is an id like any other, and other columns are ignored. A rule's null
-    path is empty; rules without a host, or with a verdict other than the two, are ignored.
+    path is empty; rules without a host, or with a verdict other than the two, are ignored. Without
+    pages there are no rows, and without rules every page gets ``default``.
     """
     listed = _usable(rules)
     # Only the shapes that some rule has are expanded. There are as few as the longest rule is long.
