@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder with the ``labels`` and
 ``benchmark`` tables. All but the last return rows of ``docs`` with their columns unchanged, extra
-columns included, and all return no rows for an empty table.
+columns included, and all return no rows for an empty table. Every stage works on whole texts,
+however long.
 """
 
 import argparse
@@ -20,12 +21,18 @@ from tickwright.sources.storage import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects: junk, toxic text, and null or blank text."""
+    """Drop what the classifier rejects: junk, gibberish, toxic text, and null or blank text.
+
+    A text that is exactly as likely to be sound as not stays.
+    """
     return keep_quality(docs, read_corpus_table(spark, sf_dir, "labels"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates, that of the least id; null ids go."""
+    """Keep one row of each group of near duplicates, that of the least id; null ids go.
+
+    A similarity of exactly 0.75 links, and of rows that share an id the greatest text counts.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -35,7 +42,10 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents, at most three times, to meet the sources' weights."""
+    """Leave out or repeat whole documents, at most three times, to meet the sources' weights.
+
+    Rows without an id or without words go. Equal claims go to the source that sorts first.
+    """
     return mixed_documents(docs, standard_mix(docs))
 
 
