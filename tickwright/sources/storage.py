@@ -166,6 +166,12 @@ def put_in_place(spark: SparkSession, targets: Mapping[str, str]) -> None:
         list(pool.map(move, targets))
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` lies on a mounted file system rather than in HDFS or an object store."""
+    file_system, _ = _locate(spark, path)
+    return file_system.getUri().getScheme() == "file"
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file; empty if it is missing."""
     file_system, location = _locate(spark, path)

@@ -19,6 +19,10 @@ from tickwright.sources.tables import small_table
 REPORT_EVERY = timedelta(seconds=15)
 
 _WATCH_SECONDS = 1
+_FILE_MANAGER_SETTING = "spark.sql.streaming.checkpointFileManagerClass"
+_PLAIN_RENAMES = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
 _PROGRESS = (
     "batchId bigint, timestamp timestamp, numInputRows bigint, durationMs map<string, bigint>, "
     "stateOperators array<struct<numRowsTotal: bigint, numRowsUpdated: bigint>>, "
@@ -53,7 +57,7 @@ class StreamJob(ABC):
         def start(writers: Writers, interval: timedelta | None) -> None:
             for name, writer in writers.items():
                 checkpoint = f"{self.destination}/checkpoint{name and '-'}{name}"
-                queries.append(_triggered(writer, interval).start(checkpointLocation=checkpoint))
+                queries.append(_started(spark, _triggered(writer, interval), checkpoint))
                 started.callback(queries[-1].stop)
 
         self.report(spark)
@@ -158,6 +162,21 @@ class StatefulPerBatchJob(PerBatchJob):
         return writer.foreachBatch(advance_and_process)
 
 
+def _started(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Start a query; on a mounted file system it commits by plain renames, which are atomic there.
+
+    Without Hadoop's native library, Spark's default starts several processes for each such rename.
+    A query keeps the settings of its start. A file manager that the session names is left alone.
+    """
+    if spark.conf.get(_FILE_MANAGER_SETTING, None) or not storage.is_mounted(spark, checkpoint):
+        return writer.start(checkpointLocation=checkpoint)
+    spark.conf.set(_FILE_MANAGER_SETTING, _PLAIN_RENAMES)
+    try:
+        return writer.start(checkpointLocation=checkpoint)
+    finally:
+        spark.conf.unset(_FILE_MANAGER_SETTING)
+
+
 def _triggered(writer: DataStreamWriter, every: timedelta | None) -> DataStreamWriter:
     if every is None:
         return writer.trigger(availableNow=True)
