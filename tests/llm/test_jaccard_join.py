@@ -181,3 +181,13 @@ def test_one_unchanged_row_of_each_group_stays(spark):
     assert [(row["doc_id"], row["text"]) for row in records(kept, "doc_id")] == expected
     assert drop_near_duplicates(documents(spark, [])).count() == 0
     assert drop_near_duplicates(documents(spark, [None, " "])).count() == 2
+
+
+def test_very_long_texts_are_compared_to_their_last_word(spark):
+    draw = random.Random(11)
+    opening, ending, other_ending = (prose(draw, n_words) for n_words in (60_000, 20_000, 20_000))
+    whole = f"{opening} {ending}"
+    texts = [whole, edited(draw, whole, 200), f"{opening} {other_ending}"]
+    expected = plain_groups(dict(enumerate(texts)))
+    assert [root for _, root in expected.values()] == [0, 0, 2]
+    assert groups(near_duplicate_groups(documents(spark, texts))) == expected

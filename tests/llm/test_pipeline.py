@@ -1,6 +1,7 @@
 """Each stage's decisions take effect, on the stored documents and on odd tables."""
 
 from collections import Counter
+from itertools import accumulate
 
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, cluttered, documents, stored, write_tables
@@ -32,6 +33,21 @@ def test_every_stage_works_on_what_the_one_before_kept(spark, corpus, corpus_dir
     assert encoded == mixed
 
 
+def test_a_whole_run_writes_only_clean_documents_and_every_source(spark, corpus, corpus_dir):
+    written = records(corpus_pipeline.run(spark, corpus_dir), "start")
+    ends = list(accumulate(row["n_tokens"] for row in written))
+    assert [row["start"] for row in written] == [0, *ends[:-1]]
+    repeats = Counter(row["doc_id"] for row in written)
+    assert list(repeats) == sorted(repeats) and max(repeats.values()) <= 3
+
+    kept = [doc for doc in corpus if doc["doc_id"] in repeats]
+    assert {doc["source"] for doc in kept} >= {doc["source"] for doc in corpus} - {None}
+    texts = {doc["doc_id"]: doc["text"] for doc in kept}
+    assert all(doc_id == root for doc_id, (_, root) in plain_groups(texts).items())
+    search = plain_search([item.values() for item in stored(corpus_dir, "benchmark")], 10)
+    assert not any(search(text)[0] for text in texts.values())
+
+
 def test_an_empty_corpus_passes_through(spark, corpus_dir, tmp_path):
     others = {name: read_corpus_table(spark, corpus_dir, name) for name in ("labels", "benchmark")}
     folder = write_tables(tmp_path, documents=documents(spark, []), **others)
