@@ -50,6 +50,11 @@ def files(folder: Path) -> list[Path]:
             "hours/data",
         ),
         ("stream", {"job": "features", "source": "ticks"}, "rows"),
+        (
+            "stream",
+            {"job": "features", "source": "ticks", "archive": "ticks"},
+            "handover/live_features",
+        ),
         ("find-gaps", {"candles": "hourly_candles"}, "candle_gaps"),
         ("operations-dashboard", {"samples": "metric_samples"}, "operations_panels"),
     ],

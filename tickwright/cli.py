@@ -181,13 +181,19 @@ def monitor(spark: SparkSession, args: Arguments) -> None:
     _required("source", "folder in which the job's input lands, in order"),
     _DESTINATION,
     _option("files-per-batch", "most input files in one micro-batch", type=int),
+    _option("archive", "for features: table of earlier ticks, which is computed in batch first"),
     _EVERY,
 )
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a table up to date from a stream of messages, ticks or points."""
-    job, schema = _STREAMS[args.job]
+    kind, schema = _STREAMS[args.job]
+    job = kind(args.destination)
+    if args.archive:
+        if kind is not LiveFeatures:
+            args.refuse("only the features job can start from an --archive")
+        job.start_from(read_parquet(spark, args.archive, schema))
     source = stream_parquet(spark, args.source, schema, args.files_per_batch, batch_bytes(spark))
-    job(args.destination).run(source, args.every)
+    job.run(source, args.every)
 
 
 @_command(_POINTS, _BASELINE, _DESTINATION, _EVERY)

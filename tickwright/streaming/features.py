@@ -1,27 +1,24 @@
 """Price histories and live features on the tick stream."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickwright.operators.ticks import valid_ticks
+from tickwright.jobs.archives import backfill_live_features
+from tickwright.sources import storage
 from tickwright.sources.append_tables import AppendTable
+from tickwright.sources.tables import read_parquet
 from tickwright.streaming import state
+from tickwright.streaming.handover import Handover, valid_prices
 from tickwright.streaming.jobs import StreamJob
 
 
 class _HistoryJob(StreamJob):
     """Appends one row per valid tick, computed from its asset's remembered prices."""
 
-    def __init__(self, destination: str, columns: str, add: Callable[[DataFrame], DataFrame]):
+    def __init__(self, destination: str, columns: str):
         super().__init__(destination)
-        self._add = add
         self._rows = AppendTable(f"{destination}/rows", f"seq bigint, crypto_id string, {columns}")
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._rows.writer(self._add(valid_ticks(stream).select("seq", "crypto_id", "price")))
-
     def result(self, spark: SparkSession) -> DataFrame:
         return self._rows.read(spark)
 
@@ -30,11 +27,45 @@ class PriceHistories(_HistoryJob):
     """Emits every valid tick with its asset's last 100 prices, for indicators of one's own."""
 
     def __init__(self, destination: str):
-        super().__init__(destination, state.HISTORY_COLUMNS, state.with_price_histories)
+        super().__init__(destination, state.HISTORY_COLUMNS)
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return self._rows.writer(state.with_price_histories(valid_prices(stream)))
 
 
 class LiveFeatures(_HistoryJob):
     """Emits every valid tick with the live feature values."""
 
     def __init__(self, destination: str):
-        super().__init__(destination, state.FEATURE_COLUMNS, state.with_live_features)
+        super().__init__(destination, state.FEATURE_COLUMNS)
+        self._handover = f"{destination}/handover"
+
+    def start_from(self, archive: DataFrame) -> None:
+        """Compute archived ticks in batch, and let the stream go on from where they end.
+
+        The archive must hold every tick up to its greatest ``seq``; the stream skips those if it
+        has them too. A stopped call is done again by the next, and after a complete one further
+        calls do nothing. A stream that has already run without an archive refuses one.
+        """
+        spark = archive.sparkSession
+        if Handover.find(spark, self._handover):
+            return
+        if storage.exists(spark, self._rows.path):
+            raise FileExistsError(f"The stream at {self.destination} began without an archive")
+        backfill_live_features(archive, self._handover)
+        Handover.record(archive, self._handover)
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        prices, handover = valid_prices(stream), Handover.find(stream.sparkSession, self._handover)
+        if handover is None:
+            return self._rows.writer(state.with_live_features(prices))
+        computed = state.with_live_features(handover.seeded(prices))
+        return self._rows.writer(computed.where(handover.is_live))
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        """The stream's rows, and those of the archive that it started from."""
+        streamed = super().result(spark)
+        if Handover.find(spark, self._handover) is None:
+            return streamed
+        archived = read_parquet(spark, f"{self._handover}/live_features", self._rows.schema)
+        return archived.unionByName(streamed)
