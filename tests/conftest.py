@@ -4,6 +4,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 
 from tests.odd_tables import write_odd_tables
 from tests.support import START, forget_last_commit, table
@@ -64,6 +65,17 @@ def short_slices(spark):
     spark.conf.unset(MIN_SLICE_ROWS_SETTING)
 
 
+@pytest.fixture
+def no_forest_in_the_driver(monkeypatch):
+    """Fails a test in which MLlib fits or loads a forest."""
+
+    def refuse(*_):
+        raise AssertionError("MLlib would build all trees in the driver")
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", refuse)
+    monkeypatch.setattr(RandomForestClassificationModel, "__init__", refuse)
+
+
 @pytest.fixture
 def feed(spark, odd_dir, tmp_path):
     """Runs a job over a table in three micro-batches, and kills it at the end of the second."""

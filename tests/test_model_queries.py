@@ -83,6 +83,7 @@ def test_forced_retraining_describes_the_fresh_table(spark, tiny_dir):
     assert_describes(summary, sizes)
 
 
+@pytest.mark.usefixtures("no_forest_in_the_driver")
 def test_the_fallback_trains_on_the_basic_features(spark, large_dir):
     [summary] = records(training.train_sparse_fallback(spark, large_dir))
     sizes = class_sizes(hourly_sql.SPARSE_TRAINING_TABLE, BASIC_FEATURES, large_dir)

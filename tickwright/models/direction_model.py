@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.direction import DIRECTION_NAMES
 from tickwright.functions.numeric import all_finite
-from tickwright.models.learners import FEATURES
+from tickwright.models.columns import FEATURES, WANTED
 from tickwright.models.scaler import Scaler
+from tickwright.models.stored_forest import StoredForest, load_stages, save_stages
 from tickwright.sources import storage
 
 
@@ -45,10 +46,10 @@ class DirectionModel:
     ) -> DataFrame:
         """Add vectors that the stages make as arrays, under the names given by ``outputs``.
 
-        They are null except on the ``wanted`` rows. Spark moves the evaluation of a classifier
-        under that condition, so several models can share one pass over a table.
+        They are null except on the ``wanted`` rows. A classifier is evaluated only under that
+        condition, so several models can share one pass over a table.
         """
-        scaled = rows.withColumn(FEATURES, self.scaler.vector())
+        scaled = rows.withColumns({FEATURES: self.scaler.vector(), WANTED: wanted})
         scored = PipelineModel(list(self.stages)).transform(scaled)
         arrays = (F.when(wanted, vector_to_array(F.col(v))).alias(n) for v, n in outputs.items())
         return scored.select(*rows.columns, *arrays)
@@ -68,13 +69,19 @@ class DirectionModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the pipeline to a new folder; a description comes last and marks it as complete."""
-        self.pipeline().save(path)
+        pipeline = self.pipeline()
+        forests = [stage.uid for stage in self.stages if isinstance(stage, StoredForest)]
+        if forests:
+            save_stages(spark, pipeline.stages, pipeline.uid, path)
+        else:
+            pipeline.save(path)
         self.scaler.save(spark, f"{path}/scaler.json")
         description = {
             "model_type": self.model_type,
             "parameters": self.parameters,
             "is_calibrated": self.is_calibrated,
             "class_names": DIRECTION_NAMES,
+            "stored_forests": forests,
         }
         storage.write_text(spark, f"{path}/model.json", json.dumps(description))
 
@@ -85,5 +92,7 @@ class DirectionModel:
         if not text:
             raise FileNotFoundError(f"No model is saved at {path}")
         saved, scaler = json.loads(text), Scaler.load(spark, f"{path}/scaler.json")
-        stages = tuple(PipelineModel.load(path).stages[Scaler.N_STAGES :])
+        forests = saved.get("stored_forests")
+        loaded = load_stages(spark, path, forests) if forests else PipelineModel.load(path).stages
+        stages = tuple(loaded[Scaler.N_STAGES :])
         return cls(saved["model_type"], saved["parameters"], scaler, stages, saved["is_calibrated"])

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tickwright.concurrency import side_by_side
 from tickwright.functions.direction import DIRECTION_NAMES
+from tickwright.models.columns import FEATURES, LABEL, N_CLASSES, PROBABILITY, WEIGHT
+from tickwright.models.forest_growth import grow_forest
 
-FEATURES, LABEL, WEIGHT, PROBABILITY = "features", "label", "weight", "probability"
-N_CLASSES = len(DIRECTION_NAMES)
-
+# MLlib builds a forest in the driver and copies it into every task, which suits only small ones.
+_MAX_MLLIB_NODES = 100_000
 # MLlib's own prediction would be a class index, and so easily mistaken for a direction.
 _ONLY_PROBABILITY = {"rawPredictionCol": "", "predictionCol": ""}
 
@@ -51,7 +52,9 @@ class Forest:
     parameters = property(asdict)
 
     def fit(self, examples: DataFrame) -> list[Transformer]:
-        """One forest."""
+        """One forest: MLlib's if it is certain to stay small, else one that lies in a table."""
+        if self.trees * 2 ** (self.max_depth + 1) > _MAX_MLLIB_NODES:
+            return [grow_forest(examples, **self.parameters)]
         estimator = RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.max_depth,
