@@ -1,5 +1,6 @@
 """Forests that are too large to be built in the driver. All rows are made up for the tests."""
 
+import json
 import random
 from pathlib import Path
 
@@ -16,6 +17,7 @@ from tickwright.models.learners import Forest
 from tickwright.models.registry import ModelRegistry
 from tickwright.models.scoring import PROBABILITIES, score
 from tickwright.models.training import TrainingSet, fit
+from tickwright.streaming.processor import LiveProcessor
 
 DEEP_FOREST = Forest(trees=6)
 FEATURES = ["signal", "noise", "flag", "constant"]
@@ -130,3 +132,18 @@ def test_a_challenger_with_damaged_trees_leaves_the_champion_serving(spark, mode
     max(folder.glob("stages/*/data/part-*"), key=lambda file: file.stat().st_size).write_bytes(b"")
     contenders = registry.contenders()
     assert contenders.champion and contenders.challenger is None
+
+
+def test_two_saved_deep_forests_serve_a_stream(spark, land, tmp_path, no_forest_in_the_driver):
+    changes = [(n, at(), (n % 3 - 1) / 100, n % 3 - 1) for n in range(150)]
+    examples = table(spark, "seq bigint, ts timestamp, price_change_1h double, target int", changes)
+    registry = ModelRegistry(spark, str(tmp_path / "models"))
+    for role, sign in ((CHAMPION, -1), (CHALLENGER, 1)):
+        labelled = examples.withColumn("target", F.col("target") * sign)
+        registry.register(fit(TrainingSet.of(labelled, ["seq"]), DEEP_FOREST), role)
+
+    processor = LiveProcessor(str(tmp_path / "job"), registry.contenders(champion_ratio=0.5))
+    ticks = (json.dumps({"crypto_id": "a", "price_usd": 1.01**n}) for n in range(30))
+    land(processor, "tick_messages", [(n, at(hours=n), "a", tick) for n, tick in enumerate(ticks)])
+    said = {(row["model_variant"], row["prediction"]) for row in records(processor.result(spark))}
+    assert said == {(None, None), (CHAMPION, -1), (CHALLENGER, 1)}
