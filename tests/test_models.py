@@ -189,3 +189,16 @@ def test_a_challenger_gets_no_credit_for_predictions_from_before_its_time(spark,
     registry.register(right, CHALLENGER, since=at(hours=2))
     promotion = promote_if_better(rising_points(spark, -1, 1), registry)
     assert (promotion.challenger_judged, promotion.promoted) == (0, False)
+
+
+def test_boosting_runs_its_many_jobs_in_few_tasks(data, monkeypatch):
+    seen = []
+
+    def record(_, examples):
+        seen.append((examples.count(), examples.rdd.getNumPartitions()))
+        return []
+
+    monkeypatch.setattr(Boosting, "fit", record)
+    copies = F.explode(F.sequence(F.col("seq") * 100, F.col("seq") * 100 + 99))
+    fit(replace(data, rows=data.rows.withColumn("seq", copies)), Boosting())
+    assert seen == [(60_000, 4)]

@@ -13,7 +13,7 @@ from tickwright.concurrency import side_by_side
 from tickwright.functions.direction import DIRECTION_NAMES, DOWN
 from tickwright.models.calibration import LEAST_PROBABILITY, calibrated
 from tickwright.models.direction_model import DirectionModel
-from tickwright.models.learners import FEATURES, LABEL, WEIGHT, Learner, as_learner
+from tickwright.models.learners import FEATURES, LABEL, WEIGHT, Boosting, Learner, as_learner
 from tickwright.models.scaler import Scaler
 from tickwright.models.scoring import PROBABILITIES, RAW_PROBABILITIES, score
 from tickwright.operators import training_sets
@@ -26,6 +26,8 @@ HOURLY, SPARSE, LIVE = "hourly", "sparse", "live"
 
 _ROWS_FOR_ONE_TASK = 500
 _MAX_ROWS_PER_TASK = 2_000_000
+_BOOSTING_TASKS = 4
+_MAX_ROWS_PER_BOOSTING_TASK = 1_000_000
 # Tells MLlib that there are three classes, even if the training rows lack one.
 _THREE_CLASSES = {"ml_attr": {"type": "nominal", "vals": list(DIRECTION_NAMES.values())}}
 
@@ -148,13 +150,14 @@ def fit_each(data: TrainingSet, learners: Sequence[Learner | Estimator]) -> list
     """``fit`` for several learners at once, preparing the rows only once."""
     if not data.size:
         raise NoTrainingRowsError("No complete row is left to train on")
-    scaler, examples = data.scaler, _examples(data)
+    scaler, learners = data.scaler, [as_learner(each) for each in learners]
+    examples = {n: _examples(data, n) for n in {_tasks(each, data.size) for each in learners}}
 
     def fitted(learner: Learner) -> DirectionModel:
-        stages = tuple(learner.fit(examples))
+        stages = tuple(learner.fit(examples[_tasks(learner, data.size)]))
         return DirectionModel(learner.model_type, learner.parameters, scaler, stages)
 
-    return side_by_side(examples.sparkSession, fitted, [as_learner(each) for each in learners])
+    return side_by_side(data.rows.sparkSession, fitted, learners)
 
 
 def fit_with_hold_out(
@@ -182,16 +185,25 @@ def _log_loss(probabilities: Sequence[str]) -> Column:
     return -F.log(F.greatest(of_target, F.lit(LEAST_PROBABILITY)))
 
 
-def _examples(data: TrainingSet) -> DataFrame:
+def _tasks(learner: Learner, n_rows: int) -> int:
+    """Every task ships a histogram per tree node, so tasks grow in size as well as in number.
+
+    Boosting also runs a job for each level of each tree, thousands in all. It gets more than a few
+    tasks only when their rows outweigh that cost.
+    """
+    balanced = math.sqrt(n_rows / _ROWS_FOR_ONE_TASK)
+    if isinstance(learner, Boosting):
+        return math.ceil(max(min(balanced, _BOOSTING_TASKS), n_rows / _MAX_ROWS_PER_BOOSTING_TASK))
+    return math.ceil(max(balanced, n_rows / _MAX_ROWS_PER_TASK))
+
+
+def _examples(data: TrainingSet, tasks: int) -> DataFrame:
     """The rows as MLlib takes them.
 
     MLlib draws bootstrap samples by a row's place in its partition. That place follows from the
     row's id and the number of rows alone, so a fit gives the same model on every cluster. The
     checkpoint lets a lost executor's work resume cheaply.
     """
-    # Every task ships a histogram per tree node, so tasks grow in size as well as in number.
-    balanced = math.sqrt(data.size / _ROWS_FOR_ONE_TASK)
-    tasks = math.ceil(max(balanced, data.size / _MAX_ROWS_PER_TASK))
     placed = data.rows.repartition(tasks, *data.ids).sortWithinPartitions(*data.ids)
     examples = placed.select(
         data.scaler.vector().alias(FEATURES),
