@@ -137,3 +137,14 @@ def test_an_own_classifier_that_proves_better_becomes_the_champion(spark, tmp_pa
     features = served.select("seq", F.lit(0.01).alias("price_change_1h"))
     promoted = score(features, registry.load(CHAMPION))
     assert_same_rows(*(rows.select("seq", *PROBABILITIES) for rows in (promoted, served)))
+
+
+def test_the_trees_that_are_calibrated_are_boosted_in_few_tasks(data, monkeypatch):
+    def report(_, examples):
+        raise InterruptedError(f"{examples.count()} rows, {examples.rdd.getNumPartitions()} tasks")
+
+    monkeypatch.setattr(Boosting, "fit", report)
+    copies = F.explode(F.sequence(F.col("seq") * 10, F.col("seq") * 10 + 9))
+    larger = TrainingSet.of(data.rows.withColumn("seq", copies), data.ids, data.features)
+    with pytest.raises(InterruptedError, match="^25600 rows, 4 tasks$"):
+        fit_with_hold_out(larger, Boosting(), calibrate=True)
