@@ -149,6 +149,14 @@ def test_a_backfilled_file_counts_however_old_it_is(spark, land, tmp_path):
     assert len(files) == 1 and files[0] < 20
 
 
+def test_a_small_micro_batch_is_not_read_by_a_task_per_state_partition(spark, land, tmp_path):
+    job, seen = Scoreboard(str(tmp_path / "job")), []
+    job.process = lambda batch, _: seen.append((batch.count(), batch.rdd.getNumPartitions()))
+    land(job, "price_points", [point(n, "a", n) for n in range(5)])
+    [(n_rows, n_tasks)] = seen
+    assert n_rows == 5 and n_tasks <= 2
+
+
 def test_a_late_point_reopens_only_the_verdicts_that_it_can_change(spark, land, tmp_path):
     job = Scoreboard(str(tmp_path / "job"))
     land(job, "price_points", [point(n, f"a{n % 10}", 50 * (n // 10)) for n in range(300)])

@@ -52,10 +52,13 @@ def table_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     return rows.write.mode("overwrite")
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``rows``, and return it as stored."""
+def store(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
+    """Replace the Parquet table at ``path`` with ``rows``, and return it as stored.
+
+    It is read by the session ``reader``, by default that of the rows.
+    """
     table_writer(rows, path).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:
@@ -68,7 +71,7 @@ def temporary_tables(spark: SparkSession, name: str) -> Iterator[Keep]:
     """Give a function like ``materialize`` whose tables are removed when the block ends."""
     folder, numbers = scratch_path(spark, name), itertools.count()
     try:
-        yield lambda rows: store(rows, f"{folder}/{next(numbers)}")
+        yield lambda rows: store(rows, f"{folder}/{next(numbers)}", spark)
     finally:
         file_system, location = _locate(spark, folder)
         file_system.delete(location, True)

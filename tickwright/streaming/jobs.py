@@ -147,16 +147,19 @@ class PerBatchJob(StreamJob):
 
 
 class StatefulPerBatchJob(PerBatchJob):
-    """A ``PerBatchJob`` whose ``prepare`` keeps state, which must advance once per micro-batch."""
+    """A ``PerBatchJob`` whose ``prepare`` keeps state, which must advance once per micro-batch.
+
+    The micro-batch is stored first. Were it cached, every use of it would take a task per state
+    partition however few its rows are, and each task would report on the whole plan behind it.
+    The caller's session reads it back, as the stream's own does not merge small shuffle partitions.
+    """
 
     output_mode = "append"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         def advance_and_process(batch: DataFrame, batch_id: int) -> None:
-            with storage.cached(batch) as rows:
-                # A replay may find its output written and read nothing.
-                rows.write.format("noop").mode("overwrite").save()
-                self.process(rows, batch_id)
+            with storage.temporary_tables(stream.sparkSession, "micro-batch") as keep:
+                self.process(keep(batch), batch_id)
 
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
         return writer.foreachBatch(advance_and_process)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickwright.functions.clock import HOUR
 from tickwright.operators.outcomes import PREDICTION_COLUMNS, predictions_in, with_outcome
 from tickwright.sources.keyed_table import KeyedTable
-from tickwright.sources.storage import cached
+from tickwright.sources.storage import temporary_tables
 from tickwright.streaming.batches import TimedLog
 from tickwright.streaming.jobs import StatefulPerBatchJob
 from tickwright.streaming.state import with_time_reached
@@ -38,17 +38,17 @@ class Scoreboard(StatefulPerBatchJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        with cached(self.spans(batch)) as spans:
-            arrived = _predictions(batch)
+        with temporary_tables(spark, "scoreboard") as keep:
+            spans, arrived = keep(self.spans(batch)), _predictions(batch)
+            reopened = keep(self.reopened(spans, batch_id))
             cases = arrived.unionByName(self._falling_due(spans, batch_id))
-            cases = cases.unionByName(self.reopened(spans, batch_id), allowMissingColumns=True)
+            cases = cases.unionByName(reopened, allowMissingColumns=True)
             since = F.col("oldest") + HOUR
             earlier = self._points.read_ranges(spans, since, F.col("reached"), batch_id)
             quotes = batch.drop("reached").unionByName(earlier.select(*PREDICTION_COLUMNS))
-            with cached(_verdict_changes(with_outcome(cases, quotes))) as changes:
-                self.verdicts.append(changes, batch_id)
-                scores = _score_changes(arrived, changes)
-                self._board(spark).upsert(scores, _added_up, str(batch_id))
+            changes = keep(_verdict_changes(with_outcome(cases, quotes)))
+            self.verdicts.append(changes, batch_id)
+            self._board(spark).upsert(_score_changes(arrived, changes), _added_up, str(batch_id))
         self._points.append(batch, batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
