@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, cluttered, documents, lower, prose, words
 from tests.support import records, table
-from tickwright.llm import jaccard_join
+from tickwright.llm import jaccard_join, shingles
 from tickwright.llm.components import connected_components
 from tickwright.llm.jaccard_join import JoinSettings, drop_near_duplicates, near_duplicate_groups
 from tickwright.llm.queries import near_duplicates
@@ -191,3 +191,14 @@ def test_very_long_texts_are_compared_to_their_last_word(spark):
     expected = plain_groups(dict(enumerate(texts)))
     assert [root for _, root in expected.values()] == [0, 0, 2]
     assert groups(near_duplicate_groups(documents(spark, texts))) == expected
+
+
+def test_a_shingle_travels_with_about_one_byte_for_its_owner():
+    owners = np.repeat(10**12 + np.arange(1000), 100)
+    buckets = np.random.default_rng(1).integers(0, 1000, len(owners))
+    rows = shingles._packed(buckets, owners)
+    assert sum(map(len, rows["owners"].to_pylist())) < 1.1 * len(owners)
+    assert shingles._owners(rows).tolist() == owners[np.argsort(buckets, kind="stable")].tolist()
+
+    extremes = np.array([2**63 - 1, -(2**63), 0, -1, 63, 127, -(2**62), 2**62, 5])
+    assert shingles._owners(shingles._packed(np.arange(9) // 4, extremes)).tolist() == [*extremes]

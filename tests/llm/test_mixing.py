@@ -122,3 +122,15 @@ def test_a_corpus_without_words_gives_an_empty_mix(spark, texts):
     mix = standard_mix(documents(spark, texts))
     planned = [(row["target"], row["taken"]) for row in records(mix.documents)]
     assert planned == [(0, 0)] * len(texts)
+
+
+def test_texts_are_not_moved_to_meet_a_short_list_of_repeats(spark):
+    docs = table(spark, DOCS, [(n, f"s{n % 2}", "some made up words") for n in range(20)])
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(setting, "-1")
+    try:
+        mixed = mixed_documents(docs, standard_mix(docs))
+        plan = mixed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset(setting)
+    assert "BuildRight" in plan and "hashpartitioning" not in plan

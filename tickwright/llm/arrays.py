@@ -11,6 +11,8 @@ Batches = Iterable[pa.RecordBatch]
 
 CHUNK_BYTES = 2 << 20
 
+_VARINT_LIMITS = np.array([1 << bits for bits in range(7, 64, 7)], np.uint64)
+
 
 def text_chunks(batches: Batches, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of whole rows whose ``text`` exceeds ``chunk_bytes`` by less than one row."""
@@ -61,6 +63,30 @@ def unpack(column: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray,
     return np.frombuffer(pieces.buffers()[2], dtype, offsets[-1]), offsets
 
 
+def pack_small(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """``pack`` for 64-bit integers that are mostly near zero, coded as zigzag varints."""
+    rest = ((values << 1) ^ (values >> 63)).view(np.uint64)
+    starts = offsets_of(1 + np.searchsorted(_VARINT_LIMITS, rest, "right"))
+    coded, at = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(rest):
+        goes_on = rest > 127
+        coded[at] = rest.astype(np.uint8) | (goes_on.view(np.uint8) << 7)
+        rest, at = rest[goes_on] >> 7, at[goes_on] + 1
+    return pack(coded, starts[offsets])
+
+
+def unpack_small(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets that ``pack_small`` was given."""
+    coded, byte_offsets = unpack(column, np.uint8)
+    starts = np.concatenate([[0], np.flatnonzero(coded < 128) + 1])
+    values, lengths = (coded[starts[:-1]] & 127).astype(np.uint64), np.diff(starts)
+    for step in range(1, lengths.max(initial=0)):
+        longer = np.flatnonzero(lengths > step)
+        values[longer] |= (coded[starts[longer] + step] & 127).astype(np.uint64) << 7 * step
+    signed = (values >> 1).view(np.int64) ^ -(values & 1).view(np.int64)
+    return signed, np.searchsorted(starts, byte_offsets)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of 64-bit integers: the finalizer of SplitMix64."""
     mixed = values.astype(np.uint64)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.llm.corpus import one_row_per_id, texts_of, with_offset
+from tickwright.llm.corpus import MAX_BROADCAST_IDS, one_row_per_id, texts_of, with_offset
 from tickwright.llm.words import words_in
 from tickwright.sources.storage import Keep, materialize, temporary_tables
 
@@ -99,6 +99,10 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     used = materialize(used.withColumn("copies", _div(F.col("taken"), F.col("size"))), "mix-copies")
     whole = used.select(F.explode(F.array_repeat("doc_id", F.col("copies").cast("int"))))
     repeats, unique = whole.union(_rounded_up(used)), one_row_per_id(docs)
+    # Spark cannot tell how few the repeats are, and would broadcast or shuffle the texts instead.
+    repeats = materialize(repeats, "mix-repeats")
+    if repeats.count() <= MAX_BROADCAST_IDS:
+        repeats = F.broadcast(repeats)
     return unique.join(repeats, unique["doc_id"] == repeats[0]).select(unique["*"])
 
 

@@ -22,11 +22,13 @@ from tickwright.llm.arrays import (
     offsets_of,
     owners_of,
     pack,
+    pack_small,
     ranges,
     run_offsets,
     scramble,
     text_chunks,
     unpack,
+    unpack_small,
 )
 from tickwright.llm.corpus import shuffle_tasks
 from tickwright.llm.words import split_words
@@ -163,18 +165,19 @@ def _bucket_of(keys: np.ndarray, n_buckets: int) -> np.ndarray:
 
 
 def _packed(buckets: np.ndarray, owners: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
-    """A row per bucket. Owners are stored as differences, which the shuffle compresses well."""
+    """A row per bucket. Owners are stored as differences, of one byte where ids lie close."""
     order = np.argsort(buckets, kind="stable")
     buckets, owners = buckets[order], owners[order]
     offsets = run_offsets(buckets)
     steps = np.diff(owners, prepend=0)
     steps[offsets[:-1]] = owners[offsets[:-1]]
-    columns = {"bucket": buckets[offsets[:-1]].astype(np.int32), "owners": pack(steps, offsets)}
-    return pa.record_batch(columns | {n: pack(v[order], offsets) for n, v in values.items()})
+    columns = {"owners": steps} | {name: own[order] for name, own in values.items()}
+    packed = {n: (pack if n == "shingles" else pack_small)(v, offsets) for n, v in columns.items()}
+    return pa.record_batch({"bucket": buckets[offsets[:-1]].astype(np.int32)} | packed)
 
 
 def _owners(rows: pa.RecordBatch) -> np.ndarray:
-    steps, offsets = unpack(rows["owners"], np.int64)
+    steps, offsets = unpack_small(rows["owners"])
     sums = offsets_of(steps)
     return sums[1:] - np.repeat(sums[offsets[:-1]], np.diff(offsets))
 
@@ -209,10 +212,10 @@ def _send_home(n_buckets: int, batches: Batches) -> Batches:
 def _assemble(percent: int, home: pa.RecordBatch) -> pa.RecordBatch:
     residents, found = (home.filter(home[name].is_valid()) for name in ("sizes", "shingles"))
     originals = _owners(residents)
-    sizes, copies = (unpack(residents[name], np.int64)[0] for name in ("sizes", "copies"))
+    sizes, copies = (unpack_small(residents[name])[0] for name in ("sizes", "copies"))
     rows = pc.index_in(_owners(found), value_set=pa.array(originals)).fill_null(-1).to_numpy()
     shingles = unpack(found["shingles"], np.uint64)[0][rows >= 0]
-    counts = unpack(found["counts"], np.int64)[0][rows >= 0]
+    counts = unpack_small(found["counts"])[0][rows >= 0]
     rows = rows[rows >= 0]
     # What only a text's own copies hold is not shared. Negative counts are mere lower bounds.
     shared = counts != copies[rows]
