@@ -4,9 +4,9 @@ import json
 
 import pytest
 
-from tests.support import at, table
+from tests.support import assert_same_rows, at, table
 from tickwright.jobs import training_tables
-from tickwright.sources import storage
+from tickwright.sources import csv_tables, storage
 from tickwright.sources.schemas import TABLES
 
 SYMBOLS = ("AAA", "BBB", "CCC")
@@ -39,3 +39,12 @@ def test_response_bodies_do_not_pass_through_the_driver(responses, assets, capsy
     [join] = [line for line in capsys.readouterr().out.splitlines() if "Join [fetch_id" in line]
     assert "Broadcast" not in join
     assert rows.count() == 180
+
+
+def test_an_asset_costs_a_single_file(spark, tmp_path):
+    schema = "crypto_id string, ts timestamp, price double"
+    rows = table(spark, schema, [(name, at(hours=n), n / 3) for name in "abc" for n in range(4)])
+    for written in (rows, rows.where("crypto_id <> 'c'")):
+        csv_tables.write_csv_per_asset(written.repartition("crypto_id"), str(tmp_path))
+        assert_same_rows(csv_tables.read_csv(spark, str(tmp_path), schema), written)
+    assert [len(list(folder.iterdir())) for folder in tmp_path.glob("asset=*")] == [1, 1]
