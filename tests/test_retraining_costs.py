@@ -1,6 +1,7 @@
 """What building a fresh training table moves and stores. The responses are made up."""
 
 import json
+from threading import Barrier
 
 import pytest
 
@@ -48,3 +49,25 @@ def test_an_asset_costs_a_single_file(spark, tmp_path):
         csv_tables.write_csv_per_asset(written.repartition("crypto_id"), str(tmp_path))
         assert_same_rows(csv_tables.read_csv(spark, str(tmp_path), schema), written)
     assert [len(list(folder.iterdir())) for folder in tmp_path.glob("asset=*")] == [1, 1]
+
+
+def test_the_trainers_copy_does_not_wait_for_the_assets_files(
+    spark, responses, assets, tmp_path, monkeypatch
+):
+    both_begun, write = Barrier(2, timeout=20), csv_tables.write_csv_per_asset
+
+    def write_per_asset(rows, path):
+        both_begun.wait()
+        write(rows, path)
+
+    def keep(rows):
+        both_begun.wait()
+        return storage.materialize(rows, "kept")
+
+    monkeypatch.setattr(csv_tables, "write_csv_per_asset", write_per_asset)
+    kept = training_tables.build_training_table(responses, assets, str(tmp_path), keep=keep)
+    assert kept.count() == 180
+    for name in ("combined", "by_asset"):
+        assert_same_rows(csv_tables.read_csv(spark, str(tmp_path / name), kept.schema), kept)
+    reports = {file.parent.name for file in tmp_path.glob("reports/*/_SUCCESS")}
+    assert reports == {"skipped_responses", "summary", "targets"}

@@ -6,6 +6,8 @@ A table's folder holds ``combined`` and ``by_asset`` as CSV, and Parquet reports
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,17 +94,22 @@ def build_training_table(
 
     with storage.cached(table):
         csv_tables.write_csv(table, combined_path(destination))
-        csv_tables.write_csv_per_asset(table, f"{destination}/by_asset")
         reports = {
             "skipped_responses": fetches.where(~F.col("has_candles")).drop("has_candles"),
             "summary": training_sets.summarize(table, assets),
             "targets": training_sets.class_shares(table, profile.model_features),
         }
         folder = f"{destination}/reports"
-        side_by_side(spark, lambda name: storage.store(reports[name], f"{folder}/{name}"), reports)
+        # One after another, these leave the executors idle while each is planned and committed.
+        writes = [
+            lambda: keep(table) if keep else None,
+            partial(csv_tables.write_csv_per_asset, table, f"{destination}/by_asset"),
+            *(partial(storage.store, rows, f"{folder}/{name}") for name, rows in reports.items()),
+        ]
+        kept, *_ = side_by_side(spark, call, writes)
         log.info("Wrote the table and reports of %d assets to %s", n_assets, destination)
         if keep:
-            return keep(table)
+            return kept
     return csv_tables.read_csv(spark, combined_path(destination), table.schema)
 
 
