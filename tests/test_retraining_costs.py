@@ -7,8 +7,10 @@ import pytest
 
 from tests.support import assert_same_rows, at, table
 from tickwright.jobs import training_tables
+from tickwright.jobs.retrain import Retrainer, Retraining
+from tickwright.models.registry import ModelRegistry
 from tickwright.sources import csv_tables, storage
-from tickwright.sources.schemas import TABLES
+from tickwright.sources.schemas import MODEL_FEATURES, TABLES
 
 SYMBOLS = ("AAA", "BBB", "CCC")
 
@@ -71,3 +73,21 @@ def test_the_trainers_copy_does_not_wait_for_the_assets_files(
         assert_same_rows(csv_tables.read_csv(spark, str(tmp_path / name), kept.schema), kept)
     reports = {file.parent.name for file in tmp_path.glob("reports/*/_SUCCESS")}
     assert reports == {"skipped_responses", "summary", "targets"}
+
+
+def test_retraining_copies_only_the_columns_that_it_learns_from(
+    spark, responses, assets, tmp_path, monkeypatch
+):
+    copies, store = [], storage.store
+
+    def noting(rows, path, *reader):
+        if "/retraining-" in path:
+            copies.append(rows.columns)
+        return store(rows, path, *reader)
+
+    monkeypatch.setattr(storage, "store", noting)
+    stored, fresh, models = (str(tmp_path / name) for name in ("stored", "fresh", "models"))
+    outcome = Retrainer(responses, assets, stored, fresh, ModelRegistry(spark, models)).run()
+    assert outcome == Retraining("fresh", 30, None)
+    assert copies == [["crypto_id", "ts", *MODEL_FEATURES, "target"]]
+    assert len(spark.read.csv(training_tables.combined_path(fresh), header=True).columns) == 45
