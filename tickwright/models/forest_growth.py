@@ -110,13 +110,12 @@ def grow_forest(
     spark = examples.sparkSession
     subtree_rows = int(spark.conf.get(SUBTREE_ROWS_SETTING, str(DEFAULT_SUBTREE_ROWS)))
     sizes, weights = _classes(examples)
-    edges = _bin_edges(examples.sample(min(1.0, _ROWS_FOR_EDGES / int(sizes.sum())), seed))
+    edges, blocks = binned_blocks(examples, int(sizes.sum()), seed)
     seeds = np.random.SeedSequence(seed % 2**64).generate_state(trees, np.uint64).tolist()
     rules = partial(Splitter, len(edges), weights, max_depth, min_leaf_rows)
     tops = [_Top(rules(own), subtree_rows, leaves(np.array([1]), sizes)) for own in seeds]
 
-    rows = examples.select(F.spark_partition_id(), vector_to_array(F.col(FEATURES)), LABEL)
-    with cached(rows.mapInArrow(partial(_binned, edges), _BLOCKS)) as blocks:
+    with cached(blocks):
         while any(top.crowded.any() for top in tops):
             tops = _one_level_deeper(blocks, tops)
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -130,6 +129,13 @@ def grow_forest(
         return StoredForest.of(nodes, len(edges), {"numTrees": trees, **settings})
 
 
+def binned_blocks(examples: DataFrame, n_rows: int, seed: int) -> tuple[np.ndarray, DataFrame]:
+    """The edges of each feature's bins, and each partition's binned rows as a block of cells."""
+    edges = _bin_edges(examples.sample(min(1.0, _ROWS_FOR_EDGES / n_rows), seed))
+    rows = examples.select(F.spark_partition_id(), vector_to_array(F.col(FEATURES)), LABEL)
+    return edges, rows.mapInArrow(partial(_binned, edges), _BLOCKS)
+
+
 def _classes(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Each class's number of rows, and the weight of such a row."""
     sizes, weights = np.zeros(N_CLASSES, np.int64), np.zeros(N_CLASSES)

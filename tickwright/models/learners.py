@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from tickwright.concurrency import side_by_side
 from tickwright.functions.direction import DIRECTION_NAMES
+from tickwright.models.boosting import MAX_DEPTH, boost_trees
 from tickwright.models.columns import FEATURES, LABEL, N_CLASSES, PROBABILITY, WEIGHT
 from tickwright.models.forest_growth import grow_forest
 
 # MLlib builds a forest in the driver and copies it into every task, which suits only small ones.
 _MAX_MLLIB_NODES = 100_000
+# MLlib's boosting starts its jobs faster, but spends several times as long on each row.
+_MAX_MLLIB_BOOSTED_ROWS = 50_000
 # MLlib's own prediction would be a class index, and so easily mistaken for a direction.
 _ONLY_PROBABILITY = {"rawPredictionCol": "", "predictionCol": ""}
 
@@ -93,12 +96,16 @@ class Boosting:
                 checkpointInterval=3,
             )
             is_class = (F.col(LABEL) == index).cast("double").alias(LABEL)
-            model = binary.fit(examples.select(FEATURES, is_class))
-            return _with_settings(model, _ONLY_PROBABILITY | {"probabilityCol": outputs[index]})
+            return binary.fit(examples.select(FEATURES, is_class))
 
+        if self.max_depth <= MAX_DEPTH and examples.count() > _MAX_MLLIB_BOOSTED_ROWS:
+            models = boost_trees(examples, **self.parameters)
+        else:
+            models = side_by_side(examples.sparkSession, against_the_rest, range(N_CLASSES))
+        settings = (_ONLY_PROBABILITY | {"probabilityCol": output} for output in outputs)
         own_places = list(range(1, 2 * N_CLASSES, 2))
         return [
-            *side_by_side(examples.sparkSession, against_the_rest, range(N_CLASSES)),
+            *map(_with_settings, models, settings),
             VectorAssembler(inputCols=outputs, outputCol="binary_probabilities"),
             VectorSlicer(inputCol="binary_probabilities", outputCol="scores", indices=own_places),
             Normalizer(p=1.0, inputCol="scores", outputCol=PROBABILITY),

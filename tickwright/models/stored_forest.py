@@ -98,16 +98,11 @@ class StoredForest(Transformer, HasFeaturesCol):
         spark, n_trees = self.nodes.sparkSession, self.getNumTrees
         self.nodes.write.parquet(f"{path}/data")
         kind = "classification.DecisionTreeClassificationModel"
-        trees = (
-            {"_1": n, "_2": _metadata(spark, kind, f"{self.uid}_{n}", {}), "_3": 1.0}
-            for n in range(n_trees)
-        )
-        listed = small_table(spark, "_1 int, _2 string, _3 double", *trees)
-        listed.coalesce(1).write.parquet(f"{path}/treesMetadata")
+        describe_trees(spark, path, kind, self.uid, [1.0] * n_trees)
         kind = "classification.RandomForestClassificationModel"
         sizes = {"numFeatures": self.n_features, "numClasses": N_CLASSES, "numTrees": n_trees}
-        text = _metadata(spark, kind, self.uid, self.settings | {"impurity": "gini"}, **sizes)
-        storage.write_text(spark, f"{path}/metadata/part-00000", text)
+        settings = self.settings | {"impurity": "gini"}
+        describe_ensemble(spark, path, kind, self.uid, settings, **sizes)
 
     @property
     def getNumTrees(self) -> int:
@@ -185,6 +180,26 @@ def load_stages(spark: SparkSession, path: str, forests: Sequence[str]) -> list[
     ]
 
 
+def describe_trees(
+    spark: SparkSession, path: str, kind: str, uid: str, weights: Sequence[float]
+) -> None:
+    """Write MLlib's list of the trees of an ensemble that is being saved at ``path``."""
+    trees = (
+        {"_1": n, "_2": _metadata(spark, kind, f"{uid}_{n}", {}), "_3": weight}
+        for n, weight in enumerate(weights)
+    )
+    listed = small_table(spark, "_1 int, _2 string, _3 double", *trees)
+    listed.coalesce(1).write.parquet(f"{path}/treesMetadata")
+
+
+def describe_ensemble(
+    spark: SparkSession, path: str, kind: str, uid: str, settings: dict, **sizes: int
+) -> None:
+    """Write the metadata by which MLlib loads the ensemble at ``path``."""
+    text = _metadata(spark, kind, uid, settings, **sizes)
+    storage.write_text(spark, f"{path}/metadata/part-00000", text)
+
+
 def _stage_folders(uids: Sequence[str], path: str) -> list[str]:
     folder_of = PipelineSharedReadWrite.getStagePath
     return [folder_of(uid, index, len(uids), f"{path}/stages") for index, uid in enumerate(uids)]
